@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from diurnal.weather import PROFILE_TYPE, VALUE_TYPE
 
-# Sign, ASCII digits with at most one point, exponent. Spark's casts alone accept more, such as padding.
-NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-INTEGER = r"[+-]?+\d++"
+# The characters of a number: sign, ASCII digits, point and exponent. Their order is left to Spark's cast, which by
+# itself would also accept padding and the digits of other scripts.
+NUMBER = r"[-+.0-9eE]+"
+INTEGER = r"[-+0-9]+"
 
-# Numbers that are zero at four decimals, but whose exponent the decimal cast refuses or takes minutes on.
-_VANISHING = r"(?<![\d.])(?:[0.]++[eE][+-]?\d++|[\d.]++[eE]-0*+\d{6,}+)"
+# The decimal cast stalls or fails on absurd exponents, so such numbers are settled first: as zero, or as too large.
+_VANISHING = r"(?<![^|])[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d++|\d*+\.?\d*+[eE]-0*+\d{6,}+)(?![^|])"
+_ENORMOUS = r"[eE]\+?0*+\d{6}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -25,18 +27,22 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A number rounded to four decimals, or null if `text` is no number or reaches 10^8 in size."""
-    return F.when(matches(text, NUMBER), _zero_if_vanishing(text).try_cast(VALUE_TYPE))
+    return F.when(matches(text, NUMBER), _settle_exponents(text).try_cast(VALUE_TYPE))
 
 
 def split_numbers(text: Column) -> Column:
-    """The values of `|`-joined text whose form is already checked; null where a word or too large a number stands."""
-    return F.split(_zero_if_vanishing(text), r"\|").try_cast(PROFILE_TYPE)
+    """The values of `|`-joined text of `NUMBER` characters, with a null for each piece that is no valid number."""
+    return F.split(_settle_exponents(text), r"\|").try_cast(PROFILE_TYPE)
+
+
+def unless_more_nulls(values: Column, expected: Column | int) -> Column:
+    """An array as it is, or null if it holds more than `expected` nulls or nothing else."""
+    return F.when(F.get(F.sort_array(values), expected).isNotNull(), values)
 
 
 def parse_numbers(text: Column, count: int) -> Column:
     """An array of exactly `count` numbers joined by `|`, or null if `text` is anything else."""
-    values = F.when(matches(text, joined(NUMBER, count)), split_numbers(text))
-    return F.get(F.filter(F.array(values), lambda found: F.array_size(F.array_compact(found)) == count), 0)
+    return unless_more_nulls(F.when(matches(text, joined(NUMBER, count)), split_numbers(text)), 0)
 
 
 def joined(pattern: str, count: int) -> str:
@@ -65,6 +71,7 @@ def print_numbers(values: Column) -> Column:
     return F.array_join(F.transform(values, lambda value: F.coalesce(print_number(value), complaint)), "|")
 
 
-def _zero_if_vanishing(text: Column) -> Column:
+def _settle_exponents(text: Column) -> Column:
     has_exponent = text.contains("E") | text.contains("e")
-    return F.when(has_exponent, F.regexp_replace(text, _VANISHING, "0")).otherwise(text)
+    settled = F.regexp_replace(F.regexp_replace(text, _VANISHING, "0"), _ENORMOUS, "too large")
+    return F.when(has_exponent, settled).otherwise(text)

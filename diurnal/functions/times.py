@@ -16,7 +16,7 @@ def day_section(hour: Column) -> Column:
 def parse_month(date_text: Column) -> Column:
     """The month of `yyyyMM...` text, or null unless its fifth and sixth characters are 01 to 12."""
     digits = F.substring(date_text, 5, 2)
-    return F.when(matches(digits, "0[1-9]|1[0-2]"), digits.try_cast("int"))
+    return F.when(digits.isin([f"{month:02d}" for month in MONTHS]), digits.try_cast("int"))
 
 
 def parse_date(date_text: Column) -> Column:

@@ -60,7 +60,7 @@ def distances_to_clusters(vector: str, clusters: str, k: int, width: int) -> Col
 
     if not written_out:
         return F.expr(f"transform({clusters}, one -> {entry('one')})")
-    slots = ", ".join(entry(f"{clusters}[least({slot}, size({clusters}) - 1)]") for slot in range(k))
+    slots = ", ".join(entry(f"get({clusters}, {slot})") for slot in range(k))
     return F.expr(f"slice(array({slots}), 1, size({clusters}))")
 
 

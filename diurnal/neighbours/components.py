@@ -6,6 +6,7 @@ logarithmically many contractions (Łącki, Mirrokni and Włodarczyk, "Connected
 Contractions", 2018).
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,5 +59,6 @@ def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
 
 
 def _finish(edges: pa.Table) -> pa.Table:
-    stations, roots = spanning_links(edges["station_id"], edges["other_id"])
+    rows = np.arange(edges.num_rows)
+    stations, roots = spanning_links(edges["station_id"], edges["other_id"], rows, rows)
     return pa.table({"month": pa.repeat(edges["month"][0], len(stations)), "station_id": stations, "component": roots})

@@ -80,7 +80,7 @@ def _link_in_tile(cores: pa.Table, residents: pa.Table) -> dict:
     is_core = residents["is_core"].to_numpy()[pairs.resident]
     inner, outer = pairs.take(is_core), pairs.take(~is_core)
     resident_ids, core_ids = residents["station_id"], cores["station_id"]
-    members, roots = tiles.spanning_links(resident_ids.take(inner.resident), core_ids.take(inner.visitor))
+    members, roots = tiles.spanning_links(resident_ids, core_ids, inner.resident, inner.visitor)
     return {
         "month": pa.repeat(residents["month"][0], len(members) + len(outer.resident)),
         "station_id": pa.concat_arrays([members, resident_ids.take(outer.resident).combine_chunks()]),

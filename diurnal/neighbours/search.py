@@ -21,7 +21,7 @@ from diurnal.weather import PROFILE_KEY
 # Farther than any two profiles can be apart.
 UNLIMITED_REACH = 10**14
 # In twelve dimensions little of a distance lies along any one direction, so few neighbours are that far past a plane.
-APPROXIMATE_PROBE = 0.35
+APPROXIMATE_PROBE = 0.5
 
 PAIR_SCHEMA = "month int, station_id string, neighbour_id string, squared_distance decimal(38,0)"
 SITE_KEY = ("month", "vector")

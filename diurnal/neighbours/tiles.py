@@ -8,8 +8,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Relative error allowed for in the floating-point filter; a 14-term product errs by less than 4e-15.
-ROUNDING_MARGIN = 1e-13
+# Relative error allowed for in the floating-point filter; a 14-term product errs by less than 5e-15.
+ROUNDING_MARGIN = 2e-14
+# Within this many units of a tile's middle, twice the margin on two squared lengths stays below one.
+ORDINARY_SPREAD = 3_000_000
 EXACT_TYPE = pa.decimal128(38, 0)
 
 
@@ -37,16 +39,21 @@ def vectors(table: pa.Table) -> np.ndarray:
 def pairs_within(visitors: pa.Table, residents: pa.Table) -> Pairs:
     """The pairs whose distance is at most the visitor's `reach`.
 
-    One matrix product rules out nearly all pairs, erring on the side of keeping them. Whole-number
-    arithmetic decides the rest.
+    One matrix product gives a lower bound on every squared distance. For ordinary profiles that is less than one
+    unit short, so rounding it up is exact. Pairs with a wild value are worked out again in Python's integers.
     """
-    a, b, reach = vectors(visitors), vectors(residents), visitors["reach"].to_numpy()
-    limit = reach.astype(float) ** 2 * (1 + ROUNDING_MARGIN)
-    rows, columns = np.nonzero(_squared_bounds(a, b, -ROUNDING_MARGIN) <= limit[:, None])
-    widest = float(max(np.ptp(np.vstack([a, b]), axis=0).max(), reach.max()))
-    exact = np.int64 if widest**2 * a.shape[1] < 2.0**62 else object
-    squared = sum((a[rows, i] - b[columns, i]).astype(exact) ** 2 for i in range(a.shape[1]))
-    return Pairs(rows, columns, squared).take(squared <= reach[rows].astype(exact) ** 2)
+    a, b = _centred(vectors(visitors), vectors(residents))
+    reach = visitors["reach"].to_numpy()
+    lower = _squared_bounds(a, b, -ROUNDING_MARGIN)
+    rows, columns = np.nonzero(lower <= (reach.astype(float) ** 2)[:, None])
+    wild = (np.linalg.norm(a, axis=1) > ORDINARY_SPREAD)[rows] | (np.linalg.norm(b, axis=1) > ORDINARY_SPREAD)[columns]
+    squared = np.ceil(np.where(wild, 0, lower[rows, columns])).astype(np.int64)
+    if not wild.any():
+        return Pairs(rows, columns, squared)
+    squared = squared.astype(object)
+    gaps = (a[rows[wild], i] - b[columns[wild], i] for i in range(a.shape[1]))
+    squared[wild] = sum(gap.astype(np.int64).astype(object) ** 2 for gap in gaps)
+    return Pairs(rows, columns, squared).take(squared <= reach.astype(object)[rows] ** 2)
 
 
 def nearest_pairs(pairs: Pairs, k: int) -> Pairs:
@@ -59,7 +66,7 @@ def nearest_pairs(pairs: Pairs, k: int) -> Pairs:
 
 def reach_for(points: np.ndarray, k: int) -> np.ndarray:
     """For each of more than `k` points, a whole distance within which at least `k` of the others lie."""
-    kth = np.partition(_squared_bounds(points, points, ROUNDING_MARGIN), k, axis=1)[:, k]
+    kth = np.partition(_squared_bounds(*_centred(points, points), ROUNDING_MARGIN), k, axis=1)[:, k]
     return np.ceil(np.sqrt(np.maximum(kth, 0)) * (1 + ROUNDING_MARGIN)).astype(np.int64)
 
 
@@ -96,19 +103,25 @@ def component_labels(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return labels
 
 
-def spanning_links(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:
-    """Edges between station ids reduced to a forest that connects the same: (station, its component's root)."""
-    encoded = pa.concat_arrays([a.combine_chunks(), b.combine_chunks()]).dictionary_encode()
-    nodes = encoded.indices.to_numpy()
-    labels = component_labels(nodes[: len(a)], nodes[len(a) :], len(encoded.dictionary))
-    linked = np.nonzero(labels != np.arange(len(labels)))[0]
+def spanning_links(
+    left_ids: pa.ChunkedArray, right_ids: pa.ChunkedArray, left: np.ndarray, right: np.ndarray
+) -> tuple[pa.Array, pa.Array]:
+    """The edges `left_ids[left[i]], right_ids[right[i]]` as a forest that connects the same: stations and their roots."""
+    encoded = pa.concat_arrays([*left_ids.chunks, *right_ids.chunks]).dictionary_encode()
+    nodes = encoded.indices.to_numpy().astype(np.int64)
+    labels = component_labels(nodes[left], nodes[len(left_ids) + right], len(encoded.dictionary))
+    linked = np.flatnonzero(labels != np.arange(len(labels)))
     return encoded.dictionary.take(linked), encoded.dictionary.take(labels[linked])
 
 
+def _centred(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices as whole-valued floats around the middle of the second, which keeps their products small."""
+    origin = np.median(b, axis=0).round()
+    return a - origin, b - origin
+
+
 def _squared_bounds(a: np.ndarray, b: np.ndarray, margin: float) -> np.ndarray:
     """All squared distances, too high for a positive `margin` and too low for a negative one."""
-    origin = np.median(b, axis=0).round()
-    a, b = a - origin, b - origin
     left = np.column_stack([a, (a * a).sum(axis=1) * (1 + margin), np.ones(len(a))])
     right = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1) * (1 + margin)])
     return left @ right.T

@@ -1,10 +1,11 @@
 """The three-stage analysis, whole or stage by stage, with its outputs under one prefix.
 
-    PREFIX_Stage1      mean temperature, dew point and wind per station, month and section
-    PREFIX_Stage2      one profile per month and station
-    PREFIX_Stage3      the last pass's clusters, with size, centroid and members
-    PREFIX_Centroids   the latest centroid of each month and cluster
-    PREFIX_StageN_SetAside   the input records that stage N could not use
+    PREFIX_Stage1            mean temperature, dew point and wind per station, month and section
+    PREFIX_Stage2            one profile per month and station
+    PREFIX_Stage3            the last pass's clusters, with size, centroid and members
+    PREFIX_StageN_SetAside   the input records that stage 2 or 3 could not use
+    PREFIX_Centroids         the latest centroid of each month and cluster
+    PREFIX_Assignments       each profile's cluster and distance, written by a resumed run
 
 Every run replaces the outputs of the one before.
 """
@@ -42,7 +43,7 @@ from diurnal.sources.stage_tables import (
 )
 from diurnal.weather import PROFILE_KEY
 
-# A long run saves its centroids this often, so that it can be resumed if it is stopped.
+# A run saves its centroids at the start and then this often, so that it can be resumed if it is stopped.
 SAVE_EVERY_PASSES = 5
 
 
@@ -59,6 +60,11 @@ def centroids_path(prefix: str) -> str:
     return f"{prefix}_Centroids"
 
 
+def assignments_path(prefix: str) -> str:
+    """Where a resumed run writes `month, station_id, cluster_id, distance` as Parquet."""
+    return f"{prefix}_Assignments"
+
+
 def run_station_clusters(
     spark: SparkSession, lines_path: str, prefix: str, options: KMeansOptions = DEFAULT_OPTIONS
 ) -> str:
@@ -90,7 +96,7 @@ def run_clustering(
     points = load_points(spark, profiles_path, prefix)
     clustering = start(points, options)
     for finished in range(1, options.passes):
-        if finished % SAVE_EVERY_PASSES == 0:
+        if (finished - 1) % SAVE_EVERY_PASSES == 0:
             save_centroids(clustering.centroids.table(), centroids_path(prefix), finished)
         clustering = kmeans_step(points, clustering.centroids)
     return _publish(clustering, prefix, options.passes)
@@ -125,18 +131,12 @@ def run_clustering_pass(spark: SparkSession, profiles_path: str, prefix: str) ->
 
 
 def resume_clustering(
-    spark: SparkSession,
-    profiles_path: str,
-    prefix: str,
-    assignments_path: str,
-    passes: int,
-    stop_after: int | None = None,
+    spark: SparkSession, profiles_path: str, prefix: str, passes: int, stop_after: int | None = None
 ) -> bool:
     """Carry a run of `passes` passes on from its stored centroids, saving them after every pass.
 
-    The last pass writes `month, station_id, cluster_id, distance` to `assignments_path` before it counts as
-    finished, so the job can be killed at any moment and started again. `stop_after` ends it early at a pass.
-    Returns whether the run is finished.
+    The last pass writes the report and the assignments before it counts as finished, so the job can be killed at
+    any moment and started again. `stop_after` ends it early at a pass. Returns whether the run is finished.
     """
     path = centroids_path(prefix)
     finished = last_finished_pass(spark, path)
@@ -149,7 +149,8 @@ def resume_clustering(
             centroids = clustering.centroids
             if finished == passes:
                 assignments = clustering.assignments.select(*PROFILE_KEY, "cluster_id", "distance")
-                assignments.write.mode("overwrite").parquet(assignments_path)
+                assignments.write.mode("overwrite").parquet(assignments_path(prefix))
+                write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
             save_centroids(centroids.table(), path, finished)
     return finished >= passes
 

@@ -65,10 +65,10 @@ def resume_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final assignments of a ten-pass run that is taken up from the centroid files after pass 4, in two sittings."""
     tables, prefix = Tables(spark, data_dir), scratch_path(spark, "run")
     save_centroids(tables.centroids(), stages.centroids_path(prefix), finished_pass=4)
-    profiles, assignments = tables.export_records("profile_records"), f"{prefix}_Assignments"
-    stages.resume_clustering(spark, profiles, prefix, assignments, passes=10, stop_after=7)
-    stages.resume_clustering(spark, profiles, prefix, assignments, passes=10)
-    return spark.read.parquet(assignments)
+    profiles = tables.export_records("profile_records")
+    stages.resume_clustering(spark, profiles, prefix, passes=10, stop_after=7)
+    stages.resume_clustering(spark, profiles, prefix, passes=10)
+    return spark.read.parquet(stages.assignments_path(prefix))
 
 
 def pleasant_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,7 @@ def write_centroid_folder(centroids: DataFrame, path: str) -> None:
     if len(contents) > MAX_CENTROID_FILES:
         raise ValueError(f"over {MAX_CENTROID_FILES} centroids: use save_centroids instead")
     folder = Folder(centroids.sparkSession, path)
+    folder.create()
     for name, text in contents:
         folder.write_text(name, text)
 

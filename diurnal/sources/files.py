@@ -11,6 +11,9 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._locate(""))
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 

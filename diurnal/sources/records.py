@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.frames import with_columns_once
-from diurnal.functions.numbers import NUMBER, joined, matches, parse_numbers, print_numbers, split_numbers
+from diurnal.functions.numbers import NUMBER, joined, matches, parse_numbers, print_numbers, split_numbers, unless_more_nulls
 from diurnal.weather import MEAN_NAMES, MEASURES, PROFILE_WIDTH, SECTIONS
 
 MONTH_PATTERN = "(?:[1-9]|1[0-2])"
@@ -63,16 +63,13 @@ def decode_profiles(records: DataFrame) -> DataFrame:
     section = f"{joined(NUMBER, len(MEASURES))}|{ABSENT_SECTION}"
     widened = F.replace(text, F.lit(ABSENT_SECTION), F.lit("|" * (len(MEASURES) - 1)))
     split = records.withColumn("_split", F.when(matches(text, joined(section, len(SECTIONS))), split_numbers(widened)))
-    counted = split.withColumn("_n_values", F.array_size(F.array_compact("_split")))
-    # A number that is out of range also reads as null, and shows by leaving fewer values than the text promises.
-    promised = PROFILE_WIDTH - len(MEASURES) * F.regexp_count(text, F.lit(ABSENT_SECTION))
-    n_values = F.col("_n_values")
-    readable = (n_values == PROFILE_WIDTH) | ((n_values > 0) & (n_values == promised))
+    has_gap = text.contains(ABSENT_SECTION)
+    n_absent = F.when(has_gap, F.regexp_count(text, F.lit(ABSENT_SECTION))).otherwise(0)
     decoded = with_columns_once(
-        counted,
+        split,
         _key=_key_parts(MONTH_PATTERN, STATION_PATTERN),
-        _values=F.when(readable, F.col("_split")),
-        is_complete=n_values == PROFILE_WIDTH,
+        _values=unless_more_nulls(F.col("_split"), n_absent * len(MEASURES)),
+        is_complete=~has_gap,
     )
     return decoded.select(
         *records.columns,

@@ -12,6 +12,7 @@ A table has one writer at a time. Nothing is ever deleted; `unused_folders` tell
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -96,6 +97,12 @@ class VersionedTable:
         """Insert `changes`, which hold one row per key, in place of any stored rows with those keys."""
         self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), marks)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders. Rows and marks stay the same."""
+        folders = Counter(_partition_of(folder) for folder in self._manifest().folders)
+        scattered = [partition for partition, count in folders.items() if count > 1]
+        self.replace(scattered, self.read(scattered))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed writes, for a retention job to clear while no job runs."""
         written = (f"data/{batch}" for batch in self._folder.names("data"))

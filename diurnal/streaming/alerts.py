@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from diurnal.lookup import Lookup
 from diurnal.operators.climate import departure
 from diurnal.sources.feed import drop_redelivered, label_messages
-from diurnal.streaming.job import StreamJob, drain, is_due, taken
+from diurnal.streaming.job import StreamJob, append_once
 
 ALERT_SCHEMA = """message_id bigint, station_id string, observed_at timestamp_ntz,
     temperature decimal(12,4), usual_temp decimal(12,4), departure decimal(12,4)"""
@@ -31,10 +31,7 @@ class DepartureAlerts(StreamJob):
         return drop_redelivered(far_off.withColumn("departure", departure(temperature, usual)))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if is_due(self.alerts, batch):
-            self.alerts.append(rows, taken(batch))
-        else:
-            drain(rows)
+        append_once(self.alerts, rows, batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

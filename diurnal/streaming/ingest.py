@@ -1,6 +1,7 @@
 """Parsing raw lines as their files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from diurnal.scratch import cached
 from diurnal.sources.lines import (
@@ -9,21 +10,29 @@ from diurnal.sources.lines import (
     PARSED_COLUMNS,
     accepted,
     malformed,
+    name_lines,
     parse_for_quarantine,
 )
 from diurnal.streaming.job import StreamJob, append_once
 
 
 class LineIngest(StreamJob):
-    """Appends valid lines to `observations`, and invalid ones with their text and reason to `quarantine`."""
+    """Appends valid lines to `observations`, and invalid ones with their text and reason to `quarantine`.
 
-    input_schema = NUMBERED_LINE_SCHEMA
+    Lines arrive as Parquet files of `NUMBERED_LINE_SCHEMA`, or as `plain_text` files, which give them no `line_id`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, plain_text: bool = False) -> None:
         super().__init__(spark, path)
+        self.plain_text = plain_text
         self.observations = self._table("observations", f"line_id bigint, {OBSERVATION_SCHEMA}")
         self.quarantine = self._table("quarantine", f"{NUMBERED_LINE_SCHEMA}, reject_reason string")
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        if self.plain_text:
+            return name_lines(reader.text(inbox)).selectExpr("bigint(NULL) AS line_id", "*")
+        return reader.schema(NUMBERED_LINE_SCHEMA).parquet(inbox)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return parse_for_quarantine(arrivals)
 

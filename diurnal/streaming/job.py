@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from diurnal.sources.feed import FEED_SCHEMA
 from diurnal.sources.versioned import Marks, VersionedTable
@@ -20,19 +20,22 @@ STATE_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A job that follows a folder of Parquet files and keeps its checkpoint and tables below `path`.
+    """A job that follows a folder of arriving files and keeps its checkpoint and tables below `path`.
 
     After a failure Spark offers the unfinished batch again under the same number. Tables record that number
     together with the batch's rows, so each of them takes it once.
     """
 
-    input_schema = FEED_SCHEMA
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The arriving rows. Unless a job says otherwise, they are feed messages in Parquet files."""
+        return reader.schema(FEED_SCHEMA).parquet(inbox)
+
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming query."""
@@ -47,11 +50,11 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Carry on from the checkpoint, looking for new files `every` so often (such as "1 minute") or just once."""
-        reader = self.spark.readStream.schema(self.input_schema)
+        reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.transform(reader.parquet(inbox))
+            self.transform(self.read(reader, inbox))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
@@ -82,10 +85,12 @@ def append_once(table: VersionedTable, rows: DataFrame, batch: int) -> None:
     """Append a batch, unless the table has it."""
     if is_due(table, batch):
         table.append(rows, taken(batch))
+    else:
+        drain(rows)
 
 
 def upsert_once(table: VersionedTable, rows: DataFrame, keys: tuple[str, ...], batch: int) -> None:
-    """Upsert a batch of a stateful query, unless the table has it."""
+    """Upsert a batch, unless the table has it."""
     if is_due(table, batch):
         table.upsert(rows, keys, taken(batch))
     else:

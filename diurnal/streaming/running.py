@@ -51,10 +51,10 @@ class LiveAssignments(StreamJob):
         self.centroids = centroids
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return assign_nearest(running_profiles(feed_observations(arrivals)), self.centroids)
+        return running_profiles(feed_observations(arrivals))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_once(self.assignments, rows, PROFILE_KEY, batch)
+        upsert_once(self.assignments, assign_nearest(rows, self.centroids), PROFILE_KEY, batch)
 
     def result(self) -> DataFrame:
         return self.assignments.read()
