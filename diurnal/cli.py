@@ -1,10 +1,10 @@
 """Run a job from the command line: `python -m diurnal JOB ...`. `--help` lists the jobs and their arguments."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from decimal import Decimal
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from diurnal.operators.pleasant import Comfort
 from diurnal.plans import imports, pleasant, stages
+from diurnal.queries import clustering, models, neighbours, readings, stored_model
+from diurnal.queries import pleasant as pleasant_queries
 from diurnal.session import get_spark
 from diurnal.sources.centroids import load_centroids, scan_centroid_folder, write_centroid_folder
 
 Job = Callable[[SparkSession, argparse.Namespace], object]
 Settings = TypeVar("Settings", KMeansOptions, Comfort)
 
+
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 POSITIONALS = {
     "lines": (str, "text file or folder of hourly observations"),
     "means": (str, "text folder of section means, as stage 1 writes it"),
@@ -27,7 +36,15 @@ POSITIONALS = {
     "quarantine": (str, "Parquet folder to replace with the unreadable input"),
     "folder": (str, "folder with one text file per centroid"),
     "first_year": (int, "first of the five years"),
-    "passes": (int, "number of clustering passes, the start included"),
+    "passes": (positive, "number of clustering passes, the start included"),
+    "data_dir": (str, "folder of Parquet tables, named and typed as in diurnal.queries.tables"),
+}
+
+ANALYSES = {
+    name: function
+    for topic in (readings, pleasant_queries, stored_model, clustering, neighbours, models)
+    for name, function in inspect.getmembers(topic, inspect.isfunction)
+    if function.__module__ == topic.__name__
 }
 
 
@@ -46,31 +63,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="diurnal", description="Profile and cluster weather stations on Spark.")
     jobs = parser.add_subparsers(dest="name", required=True, metavar="JOB")
 
-    def add(job: Job, *positionals: str, start: bool = False, comfort: bool = False) -> None:
+    def add(job: Job, positionals: str, *option_sets: Callable[[argparse.ArgumentParser], None]) -> None:
         command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for name in positionals:
+        for name in positionals.split():
             command.add_argument(name, type=POSITIONALS[name][0], help=POSITIONALS[name][1])
-        if start:
-            command.add_argument("--k", type=int, default=DEFAULT_OPTIONS.k, help="clusters per month")
-            command.add_argument("--seed", type=int, default=DEFAULT_OPTIONS.seed, help="seed of the random start")
-            command.add_argument("--init", choices=("sample", "bucket"), default=DEFAULT_OPTIONS.init)
-        if comfort:
-            for bound in fields(Comfort):
-                command.add_argument(f"--{bound.name.replace('_', '-')}", type=Decimal, help="inclusive bound")
-
-    add(station_clusters, "lines", "prefix", "passes", start=True)
-    add(section_means, "lines", "prefix")
-    add(monthly_profiles, "means", "prefix")
-    add(cluster_profiles, "profiles", "prefix", "passes", start=True)
-    add(clustering_pass, "profiles", "prefix")
-    add(resume_clustering, "profiles", "prefix", "passes")
-    add(pleasant_stations, "lines", "table", "first_year", comfort=True)
-    add(pleasant_clusters, "lines", "prefix", "first_year", "passes", start=True, comfort=True)
-    add(ingest, "lines", "table", "quarantine")
-    add(import_profiles, "profiles", "table", "quarantine")
-    add(import_centroids, "folder", "prefix")
-    add(export_centroids, "prefix", "folder")
+        for add_options in option_sets:
+            add_options(command)
+
+    add(station_clusters, "lines prefix passes", _start_options)
+    add(section_means, "lines prefix")
+    add(monthly_profiles, "means prefix")
+    add(cluster_profiles, "profiles prefix passes", _start_options)
+    add(clustering_pass, "profiles prefix")
+    add(resume_clustering, "profiles prefix passes")
+    add(pleasant_stations, "lines table first_year", _comfort_options)
+    add(pleasant_clusters, "lines prefix first_year passes", _start_options, _comfort_options)
+    add(ingest, "lines table quarantine")
+    add(import_profiles, "profiles table quarantine")
+    add(import_centroids, "folder prefix")
+    add(export_centroids, "prefix folder")
+    add(analyse, "data_dir table", _analysis_choice)
     return parser
 
 
@@ -130,7 +143,8 @@ def import_profiles(spark: SparkSession, args: argparse.Namespace) -> dict[str,
 
 def import_centroids(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """Make a folder of centroid files the stored centroids of a prefix."""
-    return _tally(imports.import_centroids(scan_centroid_folder(spark, args.folder), stages.centroids_path(args.prefix)))
+    files = scan_centroid_folder(spark, args.folder)
+    return _tally(imports.import_centroids(files, stages.centroids_path(args.prefix)))
 
 
 def export_centroids(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -139,6 +153,27 @@ def export_centroids(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.folder
 
 
+def analyse(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Run one of the ready-made analyses and store its result."""
+    ANALYSES[args.analysis](spark, args.data_dir).write.mode("overwrite").parquet(args.table)
+    return args.table
+
+
+def _start_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--k", type=positive, default=DEFAULT_OPTIONS.k, help="clusters per month")
+    command.add_argument("--seed", type=int, default=DEFAULT_OPTIONS.seed, help="seed of the random start")
+    command.add_argument("--init", choices=("sample", "bucket"), default=DEFAULT_OPTIONS.init, help="kind of start")
+
+
+def _comfort_options(command: argparse.ArgumentParser) -> None:
+    for bound in fields(Comfort):
+        command.add_argument(f"--{bound.name.replace('_', '-')}", type=float, help="inclusive bound")
+
+
+def _analysis_choice(command: argparse.ArgumentParser) -> None:
+    command.add_argument("analysis", choices=ANALYSES, metavar="analysis", help=f"one of: {', '.join(ANALYSES)}")
+
+
 def _fill(settings: type[Settings], args: argparse.Namespace) -> Settings:
     """A dataclass filled from the arguments that have the names of its fields."""
     return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})

@@ -67,7 +67,8 @@ class DewPointModel:
         """
         anomaly = f"if(abs(temperature) <= {PLAUSIBLE_DEGREES}, temperature - _usual_t, 0)"
         estimate = F.col("_usual_d") + F.when(F.col("_known"), self.slope).otherwise(1) * F.expr(anomaly)
-        return self._with_usual(observations).select(*observations.columns, F.round(estimate, 4).alias("predicted_dew_point"))
+        predicted = F.round(estimate, 4).alias("predicted_dew_point")
+        return self._with_usual(observations).select(*observations.columns, predicted)
 
     def _with_usual(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumns(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from diurnal.functions.exact import UNITS
 from diurnal.functions.vectors import squared_cost
 from diurnal.learning.matrices import n_different, sum_by_month, with_array_by_month
-from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, Points, refine, start
+from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, refine, start
+from diurnal.operators.points import Points
 from diurnal.operators.tuning import run_costs
 from diurnal.weather import PROFILE_KEY
 
@@ -77,7 +78,7 @@ def fit_mixtures(
 
     The fit stops when no month's mean log likelihood gains more than `tolerance`.
     """
-    points = Points.of(profiles.select(*PROFILE_KEY, "features"))
+    points = Points.of_profiles(profiles)
     models = _from_kmeans(points, options)
     fitted = points.frame.where(F.col("month").isin(list(models)))
     sums = _expect(fitted, models)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from diurnal.functions.exact import UNITS
 from diurnal.functions.vectors import rough_mean
 from diurnal.learning.matrices import gram_matrix, n_different, sum_by_month, with_array_by_month
-from diurnal.operators.assignment import with_vector
-from diurnal.scratch import materialize
+from diurnal.operators.points import Points
 from diurnal.weather import PROFILE_KEY, PROFILE_WIDTH
 
 DIRECTION_SCHEMA = "month int, component int, variance double, variance_share double, loadings array<double>"
@@ -29,7 +28,7 @@ def principal_components(profiles: DataFrame, n_components: int = 3) -> Projecti
     Months with no more than `n_components` different profiles are left out. Products are summed around the
     month's mean, which keeps them accurate however far the values are from zero.
     """
-    points = materialize(with_vector(profiles).select(*PROFILE_KEY, "vector"))
+    points = Points.of_profiles(profiles).frame
     months = points.groupBy("month").agg(rough_mean("vector", PROFILE_WIDTH).alias("origin"), n_different().alias("n"))
     origins = {row.month: np.array(row.origin) / UNITS for row in months.where(F.col("n") > n_components).collect()}
     varied = points.where(F.col("month").isin(list(origins)))

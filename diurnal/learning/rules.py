@@ -5,9 +5,9 @@ feature and candidate threshold. Thresholds are round numbers, which keeps both
 counts bounded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diurnal.functions.vectors import from_vector
@@ -16,6 +16,8 @@ from diurnal.scratch import materialize_measured
 from diurnal.weather import PROFILE_WIDTH
 
 NODE_KEY = ("month", "node")
+# A smaller gain is floating-point noise.
+MIN_GAIN = 1e-6
 
 
 def learn_rules(assignments: DataFrame, depth: int = 3) -> DataFrame:
@@ -31,16 +33,10 @@ def learn_rules(assignments: DataFrame, depth: int = 3) -> DataFrame:
     no_tests = F.array().cast("array<struct<feature: int, threshold: bigint, is_above: boolean>>")
     placed = labelled.withColumns({"node": F.lit(1), "tests": no_tests})
     for level in range(1, depth + 1):
-        splits = Lookup.of(_best_splits(placed, found["cluster_ids"], is_last=level == depth), NODE_KEY)
-        placed = (
-            splits.attach(placed, "left")
-            .withColumn("is_above", F.expr("vector[feature] > threshold"))
-            .selectExpr(
-                *labelled.columns,
-                "2 * node + if(is_above, 1, 0) AS node",
-                "array_append(tests, struct(feature, threshold, is_above)) AS tests",
-            )
-        )
+        # Early levels go by Gini purity, which prepares later splits. The last goes by agreement itself.
+        merit = _agreement if level == depth else _purity
+        placed = _split(placed, Lookup.of(_best_splits(placed, found["cluster_ids"] or [1], merit), NODE_KEY))
+
     votes = placed.groupBy(*NODE_KEY, "tests", "cluster_id").count()
     leaves = votes.groupBy(*NODE_KEY, "tests").agg(
         F.expr("max_by(cluster_id, struct(count, -cluster_id)) AS cluster_id"),
@@ -49,44 +45,60 @@ def learn_rules(assignments: DataFrame, depth: int = 3) -> DataFrame:
     )
     return leaves.select(
         "month",
-        F.expr("row_number() OVER (PARTITION BY month ORDER BY node) AS rule_id"),
-        _bounds("array_max", is_above=True).alias("lower_bounds"),
-        _bounds("array_min", is_above=False).alias("upper_bounds"),
-        *("cluster_id", "n_stations", "n_agree"),
+        F.row_number().over(Window.partitionBy("month").orderBy("node")).alias("rule_id"),
+        _bounds(is_above=True).alias("lower_bounds"),
+        _bounds(is_above=False).alias("upper_bounds"),
+        "cluster_id",
+        "n_stations",
+        "n_agree",
     )
 
 
-def _best_splits(placed: DataFrame, cluster_ids: Sequence[int], is_last: bool) -> DataFrame:
-    """The `feature` and `threshold` that improve each node most, for the nodes that any split improves.
-
-    Early levels go by Gini purity, which prepares later splits. The last goes by agreement itself.
-    """
+def _best_splits(placed: DataFrame, cluster_ids: Sequence[int], merit: Callable[[list[Column]], Column]) -> DataFrame:
+    """The `feature` and `threshold` that raise each node's merit most, for the nodes that any split improves."""
     values = placed.select(*NODE_KEY, "cluster_id", F.posexplode("vector").alias("feature", "value"))
+    members = {f"n_{cluster_id}": F.count_if(F.col("cluster_id") == cluster_id) for cluster_id in cluster_ids}
     counts = values.groupBy(*NODE_KEY, "feature", _next_threshold().alias("threshold")).agg(
-        F.count("*").alias("n"), *(F.expr(f"count_if(cluster_id = {c}) AS n_{c}") for c in cluster_ids)
+        *(count.alias(name) for name, count in members.items())
     )
-    along = "PARTITION BY month, node, feature"
-    total = [f"sum(n_{c}) OVER ({along})" for c in cluster_ids]
-    below = [f"sum(n_{c}) OVER ({along} ORDER BY threshold)" for c in cluster_ids]
-    above = [f"({whole} - {part})" for whole, part in zip(total, below, strict=True)]
-
-    def merit(sizes: list[str]) -> str:
-        if is_last:
-            return f"array_max(array({', '.join(['0', *sizes])}))"
-        squares = [f"pow({size}, 2)" for size in sizes]
-        return f"try_divide({' + '.join(['0', *squares])}, {' + '.join(['0', *sizes])})"
-
-    gains = counts.withColumn("gain", F.expr(f"{merit(below)} + {merit(above)} - {merit(total)}"))
-    best = gains.where("gain > 1e-6").groupBy(*NODE_KEY).agg(F.expr("max(struct(gain, feature, threshold)) AS best"))
+    along = Window.partitionBy(*NODE_KEY, "feature")
+    whole = [F.sum(name).over(along) for name in members]
+    below = [F.sum(name).over(along.orderBy("threshold")) for name in members]
+    above = [total - part for total, part in zip(whole, below, strict=True)]
+    gains = counts.withColumn("gain", merit(below) + merit(above) - merit(whole)).where(F.col("gain") > MIN_GAIN)
+    best = gains.groupBy(*NODE_KEY).agg(F.max(F.struct("gain", "feature", "threshold")).alias("best"))
     return best.select(*NODE_KEY, "best.feature", "best.threshold")
 
 
+def _purity(sizes: list[Column]) -> Column:
+    return F.try_divide(sum(size**2 for size in sizes), sum(sizes))
+
+
+def _agreement(sizes: list[Column]) -> Column:
+    return F.array_max(F.array(*sizes))
+
+
+def _split(placed: DataFrame, splits: Lookup) -> DataFrame:
+    """Move each profile to a child of its node, noting the test. A node without a split has only a first child."""
+    tested = splits.attach(placed, "left").withColumn("is_above", F.expr("vector[feature] > threshold"))
+    child = {
+        "node": F.expr("2 * node + if(is_above, 1, 0)"),
+        "tests": F.expr("array_append(tests, struct(feature, threshold, is_above))"),
+    }
+    return tested.withColumns(child).select(*placed.columns)
+
+
 def _next_threshold() -> Column:
     """The first round number from `value` up: steps of 0.5 between 10 and 100, of 0.05 between 1 and 10, and so on."""
     step = "bigint(5 * pow(10, greatest(floor(log10(abs(value))) - 2, 0)))"
     return F.expr(f"value + pmod(-value, {step})")
 
 
-def _bounds(tightest: str, is_above: bool) -> Column:
-    applying = f"filter(tests, test -> test.feature = feature AND test.is_above = {is_above})"
-    return from_vector(F.expr(f"transform(sequence(0, {PROFILE_WIDTH - 1}), feature -> {tightest}({applying}.threshold))"))
+def _bounds(is_above: bool) -> Column:
+    """For each feature, the tightest threshold that a leaf's `tests` put it above, or at most at."""
+
+    def bound(feature: Column) -> Column:
+        applying = F.filter("tests", lambda test: (test["feature"] == feature) & (test["is_above"] == is_above))
+        return (F.array_max if is_above else F.array_min)(applying["threshold"])
+
+    return from_vector(F.transform(F.sequence(F.lit(0), F.lit(PROFILE_WIDTH - 1)), bound))

@@ -2,7 +2,7 @@
 
 A uniform sample would miss the few far profiles that can carry most of the cost. Profiles are therefore drawn
 half uniformly and half by their squared distance from the month's mean (Bachem, Lucic and Krause, "Scalable
-k-Means Clustering via Lightweight Coresets", 2018). The full table is read three times and never shuffled,
+k-Means Clustering via Lightweight Coresets", 2018). The full table is read three times and never regrouped,
 however many steps and restarts the sample gets.
 """
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from diurnal.functions.vectors import rough_mean, squared_cost, squared_distance
 from diurnal.lookup import Lookup
-from diurnal.operators.assignment import BY_MONTH, Centroids, assign_nearest, with_vector
-from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, Points
+from diurnal.operators.assignment import Centroids, assign_nearest
+from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
+from diurnal.operators.points import Points
 from diurnal.operators.tuning import cheapest_run
-from diurnal.scratch import materialize
-from diurnal.weather import PROFILE_KEY, PROFILE_WIDTH
+from diurnal.weather import BY_MONTH, PROFILE_KEY, PROFILE_WIDTH
 
 
 def weighted_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
@@ -30,7 +30,8 @@ def weighted_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
     remoteness = squared_distance("vector", "_mean", PROFILE_WIDTH) / F.greatest("_variance", F.lit(1))
     weight = F.greatest(F.floor(2 * F.col("_n") / (1 + remoteness) / size), F.lit(1))
     weighted = Lookup.of(months, BY_MONTH, demand="_n").attach(points).withColumn("weight", weight)
-    return weighted.where(F.pmod(F.xxhash64(F.lit(seed), *PROFILE_KEY), "weight") == 0).select(*points.columns, "weight")
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), *PROFILE_KEY), "weight") == 0
+    return weighted.where(is_drawn).select(*points.columns, "weight")
 
 
 def cluster_on_sample(
@@ -40,7 +41,7 @@ def cluster_on_sample(
 
     A month gets `options.k` centroids, or one for each different profile if it has fewer.
     """
-    points = materialize(with_vector(profiles).select(*PROFILE_KEY, "vector"))
+    points = Points.of_profiles(profiles).frame
     sample = _different_points(weighted_sample(points, sample_size, options.seed))
     # A sample with too few different profiles may have missed a rare one, so such a month is taken whole.
     thin = Lookup.of(sample.frame.groupBy("month").count().where(F.col("count") < options.k), BY_MONTH)
@@ -58,5 +59,7 @@ def cluster_on_sample(
 
 def _different_points(weighted: DataFrame) -> Points:
     """Fold equal profiles into one, so that no two clusters start at the same place."""
-    folded = weighted.groupBy("month", "vector").agg(F.min("station_id").alias("station_id"), F.sum("weight").alias("weight"))
+    folded = weighted.groupBy("month", "vector").agg(
+        F.min("station_id").alias("station_id"), F.sum("weight").alias("weight")
+    )
     return Points.of(folded, weight="weight")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from diurnal.functions.vectors import from_vector
 from diurnal.learning.matrices import gram_matrix, sum_by_month, with_array_by_month
-from diurnal.operators.assignment import with_vector
-from diurnal.scratch import materialize
+from diurnal.operators.points import Points
 from diurnal.weather import MEASURES, MONTHS, PROFILE_KEY, PROFILE_WIDTH, SECTIONS
 
 # Each month borrows this many profiles' worth of evidence from the whole year, so thin months stay sensible.
@@ -71,7 +70,7 @@ def estimate_sections(profiles: DataFrame, held_out: Column) -> DataFrame:
     A profile that lacks exactly one section gets a row for it, with a null `actual`. A complete held-out profile
     gets a row for each section, which shows how good the estimates are.
     """
-    points = materialize(with_vector(profiles).select(*PROFILE_KEY, "vector", "is_complete", held_out.alias("held_out")))
+    points = Points.of(profiles.select(*PROFILE_KEY, "features", "is_complete", held_out.alias("held_out"))).frame
     model = SectionModel.fit(points.where("is_complete AND NOT held_out"))
     size = len(MEASURES)
     wanted = points.where(f"(is_complete AND held_out) OR size(array_compact(vector)) = {PROFILE_WIDTH - size}")

@@ -1,9 +1,12 @@
 """Partitioning each month's profiles into cells of alike ones, so that a search stays local.
 
-A cell that holds too many different profiles is cut by planes fitted to a sample of it, and the pieces are
-cut again until all are small. Cells thus follow the data's density, and the number of levels grows with the
-logarithm of its size. The planes only steer the work: a profile visits every cell that a point within its
-reach could lie in, so results are the same wherever they fall.
+A cell that holds too many different profiles is cut by planes fitted to a sample of it, and the pieces are cut
+again until all are small. Cells thus follow the data's density, and the number of levels grows with the logarithm
+of its size. The planes only steer the work: a profile *visits* every cell that a point within its reach could lie
+in, so results are the same wherever they fall.
+
+Copies of one profile cannot be cut apart, and a cell may draw a crowd. So a cell's residents are divided into
+*blocks* and its visitors into *parties*, and each *tile* of one block and one party is a unit of work by itself.
 """
 
 import math
@@ -28,16 +31,21 @@ SAMPLE_SIZE = 4096
 CUTS_PER_LEVEL = 6
 # Eight levels make 2^48 cells a month. A cell that is still too full is searched block by block.
 MAX_LEVELS = 8
-VISITORS_PER_RESIDENT = 2
-# Visits are counted on a sample, only to decide how many tasks a cell needs.
+# A party is this many times the size of a block.
+PARTY_FACTOR = 2
+# Visits are counted on a sample, only to decide how many parties a cell gets.
 VISIT_SAMPLE_SHARE = 0.05
 
+TILE_KEY = ("cell", "block", "party")
 TileFunction = Callable[[pa.Table, pa.Table], dict]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Points (`month, station_id, vector` and any other columns), each resident in one `cell`."""
+    """Points (`month, station_id, vector` and any other columns), each resident in one `cell`.
+
+    `levels` holds the planes of each level by the cell they cut, and `sizes` the `n_residents` of each final cell.
+    """
 
     residents: DataFrame
     levels: tuple[Lookup, ...]
@@ -46,109 +54,108 @@ class Cells:
 
     @classmethod
     def of(cls, points: DataFrame, capacity: int = CELL_CAPACITY) -> "Cells":
-        residents = materialize(points.withColumn("cell", F.col("month").cast("string")))
+        """Divide points into cells of at most about `capacity` different vectors. Pass them materialized."""
+        residents = _in_month_cells(points)
         levels: list[Lookup] = []
         while True:
             counts = residents.groupBy("cell").agg(
-                F.count("*").alias("_residents"), F.approx_count_distinct(F.xxhash64("vector")).alias("_different")
+                F.count("*").alias("n_residents"), F.approx_count_distinct(F.xxhash64("vector")).alias("n_different")
             )
-            sizes = Lookup.of(counts, ["cell"], demand="_residents", fullest=F.max("_different"))
-            if (sizes.stats["fullest"] or 0) <= capacity or len(levels) == MAX_LEVELS:
+            sizes = Lookup.of(counts, ["cell"], demand="n_residents", fullest=F.max("n_different"))
+            if sizes.is_empty or sizes.stats["fullest"] <= capacity or len(levels) == MAX_LEVELS:
                 return cls(residents, tuple(levels), sizes, capacity)
-            crowded = sizes.attach(residents).where(F.col("_different") > capacity)
+            crowded = sizes.attach(residents).where(F.col("n_different") > capacity)
             levels.append(_fit_level(crowded, capacity, seed=len(levels)))
-            residents = materialize(_descend(residents, levels[-1], margin="0"))
+            residents = materialize(_descend(residents, levels[-1], margin=F.lit(0)))
 
     def with_residents(self, residents: DataFrame) -> "Cells":
         """The same cells, after columns have been added to their residents."""
         return replace(self, residents=materialize(residents))
 
     def blocks(self) -> DataFrame:
-        """The residents with a `block` number that divides cells swollen by equal profiles."""
-        placed = self.sizes.attach(self.residents).withColumn("block", _spread(self._n_blocks()))
-        return placed.select(*self.residents.columns, "block")
+        """The residents, with the number of their `block`."""
+        return self.sizes.attach(self.residents).select(*self.residents.columns, _one_of(self._n_blocks(), "block"))
 
     def meet(self, visitors: DataFrame, compare: TileFunction, schema: str, probe: float = 1.0) -> DataFrame:
-        """Show each visitor, once, to every resident that may lie within its `reach` (whole units).
+        """Show each visitor, once, to every resident that may lie within its `reach` (in whole units).
 
-        `compare(visitors, residents)` is called on tiles of bounded size and returns the columns of `schema`.
-        A `probe` below 1 visits only the cells within that share of the reach, and may miss residents.
+        `compare(visitors, residents)` is called on each tile and returns the columns of `schema`. A `probe`
+        below 1 visits only the cells within that share of the reach, and may miss residents.
         """
-        tile_rows = self.capacity * VISITORS_PER_RESIDENT
-        expected = (
-            self._visits(visitors.sample(VISIT_SAMPLE_SHARE, seed=0), probe)
-            .groupBy("cell")
-            .agg((F.count("*") / VISIT_SAMPLE_SHARE).alias("_visits"))
-        )
-        layout = self.sizes.frame.join(expected, "cell", "left").fillna(1, ["_visits"])
-        grid = Lookup.of(
-            layout.select(
-                *("cell", "_visits"),
-                self._n_blocks().alias("_blocks"),
-                F.ceil(F.col("_visits") / tile_rows).alias("_parties"),
-            ),
-            ["cell"],
-            demand="_visits",
+        layout = self._layout(visitors, probe)
+        n_blocks, n_parties = F.col("n_blocks"), F.col("n_parties")
+        visits = self._visits(visitors, probe)
+        guests = layout.attach(visits).select(*visits.columns, _each_of(n_blocks, "block"), _one_of(n_parties, "party"))
+        hosts = layout.attach(self.residents).select(
+            *self.residents.columns, _one_of(n_blocks, "block"), _each_of(n_parties, "party")
         )
-
-        def tiled(rows: DataFrame, spread_over: str, copy_to: str) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(copy_to) - 1))
-            return grid.attach(rows).withColumn(spread_over, _spread(F.col(spread_over))).withColumn(copy_to, every)
-
-        tile = ("cell", "_blocks", "_parties")
-        guests = tiled(self._visits(visitors, probe), spread_over="_parties", copy_to="_blocks")
-        hosts = tiled(self.residents, spread_over="_blocks", copy_to="_parties")
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def run(guest_rows: pa.Table, host_rows: pa.Table) -> pa.Table:
-            if not guest_rows.num_rows or not host_rows.num_rows:
+        def run(party: pa.Table, block: pa.Table) -> pa.Table:
+            if not party.num_rows or not block.num_rows:
                 return arrow_schema.empty_table()
-            return pa.table(compare(guest_rows, host_rows), schema=arrow_schema)
-
-        return _renewed(guests).groupBy(*tile).cogroup(_renewed(hosts).groupBy(*tile)).applyInArrow(run, schema)
+            return pa.table(compare(party, block), schema=arrow_schema)
+
+        # Renaming gives fresh column ids; a cogroup cannot tell apart two sides that share an ancestor.
+        parties, blocks = (side.toDF(*side.columns).groupBy(*TILE_KEY) for side in (guests, hosts))
+        return parties.cogroup(blocks).applyInArrow(run, schema)
+
+    def _layout(self, visitors: DataFrame, probe: float) -> Lookup:
+        """The `n_blocks` and `n_parties` of each cell."""
+        sampled = self._visits(visitors.sample(VISIT_SAMPLE_SHARE, seed=0), probe).groupBy("cell").count()
+        n_visits = F.coalesce(F.col("count") / VISIT_SAMPLE_SHARE, F.lit(1))
+        layout = self.sizes.frame.join(sampled, "cell", "left").select(
+            "cell",
+            self._n_blocks().alias("n_blocks"),
+            F.ceil(n_visits / (self.capacity * PARTY_FACTOR)).alias("n_parties"),
+            F.greatest(n_visits, "n_residents").alias("n_rows"),
+        )
+        return Lookup.of(layout, ["cell"], demand="n_rows")
 
     def _visits(self, visitors: DataFrame, probe: float) -> DataFrame:
-        visits = visitors.withColumn("cell", F.col("month").cast("string"))
+        visits = _in_month_cells(visitors)
         for level in self.levels:
             # One unit more than covers the rounding of a height above a plane.
-            visits = _descend(visits, level, margin=f"(reach * {probe}D + 1)")
+            visits = _descend(visits, level, margin=F.col("reach") * probe + 1)
         return visits
 
     def _n_blocks(self) -> Column:
-        return F.ceil(F.col("_residents") / self.capacity)
+        return F.ceil(F.col("n_residents") / self.capacity)
+
+
+def _in_month_cells(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.col("month").cast("string"))
 
 
 def _fit_level(crowded: DataFrame, capacity: int, seed: int) -> Lookup:
-    """For each crowded cell, `_planes` fitted to about `SAMPLE_SIZE` of its different profiles."""
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "vector"), "_different") < SAMPLE_SIZE
-    sample = crowded.where(drawn).select("cell", "_residents", "_different", "vector").distinct()
+    """For each crowded cell, a tree of `planes` fitted to about `SAMPLE_SIZE` of its different profiles."""
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "vector"), "n_different") < SAMPLE_SIZE
+    sample = crowded.where(is_drawn).select("cell", "n_residents", "n_different", "vector").distinct()
 
     def fit(rows: pa.Table) -> pa.Table:
-        pieces = rows["_different"][0].as_py() / (capacity * TARGET_FILL)
+        pieces = rows["n_different"][0].as_py() / (capacity * TARGET_FILL)
         depth = min(math.ceil(math.log2(pieces)), CUTS_PER_LEVEL)
-        planes = cutting_planes(vectors(rows), depth).tolist()
-        return pa.table({"cell": rows["cell"][:1], "_rows": rows["_residents"][:1], "_depth": [depth], "_planes": [planes]})
+        tree = {"depth": [depth], "planes": [cutting_planes(vectors(rows), depth).tolist()]}
+        return pa.table({"cell": rows["cell"][:1], "n_rows": rows["n_residents"][:1], **tree})
 
-    schema = "cell string, _rows bigint, _depth bigint, _planes array<array<double>>"
-    return Lookup.of(sample.groupBy("cell").applyInArrow(fit, schema), ["cell"], demand="_rows")
+    schema = "cell string, n_rows bigint, depth bigint, planes array<array<double>>"
+    return Lookup.of(sample.groupBy("cell").applyInArrow(fit, schema), ["cell"], demand="n_rows")
 
 
-def _descend(rows: DataFrame, level: Lookup, margin: str) -> DataFrame:
-    """Move rows into the pieces of their cell. A row within `margin` of a plane goes to both of its sides."""
+def _descend(rows: DataFrame, level: Lookup, margin: Column) -> DataFrame:
+    """Move rows into the pieces of their cell, if it is cut. A row within `margin` of a plane goes to both sides."""
     height = " + ".join(f"vector[{i}] * plane[{i}]" for i in range(PROFILE_WIDTH)) + f" - plane[{PROFILE_WIDTH}]"
-    pieces = f"""aggregate(sequence(1, _depth), array(1), (nodes, cut) -> flatten(zip_with(
-                     nodes,
-                     transform(transform(nodes, node -> _planes[node - 1]), plane -> {height}),
-                     (node, height) -> sequence(2 * node + int(height > {margin}), 2 * node + int(height > -{margin}))
-                 )))"""
-    placed = level.attach(rows, "left").withColumn("_piece", F.explode_outer(F.expr(pieces)))
-    return placed.withColumn("cell", F.concat_ws("/", "cell", "_piece")).select(*rows.columns)
+    heights = f"transform(transform(nodes, node -> planes[node - 1]), plane -> {height})"
+    children = "sequence(2 * node + int(height > margin), 2 * node + int(height > -margin))"
+    one_cut = f"flatten(zip_with(nodes, {heights}, (node, height) -> {children}))"
+    pieces = F.expr(f"aggregate(sequence(1, depth), array(1), (nodes, cut) -> {one_cut})")
+    placed = level.attach(rows.withColumn("margin", margin), "left").withColumn("piece", F.explode_outer(pieces))
+    return placed.withColumn("cell", F.concat_ws("/", "cell", "piece")).select(*rows.columns)
 
 
-def _spread(n_parts: Column) -> Column:
-    return F.pmod(F.xxhash64("station_id"), n_parts)
+def _one_of(n_parts: Column, name: str) -> Column:
+    return F.pmod(F.xxhash64("station_id"), n_parts).alias(name)
 
 
-def _renewed(rows: DataFrame) -> DataFrame:
-    """The same rows under fresh column ids, as a cogroup cannot tell apart two sides that share an ancestor."""
-    return rows.toDF(*rows.columns)
+def _each_of(n_parts: Column, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_parts - 1)).alias(name)

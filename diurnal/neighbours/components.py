@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
 def _choose_merges(edges: DataFrame, seed: int) -> Lookup:
     """For each station with an edge: the `merged_id` it takes, and its `degree`."""
     ends = ("station_id", "other_id")
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("drawn"), F.col(end).alias("id")) for end in ends))
+    lower_end = F.least(*(F.expr(f"struct(xxhash64({seed}, {end}) AS drawn, {end} AS id)") for end in ends))
     offers = edges.select("month", lower_end.alias("offer"), F.explode(F.array(*ends)).alias("end"))
     chosen = offers.groupBy("month", F.col("end").alias("station_id")).agg(
         F.min("offer")["id"].alias("merged_id"), F.count("*").alias("degree")
@@ -50,10 +50,12 @@ def _choose_merges(edges: DataFrame, seed: int) -> Lookup:
 
 
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
-    def rename_one_end(rows: DataFrame) -> DataFrame:
+    """The edges between the merged stations, each once."""
+
+    def rename_and_swap_ends(rows: DataFrame) -> DataFrame:
         return merge.attach(rows).select("month", "other_id", "merged_id").toDF("month", "station_id", "other_id")
 
-    renamed = rename_one_end(rename_one_end(edges)).where("station_id != other_id")
+    renamed = rename_and_swap_ends(rename_and_swap_ends(edges)).where("station_id != other_id")
     ordered = renamed.select("month", F.least("station_id", "other_id"), F.greatest("station_id", "other_id"))
     return ordered.toDF("month", "station_id", "other_id").distinct()
 

@@ -16,7 +16,7 @@ from diurnal.neighbours import tiles
 from diurnal.neighbours.cells import CELL_CAPACITY, Cells
 from diurnal.neighbours.components import connected_components
 from diurnal.neighbours.search import SITE_KEY, with_radius
-from diurnal.operators.assignment import with_vector
+from diurnal.operators.points import Points
 from diurnal.scratch import materialize
 from diurnal.weather import PROFILE_KEY
 
@@ -31,10 +31,10 @@ def density_groups(
     A `core` has at least `min_neighbours`. Chains of neighbouring cores form a group, named after its lowest core
     station. A `border` profile takes the group of its nearest core neighbour, and the rest is `noise`.
     """
-    points = materialize(with_vector(profiles).select(*PROFILE_KEY, "vector"))
+    points = Points.of_profiles(profiles).frame
     # Equal profiles share their fate, so the lowest station of each stands in for all of them.
     sites = points.groupBy(*SITE_KEY).agg(F.min("station_id").alias("station_id"), F.count("*").alias("copies"))
-    cells = Cells.of(sites, capacity)
+    cells = Cells.of(materialize(sites), capacity)
 
     seen = cells.meet(with_radius(cells.residents, radius), _count_in_tile, "month int, station_id string, n bigint")
     counts = seen.groupBy(*PROFILE_KEY).agg((F.sum("n") - 1).alias("n_neighbours"))
@@ -45,7 +45,9 @@ def density_groups(
     links = materialize(cells.meet(with_radius(cells.residents.where("is_core"), radius), _link_in_tile, link_schema))
     outcomes = cells.residents.join(_groups(cells.residents, links), _KEY, "left").selectExpr(
         *SITE_KEY,
-        *("copies", "n_neighbours", "group_id"),
+        "copies",
+        "n_neighbours",
+        "group_id",
         "CASE WHEN is_core THEN 'core' WHEN group_id IS NULL THEN 'noise' ELSE 'border' END AS role",
     )
     judged = Lookup.of(outcomes, SITE_KEY, demand="copies").attach(points)

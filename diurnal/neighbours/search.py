@@ -14,7 +14,7 @@ from diurnal.functions.vectors import root_distance
 from diurnal.lookup import Lookup
 from diurnal.neighbours import tiles
 from diurnal.neighbours.cells import CELL_CAPACITY, Cells
-from diurnal.operators.assignment import with_vector
+from diurnal.operators.points import Points
 from diurnal.scratch import materialize
 from diurnal.weather import PROFILE_KEY
 
@@ -22,49 +22,41 @@ from diurnal.weather import PROFILE_KEY
 UNLIMITED_REACH = 10**14
 # In twelve dimensions little of a distance lies along any one direction, so few neighbours are that far past a plane.
 APPROXIMATE_PROBE = 0.5
+# A profile whose reach is this many times the usual one of its cell is an outlier there.
+OUTLIER_FACTOR = 8
 
 PAIR_SCHEMA = "month int, station_id string, neighbour_id string, squared_distance decimal(38,0)"
 SITE_KEY = ("month", "vector")
 
 
 def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity: int = CELL_CAPACITY) -> DataFrame:
-    """The `k` nearest other stations of each profile: `neighbour_rank, neighbour_id, distance`. Ties go to the lowest id.
+    """The `k` nearest other stations of each profile, as `neighbour_rank, neighbour_id, distance`.
 
     A profile's own cell tells how far its `k`-th neighbour can be at most, and it then visits the cells within
-    that reach. This is exact. With a `probe` below 1, such as `APPROXIMATE_PROBE`, it visits fewer cells and still
-    gets `k` stations at their true distances, of which a few are not among the nearest.
+    that reach. This is exact, with ties going to the lowest id. With a `probe` below 1, such as
+    `APPROXIMATE_PROBE`, it visits fewer cells and still gets `k` stations at their true distances, of which a few
+    are not among the nearest.
     """
-    points = materialize(_points(profiles))
+    points = Points.of_profiles(profiles).frame
     # Of many equal profiles only the first k + 1 can be anyone's neighbour, and the rest need no search.
     leading = materialize(first_per_group(points, SITE_KEY, ["station_id"], k + 1, "copy"))
     cells = Cells.of(leading.drop("copy"), capacity)
-
-    def with_reach(block: pa.Table) -> pa.Table:
-        few = block.num_rows <= k
-        reach = np.full(block.num_rows, UNLIMITED_REACH) if few else tiles.reach_for(tiles.vectors(block), k)
-        return block.select([*PROFILE_KEY, "vector"]).append_column("reach", pa.array(reach))
-
-    def nearest_in_tile(visitors: pa.Table, residents: pa.Table) -> dict:
-        residents = residents.sort_by("station_id")
-        return _pair_columns(tiles.nearest_pairs(tiles.pairs_within(visitors, residents), k + 1), visitors, residents)
-
-    visitor_schema = "month int, station_id string, vector array<bigint>, reach bigint"
-    visitors = materialize(cells.blocks().groupBy("cell", "block").applyInArrow(with_reach, visitor_schema))
-    candidates = cells.meet(visitors, nearest_in_tile, PAIR_SCHEMA, probe).where("station_id != neighbour_id")
-    ranked = first_per_group(candidates, PROFILE_KEY, ["squared_distance", "neighbour_id"], k, "neighbour_rank")
-    found = ranked.select(*PROFILE_KEY, "neighbour_rank", "neighbour_id", root_distance("squared_distance").alias("distance"))
+    visitors = _shorten_far_reaches(cells, _reaches_at_home(cells, k), k)
+    found = _search(cells, visitors, k, probe).select(
+        *PROFILE_KEY, "neighbour_rank", "neighbour_id", root_distance("squared_distance").alias("distance")
+    )
     return found.unionByName(_neighbours_of_further_copies(points, leading, k))
 
 
 def close_pairs(profiles: DataFrame, radius: Decimal | int, capacity: int = CELL_CAPACITY) -> DataFrame:
-    """Every pair of stations that is at most `radius` apart in some month, with its `close_months` and `min_distance`."""
+    """Every pair of stations at most `radius` apart in some month, with its `close_months` and `min_distance`."""
 
     def close_in_tile(visitors: pa.Table, residents: pa.Table) -> dict:
         pairs = tiles.pairs_within(visitors, residents)
         in_order = pc.less(visitors["station_id"].take(pairs.visitor), residents["station_id"].take(pairs.resident))
         return _pair_columns(pairs.take(np.asarray(in_order, dtype=bool)), visitors, residents)
 
-    cells = Cells.of(_points(profiles), capacity)
+    cells = Cells.of(Points.of_profiles(profiles).frame, capacity)
     monthly = cells.meet(with_radius(cells.residents, radius), close_in_tile, PAIR_SCHEMA)
     return monthly.groupBy(F.col("station_id").alias("station_a"), F.col("neighbour_id").alias("station_b")).agg(
         F.sort_array(F.collect_list("month")).alias("close_months"),
@@ -80,8 +72,43 @@ def with_radius(points: DataFrame, radius: Decimal | int) -> DataFrame:
     return points.withColumn("reach", F.lit(int(units)).cast("bigint"))
 
 
-def _points(profiles: DataFrame) -> DataFrame:
-    return with_vector(profiles).select(*PROFILE_KEY, "vector")
+def _reaches_at_home(cells: Cells, k: int) -> DataFrame:
+    """Each resident with the `reach` that takes in `k` others of its own block, and whether it `is_outlier`."""
+
+    def measure(block: pa.Table) -> pa.Table:
+        too_few = block.num_rows <= k
+        reach = np.full(block.num_rows, UNLIMITED_REACH) if too_few else tiles.reach_for(tiles.vectors(block), k)
+        columns = {name: block[name] for name in (*PROFILE_KEY, "vector")}
+        return pa.table({**columns, "reach": reach, "is_outlier": reach > OUTLIER_FACTOR * np.median(reach)})
+
+    schema = "month int, station_id string, vector array<bigint>, reach bigint, is_outlier boolean"
+    return materialize(cells.blocks().groupBy("cell", "block").applyInArrow(measure, schema))
+
+
+def _shorten_far_reaches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame:
+    """Let outliers look around in widening circles first, each time cutting their reach to what they have found.
+
+    An outlier's reach at home spans most of its month, although other outliers like it usually live a few cells
+    away. The more cells there are, the more such looks pay; with a single level there are none.
+    """
+    outliers = visitors.where("is_outlier")
+    for narrowing in range(len(cells.levels) - 1, 0, -1):
+        found = _search(cells, outliers, k, probe=OUTLIER_FACTOR**-narrowing)
+        reaches = found.groupBy(*PROFILE_KEY).agg((F.ceil(F.sqrt(F.max("squared_distance"))) + 1).alias("reach"))
+        outliers = materialize(outliers.drop("reach").join(reaches, list(PROFILE_KEY)))
+    return visitors.where("NOT is_outlier").unionByName(outliers)
+
+
+def _search(cells: Cells, visitors: DataFrame, k: int, probe: float) -> DataFrame:
+    """Rows of `PAIR_SCHEMA` with a `neighbour_rank`, for each visitor's `k` nearest in the cells it visits."""
+
+    def nearest_in_tile(party: pa.Table, block: pa.Table) -> dict:
+        block = block.sort_by("station_id")
+        # One more than k, as one of them may be the visitor itself.
+        return _pair_columns(tiles.nearest_pairs(tiles.pairs_within(party, block), k + 1), party, block)
+
+    candidates = cells.meet(visitors, nearest_in_tile, PAIR_SCHEMA, probe).where("station_id != neighbour_id")
+    return first_per_group(candidates, PROFILE_KEY, ["squared_distance", "neighbour_id"], k, "neighbour_rank")
 
 
 def _pair_columns(pairs: tiles.Pairs, visitors: pa.Table, residents: pa.Table) -> dict:

@@ -106,7 +106,7 @@ def component_labels(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 def spanning_links(
     left_ids: pa.ChunkedArray, right_ids: pa.ChunkedArray, left: np.ndarray, right: np.ndarray
 ) -> tuple[pa.Array, pa.Array]:
-    """The edges `left_ids[left[i]], right_ids[right[i]]` as a forest that connects the same: stations and their roots."""
+    """Stations and their roots: a forest that connects what the edges `left_ids[left[i]], right_ids[right[i]]` do."""
     encoded = pa.concat_arrays([*left_ids.chunks, *right_ids.chunks]).dictionary_encode()
     nodes = encoded.indices.to_numpy().astype(np.int64)
     labels = component_labels(nodes[left], nodes[len(left_ids) + right], len(encoded.dictionary))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from diurnal.functions.vectors import distances_to_clusters, euclidean_distance, from_vector, root_distance, to_vector
 from diurnal.lookup import Lookup
-
-BY_MONTH = ("month",)
+from diurnal.operators.points import with_vector
+from diurnal.weather import BY_MONTH
 
 
 @dataclass(frozen=True)
@@ -104,11 +104,6 @@ def has_moved() -> Column:
     return F.expr("clusters.vector != clusters.previous")
 
 
-def with_vector(profiles: DataFrame) -> DataFrame:
-    """Add the `features` as a `vector` of units, unless the rows have one."""
-    return profiles if "vector" in profiles.columns else profiles.withColumn("vector", to_vector("features"))
-
-
 def assign_nearest(profiles: DataFrame, centroids: Centroids) -> DataFrame:
     """Add the `cluster_id`, `squared_distance` (exact, in units) and `distance` of each row's nearest centroid.
 

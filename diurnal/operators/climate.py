@@ -63,12 +63,12 @@ def section_medians(observations: DataFrame) -> DataFrame:
     The middle is found in a table of how often each value occurs. Sensors report few different values, so
     that table stays small even for a station with a third of all readings.
     """
-    counts = _measure_values(observations, SECTION_KEY).groupBy(*SECTION_KEY, "measure", "value").agg(
-        F.count("value").alias("n")
-    )
+    values = _by_measure(observations, SECTION_KEY)
+    counts = values.groupBy(*SECTION_KEY, "measure", "value").agg(F.count("value").alias("n"))
     series = Window.partitionBy(*SECTION_KEY, "measure")
     running = series.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = counts.withColumns({"up_to": F.sum("n").over(running), "n_values": F.sum("n").over(series)})
+    # The one or two values whose run of ranks touches the halfway point.
     middle = placed.where("2 * (up_to - n) <= n_values AND n_values <= 2 * up_to")
 
     def median(name: str) -> Column:
@@ -101,13 +101,16 @@ def approx_quantiles(
 
     Each estimate is an actual value whose rank is off by at most `rank_error` times the count.
     """
-    shares = [percent / 100 for percent in percents]
-    values = _measure_values(observations, ("month", "section")).where("value IS NOT NULL")
-    summaries = values.groupBy("month", "section", "measure").agg(
-        F.count("*").alias("n_values"), F.percentile_approx("value", shares, round(1 / rank_error)).alias("found")
+    shares, accuracy = [percent / 100 for percent in percents], round(1 / rank_error)
+    summaries = observations.groupBy("month", "section").agg(
+        *(
+            F.struct(F.count(name).alias("n"), F.percentile_approx(name, shares, accuracy).alias("found")).alias(name)
+            for name in MEASURE_NAMES
+        )
     )
-    estimates = (F.get("found", i).alias(f"p{percent:02d}") for i, percent in enumerate(percents))
-    return summaries.select("month", "section", "measure", "n_values", *estimates)
+    measures = _by_measure(summaries, ("month", "section")).where("value.n > 0")
+    estimates = (F.get("value.found", i).alias(f"p{percent:02d}") for i, percent in enumerate(percents))
+    return measures.select("month", "section", "measure", F.col("value.n").alias("n_values"), *estimates)
 
 
 def approx_coverage(observations: DataFrame) -> DataFrame:
@@ -133,5 +136,6 @@ def _estimate(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
-def _measure_values(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return observations.unpivot(list(keys), list(MEASURE_NAMES), "measure", "value")
+def _by_measure(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The three measure columns as rows of `measure, value`."""
+    return rows.unpivot(list(keys), list(MEASURE_NAMES), "measure", "value")

@@ -8,11 +8,10 @@ from diurnal.functions.exact import from_units
 from diurnal.functions.times import shift_month
 from diurnal.functions.vectors import root_distance
 from diurnal.lookup import Lookup
-from diurnal.operators.assignment import BY_MONTH
 from diurnal.operators.moments import by_feature, feature_moments
 from diurnal.operators.profiles import whole_years
 from diurnal.scratch import materialize
-from diurnal.weather import MEASURE_NAMES, SECTIONS
+from diurnal.weather import BY_MONTH, MEASURE_NAMES, SECTIONS
 
 CLUSTER_KEY = ("month", "cluster_id")
 
@@ -49,10 +48,8 @@ def month_to_month_flows(assignments: DataFrame) -> DataFrame:
 def year_to_year_changes(assignments: DataFrame) -> DataFrame:
     """From assignments with a `year`: those that differ from the station-month's latest earlier one."""
     history = Window.partitionBy("station_id", "month").orderBy("year")
-    compared = assignments.select(
-        *("station_id", "month", "year", "cluster_id"),
-        F.lag("year").over(history).alias("previous_year"),
-        F.lag("cluster_id").over(history).alias("previous_cluster_id"),
+    compared = assignments.select("station_id", "month", "year", "cluster_id").withColumns(
+        {"previous_year": F.lag("year").over(history), "previous_cluster_id": F.lag("cluster_id").over(history)}
     )
     return compared.where("cluster_id != previous_cluster_id")
 

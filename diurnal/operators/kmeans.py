@@ -5,8 +5,8 @@ serves all groups: every task matches its rows against the model and shuffles on
 The rows themselves never move, so it does not matter how they are spread over the groups.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,9 @@ from diurnal.frames import first_per_group
 from diurnal.functions.draws import bucket_of, draw
 from diurnal.functions.exact import WIDE_INTEGER, floor_div
 from diurnal.functions.vectors import vector_sum
-from diurnal.operators.assignment import BY_MONTH, Centroids, assign_nearest, with_vector
-from diurnal.scratch import materialize_measured
-from diurnal.weather import PROFILE_KEY, PROFILE_WIDTH
+from diurnal.operators.assignment import Centroids, assign_nearest
+from diurnal.operators.points import Points, with_vector
+from diurnal.weather import BY_MONTH, PROFILE_KEY, PROFILE_WIDTH
 
 Init = Literal["sample", "bucket"]
 
@@ -51,37 +51,6 @@ class KMeansOptions:
 DEFAULT_OPTIONS = KMeansOptions()
 
 
-@dataclass(frozen=True)
-class Points:
-    """Rows with a `vector` of units, materialized so that many passes can read them.
-
-    `weight` names an optional column of whole numbers that says how many rows each one stands for.
-    `total_size` bounds every sum of coordinates.
-    """
-
-    frame: DataFrame
-    groups: tuple[str, ...]
-    total_size: float
-    weight: str | None = None
-
-    @classmethod
-    def of(cls, profiles: DataFrame, groups: Sequence[str] = BY_MONTH, weight: str | None = None) -> "Points":
-        """Materialize rows that have `features` or a `vector`. Other columns are kept, so select what you need."""
-        size = f"greatest(array_max(vector), -array_min(vector)) * cast({weight or 1} AS double)"
-        frame, stats = materialize_measured(with_vector(profiles).drop("features"), total_size=F.expr(f"sum({size})"))
-        return cls(frame, tuple(groups), stats["total_size"] or 0.0, weight)
-
-    @property
-    def sum_type(self) -> str:
-        """BIGINT sums are three times as fast as decimal ones, and are used whenever they cannot overflow."""
-        return "bigint" if self.total_size < 2**62 else WIDE_INTEGER
-
-    def repeated(self, name: str, values: Iterable[int]) -> "Points":
-        """The points once per value of a new group column, to fit several runs in the same passes."""
-        copies = self.frame.withColumn(name, F.explode(F.lit(list(values))))
-        return replace(self, frame=copies, groups=(*self.groups, name))
-
-
 @dataclass(frozen=True)
 class Clustering:
     """The outcome of a pass: the `assignments` made with the `previous` centroids, and the `centroids` moved since.
@@ -127,7 +96,9 @@ def start_from(seeds: DataFrame, groups: Sequence[str]) -> Clustering:
     return Clustering(seeds.withColumns(at_home), centroids, centroids)
 
 
-def start(points: Points, options: KMeansOptions = DEFAULT_OPTIONS, identity: Sequence[str] = PROFILE_KEY) -> Clustering:
+def start(
+    points: Points, options: KMeansOptions = DEFAULT_OPTIONS, identity: Sequence[str] = PROFILE_KEY
+) -> Clustering:
     """The first pass of a run with a random start. Draws are made from the seed and the `identity` columns."""
     return start_from(seed_centroids(points.frame, options, points.groups, identity), points.groups)
 
@@ -183,10 +154,12 @@ def kmeans_steps(points: Points, centroids: Centroids, steps: int) -> Iterator[C
         yield clustering
 
 
-def refine(points: Points, clustering: Clustering, steps: int) -> Clustering:
-    """The outcome after `steps` further steps. There is no early stop."""
-    for _ in range(steps):
-        clustering = kmeans_step(points, clustering.centroids)
+def refine(points: Points, first: Clustering, steps: int) -> Clustering:
+    """The outcome after `steps` further steps. Once a step moves nothing, the rest would only repeat it."""
+    clustering = first
+    for clustering in kmeans_steps(points, first.centroids, steps):
+        if not clustering.centroids.is_moving:
+            break
     return clustering
 
 

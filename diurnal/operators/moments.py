@@ -33,7 +33,12 @@ def feature_moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("variance", F.expr("(double(scatter) - double(rest * rest) / n) / n"))
         .select(
             *keys,
-            *("feature", "n", "lowest", "highest", "floored_mean", "variance"),
+            "feature",
+            "n",
+            "lowest",
+            "highest",
+            "floored_mean",
+            "variance",
             F.expr("floored_mean + double(rest) / n AS mean"),
             _floored_deviation().alias("floored_deviation"),
         )

@@ -13,20 +13,20 @@ from diurnal.frames import first_per_group
 from diurnal.functions.exact import exact_share
 from diurnal.functions.times import shift_month
 from diurnal.lookup import Lookup
-from diurnal.operators.assignment import BY_MONTH, Centroids, assign_nearest
+from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.climate import monthly_climate
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, Clustering, KMeansOptions, grouped_kmeans
 from diurnal.operators.observations import PERIOD_YEARS, dated, select_period
 from diurnal.operators.profiles import build_profiles
 from diurnal.operators.totals import add_totals, measure_totals, with_means
 from diurnal.scratch import materialize_measured
-from diurnal.weather import MEAN_NAMES, MEASURE_NAMES, MEASURES, MONTHS
+from diurnal.weather import BY_MONTH, MEAN_NAMES, MEASURE_NAMES, MEASURES, MONTHS
 
 Bound = Decimal | float | None
 
-# Criteria are indexed by bands of temperature. The outermost bands take everything beyond them.
+# Criteria are indexed by bands of temperature, in °F. The outermost bands take everything beyond them.
 BAND_DEGREES = 5
-LOWEST_BAND, HIGHEST_BAND = -8, 24
+COLDEST_BAND, WARMEST_BAND = -40, 120
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,10 @@ def match_criteria(climate: DataFrame, criteria: DataFrame) -> DataFrame:
     `criteria` has the columns of `Comfort`. Each criterion is filed under the temperature bands it overlaps,
     so a station-month meets only those that can match, through an equality join.
     """
-
-    def band(temperature: str, if_open: int) -> str:
-        return f"least(greatest(coalesce(floor({temperature} / {BAND_DEGREES}), {if_open}), {LOWEST_BAND}), {HIGHEST_BAND})"
-
-    bands = f"sequence(int({band('min_temperature', LOWEST_BAND)}), int({band('max_temperature', HIGHEST_BAND)}))"
-    filed = Lookup.of(criteria.withColumn("band", F.explode(F.expr(bands))), ["band"])
-    judged = climate.dropna(subset=list(MEAN_NAMES)).withColumn("band", F.expr(f"int({band('avg_temp', 0)})"))
+    first_band = _band(F.coalesce("min_temperature", F.lit(COLDEST_BAND)))
+    last_band = _band(F.coalesce("max_temperature", F.lit(WARMEST_BAND)))
+    filed = Lookup.of(criteria.withColumn("band", F.explode(F.sequence(first_band, last_band))), ["band"])
+    judged = climate.dropna(subset=list(MEAN_NAMES)).withColumn("band", _band(F.col("avg_temp")))
     within = " AND ".join(
         f"{m.mean} BETWEEN coalesce(min_{m.name}, {m.mean}) AND coalesce(max_{m.name}, {m.mean})" for m in MEASURES
     )
@@ -93,6 +90,7 @@ def seasons(station_months: DataFrame) -> DataFrame:
         return F.array_contains("months", shift_month(month, by))
 
     starts = F.filter("months", lambda month: ~has(month, -1))
+    # A station that has every month has no start; its one run is counted from January.
     runs = stations.withColumn("first_month", F.explode_outer(starts)).fillna(MONTHS[0], ["first_month"])
     breaks = F.filter(F.lit(list(MONTHS)), lambda ahead: ~has(F.col("first_month"), ahead))
     measured = runs.withColumn("n_months", F.coalesce(F.array_min(breaks), F.lit(len(MONTHS))))
@@ -131,7 +129,8 @@ def most_often_pleasant(observations: DataFrame, comfort: Comfort, n: int) -> Da
     pleasant, judged = F.col("n_pleasant"), F.col("n_judged")
     order = [exact_share(pleasant, judged).desc(), judged.desc(), "station_id"]
     ranked = first_per_group(counts.where(pleasant > 0), BY_MONTH, order, n, "station_rank")
-    return ranked.select("month", "station_rank", "station_id", judged, pleasant, (pleasant / judged).alias("pleasant_share"))
+    share = (pleasant / judged).alias("pleasant_share")
+    return ranked.select("month", "station_rank", "station_id", judged, pleasant, share)
 
 
 def judged_profiles(observations: DataFrame, comfort: Comfort, groups: Sequence[str] = BY_MONTH) -> DataFrame:
@@ -162,3 +161,8 @@ def pleasant_share_by_cluster(observations: DataFrame, comfort: Comfort, centroi
     counts = members.agg(F.count("*").alias("n_stations"), F.count_if("is_pleasant").alias("n_pleasant"))
     clusters = centroids.table().select("month", "cluster_id").join(counts, ["month", "cluster_id"], "left")
     return clusters.fillna(0).withColumn("pleasant_share", F.try_divide("n_pleasant", "n_stations"))
+
+
+def _band(temperature: Column) -> Column:
+    clamped = F.least(F.greatest(temperature, F.lit(COLDEST_BAND)), F.lit(WARMEST_BAND))
+    return F.floor(clamped / BAND_DEGREES).cast("int")

@@ -10,6 +10,7 @@ from diurnal.weather import MEASURE_NAMES, MEASURES, MONTHS, SECTIONS
 
 # An outage longer than one section of the day can leave a section without a reading.
 SECTION_LENGTH_HOURS = 6
+SLOTS_PER_BLOCK = 1000
 
 
 def file_quality(parsed: DataFrame) -> DataFrame:
@@ -97,21 +98,28 @@ def month_coverage(observations: DataFrame) -> DataFrame:
 def reporting_gaps(observations: DataFrame, longer_than: int = SECTION_LENGTH_HOURS) -> DataFrame:
     """The stretches of more than `longer_than` hours between two successive reports of a station.
 
-    No such gap fits inside a slot of `longer_than + 1` hours, so only each slot's first and last report are
-    sorted. The calendar then bounds a station's share of the sort, however many lines it sends.
+    No such gap fits inside a slot of `longer_than + 1` hours, so only each slot's first and last report matter.
+    Slots are sorted block by block, and then the blocks themselves, so no task sorts a station's whole record.
     """
+
+    def gaps_between(spans: DataFrame, *within: str) -> DataFrame:
+        before = F.lag("last").over(Window.partitionBy("station_id", *within).orderBy("first"))
+        return spans.select("station_id", before.alias("start"), F.col("first").alias("end"))
+
     times = timed(observations).select("station_id", hour_number(F.col("obs_date"), F.col("hour")).alias("at"))
-    slots = times.groupBy("station_id", F.floor(F.col("at") / (longer_than + 1)).alias("slot")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
+    slots = (
+        times.groupBy("station_id", F.floor(F.col("at") / (longer_than + 1)).alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("block", F.floor(F.col("slot") / SLOTS_PER_BLOCK))
     )
-    linked = slots.withColumn("before", F.lag("last").over(Window.partitionBy("station_id").orderBy("slot")))
-    gaps = linked.select(
+    blocks = slots.groupBy("station_id", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    gaps = gaps_between(slots, "block").union(gaps_between(blocks))
+    return gaps.where(F.col("end") - F.col("start") > longer_than).select(
         "station_id",
-        hour_start(F.col("before")).alias("gap_start"),
-        hour_start(F.col("first")).alias("gap_end"),
-        (F.col("first") - F.col("before")).alias("gap_hours"),
+        hour_start(F.col("start")).alias("gap_start"),
+        hour_start(F.col("end")).alias("gap_end"),
+        (F.col("end") - F.col("start")).alias("gap_hours"),
     )
-    return gaps.where(F.col("gap_hours") > longer_than)
 
 
 def reconcile(archive_hours: DataFrame, feed_hours: DataFrame) -> DataFrame:

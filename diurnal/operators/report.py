@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from diurnal.functions.vectors import from_vector
 from diurnal.lookup import Lookup
-from diurnal.operators.assignment import BY_MONTH
 from diurnal.operators.kmeans import Clustering
+from diurnal.weather import BY_MONTH
 
 # A list of members is built in one task. A cluster beyond this size is listed in several rows instead.
 MEMBERS_PER_ROW = 2_000_000

@@ -1,7 +1,7 @@
 """Choosing the number of passes, the number of clusters and the start of a monthly clustering.
 
 Runs that are compared are fitted together as extra groups, so they share each pass over the profiles.
-All functions take complete profiles.
+They start at the lowest draws, whatever `init` the options name. Profiles must be complete.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from diurnal.functions.draws import draw
 from diurnal.functions.exact import WIDE_INTEGER
-from diurnal.functions.vectors import from_vector, squared_cost, squared_distance
+from diurnal.functions.vectors import squared_cost, squared_distance
 from diurnal.operators.assignment import Centroids, assign_nearest, has_moved
 from diurnal.operators.kmeans import (
     DEFAULT_OPTIONS,
     Clustering,
     KMeansOptions,
-    Points,
     kmeans_step,
     kmeans_steps,
     lowest_draws,
@@ -27,6 +26,7 @@ from diurnal.operators.kmeans import (
     start,
     start_from,
 )
+from diurnal.operators.points import Points
 from diurnal.weather import PROFILE_KEY
 
 
@@ -37,7 +37,7 @@ def cluster_until_stable(profiles: DataFrame, options: KMeansOptions) -> DataFra
     `converged`. A month that is done leaves the model, so its profiles cost no further arithmetic.
     """
     _require_steps(options)
-    points = _points(profiles)
+    points = Points.of_profiles(profiles)
     active = start(points, options).centroids
     finished = []
     for step in range(1, options.steps + 1):
@@ -58,7 +58,7 @@ def pass_history(profiles: DataFrame, options: KMeansOptions) -> DataFrame:
     joining each to the next.
     """
     _require_steps(options)
-    points = _points(profiles)
+    points = Points.of_profiles(profiles)
     first = start(points, options).centroids
     models = [first, *(outcome.centroids for outcome in kmeans_steps(points, first, options.steps))]
     numbered = (model.packed.withColumn("after_step", F.lit(step)) for step, model in enumerate(models))
@@ -110,7 +110,7 @@ def compare_cluster_counts(
     profiles: DataFrame, counts: Sequence[int], options: KMeansOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Per month and `k` in `counts`: `n_clusters` with members, the size of the `smallest_cluster`, and the `cost`."""
-    points = _points(profiles)
+    points = Points.of_profiles(profiles)
     runs = points.repeated("k", counts)
     # The start of a smaller k is the beginning of the start of the largest.
     drawn = lowest_draws(points.frame, points.groups, draw(options.seed, *PROFILE_KEY), max(counts))
@@ -126,13 +126,10 @@ def compare_cluster_counts(
 
 
 def best_restart(profiles: DataFrame, seeds: Sequence[int], options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Each month's cheapest run. One row per cluster with members: `seed`, the run's `cost`, `n_stations`, `centroid`."""
-    clusters = cheapest_run(_points(profiles), seeds, options).select("month", "seed", "cost", F.inline("clusters"))
-    return clusters.where("n_members > 0").select(
-        *("month", "cluster_id", "seed", "cost"),
-        F.col("n_members").alias("n_stations"),
-        from_vector("vector").alias("centroid"),
-    )
+    """The clusters with members of each month's `cheapest_run`: `seed`, the run's `cost`, `n_stations`, `centroid`."""
+    winners = cheapest_run(Points.of_profiles(profiles), seeds, options)
+    clusters = Centroids.from_packed(winners, ("month", "seed", "cost")).occupied()
+    return clusters.select("month", "cluster_id", "seed", "cost", "n_stations", "centroid")
 
 
 def start_agreement(profiles: DataFrame, seeds: Sequence[int], options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -140,7 +137,7 @@ def start_agreement(profiles: DataFrame, seeds: Sequence[int], options: KMeansOp
     seeds = sorted(set(seeds))
     if len(seeds) < 2:
         raise ValueError("agreement needs at least two different seeds")
-    points = _points(profiles)
+    points = Points.of_profiles(profiles)
     last_used = _restarts(points, seeds, options).previous
     labelled = points.frame.select("month", "vector")
     for seed in seeds:
@@ -186,10 +183,6 @@ def adjusted_rand(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.select(*keys, "n_stations", F.expr(index).alias("adjusted_rand"))
 
 
-def _points(profiles: DataFrame) -> Points:
-    return Points.of(profiles.select(*PROFILE_KEY, "features"))
-
-
 def _restarts(points: Points, seeds: Sequence[int], options: KMeansOptions) -> Clustering:
     runs = points.repeated("seed", seeds)
     chosen = lowest_draws(runs.frame, runs.groups, draw(F.col("seed"), *PROFILE_KEY), options.k)

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from diurnal.functions.exact import float_to_units, floor_div, to_units
 from diurnal.functions.vectors import from_vector
 from diurnal.lookup import Lookup
-from diurnal.operators.assignment import BY_MONTH, with_vector
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, grouped_kmeans, update_centroids
 from diurnal.operators.moments import by_feature, feature_moments
+from diurnal.operators.points import Points
 from diurnal.operators.profiles import annual_profiles, build_profiles, resolve_incomplete
-from diurnal.scratch import materialize
-from diurnal.weather import PROFILE_KEY, PROFILE_WIDTH
+from diurnal.weather import BY_MONTH, PROFILE_KEY, PROFILE_WIDTH
 
-# Floats from this size on have no four decimals left to round.
+# Floats from this size on are taken for broken values: a 32-bit float has no decimals left there.
 MAX_FLOAT_FEATURE = 1e7
 
 
@@ -54,7 +53,7 @@ def cluster_standardized(profiles: DataFrame, options: KMeansOptions = DEFAULT_O
 
     One row per cluster with members: `n_stations`, `scaled_centroid`, and the members' unscaled mean as `centroid`.
     """
-    points = materialize(with_vector(profiles).select(*PROFILE_KEY, "vector"))
+    points = Points.of_profiles(profiles).frame
     clustering = grouped_kmeans(standardize(points), options, keep=["original"])
     unscaled = update_centroids(clustering.assignments.withColumn("vector", F.col("original")))
     return clustering.centroids.with_centroid(unscaled).select(

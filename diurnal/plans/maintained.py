@@ -48,7 +48,7 @@ class HourlyReadings:
         self.table.overwrite(archive_hours(observations))
 
     def upsert(self, feed: DataFrame) -> None:
-        """Merge in a batch of feed rows. Stored readings keep their version, so an old batch never undoes a newer one."""
+        """Merge in feed rows. Stored readings keep their version, so an old batch never undoes a newer one."""
         self.table.merge(feed_hours(label_messages(feed)), lambda stored, new: current_hours(stored.union(new)))
 
 
@@ -56,7 +56,7 @@ class PeriodObservations:
     """The observations of a period of whole years, stored year by year."""
 
     def __init__(self, spark: SparkSession, path: str, years: int = PERIOD_YEARS) -> None:
-        self.table = VersionedTable(spark, path, OBSERVATION_SCHEMA, F.year("obs_date"))
+        self.table = VersionedTable(spark, path, OBSERVATION_SCHEMA, F.year("obs_date"), gather=False)
         self.years = years
 
     def move_to(self, first_year: int, observations: DataFrame) -> None:
@@ -70,16 +70,16 @@ class PeriodObservations:
 
 
 class Assignments:
-    """The cluster of each station and month under a fixed model."""
+    """The cluster of each station and month under a fixed model, and the one it had before its last refresh."""
 
     def __init__(self, spark: SparkSession, path: str, centroids: Centroids) -> None:
-        schema = "month int, station_id string, cluster_id int, distance double, runner_up_id int"
+        schema = "month int, station_id string, cluster_id int, distance double, runner_up_id int, old_cluster_id int"
         self.table = VersionedTable(spark, path, schema, F.col("month"))
         self.centroids = centroids
 
     def load(self, totals: DataFrame) -> None:
         """Start afresh by assigning every complete profile that follows from `section_totals`."""
-        self.table.overwrite(self._assign(totals))
+        self.table.overwrite(self._assign(totals).withColumn("old_cluster_id", F.lit(None)))
 
     def refresh(self, totals: SectionTotals, batch_name: str, observations: DataFrame) -> DataFrame:
         """Add a batch to the totals, and assign again the station-months that it touches.
@@ -89,15 +89,19 @@ class Assignments:
         """
         key = list(PROFILE_KEY)
         added, months = totals.table.stage(section_totals(observations))
-        totals.add(batch_name, added)
         touched = added.groupBy(*key).agg(F.sum("n_observations").alias("n_new"))
-
-        before = self.table.read(months).selectExpr(*key, "cluster_id AS old_cluster_id")
-        self.table.upsert(self._assign(totals.table.read(months).join(touched, key, "left_semi")), key)
-        after = self.table.read(months).selectExpr(*key, "cluster_id AS new_cluster_id")
-
-        outcome = "CASE WHEN old_cluster_id IS NULL THEN 'new' WHEN old_cluster_id = new_cluster_id THEN 'same' ELSE 'moved' END"
-        return touched.join(before, key, "left").join(after, key).withColumn("outcome", F.expr(outcome))
+        totals.add(batch_name, added)
+        if batch_name not in self.table.marks:
+            current = self._assign(totals.table.read(months).join(touched, key, "left_semi"))
+            earlier = self.table.read(months).selectExpr(*key, "cluster_id AS old_cluster_id")
+            self.table.upsert(current.join(earlier, key, "left"), key, {batch_name: 1})
+        return touched.join(self.table.read(months), key).selectExpr(
+            *key,
+            "n_new",
+            "old_cluster_id",
+            "cluster_id AS new_cluster_id",
+            "if(old_cluster_id IS NULL, 'new', if(old_cluster_id = cluster_id, 'same', 'moved')) AS outcome",
+        )
 
     def _assign(self, totals: DataFrame) -> DataFrame:
         return assign_with_runner_up(resolve_incomplete(profiles_from_totals(totals)), self.centroids)

@@ -21,26 +21,21 @@ from diurnal.operators.kmeans import (
     DEFAULT_OPTIONS,
     Clustering,
     KMeansOptions,
-    Points,
     kmeans_step,
+    kmeans_steps,
+    refine,
     seed_centroids,
     start,
     start_from,
 )
+from diurnal.operators.points import Points
 from diurnal.operators.profiles import monthly_profiles, section_means
 from diurnal.operators.report import cluster_report
 from diurnal.scratch import cached, materialize
 from diurnal.sources.centroids import PASS_MARK, centroid_store, last_finished_pass, load_centroids, save_centroids
 from diurnal.sources.lines import line_observations, scan_lines
 from diurnal.sources.records import storable_stations
-from diurnal.sources.stage_tables import (
-    CLUSTERS,
-    PROFILES,
-    SECTION_MEANS,
-    Stage,
-    scan_records,
-    write_stage_table,
-)
+from diurnal.sources.stage_tables import CLUSTERS, PROFILES, SECTION_MEANS, Stage, scan_records, write_stage_table
 from diurnal.weather import PROFILE_KEY
 
 # A run saves its centroids at the start and then this often, so that it can be resumed if it is stopped.
@@ -95,10 +90,9 @@ def run_clustering(
     """Stage 3, from a text folder of profiles. Incomplete profiles are set aside."""
     points = load_points(spark, profiles_path, prefix)
     clustering = start(points, options)
-    for finished in range(1, options.passes):
-        if (finished - 1) % SAVE_EVERY_PASSES == 0:
-            save_centroids(clustering.centroids.table(), centroids_path(prefix), finished)
-        clustering = kmeans_step(points, clustering.centroids)
+    for finished in range(1, options.passes, SAVE_EVERY_PASSES):
+        save_centroids(clustering.centroids.table(), centroids_path(prefix), finished)
+        clustering = refine(points, clustering, min(SAVE_EVERY_PASSES, options.passes - finished))
     return _publish(clustering, prefix, options.passes)
 
 
@@ -140,25 +134,24 @@ def resume_clustering(
     """
     path = centroids_path(prefix)
     finished = last_finished_pass(spark, path)
-    remaining = range(finished + 1, (passes if stop_after is None else min(passes, stop_after)) + 1)
-    if remaining:
-        points = load_points(spark, profiles_path, prefix)
-        centroids = Centroids.from_table(load_centroids(spark, path))
-        for finished in remaining:
-            clustering = kmeans_step(points, centroids)
-            centroids = clustering.centroids
-            if finished == passes:
-                assignments = clustering.assignments.select(*PROFILE_KEY, "cluster_id", "distance")
-                assignments.write.mode("overwrite").parquet(assignments_path(prefix))
-                write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
-            save_centroids(centroids.table(), path, finished)
-    return finished >= passes
+    steps = (passes if stop_after is None else min(passes, stop_after)) - finished
+    if steps <= 0:
+        return finished >= passes
+
+    points, stored = load_points(spark, profiles_path, prefix), Centroids.from_table(load_centroids(spark, path))
+    for number, clustering in enumerate(kmeans_steps(points, stored, steps), start=finished + 1):
+        if number == passes:
+            assignments = clustering.assignments.select(*PROFILE_KEY, "cluster_id", "distance")
+            assignments.write.mode("overwrite").parquet(assignments_path(prefix))
+            write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
+        save_centroids(clustering.centroids.table(), path, number)
+    return finished + steps == passes
 
 
 def load_points(spark: SparkSession, profiles_path: str, prefix: str) -> Points:
     """The complete profiles of a text folder, parsed once for any number of passes."""
     with _usable_records(spark, profiles_path, PROFILES, "complete", CLUSTERS.folder(prefix)) as profiles:
-        return Points.of(profiles.select(*PROFILE_KEY, "features"))
+        return Points.of_profiles(profiles)
 
 
 def _publish(clustering: Clustering, prefix: str, finished_pass: int) -> str:

@@ -6,7 +6,7 @@ from diurnal.operators import tuning, variants
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, grouped_kmeans
 from diurnal.operators.profiles import build_profiles
 from diurnal.queries.tables import Tables
-from diurnal.scratch import materialize, scratch_path
+from diurnal.scratch import scratch_path
 from diurnal.sources.centroids import save_centroids
 from diurnal.sources.feed import feed_observations
 
@@ -33,7 +33,7 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_best_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's cheapest clusters out of five starts. Their centroids are saved to a store."""
-    winners = materialize(tuning.best_restart(Tables(spark, data_dir).complete_profiles(), seeds=range(42, 47)))
+    winners = tuning.best_restart(Tables(spark, data_dir).complete_profiles(), seeds=range(42, 47))
     save_centroids(winners, scratch_path(spark, "centroids"), DEFAULT_OPTIONS.passes)
     return winners
 

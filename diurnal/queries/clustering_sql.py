@@ -25,7 +25,8 @@ ZERO_FILLED_CLUSTERS = t.statement(
     "points AS (SELECT month, station_id, is_complete, [coalesce(x, 0) FOR x IN v] AS v FROM profiles)",
     t.kmeans(),
     "gaps AS (SELECT month, cluster_id, count(*) FILTER (NOT is_complete) AS n_incomplete FROM a4 GROUP BY ALL)",
-    select=f"SELECT month, cluster_id, n AS n_stations, n_incomplete, {t.values('c')} AS centroid FROM c4 NATURAL JOIN gaps",
+    select=f"""SELECT month, cluster_id, n AS n_stations, n_incomplete, {t.values('c')} AS centroid
+               FROM c4 NATURAL JOIN gaps""",
 )
 
 STABLE_CLUSTERS = t.statement(
@@ -43,11 +44,14 @@ PASS_HISTORY = t.statement(
     t.kmeans(9),
     _all_steps("trail", "c", 9),
     _all_steps("choices", "a", 9),
-    "compared AS (SELECT *, lag(cluster_id) OVER (PARTITION BY month, station_id ORDER BY step) AS earlier FROM choices)",
+    """compared AS (
+        SELECT *, lag(cluster_id) OVER (PARTITION BY month, station_id ORDER BY step) AS earlier FROM choices)""",
     """traffic AS (
         SELECT month, step, sum(d2) / 1e8 AS cost, sum((cluster_id <> earlier)::INT)::BIGINT AS n_moved
         FROM compared GROUP BY ALL)""",
-    "moves AS (SELECT month, step, (count(*) FILTER (n = 0))::INT AS n_empty, max(shift) AS max_shift FROM trail GROUP BY ALL)",
+    """moves AS (
+        SELECT month, step, (count(*) FILTER (n = 0))::INT AS n_empty, max(shift) AS max_shift
+        FROM trail GROUP BY ALL)""",
     select="FROM traffic JOIN moves USING (month, step)",
 )
 
@@ -122,7 +126,8 @@ DAY_TYPES = t.statement(
     "points AS (SELECT month, obs_date, station_id, v FROM profiles WHERE list_count(v) = 12)",
     t.kmeans(identity="obs_date, station_id", drawn="42, obs_date, station_id"),
     "sources AS (SELECT month, cluster_id, count(DISTINCT station_id) AS n_stations FROM a4 GROUP BY ALL)",
-    select=f"SELECT month, cluster_id, n AS n_days, n_stations, {t.values('c')} AS centroid FROM c4 NATURAL JOIN sources",
+    select=f"""SELECT month, cluster_id, n AS n_days, n_stations, {t.values('c')} AS centroid
+               FROM c4 NATURAL JOIN sources""",
 )
 
 VECTOR_CLUSTERS = t.statement(
@@ -141,5 +146,6 @@ CLUSTER_TREE = t.statement(
         level{level + 1} AS (SELECT month, station_id, v, tree_path || cluster_id AS tree_path FROM split{level}_a4)"""
         for level in range(3)
     ),
-    select="SELECT month, station_id, tree_path, count(*) OVER (PARTITION BY month, tree_path) AS leaf_size FROM level3",
+    select="""SELECT month, station_id, tree_path, count(*) OVER (PARTITION BY month, tree_path) AS leaf_size
+              FROM level3""",
 )

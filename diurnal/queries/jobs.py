@@ -62,7 +62,7 @@ def clustering_pass_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final assignments of a ten-pass run that is taken up from the centroid files after pass 4, in two sittings."""
+    """The final assignments of a ten-pass run, taken up from the centroid files after pass 4 and stopped once."""
     tables, prefix = Tables(spark, data_dir), scratch_path(spark, "run")
     save_centroids(tables.centroids(), stages.centroids_path(prefix), finished_pass=4)
     profiles = tables.export_records("profile_records")
@@ -87,8 +87,8 @@ def pleasant_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a typed table, with its invalid lines in quarantine."""
-    folder = scratch_path(spark, "ingest")
-    imports.ingest_observations(spark, Tables(spark, data_dir).export_lines(), f"{folder}/table", f"{folder}/quarantine")
+    lines, folder = Tables(spark, data_dir).export_lines(), scratch_path(spark, "ingest")
+    imports.ingest_observations(spark, lines, f"{folder}/table", f"{folder}/quarantine")
     return imports.read_observations(spark, f"{folder}/table")
 
 
@@ -109,7 +109,7 @@ def assign_archive_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     assignments = Assignments(spark, scratch_path(spark, "assignments"), tables.model())
     assignments.load(section_totals(tables.observations()))
-    return assignments.table.read()
+    return assignments.table.read().drop("old_cluster_id")
 
 
 def merge_section_totals(spark: SparkSession, data_dir: str) -> DataFrame:

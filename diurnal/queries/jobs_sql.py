@@ -104,7 +104,10 @@ ARCHIVE_ASSIGNMENTS = t.statement(
 )
 
 MERGED_TOTALS = t.statement(
-    t.OBSERVATIONS, t.MESSAGES, _ARCHIVE_AND_FEED, select=f"SELECT {_SECTION_KEY}, {t.TOTALS} FROM readings GROUP BY ALL"
+    t.OBSERVATIONS,
+    t.MESSAGES,
+    _ARCHIVE_AND_FEED,
+    select=f"SELECT {_SECTION_KEY}, {t.TOTALS} FROM readings GROUP BY ALL",
 )
 
 CURRENT_HOURLY_READINGS = t.statement(
@@ -115,7 +118,8 @@ CURRENT_HOURLY_READINGS = t.statement(
         UNION ALL BY NAME SELECT *, 'feed' AS origin, message_id AS origin_id FROM messages)""",
     select="""SELECT station_id, obs_date, hour, temperature, dew_point, wind_speed, origin, origin_id FROM versions
               QUALIFY row_number() OVER (
-                  PARTITION BY station_id, obs_date, hour ORDER BY origin DESC, received_at DESC, origin_id DESC) = 1""",
+                  PARTITION BY station_id, obs_date, hour
+                  ORDER BY origin DESC, received_at DESC, origin_id DESC) = 1""",
 )
 
 ROLLED_PERIOD_SUMMARIES = t.statement(

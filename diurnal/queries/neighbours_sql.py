@@ -9,10 +9,10 @@ _PAIRS = f"""pairs AS (
 NEAREST_STATIONS = t.statement(
     t.PROFILE_RECORDS,
     _PAIRS,
-    select="""SELECT month, station_id,
-                     (row_number() OVER (PARTITION BY month, station_id ORDER BY d2, neighbour_id))::INT AS neighbour_rank,
+    select="""SELECT month, station_id, (row_number() OVER nearest_first)::INT AS neighbour_rank,
                      neighbour_id, sqrt(d2) / 10000 AS distance
-              FROM pairs QUALIFY neighbour_rank <= 5""",
+              FROM pairs WINDOW nearest_first AS (PARTITION BY month, station_id ORDER BY d2, neighbour_id)
+              QUALIFY neighbour_rank <= 5""",
 )
 
 CLOSE_PAIRS = t.statement(
@@ -35,7 +35,8 @@ DENSITY_GROUPS = t.statement(
     """reached AS (
         SELECT month, station_id, station_id AS origin FROM cores
         UNION
-        SELECT month, neighbour_id, origin FROM reached JOIN to_cores USING (month, station_id) WHERE origin < neighbour_id)""",
+        SELECT month, neighbour_id, origin
+        FROM reached JOIN to_cores USING (month, station_id) WHERE origin < neighbour_id)""",
     "core_groups AS (SELECT month, station_id, 'core' AS role, min(origin) AS group_id FROM reached GROUP BY ALL)",
     """border_groups AS (
         SELECT n.month, n.station_id, 'border' AS role, first(group_id ORDER BY d2, neighbour_id) AS group_id

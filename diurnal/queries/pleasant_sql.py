@@ -9,9 +9,9 @@ CRITERIA_MATCHES = t.statement(
     _CLIMATE,
     select="""SELECT criteria_id, month, station_id, criteria_name, avg_temp, avg_dew_point, avg_wind_speed
               FROM climate JOIN comfort_criteria
-                ON avg_temp BETWEEN coalesce(min_temperature, -100000000) AND coalesce(max_temperature, 100000000)
-               AND avg_dew_point BETWEEN coalesce(min_dew_point, -100000000) AND coalesce(max_dew_point, 100000000)
-               AND avg_wind_speed BETWEEN coalesce(min_wind_speed, -100000000) AND coalesce(max_wind_speed, 100000000)""",
+                ON avg_temp BETWEEN coalesce(min_temperature, -1e8) AND coalesce(max_temperature, 1e8)
+               AND avg_dew_point BETWEEN coalesce(min_dew_point, -1e8) AND coalesce(max_dew_point, 1e8)
+               AND avg_wind_speed BETWEEN coalesce(min_wind_speed, -1e8) AND coalesce(max_wind_speed, 1e8)""",
 )
 
 PLEASANT_YEARS = t.statement(
@@ -26,7 +26,9 @@ PLEASANT_YEARS = t.statement(
 PLEASANT_SEASONS = t.statement(
     t.OBSERVATIONS,
     _CLIMATE,
-    f"mild AS (SELECT station_id, month, list(month) OVER (PARTITION BY station_id) AS months FROM climate WHERE {t.mild()})",
+    f"""mild AS (
+        SELECT station_id, month, list(month) OVER (PARTITION BY station_id) AS months
+        FROM climate WHERE {t.mild()})""",
     """runs AS (
         SELECT station_id, months, month AS first_month, month AS last_month, 1 AS n_months FROM mild
         WHERE if(len(months) = 12, month = 1, NOT list_contains(months, (month + 10) % 12 + 1))
@@ -46,7 +48,8 @@ SLIDING_PERIODS = t.statement(
     f"mild AS (FROM climate WHERE {t.mild()})",
     select="""SELECT * EXCLUDE (earliest),
                      if(first_year = earliest, NULL, NOT EXISTS (
-                         FROM mild e WHERE (e.first_year + 1, e.month, e.station_id) = (m.first_year, m.month, m.station_id)
+                         FROM mild e
+                         WHERE (e.first_year + 1, e.month, e.station_id) = (m.first_year, m.month, m.station_id)
                      )) AS is_new
               FROM mild m""",
 )

@@ -27,7 +27,8 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages as observations."""
-    return conform(feed_observations(Tables(spark, data_dir).read("obs_feed")), f"message_id bigint, {OBSERVATION_SCHEMA}")
+    messages = feed_observations(Tables(spark, data_dir).read("obs_feed"))
+    return conform(messages, f"message_id bigint, {OBSERVATION_SCHEMA}")
 
 
 def reconcile_feed_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from diurnal.queries import tables_sql as t
 
-_MEASURES = {"temperature": "temp", "dew_point": "dew_point", "wind_speed": "wind_speed"}
+
+def _for_measures(template: str, separator: str = ", ") -> str:
+    return separator.join(template.format(name=name, short=short) for name, short in t.SHORT_NAMES.items())
+
+
+def _last_per_hour(name: str, source: str, order: str) -> str:
+    return f"""{name} AS (
+        SELECT station_id, obs_date, hour, [temperature, dew_point, wind_speed]::VARCHAR AS {name}_values
+        FROM {source} WHERE obs_date BETWEEN '2020-07-01' AND '2020-12-31'
+        QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, hour ORDER BY {order}) = 1)"""
+
 
 REJECTED_LINES = t.statement(
     t.OBSERVATIONS,
@@ -29,13 +39,8 @@ LABELLED_MESSAGES = t.statement(
 FEED_AGREEMENT = t.statement(
     t.OBSERVATIONS,
     t.MESSAGES,
-    *(
-        f"""{side} AS (
-            SELECT station_id, obs_date, hour, [temperature, dew_point, wind_speed]::VARCHAR AS {side}_values
-            FROM {source} WHERE obs_date BETWEEN '2020-07-01' AND '2020-12-31'
-            QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, hour ORDER BY {order}) = 1)"""
-        for side, source, order in (("old", "timed", "line_id DESC"), ("live", "messages", "received_at DESC, message_id DESC"))
-    ),
+    _last_per_hour("old", "timed", "line_id DESC"),
+    _last_per_hour("live", "messages", "received_at DESC, message_id DESC"),
     select="""SELECT station_id, count(*) FILTER (old_values = live_values) AS n_same,
                      count(*) FILTER (old_values <> live_values) AS n_different,
                      count(*) FILTER (live_values IS NULL) AS n_archive_only,
@@ -103,10 +108,9 @@ PROFILES_WITH_NULLS = t.statement(
 FILLED_READINGS = t.statement(
     t.OBSERVATIONS,
     f"usual AS (SELECT station_id, month, section, {t.MEANS} FROM observations GROUP BY ALL)",
-    select="SELECT line_id, station_id, month, section, {}, {} AS n_filled FROM observations o NATURAL JOIN usual".format(
-        ", ".join(f"coalesce(o.{name}, avg_{short}) AS {name}" for name, short in _MEASURES.items()),
-        " + ".join(f"(o.{name} IS NULL AND avg_{short} IS NOT NULL)::INT" for name, short in _MEASURES.items()),
-    ),
+    select=f"""SELECT line_id, station_id, month, section, {_for_measures("coalesce(o.{name}, avg_{short}) AS {name}")},
+                      {_for_measures("(o.{name} IS NULL AND avg_{short} IS NOT NULL)::INT", " + ")} AS n_filled
+               FROM observations o NATURAL JOIN usual""",
 )
 
 NETWORK_ROLLUP = t.statement(
@@ -114,25 +118,25 @@ NETWORK_ROLLUP = t.statement(
     f"""subtotals AS (
         SELECT year, month, section, count(*) AS n_observations, count(DISTINCT station_id) AS n_stations, {t.MEANS}
         FROM dated GROUP BY CUBE (year, month, section) HAVING count(*) > 0)""",
-    select="""SELECT * REPLACE (coalesce(year, 0) AS year, coalesce(month, 0) AS month, coalesce(section, 'all') AS section)
+    select="""SELECT coalesce(year, 0) AS year, coalesce(month, 0) AS month, coalesce(section, 'all') AS section,
+                     * EXCLUDE (year, month, section)
               FROM subtotals""",
 )
 
+_FLOORED_MEDIAN = t.value(f"floor(median({t.units('{name}')}))")
+
 SECTION_MEDIANS = t.statement(
     t.OBSERVATIONS,
-    select="SELECT station_id, month, section, {} FROM observations GROUP BY ALL".format(
-        ", ".join(f"{t.value(f'floor(median({t.units(name)}))')} AS median_{short}" for name, short in _MEASURES.items())
-    ),
+    select=f"""SELECT station_id, month, section, {_for_measures(_FLOORED_MEDIAN + " AS median_{short}")}
+               FROM observations GROUP BY ALL""",
 )
 
+_DEPARTURE = "try_cast(yearly.avg_{short} - usual.avg_{short} AS DECIMAL(12,4)) AS {short}_departure"
+
 YEARLY_DEPARTURES = t.statement(
     t.OBSERVATIONS,
     f"yearly AS (SELECT station_id, year, month, count(*) AS n_observations, {t.MEANS} FROM dated GROUP BY ALL)",
     f"usual AS (SELECT station_id, month, {t.MEANS} FROM dated GROUP BY ALL)",
-    select="SELECT station_id, year, month, n_observations, {} FROM yearly JOIN usual USING (station_id, month)".format(
-        ", ".join(
-            f"try_cast(yearly.avg_{short} - usual.avg_{short} AS DECIMAL(12,4)) AS {short}_departure"
-            for short in _MEASURES.values()
-        )
-    ),
+    select=f"""SELECT station_id, year, month, n_observations, {_for_measures(_DEPARTURE)}
+               FROM yearly JOIN usual USING (station_id, month)""",
 )

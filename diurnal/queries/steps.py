@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from diurnal.functions import exact, vectors
 from diurnal.operators import assignment, climate, kmeans, observations, pleasant, profiles, report, totals
+from diurnal.operators.points import Points
 from diurnal.queries.tables import FIRST_YEAR, MILD, Tables
 from diurnal.scratch import scratch_path
 from diurnal.sources import centroids, lines, stage_tables
@@ -158,7 +159,7 @@ def carry_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters after the first step from the usual start, and how far their centroids moved."""
-    points = kmeans.Points.of(Tables(spark, data_dir).complete_profiles())
+    points = Points.of_profiles(Tables(spark, data_dir).complete_profiles())
     return kmeans.kmeans_step(points, kmeans.start(points).centroids).centroids.table()
 
 
@@ -171,7 +172,7 @@ def grouped_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, centroid and members of each cluster after one step from the stored centroids."""
     tables = Tables(spark, data_dir)
-    return report.cluster_report(kmeans.kmeans_step(kmeans.Points.of(tables.complete_profiles()), tables.model()))
+    return report.cluster_report(kmeans.kmeans_step(Points.of_profiles(tables.complete_profiles()), tables.model()))
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

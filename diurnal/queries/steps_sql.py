@@ -17,7 +17,9 @@ PARSED_LINES = t.statement(
 
 VALID_LINES = t.statement(t.OBSERVATIONS, select=f"SELECT line_id, {_FIELDS} FROM valid")
 
-MASKED_MEASURES = t.statement(t.OBSERVATIONS, select="SELECT line_id, temperature, dew_point, wind_speed FROM observations")
+MASKED_MEASURES = t.statement(
+    t.OBSERVATIONS, select="SELECT line_id, temperature, dew_point, wind_speed FROM observations"
+)
 
 DAY_SECTIONS = t.statement(t.OBSERVATIONS, select="SELECT line_id, hour, section FROM observations")
 
@@ -29,17 +31,22 @@ SECTION_TOTALS = t.statement(
     t.OBSERVATIONS, select=f"SELECT station_id, month, section, {t.TOTALS} FROM observations GROUP BY ALL"
 )
 
-STATION_MEANS = t.statement(t.OBSERVATIONS, select=f"SELECT station_id, {t.TOTALS}, {t.MEANS} FROM observations GROUP BY ALL")
+STATION_MEANS = t.statement(
+    t.OBSERVATIONS, select=f"SELECT station_id, {t.TOTALS}, {t.MEANS} FROM observations GROUP BY ALL"
+)
 
 SECTION_MEANS = t.statement(
     t.OBSERVATIONS, select=f"SELECT station_id, month, section, {t.MEANS_OR_ZERO} FROM observations GROUP BY ALL"
 )
 
-LAID_OUT_PROFILES = t.statement(t.SECTION_RECORDS, select="SELECT month, station_id, features, is_complete FROM laid_out")
+LAID_OUT_PROFILES = t.statement(
+    t.SECTION_RECORDS, select="SELECT month, station_id, features, is_complete FROM laid_out"
+)
 
 DECODED_SECTION_MEANS = t.statement(
     t.SECTION_RECORDS,
-    select="""SELECT station_id, month, section, means[1] AS avg_temp, means[2] AS avg_dew_point, means[3] AS avg_wind_speed
+    select="""SELECT station_id, month, section,
+                     means[1] AS avg_temp, means[2] AS avg_dew_point, means[3] AS avg_wind_speed
               FROM sections""",
 )
 
@@ -76,14 +83,18 @@ MONTH_TO_MONTH_DISTANCES = t.statement(
 
 NEAREST_CENTROIDS = t.statement(t.ASSIGNED, select="SELECT month, station_id, cluster_id, distance FROM assigned")
 
-CLUSTER_SIZES = t.statement(t.ASSIGNED, select="SELECT month, cluster_id, count(*) AS n_stations FROM assigned GROUP BY ALL")
+CLUSTER_SIZES = t.statement(
+    t.ASSIGNED, select="SELECT month, cluster_id, count(*) AS n_stations FROM assigned GROUP BY ALL"
+)
 
 CLUSTER_MEMBERS = t.statement(
     t.ASSIGNED,
     select="SELECT month, cluster_id, list(station_id ORDER BY station_id) AS stations FROM assigned GROUP BY ALL",
 )
 
-MEMBER_MEANS = t.statement(*_ONE_STEP, select=f"SELECT month, cluster_id, {t.values('c')} AS centroid FROM c1 WHERE n > 0")
+MEMBER_MEANS = t.statement(
+    *_ONE_STEP, select=f"SELECT month, cluster_id, {t.values('c')} AS centroid FROM c1 WHERE n > 0"
+)
 
 CARRIED_CENTROIDS = t.statement(*_ONE_STEP, select=f"SELECT month, cluster_id, {t.values('c')} AS centroid FROM c1")
 
@@ -95,7 +106,9 @@ FIRST_STEP = t.statement(
     select=f"SELECT month, cluster_id, n AS n_members, {t.values('c')} AS centroid, shift FROM c1",
 )
 
-FINAL_ASSIGNMENTS = t.statement(t.PROFILE_RECORDS, t.kmeans(), select="SELECT month, station_id, cluster_id, distance FROM a4")
+FINAL_ASSIGNMENTS = t.statement(
+    t.PROFILE_RECORDS, t.kmeans(), select="SELECT month, station_id, cluster_id, distance FROM a4"
+)
 
 STATION_CLUSTERS = t.statement(
     t.OBSERVATIONS,

@@ -14,7 +14,8 @@ CENTROID_DISTANCES = t.statement(
 YEAR_ROUND_GROUPS = t.statement(
     t.ASSIGNED,
     """stations AS (
-        SELECT station_id, list(cluster_id ORDER BY month) AS cluster_ids FROM assigned GROUP BY ALL HAVING count(*) = 12)""",
+        SELECT station_id, list(cluster_id ORDER BY month) AS cluster_ids
+        FROM assigned GROUP BY ALL HAVING count(*) = 12)""",
     select="""SELECT *, min(station_id) OVER alike AS group_id, count(*) OVER alike AS group_size
               FROM stations WINDOW alike AS (PARTITION BY cluster_ids)""",
 )
@@ -57,10 +58,10 @@ SILHOUETTES = t.statement(
 EXTREME_MEMBERS = t.statement(
     t.ASSIGNED,
     select=" UNION ALL ".join(
-        f"""SELECT month, cluster_id, '{kind}' AS kind,
-                   (row_number() OVER (PARTITION BY month, cluster_id ORDER BY {order}, station_id))::INT AS member_rank,
+        f"""SELECT month, cluster_id, '{kind}' AS kind, (row_number() OVER listed)::INT AS member_rank,
                    station_id, distance
-            FROM assigned QUALIFY member_rank <= 5"""
+            FROM assigned WINDOW listed AS (PARTITION BY month, cluster_id ORDER BY {order}, station_id)
+            QUALIFY member_rank <= 5"""
         for kind, order in (("typical", "d2"), ("unusual", "d2 DESC"))
     ),
 )

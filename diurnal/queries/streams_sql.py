@@ -12,7 +12,8 @@ INGESTED_LINES = t.statement(
 
 FEED_SECTION_MEANS = t.statement(
     t.MESSAGES,
-    select=f"SELECT station_id, month, section, count(*) AS n_observations, {t.MEANS_OR_ZERO} FROM messages GROUP BY ALL",
+    select=f"""SELECT station_id, month, section, count(*) AS n_observations, {t.MEANS_OR_ZERO}
+               FROM messages GROUP BY ALL""",
 )
 
 DAILY_SUMMARIES = t.statement(
@@ -34,14 +35,16 @@ CORRECTED_PLEASANT_MONTHS = t.statement(
     t.MESSAGES,
     """corrected AS (
         FROM messages
-        QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY received_at DESC, message_id DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, observed_at ORDER BY received_at DESC, message_id DESC) = 1)""",
     f"climate AS (SELECT station_id, year, month, count(*) AS n_observations, {t.MEANS} FROM corrected GROUP BY ALL)",
     select=f"FROM climate WHERE {t.mild()}",
 )
 
 LATEST_CONDITIONS = t.statement(
     t.MESSAGES,
-    select=f"""SELECT station_id, message_id, observed_at, temperature, dew_point, wind_speed, {_MILD_READING} AS is_pleasant
+    select=f"""SELECT station_id, message_id, observed_at, temperature, dew_point, wind_speed,
+                      {_MILD_READING} AS is_pleasant
                FROM messages WHERE temperature + dew_point + wind_speed IS NOT NULL
                QUALIFY row_number() OVER (
                    PARTITION BY station_id ORDER BY observed_at DESC, received_at DESC, message_id DESC) = 1""",
@@ -50,19 +53,22 @@ LATEST_CONDITIONS = t.statement(
 PLEASANT_SPELLS = t.statement(
     t.MESSAGES,
     f"moments AS (SELECT station_id, observed_at, count(*) AS n FROM messages WHERE {_MILD_READING} GROUP BY ALL)",
-    "linked AS (SELECT *, lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS earlier FROM moments)",
+    """linked AS (
+        SELECT *, lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS earlier FROM moments)""",
     """numbered AS (
         SELECT *, count(*) FILTER (observed_at > earlier + INTERVAL 3 HOUR)
                   OVER (PARTITION BY station_id ORDER BY observed_at) AS spell
         FROM linked)""",
-    select="""SELECT station_id, min(observed_at) AS first_at, max(observed_at) AS last_at, sum(n)::BIGINT AS n_observations
+    select="""SELECT station_id, min(observed_at) AS first_at, max(observed_at) AS last_at,
+                     sum(n)::BIGINT AS n_observations
               FROM numbered GROUP BY station_id, spell""",
 )
 
 DEPARTURE_ALERTS = t.statement(
     t.OBSERVATIONS,
     t.MESSAGES,
-    f"usual AS (SELECT station_id, month, section, {t.mean('temperature')} AS usual_temp FROM observations GROUP BY ALL)",
+    f"""usual AS (
+        SELECT station_id, month, section, {t.mean('temperature')} AS usual_temp FROM observations GROUP BY ALL)""",
     select="""SELECT message_id, station_id, observed_at, temperature, usual_temp,
                      try_cast(temperature - usual_temp AS DECIMAL(12,4)) AS departure
               FROM messages JOIN usual USING (station_id, month, section) WHERE abs(temperature - usual_temp) > 20""",

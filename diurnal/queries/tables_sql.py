@@ -4,6 +4,8 @@ The statements follow the definitions literally, comparing all pairs where need
 Spark jobs. Vectors `v` and `c` hold whole ten-thousandths, and `d2` is a squared distance between them.
 """
 
+SHORT_NAMES = {"temperature": "temp", "dew_point": "dew_point", "wind_speed": "wind_speed"}
+
 
 def statement(*ctes: str, select: str) -> str:
     return "WITH RECURSIVE " + ",\n".join(ctes) + f"\n{select}"
@@ -45,7 +47,8 @@ def squared_distance(a: str, b: str) -> str:
 def printed(decimals: str) -> str:
     """A list of values as stored text."""
     digits = f"abs({units('y')})::VARCHAR"
-    scientific = f"if(y < 0, '-', '') || left({digits}, 1) || '.' || coalesce(nullif(rtrim(substr({digits}, 2), '0'), ''), '0')"
+    fraction = f"coalesce(nullif(rtrim(substr({digits}, 2), '0'), ''), '0')"
+    scientific = f"if(y < 0, '-', '') || left({digits}, 1) || '.' || {fraction}"
     one = f"""CASE WHEN abs(y) >= 10000000 THEN {scientific} || 'E7'
                    WHEN y <> 0 AND abs(y) < 0.001 THEN {scientific} || 'E-4'
                    ELSE rtrim(y::VARCHAR, '0') || if(y = floor(y), '0', '') END"""
@@ -58,11 +61,12 @@ def mild(temperature: str = "avg_temp", dew_point: str = "avg_dew_point", wind:
 
 def profiles_of(source: str, keys: str = "month, station_id", name: str = "profiles", empty: str = "0") -> str:
     """A CTE with the `features`, `v` and `is_complete` of each key's observations."""
-    features = ", ".join(
-        f"""if(bool_or(section = '{section}'), coalesce({mean(f"if(section = '{section}', {measure}, NULL)")}, {empty}), NULL)"""
-        for section in ("S1", "S2", "S3", "S4")
-        for measure in ("temperature", "dew_point", "wind_speed")
-    )
+
+    def feature(section: str, measure: str) -> str:
+        section_mean = mean(f"if(section = '{section}', {measure}, NULL)")
+        return f"if(bool_or(section = '{section}'), coalesce({section_mean}, {empty}), NULL)"
+
+    features = ", ".join(feature(section, measure) for section in ("S1", "S2", "S3", "S4") for measure in SHORT_NAMES)
     return f"""{name} AS (
         SELECT *, [{units("x")} FOR x IN features] AS v
         FROM (SELECT {keys}, [{features}]::DECIMAL(12,4)[] AS features, count(DISTINCT section) = 4 AS is_complete,
@@ -74,7 +78,8 @@ def nearest(name: str, points: str, centroids: str, groups: str = "month", ident
     """A CTE that adds the `cluster_id`, `d2` and `distance` of each point's nearest centroid."""
     return f"""{name} AS MATERIALIZED (
         SELECT *, sqrt(d2) / 10000 AS distance
-        FROM (SELECT p.*, cluster_id, {squared_distance("v", "c")} AS d2 FROM {points} p JOIN {centroids} USING ({groups}))
+        FROM (SELECT p.*, cluster_id, {squared_distance("v", "c")} AS d2
+              FROM {points} p JOIN {centroids} USING ({groups}))
         QUALIFY row_number() OVER (PARTITION BY {groups}, {identity} ORDER BY d2, cluster_id) = 1)"""
 
 
@@ -88,14 +93,17 @@ def mean_vectors(assigned: str, groups: str = "month", vector: str = "v") -> str
         GROUP BY {groups}, cluster_id)"""
 
 
-def steps(count: int, points: str = "points", groups: str = "month", identity: str = "station_id", run: str = "") -> str:
+def steps(
+    count: int, points: str = "points", groups: str = "month", identity: str = "station_id", run: str = ""
+) -> str:
     """From a CTE `c0`: the assignments `a1, a2, ...` and centroids `c1, c2, ...` of each step."""
     return ",\n".join(
         f"""{nearest(f"{run}a{step}", points, f"{run}c{step - 1}", groups, identity)},
         {run}c{step} AS MATERIALIZED (
             SELECT {groups}, cluster_id, coalesce(moved.n, 0) AS n, coalesce(moved.c, old.c) AS c,
                    coalesce(sqrt({squared_distance("old.c", "moved.c")}) / 10000, 0) AS shift
-            FROM {run}c{step - 1} old LEFT JOIN {mean_vectors(f"{run}a{step}", groups)} moved USING ({groups}, cluster_id))"""
+            FROM {run}c{step - 1} old
+            LEFT JOIN {mean_vectors(f"{run}a{step}", groups)} moved USING ({groups}, cluster_id))"""
         for step in range(1, count + 1)
     )
 
@@ -124,14 +132,13 @@ def report(step: int = 4) -> str:
                            FROM a{step} GROUP BY ALL) USING (month, cluster_id)"""
 
 
-MEANS = f"{mean('temperature')} AS avg_temp, {mean('dew_point')} AS avg_dew_point, {mean('wind_speed')} AS avg_wind_speed"
+MEANS = ", ".join(f"{mean(measure)} AS avg_{short}" for measure, short in SHORT_NAMES.items())
 MEANS_OR_ZERO = ", ".join(
-    f"coalesce({mean(measure)}, 0)::DECIMAL(12,4) AS avg_{short}"
-    for measure, short in (("temperature", "temp"), ("dew_point", "dew_point"), ("wind_speed", "wind_speed"))
+    f"coalesce({mean(measure)}, 0)::DECIMAL(12,4) AS avg_{short}" for measure, short in SHORT_NAMES.items()
 )
 TOTALS = "count(*) AS n_observations, " + ", ".join(
     f"coalesce(sum({measure}), 0)::DECIMAL(28,4) AS sum_{short}, count({measure}) AS n_{short}"
-    for measure, short in (("temperature", "temp"), ("dew_point", "dew_point"), ("wind_speed", "wind_speed"))
+    for measure, short in SHORT_NAMES.items()
 )
 MASKED = """nullif(temperature, 9999.9) AS temperature, nullif(dew_point, 9999.9) AS dew_point,
     nullif(wind_speed, 999.9) AS wind_speed"""
@@ -164,7 +171,8 @@ five_years AS (FROM dated WHERE year BETWEEN 2015 AND 2019)"""
 MESSAGES = f"""messages AS (
     SELECT *, {SECTION}
     FROM (SELECT DISTINCT message_id, station_id, observed_at, received_at, observed_at::DATE AS obs_date,
-                 year(observed_at)::INT AS year, month(observed_at)::INT AS month, hour(observed_at)::INT AS hour, {MASKED}
+                 year(observed_at)::INT AS year, month(observed_at)::INT AS month,
+                 hour(observed_at)::INT AS hour, {MASKED}
           FROM obs_feed WHERE station_id IS NOT NULL AND observed_at IS NOT NULL))"""
 
 SECTION_RECORDS = rf"""sections AS (
@@ -196,7 +204,8 @@ PROFILE_RECORDS = rf"""imported AS MATERIALIZED (
                  len(regexp_extract_all(profile_text, 'null')) AS n_absent
           FROM profile_records)),
 stored_profiles AS (
-    SELECT month, station_id, status, [{units("x")} FOR x IN features] AS v FROM imported WHERE status LIKE '%complete'),
+    SELECT month, station_id, status, [{units("x")} FOR x IN features] AS v
+    FROM imported WHERE status LIKE '%complete'),
 points AS MATERIALIZED (SELECT month, station_id, v FROM stored_profiles WHERE status = 'complete')"""
 
 CENTROID_FILES = f"""files AS (

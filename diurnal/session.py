@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint once per pass; Spark drops each checkpoint when nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation costs milliseconds apiece.

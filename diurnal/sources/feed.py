@@ -3,6 +3,10 @@
 The functions work alike on a stored feed and on a stream.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +29,21 @@ def label_messages(feed: DataFrame) -> DataFrame:
 def drop_redelivered(messages: DataFrame) -> DataFrame:
     """Keep one row per `message_id`. A correction has an id of its own and stays.
 
-    Copies are equal in every column. A batch uses that to get a hash aggregation, while a stream
-    remembers nothing but the ids.
+    Copies are equal in every column, so a batch can aggregate them away before it shuffles. A stream remembers
+    the ids it has seen, and has no such first step of its own; without one, a message that is sent over and
+    over would swamp a single task.
     """
-    return messages.dropDuplicates(["message_id"]) if messages.isStreaming else messages.distinct()
+    if not messages.isStreaming:
+        return messages.distinct()
+    return messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
 
 
 def feed_observations(feed: DataFrame) -> DataFrame:
     """One observation per usable message."""
     return label_messages(drop_redelivered(feed))
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

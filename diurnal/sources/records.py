@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.frames import with_columns_once
-from diurnal.functions.numbers import NUMBER, joined, matches, parse_numbers, print_numbers, split_numbers, unless_more_nulls
+from diurnal.functions.numbers import (
+    NUMBER,
+    joined,
+    matches,
+    parse_numbers,
+    print_numbers,
+    split_numbers,
+    unless_more_nulls,
+)
 from diurnal.weather import MEAN_NAMES, MEASURES, PROFILE_WIDTH, SECTIONS
 
 MONTH_PATTERN = "(?:[1-9]|1[0-2])"

@@ -39,13 +39,17 @@ class VersionedTable:
     """A table at `path` with a declared schema.
 
     `partition_by` is an integer expression with few values, such as a month. Rows that `merge` has to bring
-    together must agree on it.
+    together must agree on it. Writes shuffle the rows by partition to get files of a good size; turn `gather` off
+    if there are so few partitions that every task may as well write a file for each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None, gather: bool = True
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self._partition_by = F.lit(0) if partition_by is None else partition_by
+        self._gather = gather and partition_by is not None
         self._folder = Folder(spark, path)
         self._known: _Manifest | None = None
 
@@ -111,8 +115,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        arranged = conform(rows, self.schema).withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        arranged = conform(rows, self.schema).withColumn(_PARTITION, self._partition_by)
+        if self._gather:
+            # Unlike a repartition, a rebalance spreads a large partition over as many tasks as it needs.
+            arranged = arranged.hint("rebalance", _PARTITION)
         arranged.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{batch}")
         return [f"{batch}/{name}" for name in self._folder.names(batch)]
 

@@ -1 +1 @@
-"""Structured Streaming jobs on arriving files. All of them can be stopped and restarted without losing or recounting."""
+"""Structured Streaming jobs on arriving files. Each can be stopped and restarted without losing or recounting rows."""

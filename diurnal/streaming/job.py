@@ -14,7 +14,9 @@ BATCH_MARK = "batch"
 
 # State grows with the feed, so it belongs on disk and not on the heap. A session's own choice goes first.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -59,8 +61,9 @@ class StreamJob(ABC):
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
         )
-        # A query copies the session's settings when it starts.
-        with _unless_set(self.spark, STATE_DEFAULTS):
+        # A query copies the session's settings when it starts, and keeps one store of state per shuffle partition.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _unless_set(self.spark, STATE_DEFAULTS | one_per_core):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:

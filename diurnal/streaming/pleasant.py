@@ -117,7 +117,12 @@ def _replacements(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _signed_totals(changes: DataFrame) -> DataFrame:
     """Totals of the new readings, and negated totals of the ones they replace."""
-    signed = changes.selectExpr(*READING_KEY, "stack(2, 1, new, -1, old) AS (sign, reading)").where("reading IS NOT NULL")
-    readings = signed.selectExpr("station_id", "year(observed_at) AS year", "month(observed_at) AS month", "sign", "reading.*")
+    signed = changes.selectExpr(
+        "station_id",
+        "year(observed_at) AS year",
+        "month(observed_at) AS month",
+        "stack(2, 1, new, -1, old) AS (sign, reading)",
+    )
+    readings = signed.where("reading IS NOT NULL").select(*MONTH_KEY, "sign", "reading.*")
     totals = measure_totals(readings, (*MONTH_KEY, "sign"))
     return totals.selectExpr(*MONTH_KEY, *(f"sign * {name} AS {name}" for name in TOTAL_NAMES))

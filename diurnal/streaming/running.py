@@ -67,8 +67,8 @@ class LatestConditions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, comfort: Comfort) -> None:
         super().__init__(spark, path)
-        schema = f"station_id string, message_id bigint, observed_at timestamp_ntz, {MEASURES_SCHEMA}, is_pleasant boolean"
-        self.conditions = self._table("conditions", schema)
+        reading = f"message_id bigint, observed_at timestamp_ntz, {MEASURES_SCHEMA}"
+        self.conditions = self._table("conditions", f"station_id string, {reading}, is_pleasant boolean")
         self.comfort = comfort
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

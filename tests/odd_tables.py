@@ -12,10 +12,10 @@ from diurnal.queries.tables import SCHEMAS
 
 LARGEST = "99999999.9999"
 # By code point the second sorts first; by UTF-16 units it would be the other way round.
-ASTRAL_ID, HIGH_ID = "\U0001f326", "Ａ"
+ASTRAL_ID, HIGH_ID = "\U0001f326", "\uff21"
 
 
-def line(station: str = "007001", time: str = "20060115_7", temp: object = 41.5, dew: object = 30.2, wind: object = 6.1) -> str:
+def line(station="007001", time="20060115_7", temp=41.5, dew=30.2, wind=6.1) -> str:
     return f"{station} 0 {time} {temp} {dew} 0 0 0 0 0 0 0 {wind}"
 
 
@@ -49,15 +49,17 @@ def write_empty_tables(source: Path, target: Path) -> None:
 
 def _lines() -> list[str]:
     hours = ["24", "-1", "+7", "007", "2147483647", "2147483648", "7.0", "", "7_x", "٧"]
-    dates = ["20160230", "00000101", "15821010", "20160229", "abcd03", f"{ASTRAL_ID * 4}04", "20161", "201613", "2016011"]
-    values = ["+.5", "5.", ".", "1e3", "1e", "-0.00005", "0.00004", "9999.90", "999.9", "99999999.99995", "1\t", "1 "]
+    dates = ["20160230", "00000101", "15821010", "20160229", "abcd03", "20161", "201613", "2016011"]
+    dates.append(f"{ASTRAL_ID * 4}04")
+    values = ["+.5", "5.", ".", "1e3", "1e", "-0.00005", "0.00004"]
+    values += ["9999.90", "999.9", "99999999.99995", "1\t", "1\u2028"]
     lines = [line(time=f"20160115_{hour}") for hour in hours] + [line(time=f"{date}_7") for date in dates]
     lines += [line("values", "20170301_7", temp=value) for value in values]
     lines += [line(wind=9999.9), line(wind=-1), line() + "   ", line()[:-3], line().replace(" ", "    ")]
     for station in ("", "a\tb", "a_b", ASTRAL_ID, HIGH_ID, "all-year", "winter"):
         months = {"all-year": range(1, 13), "winter": (11, 12, 1, 2, 6)}.get(station, (5,))
-        times = [f"{year}{month:02d}10_{hour}" for year in range(2015, 2020) for month in months for hour in (0, 6, 12, 18)]
-        lines += [line(station, time, 70, 50, 5) for time in times]
+        days = [f"{year}{month:02d}10" for year in range(2015, 2020) for month in months]
+        lines += [line(station, f"{day}_{hour}", 70, 50, 5) for day in days for hour in (0, 6, 12, 18)]
     for station, temp in (("huge", LARGEST), ("minus-huge", f"-{LARGEST}"), ("exponent", "1.25E7"), ("tiny", "-5e-4")):
         lines += [line(station, f"2018070{day}_{hour}", temp, temp, 999.9) for day in (1, 2) for hour in (0, 6, 12, 19)]
     return lines + [line("busy", "20190704_12", 60, 60, 12)] * 300
@@ -91,8 +93,9 @@ def _messages() -> list[tuple]:
 
 
 def _section_records() -> list[tuple[str, str]]:
-    keys = ["x_01_S1", "x_13_S1", "x_1_S5", "x,y_1_S1", "x_1_S1_", "x_1_S1 ", " x_1_S1", f"{ASTRAL_ID}_12_S4"]
-    texts = ["1|2", "1|2|3|", "1|2|1e8", "1|2|3\t", "", "5.0E-4|-1.25E7|+.5", f"{LARGEST}|0.001|10000000", "-0|100|0.00005"]
+    keys = ["x_01_S1", "x_13_S1", "x_1_S5", "x,y_1_S1", "x_1_S1_", "x_1_S1\u2028", " x_1_S1", f"{ASTRAL_ID}_12_S4"]
+    texts = ["1|2", "1|2|3|", "1|2|1e8", "1|2|3\t", ""]
+    texts += ["5.0E-4|-1.25E7|+.5", f"{LARGEST}|0.001|10000000", "-0|100|0.00005"]
     return [(key, "1|2|3") for key in keys] + [(f"odd{i}_2_S2", text) for i, text in enumerate(texts)]
 
 
@@ -118,10 +121,12 @@ def _centroid_files(files: list[tuple[str, str | None]]) -> list[tuple[str, str
     """July keeps one centroid, and May gets five."""
     names = ["5_2147483648", "05_1", "5_0", "5_+4", "5_04", "5"]
     extra = [("5_2147483647", profile_text(LARGEST)), ("5_9", profile_text("99999999.9997"))]
-    return [file for file in files if file[0] not in ("7_1", "7_3")] + extra + [(name, profile_text(1)) for name in names]
+    kept = [(name, text) for name, text in files if name not in ("7_1", "7_3")]
+    return kept + extra + [(name, profile_text(1)) for name in names]
 
 
 def _embeddings() -> list[tuple]:
     firsts = [float("nan"), float("inf"), None, 1e7, 9999999.0, -9999999.0, 0.03125, -0.03125, 0.00005, 0.00015]
     vectors = [[first] + [0.5] * 63 for first in firsts] + [[0.5] * 63, [0.5] * 65, [], None]
-    return [(10**6 + i, vector, -1) for i, vector in enumerate(vectors)] + [(-1, [0.5] * 64, None), (-2, [0.5] * 64, 77)]
+    odd_label = [(10**6 + i, vector, -1) for i, vector in enumerate(vectors)]
+    return [*odd_label, (-1, [0.5] * 64, None), (-2, [0.5] * 64, 77)]

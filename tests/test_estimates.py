@@ -73,7 +73,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_coverage_is_within_five_percent(spark, data_dir):
     counts = """SELECT year, month, count(*) AS n, count(DISTINCT station_id) AS stations,
-                       count(DISTINCT (station_id, obs_date)) AS station_days FROM dated GROUP BY ROLLUP (year, month)"""
+                       count(DISTINCT (station_id, obs_date)) AS station_days
+                FROM dated GROUP BY ROLLUP (year, month)"""
     exact = fetch(data_dir, sql.OBSERVATIONS, select=counts).fillna(0)
     both = exact.merge(result(readings.approx_network_coverage(spark, data_dir)), how="outer")
     assert (both.n == both.n_observations).all()
@@ -83,7 +84,9 @@ def test_coverage_is_within_five_percent(spark, data_dir):
 
 def test_coverage_ignores_repeats_and_row_order(spark):
     days = spark.range(200_000, numPartitions=1).selectExpr(
-        "string(id % 9973) AS station_id", "date_add('2019-01-01', int(sqrt(id) / 14)) AS obs_date", "month(obs_date) AS month"
+        "string(id % 9973) AS station_id",
+        "date_add('2019-01-01', int(sqrt(id) / 14)) AS obs_date",
+        "month(obs_date) AS month",
     )
     estimates = ("year", "month", "approx_stations", "approx_station_days")
     repeated = days.union(days).repartition(7)
@@ -170,13 +173,14 @@ def test_coordinates_have_the_components_variances_however_far_the_values_are_fr
 
 
 def test_rules_divide_the_profiles_and_mostly_agree_with_their_clusters(spark, data_dir):
-    assigned = fetch(data_dir, sql.ASSIGNED, select=f"SELECT month, cluster_id, {AS_VALUES.format('v')} AS x FROM assigned")
+    assigned = fetch(data_dir, sql.ASSIGNED, select=f"SELECT *, {AS_VALUES.format('v')} AS x FROM assigned")
     found = result(models.learn_cluster_rules(spark, data_dir))
     for month, members in assigned.groupby("month"):
         points, rules = matrix(members.x), found[found.month == month]
         assert sorted(rules.rule_id) == list(range(1, len(rules) + 1)) and len(rules) <= 8
         times_met = np.zeros(len(points))
-        for rule, lower, upper in zip(rules.itertuples(), matrix(rules.lower_bounds), matrix(rules.upper_bounds), strict=True):
+        for rule in rules.itertuples():
+            lower, upper = np.array([rule.lower_bounds, rule.upper_bounds], dtype=float)
             assert np.isfinite([lower, upper]).sum() <= 3
             meets = ~((points <= lower) | (points > upper)).any(axis=1)
             votes = members.cluster_id[meets].value_counts().sort_index()
@@ -187,7 +191,7 @@ def test_rules_divide_the_profiles_and_mostly_agree_with_their_clusters(spark, d
 
 
 def test_dew_point_estimates_beat_a_fixed_distance_from_the_temperature(spark, data_dir):
-    columns = "line_id, year < 2020 AND dew_point IS NOT NULL AS trains, temperature::DOUBLE AS t, dew_point::DOUBLE AS d"
+    columns = "line_id, temperature::DOUBLE AS t, dew_point::DOUBLE AS d, year < 2020 AND d IS NOT NULL AS trains"
     usable = fetch(data_dir, sql.OBSERVATIONS, select=f"SELECT {columns} FROM dated WHERE temperature IS NOT NULL")
     found = result(models.learn_dew_point(spark, data_dir))
     assert sorted(found.line_id) == sorted(usable.line_id[~usable.trains])

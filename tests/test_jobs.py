@@ -15,6 +15,7 @@ from diurnal.operators.kmeans import KMeansOptions
 from diurnal.operators.profiles import section_totals
 from diurnal.plans import imports, stages
 from diurnal.plans.maintained import Assignments, HourlyReadings, PeriodObservations, SectionTotals
+from diurnal.queries.readings import rejected_lines
 from diurnal.sources.centroids import last_finished_pass, load_centroids, save_centroids
 from diurnal.sources.feed import FEED_SCHEMA
 from diurnal.sources.files import Folder
@@ -48,8 +49,8 @@ def fail_to_publish(*_):
 
 
 def test_the_whole_run_writes_every_stage_and_a_rerun_replaces_them(spark, tmp_path, prefix):
-    for stations in (["old"], ["A", "B", "C,1"]):
-        lines_path = rows.write_text(tmp_path / "lines", ["junk", *(text for s in stations for text in whole_day(s, 7))])
+    for texts in (whole_day("old", 1), ["junk", *whole_day("A", 7), *whole_day("B", 7), *whole_day("C,1", 7)]):
+        lines_path = rows.write_text(tmp_path / "lines", texts)
         assert main(["station-clusters", lines_path, prefix, "2", "--k", "1"], spark) == 0
     assert rows.read_text(f"{prefix}_Stage1") == [f"{s}_3_S{n}\t7.0|7.0|7.0" for s in "AB" for n in "1234"]
     assert rows.read_text(f"{prefix}_Stage2") == [f"3_{s}\t{profile_text(7.0)}" for s in "AB"]
@@ -86,7 +87,7 @@ def test_a_failed_pass_leaves_the_store_as_it_was(spark, profiles_path, prefix,
     assert last_finished_pass(spark, stored_start) == 2
 
 
-def test_a_run_that_is_stopped_between_and_within_passes_ends_the_same(spark, profiles_path, prefix, stored_start, monkeypatch):
+def test_stops_between_and_within_passes_change_nothing(spark, profiles_path, prefix, stored_start, monkeypatch):
     assert not stages.resume_clustering(spark, profiles_path, prefix, passes=3, stop_after=2)
     with monkeypatch.context() as broken, pytest.raises(OSError, match="storage is gone"):
         broken.setattr(Folder, "publish", fail_to_publish)
@@ -131,6 +132,16 @@ def test_the_pleasant_search_takes_its_years_and_inclusive_bounds_from_the_comma
     assert rows.tuples(spark.read.parquet(f"{tmp_path}/table"), "station_id", "n_observations") == [("on-the-bound", 4)]
 
 
+def test_a_ready_made_analysis_is_stored_from_the_command_line(spark, odd_dir, tmp_path):
+    assert main(["analyse", odd_dir, f"{tmp_path}/table", "rejected_lines"], spark) == 0
+    assert rows.tuples(spark.read.parquet(f"{tmp_path}/table")) == rows.tuples(rejected_lines(spark, odd_dir))
+
+
+def test_a_run_without_passes_is_a_usage_error(prefix):
+    with pytest.raises(SystemExit, match="2"):
+        main(["station-clusters", "lines", prefix, "0"])
+
+
 def test_a_batch_of_totals_offered_twice_is_added_once(spark, tmp_path):
     SectionTotals(spark, str(tmp_path)).load(rows.observations(spark, [line("a", temp=1)]))
     batch = section_totals(rows.observations(spark, [line("a", temp=2), line("b", temp=9999.9)]))
@@ -141,8 +152,8 @@ def test_a_batch_of_totals_offered_twice_is_added_once(spark, tmp_path):
 
 def test_replaying_an_old_batch_does_not_undo_a_correction(spark, tmp_path):
     def message(message_id, day_received, temp):
-        row = (message_id, "a", datetime(2020, 7, 1, 7, 30), datetime(2020, 7, day_received), *rows.decimals(temp, None, 1))
-        return rows.table(spark, [row], FEED_SCHEMA)
+        times = (datetime(2020, 7, 1, 7, 30), datetime(2020, 7, day_received))
+        return rows.table(spark, [(message_id, "a", *times, *rows.decimals(temp, None, 1))], FEED_SCHEMA)
 
     readings = HourlyReadings(spark, str(tmp_path))
     readings.load(rows.observations(spark, [line("a", "20200701_7", 1), line("a", "20190101_7", 1)]))
@@ -165,12 +176,14 @@ def test_moving_a_period_touches_only_its_first_and_last_year(spark, tmp_path):
     assert rows.tuples(period.table.read(), "year(obs_date)") == [(year,) for year in range(2016, 2021)]
 
 
-def test_a_refresh_updates_the_touched_assignments_and_keeps_the_others(spark, tmp_path):
-    totals = SectionTotals(spark, f"{tmp_path}/totals")
-    assignments = Assignments(spark, f"{tmp_path}/assigned", Centroids.from_table(rows.flat_centroids(spark, {3: [0, 10]})))
-    totals.load(rows.observations(spark, [text for station in ("idle", "moved", "same") for text in whole_day(station, 0)]))
+def test_a_refresh_updates_only_the_touched_assignments_and_can_be_repeated(spark, tmp_path):
+    model = Centroids.from_table(rows.flat_centroids(spark, {3: [0, 10]}))
+    totals, assignments = SectionTotals(spark, f"{tmp_path}/totals"), Assignments(spark, f"{tmp_path}/assigned", model)
+    totals.load(rows.observations(spark, whole_day("idle", 0) + whole_day("moved", 0) + whole_day("same", 0)))
     assignments.load(totals.table.read())
-    news = whole_day("moved", 20) + whole_day("same", 1) + whole_day("new", 9) + whole_day("incomplete", 9)[:3]
-    report = assignments.refresh(totals, "batch", rows.observations(spark, news))
-    assert rows.tuples(report, "station_id", "outcome") == [("moved", "moved"), ("new", "new"), ("same", "same")]
-    assert dict(rows.tuples(assignments.table.read(), "station_id", "cluster_id")) == {"idle": 1, "moved": 2, "new": 2, "same": 1}
+    news = whole_day("moved", 20) + whole_day("same", 9) + whole_day("new", 9) + whole_day("incomplete", 9)[:3]
+    for _ in range(2):
+        report = assignments.refresh(totals, "batch", rows.observations(spark, news))
+        assert rows.tuples(report, "station_id", "outcome") == [("moved", "moved"), ("new", "new"), ("same", "same")]
+        stored = rows.tuples(assignments.table.read(), "station_id", "cluster_id")
+        assert stored == [("idle", 1), ("moved", 2), ("new", 2), ("same", 1)]

@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 
 from diurnal.operators.assignment import Centroids, assign_nearest
-from diurnal.operators.kmeans import KMeansOptions, Points, grouped_kmeans, kmeans_step, kmeans_steps, random_buckets
+from diurnal.operators.kmeans import KMeansOptions, grouped_kmeans, kmeans_step, kmeans_steps, random_buckets
+from diurnal.operators.points import Points
 from diurnal.operators.report import cluster_members, cluster_report
 from diurnal.operators.tuning import adjusted_rand, cluster_until_stable
 from diurnal.queries.tables import Tables
+from diurnal.sources.centroids import CENTROID_SCHEMA
 from tests import rows
 
 PROFILES = {1: [0, 2, 5, 9, 10], 2: [-1, -1, -2, 10, 21], 3: [0, 2, 3, 10, 100]}
@@ -63,8 +65,9 @@ def test_sums_that_could_overflow_are_made_in_decimals_with_the_same_result(spar
 def test_centroids_that_doubles_cannot_tell_apart_are_ranked_exactly(spark):
     far = [Decimal(90_000_000)] * 11
     centroids = [(1, 1, [*far, Decimal("0.0002")]), (1, 2, [*far, Decimal("0.0001")])]
-    model = Centroids.from_table(rows.table(spark, centroids, rows.CENTROID_SCHEMA))
-    assert rows.tuples(assign_nearest(rows.flat_profiles(spark, {1: [0], 2: [0]}), model), "month", "cluster_id") == [(1, 2)]
+    model = Centroids.from_table(rows.table(spark, centroids, CENTROID_SCHEMA))
+    assigned = assign_nearest(rows.flat_profiles(spark, {1: [0], 2: [0]}), model)
+    assert rows.tuples(assigned, "month", "cluster_id") == [(1, 2)]
 
 
 def test_the_draw_is_repeatable(spark):
@@ -74,7 +77,8 @@ def test_the_draw_is_repeatable(spark):
 
 def test_a_single_pass_reports_each_seed_as_a_cluster_of_one(spark):
     clustering = grouped_kmeans(rows.flat_profiles(spark, {1: [1, 2], 2: [1, 2, 3, 4, 5]}), KMeansOptions(passes=1))
-    assert rows.tuples(cluster_report(clustering), "month", "n_stations", "size(stations)") == [(1, 1, 1)] * 2 + [(2, 1, 1)] * 3
+    sizes = rows.tuples(cluster_report(clustering), "month", "n_stations", "size(stations)")
+    assert sizes == [(1, 1, 1)] * 2 + [(2, 1, 1)] * 3
 
 
 @pytest.mark.parametrize("options", [{"passes": 0}, {"k": 0}, {"init": "random"}])
@@ -95,7 +99,8 @@ def test_a_huge_cluster_is_listed_in_several_rows_that_miss_nobody(spark):
     stations = [f"s{i}" for i in range(100)]
     profiles = rows.profiles(spark, {(1, station): rows.flat(1) for station in stations})
     clustering = grouped_kmeans(profiles, KMeansOptions(passes=2))
-    for listed in (cluster_report(clustering, members_per_row=25), cluster_members(clustering.assignments, members_per_row=25)):
+    report = cluster_report(clustering, members_per_row=25)
+    for listed in (report, cluster_members(clustering.assignments, members_per_row=25)):
         parts = [part for (part,) in rows.tuples(listed, "stations")]
         assert len(parts) == 4
         assert sorted(station for part in parts for station in part) == sorted(stations)
@@ -110,5 +115,6 @@ def test_a_month_that_runs_out_of_passes_has_not_converged(spark):
 def test_adjusted_rand_index(spark):
     labellings = {"alike": ("1122", "2211"), "crossed": ("1122", "1212"), "finer": ("1122", "1123"), "lone": ("1", "1")}
     counts = [(name, a, b, 1) for name, pair in labellings.items() for a, b in zip(*pair, strict=True)]
-    found = adjusted_rand(rows.table(spark, counts, "name string, label_a string, label_b string, count bigint"), ["name"])
+    table = rows.table(spark, counts, "name string, label_a string, label_b string, count bigint")
+    found = adjusted_rand(table, ["name"])
     assert [index for _, index in rows.tuples(found, "name", "adjusted_rand")] == pytest.approx([1, -0.5, 4 / 7, 1])

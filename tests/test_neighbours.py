@@ -1,16 +1,16 @@
 """Neighbour searches with tiny cells, so that a small table goes through several levels, blocks and tiles."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from diurnal.neighbours.cells import Cells
 from diurnal.neighbours.components import connected_components
 from diurnal.neighbours.density import density_groups
 from diurnal.neighbours.search import APPROXIMATE_PROBE, close_pairs, nearest_neighbours, with_radius
-from diurnal.operators.assignment import with_vector
+from diurnal.operators.points import with_vector
 from diurnal.queries import neighbours_sql
 from diurnal.queries.tables import Tables
 from tests import rows
@@ -55,18 +55,19 @@ def test_tiles_stay_small_and_few_when_a_third_of_the_profiles_are_copies(spark)
         lambda visitors, residents: {"visitors": [visitors.num_rows], "residents": [residents.num_rows]},
         "visitors bigint, residents bigint",
     )
-    [(most_visitors, most_residents, compared)] = rows.tuples(tiles, "max(visitors)", "max(residents)", "sum(visitors * residents)")
+    sizes = tiles.toArrow().to_pandas()
     assert len(cells.levels) > 1
-    assert most_visitors < 150 and most_residents < 50
-    assert compared < 1.2 * 1000**2
+    assert sizes.visitors.max() < 150 and sizes.residents.max() < 50
+    assert (sizes.visitors * sizes.residents).sum() < 1.2 * 1000**2
 
 
 @pytest.mark.parametrize("finishing_edges", [10_000, 150])
 def test_chains_and_stars_form_one_component_each(spark, finishing_edges):
     order = random.Random(3).sample(range(300), 300)
-    edges = [(1, f"chain{a}", f"chain{b}") for a, b in zip(order, order[1:], strict=False)]
+    edges = [(1, f"chain{a}", f"chain{b}") for a, b in pairwise(order)]
     edges += [(1, "star", f"star{i}") for i in range(100)] + [(2, "chain0", "star")]
-    labels = connected_components(rows.table(spark, edges, "month int, station_id string, other_id string"), finishing_edges)
+    graph = rows.table(spark, edges, "month int, station_id string, other_id string")
+    labels = connected_components(graph, finishing_edges)
     named = {(month, station): component for month, station, component in rows.tuples(labels)}
     components = {}
     for month, *stations in edges:
@@ -77,4 +78,4 @@ def test_chains_and_stars_form_one_component_each(spark, finishing_edges):
 
 def test_a_radius_must_be_a_four_decimal_distance(spark):
     with pytest.raises(ValueError, match="radius"):
-        with_radius(spark.range(1).select(F.lit(1)), -1)
+        with_radius(spark.range(1), -1)

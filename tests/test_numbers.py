@@ -29,13 +29,14 @@ def parse(spark, texts):
 
 def test_numbers_round_to_four_decimals_with_halves_away_from_zero(spark):
     cases = {"7": 7, "+.5": 0.5, "5.": 5, "5.0E-4": 0.0005, "0.00005": 0.0001, "-0.00005": -0.0001, "0.00004": 0}
-    cases |= {"99999999.99994": "99999999.9999", "0" * 50 + "1": 1, "1." + "0" * 50 + "1": 1, "1" + "0" * 50 + "e-50": 1}
-    cases |= {"0e999999999": 0, "1e-999999999": 0, "-7.5E-99999999999": 0}
+    cases |= {"0" * 50 + "1": 1, "1." + "0" * 50 + "1": 1, "1" + "0" * 50 + "e-50": 1}
+    cases |= {"99999999.99994": "99999999.9999", "0e999999999": 0, "1e-999999999": 0, "-7.5E-99999999999": 0}
     assert parse(spark, cases) == rows.decimals(*cases.values())
 
 
 def test_other_text_is_no_number(spark):
-    texts = ["", ".", "-", "NaN", "Infinity", "41.5F", "41,5", "1e", "e5", ".e5", "0x10", "١", "−1", " 1", "1\t", "1\x85"]
+    texts = ["", ".", "-", "NaN", "Infinity", "41.5F", "41,5", "1e", "e5", ".e5", "0x10"]
+    texts += ["\N{ARABIC-INDIC DIGIT ONE}", "\N{MINUS SIGN}1", " 1", "1\t", "1\x85"]
     texts += ["1e8", "99999999.99995", "1e999999999", "1e2147483647", "1e99999999999", "0.0.0e5", "1-0e5", "0e5-"]
     assert parse(spark, texts) == [None] * len(texts)
 
@@ -60,8 +61,8 @@ def test_joined_numbers_are_read_whole_or_not_at_all(spark):
 
 
 def test_numbers_print_with_the_fewest_digits(spark):
-    texts = ["0.0", "50.0", "100.0", "-1.3334", "10.05", "0.001", "5.0E-4", "-1.0E-4", "9999999.9999", "1.0E7", "1.25E7"]
-    texts += ["-9.99999999999E7", "1.00000000001E7"]
+    texts = ["0.0", "50.0", "100.0", "-1.3334", "10.05", "0.001", "5.0E-4", "-1.0E-4", "9999999.9999"]
+    texts += ["1.0E7", "1.25E7", "-9.99999999999E7", "1.00000000001E7"]
     values = [(Decimal(text),) for text in texts]
     assert evaluate(spark, values, "value decimal(12,4)", print_number(F.col("value"))) == texts
 
@@ -84,8 +85,8 @@ def test_means_floor_exactly_even_one_unit_from_a_boundary(spark, cases):
 
 
 def test_shares_that_doubles_cannot_tell_apart_are_ordered(spark):
-    n = 10**12
-    lower, higher = evaluate(spark, [(n - 2, n - 1), (n - 1, n)], "a bigint, b bigint", exact_share(F.col("a"), F.col("b")))
+    counts = [(10**12 - 2, 10**12 - 1), (10**12 - 1, 10**12)]
+    lower, higher = evaluate(spark, counts, "a bigint, b bigint", exact_share(F.col("a"), F.col("b")))
     assert lower < higher
 
 

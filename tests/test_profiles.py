@@ -69,7 +69,7 @@ def test_a_period_holds_whole_years(spark):
 def test_means_are_floored_and_pool_the_years(spark, empty, without_values):
     cases = [([1, 2, 2], 1.6666), ([-1, -1, -2], -1.3334), ([10, 9999.9, 20], 15), ([0.1, 0.7], 0.4)]
     cases.append(([9999.9, 9999.9], without_values))
-    texts = [line(str(i), f"200{year}0115_7", x) for i, (values, _) in enumerate(cases) for year, x in enumerate(values)]
+    texts = [line(i, f"200{year}0115_7", x) for i, (values, _) in enumerate(cases) for year, x in enumerate(values)]
     found = rows.tuples(section_means(rows.observations(spark, texts), empty), "station_id", "avg_temp")
     assert [mean for _, mean in found] == rows.decimals(*(mean for _, mean in cases))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from diurnal.lookup import ROWS_PER_SALT_SETTING, Lookup
 from diurnal.operators.observations import select_period
-from diurnal.queries import pleasant, readings, steps, stored_model
+from diurnal.queries import pleasant, steps, stored_model
 from diurnal.queries.tables import Tables
 from diurnal.scratch import materialize, scratch_path, shared_folder
 from tests import rows

@@ -81,8 +81,9 @@ def test_an_upsert_rewrites_only_its_partitions_and_spares_earlier_readers(spark
 
 def test_a_failed_write_changes_neither_rows_nor_marks(spark, tmp_path, table):
     before = rows.tuples(table.read())
+    failing = table.read().withColumn("key", F.expr("if(key = 'b', raise_error('lost'), key)"))
     with pytest.raises(FAILED_WRITE, match="lost"):
-        table.replace([1], table.read().withColumn("key", F.expr("if(key = 'b', raise_error('lost'), key)")), {"batch": 1})
+        table.replace([1], failing, {"batch": 1})
     reopened = VersionedTable(spark, str(tmp_path), table.schema)
     assert (rows.tuples(reopened.read()), reopened.marks) == (before, {"batch": 0})
 

@@ -138,12 +138,10 @@ def test_a_late_message_joins_two_spells_across_the_turn_of_a_month(spark, path,
 
 
 def test_centroids_follow_new_profiles_while_old_weight_fades(spark, path, inbox):
-    def day_of(station, value):
-        return [message(hash((ord(station), hour)), hour, values=(value,) * 3, station=station) for hour in (0, 6, 12, 18)]
-
     for station, value in (("a", 6), ("b", 13)):
         job = OnlineCentroids(spark, path, rows.flat_centroids(spark, {3: [0, 100], 4: [0]}), decay=0.5)
-        deliver(job, inbox, *day_of(station, value))
+        day = [message(100 * value + hour, hour, values=[value] * 3, station=station) for hour in (0, 6, 12, 18)]
+        deliver(job, inbox, *day)
     # The first profile pulls against a weight of 5, to 1. The second pulls against 3, to 4.
     expected = [(3, 1, 4, 4, 2), (3, 2, 100, STARTING_WEIGHT / 4, 0), (4, 1, 0, STARTING_WEIGHT, 0)]
     assert rows.tuples(job.result(), "month", "cluster_id", "centroid[0]", "weight", "n_profiles") == expected
