@@ -23,6 +23,11 @@ def floored_mean(total: Column, count: Column) -> Column:
     return F.floor(quotient, 4).cast(VALUE_TYPE)
 
 
+def or_zero(value: Column) -> Column:
+    """A four-decimal value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0).cast(VALUE_TYPE))
+
+
 def floor_div(dividend: Column, divisor: Column) -> Column:
     """Whole-number division by a positive divisor that rounds toward minus infinity. Gives a BIGINT."""
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)

@@ -103,7 +103,10 @@ def fit_mixtures(
 
 
 def _from_kmeans(points: Points, options: KMeansOptions) -> dict[int, Mixture]:
-    """K-means clusters as mixtures: weighted by size, with the month's mean squared error as every variance."""
+    """K-means clusters as mixtures: weighted by size, with the month's mean squared error as every variance.
+
+    Only the model is collected, which is at most twelve rows.
+    """
     clustering = refine(points, start(points, options), options.steps)
     varied = points.frame.groupBy("month").agg(n_different().alias("n")).where(F.col("n") >= options.k)
     months = clustering.centroids.lookup.attach(run_costs(clustering).join(varied, "month", "left_semi"))

@@ -89,8 +89,10 @@ def _shorten_far_reaches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame
     """Let outliers look around in widening circles first, each time cutting their reach to what they have found.
 
     An outlier's reach at home spans most of its month, although other outliers like it usually live a few cells
-    away. The more cells there are, the more such looks pay; with a single level there are none.
+    away. The more cells there are, the more such looks pay.
     """
+    if len(cells.levels) < 2:
+        return visitors
     outliers = visitors.where("is_outlier")
     for narrowing in range(len(cells.levels) - 1, 0, -1):
         found = _search(cells, outliers, k, probe=OUTLIER_FACTOR**-narrowing)

@@ -16,9 +16,9 @@ from diurnal.weather import BY_MONTH
 class Centroids:
     """An independent set of centroids for each group, such as each month.
 
-    The model is one row per group whose array `clusters` holds `cluster_id`, `vector`, the `previous` vector
-    before the last move, and the `n_members` that caused that move. A single lookup thus brings a row all
-    the centroids it has to choose from.
+    The model is one *packed* row per group. Its array `clusters` holds `cluster_id`, `vector`, the `previous`
+    vector before the last move, and the `n_members` that caused that move. A single lookup thus brings a row
+    all the centroids it has to choose from.
     """
 
     lookup: Lookup
@@ -75,19 +75,12 @@ class Centroids:
         return Centroids(replace(self.lookup, frame=self.packed.where(condition)))
 
     def table(self) -> DataFrame:
-        """One row per cluster: group, `cluster_id`, `n_members`, `centroid` and the `shift` of its last move."""
-        return self.packed.select(*self.groups, F.inline("clusters")).select(
-            *self.groups,
-            "cluster_id",
-            "n_members",
-            from_vector("vector").alias("centroid"),
-            euclidean_distance("previous", "vector").alias("shift"),
-        )
+        """The model as `all_clusters` gives it."""
+        return all_clusters(self.packed)
 
-    def occupied(self, size: str = "n_stations") -> DataFrame:
-        """The clusters that had members in the last move: group, `cluster_id`, their `size` and `centroid`."""
-        filled = self.table().where("n_members > 0")
-        return filled.select(*self.groups, "cluster_id", F.col("n_members").alias(size), "centroid")
+    def occupied(self) -> DataFrame:
+        """The model as `occupied_clusters` gives it."""
+        return occupied_clusters(self.packed)
 
     def with_cluster(self, rows: DataFrame) -> DataFrame:
         """To rows that have a group and a `cluster_id`, add that entry of the model as the struct `cluster`."""
@@ -99,6 +92,23 @@ class Centroids:
         return self.with_cluster(rows).withColumn("centroid", from_vector("cluster.vector")).drop("cluster")
 
 
+def all_clusters(packed: DataFrame) -> DataFrame:
+    """Packed rows as one row per cluster: `cluster_id`, `n_members`, `centroid` and the `shift` of its last move."""
+    others = [name for name in packed.columns if name != "clusters"]
+    return packed.select(*others, F.inline("clusters")).select(
+        *others,
+        "cluster_id",
+        "n_members",
+        from_vector("vector").alias("centroid"),
+        euclidean_distance("previous", "vector").alias("shift"),
+    )
+
+
+def occupied_clusters(packed: DataFrame) -> DataFrame:
+    """Packed rows as one row per cluster that had members in the last move: `cluster_id, n_stations, centroid`."""
+    return all_clusters(packed).where("n_members > 0").withColumnRenamed("n_members", "n_stations").drop("shift")
+
+
 def has_moved() -> Column:
     """For a packed row of a model: whether the last move changed one of the group's centroids."""
     return F.expr("clusters.vector != clusters.previous")

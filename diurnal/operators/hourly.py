@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from diurnal.frames import latest_per_key
 from diurnal.operators.observations import timed
-from diurnal.weather import MEASURE_NAMES
+from diurnal.weather import MEASURE_NAMES, MEASURES_SCHEMA
 
 HOUR_KEY = ("station_id", "obs_date", "hour")
-HOURLY_SCHEMA = """station_id string, obs_date date, hour int,
-    temperature decimal(12,4), dew_point decimal(12,4), wind_speed decimal(12,4),
+HOURLY_SCHEMA = f"""station_id string, obs_date date, hour int, {MEASURES_SCHEMA},
     origin string, origin_id bigint, received_at timestamp_ntz"""
 
 

@@ -10,8 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diurnal.functions.exact import floored_mean, or_zero
 from diurnal.operators.totals import Empty, added_totals, measure_totals, with_means
-from diurnal.weather import MEAN_NAMES, MONTHS, PROFILE_KEY, SECTION_KEY, SECTIONS, VALUE_TYPE
+from diurnal.weather import MEAN_NAMES, MEASURE_NAMES, MONTHS, PROFILE_KEY, SECTION_KEY, SECTIONS
 
 Incomplete = Literal["drop", "zero", "error"]
 
@@ -44,13 +45,25 @@ def build_profiles(observations: DataFrame, keys: Sequence[str] = PROFILE_KEY, e
     return profiles_from_totals(measure_totals(observations, (*keys, "section")), keys, empty)
 
 
+def running_profiles(observations: DataFrame, keys: Sequence[str] = PROFILE_KEY) -> DataFrame:
+    """The complete profiles with their `n_observations`, in the single aggregation that an updating stream allows."""
+    values = _by_section(MEASURE_NAMES)
+    totals = observations.groupBy(*keys).agg(
+        F.count("*").alias("n_observations"),
+        _is_complete(),
+        F.array(*(F.expr(f"sum({value})") for value in values)).alias("sums"),
+        F.array(*(F.expr(f"count({value})") for value in values)).alias("counts"),
+    )
+    features = F.zip_with("sums", "counts", lambda total, count: or_zero(floored_mean(total, count)))
+    return totals.where("is_complete").select(*keys, "n_observations", features.alias("features"))
+
+
 def resolve_incomplete(profiles: DataFrame, incomplete: Incomplete = "drop") -> DataFrame:
     """Make profiles fit for clustering: `drop` incomplete ones, fill their gaps with `zero`, or raise an `error`."""
     if incomplete == "drop":
         return profiles.where("is_complete")
     if incomplete == "zero":
-        zero = F.lit(0).cast(VALUE_TYPE)
-        return profiles.withColumn("features", F.transform("features", lambda value: F.coalesce(value, zero)))
+        return profiles.withColumn("features", F.transform("features", or_zero))
     if incomplete == "error":
         complaint = F.format_string("station %s lacks a section in month %d", "station_id", "month")
         return profiles.where(F.assert_true("is_complete", complaint).isNull())
@@ -71,6 +84,14 @@ def annual_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def _profile_aggregates() -> list[Column]:
-    features = ", ".join(f"max(if(section = '{section}', {mean}, NULL))" for section in SECTIONS for mean in MEAN_NAMES)
-    complete = " AND ".join(f"bool_or(section = '{section}')" for section in SECTIONS)
-    return [F.expr(f"array({features}) AS features"), F.expr(f"{complete} AS is_complete")]
+    features = ", ".join(f"max({value})" for value in _by_section(MEAN_NAMES))
+    return [F.expr(f"array({features}) AS features"), _is_complete()]
+
+
+def _by_section(columns: Sequence[str]) -> list[str]:
+    """In the order of a profile, SQL for each column's value in each section, which is null in the other sections."""
+    return [f"if(section = '{section}', {name}, NULL)" for section in SECTIONS for name in columns]
+
+
+def _is_complete() -> Column:
+    return F.expr(" AND ".join(f"bool_or(section = '{section}')" for section in SECTIONS)).alias("is_complete")

@@ -10,8 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.functions.exact import floored_mean
-from diurnal.weather import MEASURES, VALUE_TYPE
+from diurnal.functions.exact import floored_mean, or_zero
+from diurnal.weather import MEASURES
 
 Empty = Literal["zero", "null"]
 
@@ -49,6 +49,5 @@ def with_means(totals: DataFrame, empty: Empty = "null") -> DataFrame:
         raise ValueError(f"empty must be 'zero' or 'null', not {empty!r}")
     means = {measure.mean: floored_mean(F.col(measure.total), F.col(measure.count)) for measure in MEASURES}
     if empty == "zero":
-        zero = F.lit(0).cast(VALUE_TYPE)
-        means = {name: F.coalesce(mean, zero) for name, mean in means.items()}
+        means = {name: or_zero(mean) for name, mean in means.items()}
     return totals.withColumns(means)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from diurnal.functions.draws import draw
 from diurnal.functions.exact import WIDE_INTEGER
 from diurnal.functions.vectors import squared_cost, squared_distance
-from diurnal.operators.assignment import Centroids, assign_nearest, has_moved
+from diurnal.operators.assignment import Centroids, assign_nearest, has_moved, occupied_clusters
 from diurnal.operators.kmeans import (
     DEFAULT_OPTIONS,
     Clustering,
@@ -47,8 +47,8 @@ def cluster_until_stable(profiles: DataFrame, options: KMeansOptions) -> DataFra
         if not moved.is_moving:
             break
         active = moved.where(has_moved())
-    final = Centroids.from_packed(reduce(DataFrame.union, finished), ("month", "n_steps", "converged"))
-    return final.occupied().select("month", "cluster_id", "n_stations", "centroid", "n_steps", "converged")
+    final = occupied_clusters(reduce(DataFrame.union, finished))
+    return final.select("month", "cluster_id", "n_stations", "centroid", "n_steps", "converged")
 
 
 def pass_history(profiles: DataFrame, options: KMeansOptions) -> DataFrame:
@@ -127,8 +127,7 @@ def compare_cluster_counts(
 
 def best_restart(profiles: DataFrame, seeds: Sequence[int], options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The clusters with members of each month's `cheapest_run`: `seed`, the run's `cost`, `n_stations`, `centroid`."""
-    winners = cheapest_run(Points.of_profiles(profiles), seeds, options)
-    clusters = Centroids.from_packed(winners, ("month", "seed", "cost")).occupied()
+    clusters = occupied_clusters(cheapest_run(Points.of_profiles(profiles), seeds, options))
     return clusters.select("month", "cluster_id", "seed", "cost", "n_stations", "centroid")
 
 

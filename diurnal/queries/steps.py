@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from diurnal.functions import exact, vectors
 from diurnal.operators import assignment, climate, kmeans, observations, pleasant, profiles, report, totals
-from diurnal.operators.points import Points
+from diurnal.operators.points import Points, with_vector
 from diurnal.queries.tables import FIRST_YEAR, MILD, Tables
 from diurnal.scratch import scratch_path
 from diurnal.sources import centroids, lines, stage_tables
@@ -122,7 +122,7 @@ def candidate_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's profile is from its own profile of the latest earlier month."""
-    points = assignment.with_vector(Tables(spark, data_dir).complete_profiles())
+    points = with_vector(Tables(spark, data_dir).complete_profiles())
     paired = points.withColumn("earlier", F.expr("lag(vector) OVER (PARTITION BY station_id ORDER BY month)"))
     distance = vectors.euclidean_distance("vector", "earlier", PROFILE_WIDTH)
     return paired.where("earlier IS NOT NULL").select(*PROFILE_KEY, distance.alias("distance"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.operators.observations import mask_missing, with_day_section, with_month
+from diurnal.weather import MEASURES_SCHEMA
 
-FEED_SCHEMA = """message_id bigint, station_id string, observed_at timestamp_ntz, received_at timestamp_ntz,
-    temperature decimal(12,4), dew_point decimal(12,4), wind_speed decimal(12,4)"""
+FEED_SCHEMA = f"""message_id bigint, station_id string, observed_at timestamp_ntz, received_at timestamp_ntz,
+    {MEASURES_SCHEMA}"""
 
 # Of several messages about one moment, the greatest in this order is the current one.
 VERSION_ORDER = ("received_at", "message_id")

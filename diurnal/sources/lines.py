@@ -12,7 +12,7 @@ from diurnal.frames import with_columns_once
 from diurnal.functions.numbers import parse_integer, parse_number
 from diurnal.functions.times import parse_date, parse_month
 from diurnal.operators.observations import mask_missing, with_day_section
-from diurnal.weather import MEASURE_NAMES, MEASURES
+from diurnal.weather import MEASURE_NAMES, MEASURES, MEASURES_SCHEMA
 
 STATION_TOKEN = 0
 TIME_TOKEN = 2
@@ -20,8 +20,7 @@ TOKENS_NEEDED = 13
 
 PARSED_COLUMNS = ("reject_reason", "station_id", "obs_date", "month", "hour", *MEASURE_NAMES)
 
-OBSERVATION_SCHEMA = """station_id string, obs_date date, month int, hour int, section string,
-    temperature decimal(12,4), dew_point decimal(12,4), wind_speed decimal(12,4)"""
+OBSERVATION_SCHEMA = f"station_id string, obs_date date, month int, hour int, section string, {MEASURES_SCHEMA}"
 NUMBERED_LINE_SCHEMA = "line_id bigint, source_file string, raw_line string"
 
 

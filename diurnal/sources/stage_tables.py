@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from diurnal.sources import records
+from diurnal.weather import MEANS_SCHEMA
 
 FileFormat = Literal["text", "parquet"]
 
@@ -34,8 +35,7 @@ class Stage:
 SECTION_MEANS = Stage(
     1,
     "section means",
-    """station_id string, month int, section string,
-    avg_temp decimal(12,4), avg_dew_point decimal(12,4), avg_wind_speed decimal(12,4)""",
+    f"station_id string, month int, section string, {MEANS_SCHEMA}",
     records.encode_section_means,
     records.decode_section_means,
 )

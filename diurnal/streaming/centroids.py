@@ -7,11 +7,11 @@ from diurnal.functions.vectors import from_vector, to_vector
 from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.kmeans import update_centroids
 from diurnal.operators.observations import dated
+from diurnal.operators.profiles import running_profiles
 from diurnal.scratch import materialize
 from diurnal.sources.centroids import CENTROID_SCHEMA
 from diurnal.sources.feed import feed_observations
 from diurnal.streaming.job import StreamJob, is_due, taken
-from diurnal.streaming.running import running_profiles
 
 # The centroids that the job starts from count as much as this many profiles.
 STARTING_WEIGHT = 10.0

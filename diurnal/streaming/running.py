@@ -3,20 +3,17 @@
 None of these has a watermark: days and years are pooled, so no group ever closes and no message is too late.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diurnal.frames import latest_per_key
-from diurnal.functions.exact import floored_mean
 from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.pleasant import Comfort
-from diurnal.operators.profiles import section_totals
+from diurnal.operators.profiles import running_profiles, section_totals
 from diurnal.operators.totals import with_means
 from diurnal.sources.feed import VERSION_ORDER, feed_observations, label_messages
 from diurnal.streaming.job import StreamJob, upsert_once
-from diurnal.weather import MEANS_SCHEMA, MEASURE_NAMES, MEASURES_SCHEMA, PROFILE_KEY, SECTION_KEY, SECTIONS, VALUE_TYPE
+from diurnal.weather import MEANS_SCHEMA, MEASURE_NAMES, MEASURES_SCHEMA, PROFILE_KEY, SECTION_KEY
 
 
 class LiveSectionMeans(StreamJob):
@@ -82,17 +79,3 @@ class LatestConditions(StreamJob):
 
     def result(self) -> DataFrame:
         return self.conditions.read()
-
-
-def running_profiles(observations: DataFrame, keys: Sequence[str] = PROFILE_KEY) -> DataFrame:
-    """The complete profiles with their `n_observations`, in the single aggregation that an updating stream allows."""
-    values = [f"if(section = '{section}', {name}, NULL)" for section in SECTIONS for name in MEASURE_NAMES]
-    totals = observations.groupBy(*keys).agg(
-        F.count("*").alias("n_observations"),
-        F.expr(" AND ".join(f"bool_or(section = '{section}')" for section in SECTIONS)).alias("is_complete"),
-        F.array(*(F.expr(f"sum({value})") for value in values)).alias("sums"),
-        F.array(*(F.expr(f"count({value})") for value in values)).alias("counts"),
-    )
-    zero = F.lit(0).cast(VALUE_TYPE)
-    features = F.zip_with("sums", "counts", lambda total, count: F.coalesce(floored_mean(total, count), zero))
-    return totals.where("is_complete").select(*keys, "n_observations", features.alias("features"))
