@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: their source, their checkpoint and writing each batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Jobs that start from different threads must not take each other's defaults for the session's choice.
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -107,11 +110,12 @@ def drain(rows: DataFrame) -> None:
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -2,8 +2,10 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         # A zone with daylight saving shows it if a result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -55,6 +56,30 @@ def without_broadcasts(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def run_query(request: pytest.FixtureRequest, spark: SparkSession, outcomes: dict) -> Callable[..., pa.Table]:
+    """Give the result of the `query` that a test is parametrized with.
+
+    On tiny tables a query spends its time planning, on one core. So the first case of a test runs the queries of
+    all its selected cases side by side, and each case then gets its own result or error.
+    """
+
+    def run(query: Callable, data_dir: str) -> pa.Table:
+        if (request.function, query) not in outcomes:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is request.function]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for each in (case.callspec.params["query"] for case in cases):
+                    outcomes[request.function, each] = pool.submit(lambda q: q(spark, data_dir).toArrow(), each)
+        return outcomes[request.function, query].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

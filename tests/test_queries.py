@@ -130,10 +130,10 @@ def each(*queries):
 
 
 @each(*STATEMENTS)
-def test_result_equals_sql(spark, odd_dir, query):
+def test_result_equals_sql(run_query, odd_dir, query):
     expected = run_sql(odd_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, odd_dir), expected)
+    assert_same_table(run_query(query, odd_dir), expected)
 
 
 @each(
@@ -144,14 +144,14 @@ def test_result_equals_sql(spark, odd_dir, query):
     streams.stream_departure_alerts,
     streams.stream_cluster_assignments,
 )
-def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_dir, without_broadcasts, query):
-    assert_same_table(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
+def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(run_query, odd_dir, without_broadcasts, query):
+    assert_same_table(run_query(query, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
 
 
 @each(steps.parse_observations, jobs.import_profile_records, stored_model.cluster_feature_spread, steps.kmeans_step)
-def test_result_is_the_same_without_ansi_mode(spark, odd_dir, configure, query):
+def test_result_is_the_same_without_ansi_mode(run_query, odd_dir, configure, query):
     configure("spark.sql.ansi.enabled", False)
-    assert_same_table(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
+    assert_same_table(run_query(query, odd_dir), run_sql(odd_dir, STATEMENTS[query]))
 
 
 @each(
@@ -165,5 +165,5 @@ def test_result_is_the_same_without_ansi_mode(spark, odd_dir, configure, query):
     models.learn_absent_sections,
     streams.stream_daily_summaries,
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(run_query, empty_dir, query):
+    assert run_query(query, empty_dir).num_rows == 0
