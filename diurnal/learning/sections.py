@@ -6,10 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diurnal.functions.exact import to_units
 from diurnal.functions.vectors import from_vector
 from diurnal.learning.matrices import gram_matrix, sum_by_month, with_array_by_month
 from diurnal.operators.points import Points
-from diurnal.weather import MEASURES, MONTHS, PROFILE_KEY, PROFILE_WIDTH, SECTIONS
+from diurnal.weather import LARGEST_VALUE, MEASURES, MONTHS, PROFILE_KEY, PROFILE_WIDTH, SECTIONS, VALUE_TYPE
 
 # Each month borrows this many profiles' worth of evidence from the whole year, so thin months stay sensible.
 BORROWED_PROFILES = 30
@@ -52,7 +53,8 @@ class SectionModel:
         mean, covariance = _moments(grams)
         known = year[-1, -1] >= BORROWED_PROFILES
         span = PLAUSIBLE_DEVIATIONS * np.sqrt(np.abs(covariance.diagonal())) if known else np.inf
-        return cls({month: _solve(grams.get(month, _NO_DATA) + borrowed) for month in MONTHS}, mean - span, mean + span)
+        lowest, highest = np.clip([mean - span, mean + span], -LARGEST_VALUE, LARGEST_VALUE)
+        return cls({month: _solve(grams.get(month, _NO_DATA) + borrowed) for month in MONTHS}, lowest, highest)
 
     def with_estimates(self, points: DataFrame) -> DataFrame:
         """Add twelve `estimates`. Those of a section hold only if the other three sections are present."""
@@ -73,7 +75,7 @@ def estimate_sections(profiles: DataFrame, held_out: Column) -> DataFrame:
     points = Points.of(profiles.select(*PROFILE_KEY, "features", "is_complete", held_out.alias("held_out"))).frame
     model = SectionModel.fit(points.where("is_complete AND NOT held_out"))
     size = len(MEASURES)
-    wanted = points.where(f"(is_complete AND held_out) OR size(array_compact(vector)) = {PROFILE_WIDTH - size}")
+    wanted = points.where((F.col("is_complete") & F.col("held_out")) | _lacks_one_section())
     sections = model.with_estimates(wanted).select("*", F.posexplode(F.lit(list(SECTIONS))).alias("place", "section"))
     first = F.col("place") * size + 1
     return sections.where(F.col("is_complete") | F.element_at("vector", first).isNull()).select(
@@ -84,6 +86,23 @@ def estimate_sections(profiles: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
+def complete_by_estimate(profiles: DataFrame) -> DataFrame:
+    """The complete profiles, and those that lack just one section with that section estimated, ready for clustering.
+
+    Rows have `month, station_id`, a `vector` without nulls, and `is_estimated`.
+    """
+    points = Points.of(profiles.select(*PROFILE_KEY, "features", "is_complete")).frame
+    complete = points.where("is_complete")
+    estimated = SectionModel.fit(complete).with_estimates(points.where(_lacks_one_section()))
+    filled = F.zip_with("vector", "estimates", lambda known, guess: F.coalesce(known, to_units(guess.cast(VALUE_TYPE))))
+    everyone = complete.unionByName(estimated.withColumn("vector", filled).drop("estimates"))
+    return everyone.select(*PROFILE_KEY, "vector", (~F.col("is_complete")).alias("is_estimated"))
+
+
+def _lacks_one_section() -> Column:
+    return F.size(F.array_compact("vector")) == PROFILE_WIDTH - len(MEASURES)
+
+
 def _moments(grams: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     year = sum(grams.values(), _NO_DATA)
     averages = year / max(year[-1, -1], 1)

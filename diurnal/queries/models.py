@@ -8,10 +8,11 @@ from diurnal.learning.mixture import fit_mixtures
 from diurnal.learning.projection import principal_components
 from diurnal.learning.rules import learn_rules
 from diurnal.learning.sampling import cluster_on_sample
-from diurnal.learning.sections import estimate_sections
-from diurnal.operators.kmeans import KMeansOptions
+from diurnal.learning.sections import complete_by_estimate, estimate_sections
+from diurnal.operators.kmeans import KMeansOptions, grouped_kmeans
 from diurnal.queries.tables import Tables
 from diurnal.scratch import scratch_path
+from diurnal.weather import PROFILE_KEY
 
 
 def sampled_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,9 @@ def learn_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_absent_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for profiles with one absent section, and for a held-out quarter of the stations as a test."""
     return estimate_sections(Tables(spark, data_dir).profiles(), held_out=F.md5("station_id") < "4")
+
+
+def cluster_completed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's cluster when those that lack one section take part, with that section estimated."""
+    clustering = grouped_kmeans(complete_by_estimate(Tables(spark, data_dir).profiles()), keep=["is_estimated"])
+    return clustering.assignments.select(*PROFILE_KEY, "is_estimated", "cluster_id", "distance")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 VALUE_TYPE = "decimal(12,4)"
+LARGEST_VALUE = 99_999_999.9999
 PROFILE_TYPE = f"array<{VALUE_TYPE}>"
 
 

@@ -11,13 +11,14 @@ from diurnal.learning.dew_point import estimate_dew_points
 from diurnal.learning.mixture import fit_mixtures
 from diurnal.learning.projection import principal_components
 from diurnal.learning.sampling import cluster_on_sample
-from diurnal.learning.sections import estimate_sections
+from diurnal.learning.sections import complete_by_estimate, estimate_sections
 from diurnal.operators.climate import approx_coverage
+from diurnal.operators.kmeans import KMeansOptions, grouped_kmeans
 from diurnal.queries import models, neighbours, neighbours_sql, readings
 from diurnal.queries import tables_sql as sql
 from diurnal.queries.tables import Tables
 from tests import rows
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import line
 
 AS_VALUES = "[x / 10000 FOR x IN {}]"
@@ -237,3 +238,21 @@ def test_a_section_estimate_ignores_the_section_itself_and_wild_training_profile
     gap, first, second = (row[1] for row in rows.tuples(found.where("section = 'S1'"), "station_id", "predicted"))
     assert first == second
     assert first == pytest.approx([20] * 3, abs=0.1) and gap == pytest.approx([20] * 3, abs=0.1)
+
+
+def test_a_profile_with_an_estimated_section_joins_the_cluster_of_its_complete_twin(spark, data_root):
+    complete = Tables(spark, str(data_root / "sf0.001")).complete_profiles()
+    twins = complete.selectExpr(
+        "month", "station_id || '?'", "transform(features, (x, i) -> if(i div 3 = month % 4, NULL, x))", "false"
+    )
+    clustering = grouped_kmeans(complete_by_estimate(complete.union(twins)), KMeansOptions(passes=3))
+    found = result(clustering.assignments)
+    pairs = found.groupby([found.month, found.station_id.str.rstrip("?")]).cluster_id
+    assert (pairs.size() == 2).all()
+    assert (pairs.nunique() == 1).mean() >= 0.95
+
+
+def test_completed_clustering_takes_every_profile_with_three_sections_or_more(spark, odd_dir):
+    usable = "SELECT month, station_id, list_count(v) = 9 AS is_estimated FROM stored_profiles WHERE list_count(v) >= 9"
+    found = models.cluster_completed_profiles(spark, odd_dir).select("month", "station_id", "is_estimated")
+    assert_same_table(found, run_sql(odd_dir, sql.statement(sql.PROFILE_RECORDS, select=usable)))
