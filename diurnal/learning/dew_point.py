@@ -6,7 +6,7 @@ station's, its month's and its section's. Each level corrects those before it as
 one without evidence changes nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class DewPointModel:
                 f"sum(n * (d - _usual_d)) / (sum(n) + {HALF_TRUST_READINGS}) AS _d",
             )
             level = model._with_usual(cells).groupBy(*keys).agg(*map(F.expr, corrections))
-            model = cls(**overall, levels=(*model.levels, Lookup.of(level, keys, demand="_n")))
+            model = replace(model, levels=(*model.levels, Lookup.of(level, keys, demand="_n")))
         return model
 
     def with_estimate(self, observations: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The streaming jobs, fed with the stored tables in a few deliveries and restarted before each one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from diurnal.operators.climate import usual_values
 from diurnal.queries.tables import MILD, Tables
@@ -21,7 +20,7 @@ N_DELIVERIES = 3
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the archive as an observation, or with the reason it went to quarantine."""
     job = LineIngest(spark, scratch_path(spark, "stream"))
-    deliveries = split_in_order(Tables(spark, data_dir).read("obs_lines"), F.col("line_id"), N_DELIVERIES)
+    deliveries = split_in_order(Tables(spark, data_dir).read("obs_lines"), "line_id", N_DELIVERIES)
     replay(job, deliveries, scratch_path(spark, "inbox"))
     return job.result()
 

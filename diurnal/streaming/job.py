@@ -73,8 +73,8 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, then stop."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
-    def _table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: str, partition_by: Column | None = None, gather: bool = True) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, gather)
 
 
 def is_due(table: VersionedTable, batch: int) -> bool:

@@ -26,7 +26,7 @@ class LivePleasantStations(StreamJob):
     def __init__(self, spark: SparkSession, path: str, comfort: Comfort) -> None:
         super().__init__(spark, path)
         key, period = "station_id string, year int, month int", year_month(F.make_date("year", "month", F.lit(1)))
-        self.readings = self._table("readings", FEED_SCHEMA, year_month(F.col("observed_at")))
+        self.readings = self._table("readings", FEED_SCHEMA, year_month(F.col("observed_at")), gather=False)
         self.totals = self._table("totals", f"{key}, {TOTALS_SCHEMA}", period)
         self.listed = self._table("listed", f"{key}, n_observations bigint, {MEANS_SCHEMA}", period)
         self.comfort = comfort

@@ -3,23 +3,28 @@
 from collections.abc import Iterable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.functions.times import second_number
 from diurnal.streaming.job import StreamJob
 
 
-def split_in_order(rows: DataFrame, position: Column, n_deliveries: int) -> list[DataFrame]:
-    """All rows as successive deliveries, each an equal span of a whole-number `position` that is never null."""
-    first, last = (value or 0 for value in rows.agg(F.min(position), F.max(position)).first())
-    starts = [first + (last + 1 - first) * i // n_deliveries for i in range(n_deliveries + 1)]
-    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(starts) if start < end]
+def split_in_order(rows: DataFrame, column: str, n_deliveries: int) -> list[DataFrame]:
+    """All rows as successive deliveries, each an equal span of an integer or time column that is never null.
+
+    The spans are plain ranges, so a table that is stored in that order is read only once in all.
+    """
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return []
+    starts = sorted({first + (last - first) * i // n_deliveries for i in range(n_deliveries)})
+    reached = [F.col(column) >= F.lit(str(start)).cast(rows.schema[column].dataType) for start in starts]
+    return [rows.where(own & ~following) for own, following in pairwise([*reached, F.lit(False)])]
 
 
 def split_by_arrival(feed: DataFrame, n_deliveries: int) -> list[DataFrame]:
     """A stored feed as successive deliveries in order of `received_at`."""
-    return split_in_order(feed, second_number(F.col("received_at")), n_deliveries)
+    return split_in_order(feed, "received_at", n_deliveries)
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame], inbox: str) -> None:

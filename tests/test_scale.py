@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from diurnal.lookup import ROWS_PER_SALT_SETTING, Lookup
 from diurnal.operators.observations import select_period
-from diurnal.queries import pleasant, steps, stored_model
+from diurnal.operators.points import MIN_ROWS_PER_TASK, Points
+from diurnal.queries import pleasant, readings, steps, stored_model
 from diurnal.queries.tables import Tables
 from diurnal.scratch import materialize, scratch_path, shared_folder
 from tests import rows
@@ -53,6 +54,17 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan_of, query):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan_of(query(spark, odd_dir)))
 
 
+def test_gaps_within_and_between_blocks_come_from_one_scan(spark, odd_dir, plan_of):
+    assert plan_of(readings.reporting_gaps(spark, odd_dir)).count("FileScan") == 1
+
+
+def test_points_from_one_partition_are_spread_over_the_cores(spark):
+    narrow = spark.range(4 * MIN_ROWS_PER_TASK, numPartitions=1).selectExpr("1 AS month", "array(id) AS vector")
+    spread = Points.of(narrow).frame
+    assert spread.rdd.getNumPartitions() > min(spark.sparkContext.defaultParallelism, 4) / 3
+    assert spread.columns == narrow.columns and spread.distinct().count() == narrow.count()
+
+
 def test_criteria_are_matched_without_a_cross_join(spark, odd_dir, plan_of):
     assert not re.search("NestedLoop|Cartesian", plan_of(pleasant.pleasant_by_criteria(spark, odd_dir)))
 

@@ -15,7 +15,7 @@ from diurnal.streaming.centroids import STARTING_WEIGHT, OnlineCentroids
 from diurnal.streaming.daily import DailySummaries
 from diurnal.streaming.ingest import LineIngest
 from diurnal.streaming.pleasant import LivePleasantStations, PleasantSpells
-from diurnal.streaming.replay import replay, split_by_arrival
+from diurnal.streaming.replay import replay, split_by_arrival, split_in_order
 from diurnal.streaming.running import LiveSectionMeans
 from tests import rows
 from tests.comparison import assert_same_table, run_sql
@@ -148,6 +148,12 @@ def test_centroids_follow_new_profiles_while_old_weight_fades(spark, path, inbox
     assert load_centroids(spark, f"{path}/centroids").count() == 3
 
 
+@pytest.mark.parametrize(("ids", "expected"), [([], []), ([7, 7], [[7, 7]]), ([-4, -1, 0, 5], [[-4], [-1, 0], [5]])])
+def test_deliveries_hold_every_row_once_and_in_order(spark, ids, expected):
+    deliveries = split_in_order(rows.table(spark, [(i,) for i in ids], "id bigint"), "id", 3)
+    assert [[i for (i,) in rows.tuples(delivery)] for delivery in deliveries] == expected
+
+
 def test_plain_text_files_are_ingested_as_they_arrive(spark, path, inbox):
     job = LineIngest(spark, path, plain_text=True)
     rows.write_text(Path(inbox), [line(), "a line damaged for this test"])
