@@ -116,8 +116,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         batch = f"data/{uuid.uuid4().hex}"
         arranged = conform(rows, self.schema).withColumn(_PARTITION, self._partition_by)
-        if self._gather:
-            # Unlike a repartition, a rebalance spreads a large partition over as many tasks as it needs.
+        # Only adaptive execution spreads a large partition over as many tasks as it needs.
+        if self._gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             arranged = arranged.hint("rebalance", _PARTITION)
         arranged.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{batch}")
         return [f"{batch}/{name}" for name in self._folder.names(batch)]

@@ -28,7 +28,8 @@ class StreamJob(ABC):
     """A job that follows a folder of arriving files and keeps its checkpoint and tables below `path`.
 
     After a failure Spark offers the unfinished batch again under the same number. Tables record that number
-    together with the batch's rows, so each of them takes it once.
+    together with the batch's rows, so each of them takes it once. The checkpoint and the tables therefore belong
+    together: to start over, use a new `path`.
     """
 
     output_mode = "append"

@@ -43,7 +43,7 @@ class LivePleasantStations(StreamJob):
         if is_due(self.totals, batch):
             totals = add_totals(self.totals.read(months).unionByName(_signed_totals(changes)), MONTH_KEY)
             self.totals.replace(months, totals, taken(batch))
-        self.listed.replace(months, pleasant_stations(with_means(self.totals.read(months)), self.comfort))
+        self.listed.replace(months, pleasant_stations(with_means(self.totals.read(months)), self.comfort), taken(batch))
         self.readings.append(changes.select(*READING_KEY, "new.*"), taken(batch))
 
     def result(self) -> DataFrame:

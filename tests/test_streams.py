@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from diurnal.cli import main
+from diurnal.plans.stages import centroids_path
 from diurnal.queries import streams_sql
 from diurnal.queries.tables import MILD, Tables
-from diurnal.sources.centroids import load_centroids
+from diurnal.sources.centroids import load_centroids, save_centroids
 from diurnal.sources.feed import FEED_SCHEMA
 from diurnal.sources.files import Folder
+from diurnal.sources.versioned import VersionedTable
 from diurnal.streaming.centroids import STARTING_WEIGHT, OnlineCentroids
 from diurnal.streaming.daily import DailySummaries
 from diurnal.streaming.ingest import LineIngest
@@ -166,3 +169,28 @@ def test_plain_text_files_are_ingested_as_they_arrive(spark, path, inbox):
         query.stop()
     assert job.observations.read().count() == 2
     assert rows.tuples(job.quarantine.read()) == [(None, "input.txt", "a line damaged for this test", "too_few_fields")]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-means", "means"),
+        ("stream-days", "days"),
+        ("stream-assignments {prefix}", "assignments"),
+        ("stream-centroids {prefix}", "centroids"),
+        ("stream-alerts {lines}", "alerts"),
+        ("stream-pleasant --min-temperature 60", "listed"),
+        ("stream-spells --min-temperature 60", "spells"),
+        ("stream-conditions", "conditions"),
+    ],
+)
+def test_each_feed_job_runs_from_the_command_line(spark, tmp_path, path, inbox, command, table):
+    feed = [message(hour, hour) for hour in (0, 6, 12, 18, 100)]
+    rows.table(spark, feed, FEED_SCHEMA).write.parquet(inbox)
+    save_centroids(rows.flat_centroids(spark, {3: [0]}), centroids_path(f"{tmp_path}/run"))
+    lines = rows.write_text(tmp_path / "lines", [line("a", "20150312_6", temp=0)])
+    name, *rest = command.format(prefix=f"{tmp_path}/run", lines=lines).split()
+
+    assert main([name, inbox, path, *rest], spark) == 0
+    stored = VersionedTable(spark, f"{path}/{table}", "month int")
+    assert stored.marks == {"batch": 0} and stored.read().count() > 0
