@@ -54,8 +54,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan_of, query):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan_of(query(spark, odd_dir)))
 
 
-def test_gaps_within_and_between_blocks_come_from_one_scan(spark, odd_dir, plan_of):
-    assert plan_of(readings.reporting_gaps(spark, odd_dir)).count("FileScan") == 1
+@pytest.mark.parametrize("query", [readings.reporting_gaps, readings.section_medians], ids=lambda query: query.__name__)
+def test_analyses_of_several_stages_scan_the_archive_once(spark, odd_dir, plan_of, query):
+    assert plan_of(query(spark, odd_dir)).count("FileScan") == 1
 
 
 def test_points_from_one_partition_are_spread_over_the_cores(spark):
