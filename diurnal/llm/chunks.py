@@ -34,6 +34,13 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[pa.StringArray], pa.List
     return join_lists(encode(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, text_offsets))
 
 
+def opens_at_cut(chunks: pa.StringArray) -> np.ndarray:
+    """Whether each chunk would be cut off from anything that stood before it. The first of a text need not be."""
+    data, offsets = flat_bytes(chunks)
+    starts = offsets[:-1]
+    return (np.diff(offsets) > 1) & (data[starts] == SPACE) & NEVER_BEGINS_SPACE[data.take(starts + 1, mode="clip")]
+
+
 def pack_ids(ids: pa.ListArray, width: int = 4) -> pa.BinaryArray:
     """Each list of ids as little-endian unsigned integers of `width` bytes. A null list is empty."""
     values = ids.flatten().to_numpy().astype(f"<u{width}")

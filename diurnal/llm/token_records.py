@@ -8,7 +8,6 @@ A record's payload is `PAYLOAD_HEADER` followed by the token ids. Tasks reach th
 systems, so the folder must be on a shared mount, HDFS, S3, GCS or Azure.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -21,72 +20,19 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from diurnal.llm.batches import BATCH_BYTES, Columns, map_batches, split_batch
-from diurnal.llm.chunks import encode_by_chunks, pack_ids
+from diurnal.llm.chunks import pack_ids
 from diurnal.llm.documents import text_or_empty
 from diurnal.llm.framing import concatenate, fixed_width, frame, unframe
 from diurnal.llm.ragged import flat_bytes, list_offsets, offsets_of, run_starts, to_binaries, to_lists
-from diurnal.llm.words import positions_in
+from diurnal.llm.text_encoder import TextEncoder
 from diurnal.lookup import Lookup
 from diurnal.sources.files import Folder
 
 PAYLOAD_HEADER = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("bytes_per_token", "u1")])
 INDEX_SCHEMA = "doc_id bigint, shard int, offset bigint, n_bytes bigint, n_tokens bigint, tokens_before bigint"
 
-# What a task remembers of the chunks that it has encoded, before it starts afresh.
-REMEMBERED_BYTES = 32 * 2**20
-CHUNKS_PER_CALL = 2048
-
-
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library. It adds no special tokens and reads their names as ordinary text."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._forget()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_chunks(texts, self._encode_unseen) if self._splits_at_chunks() else self._encode(texts)
-
-    def _splits_at_chunks(self) -> bool:
-        """Whether nothing but the usual byte-level split comes before the model."""
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter is not None else {}
-        return (
-            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= settings.items()
-            and self._tokenizer.normalizer is None
-            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
-        )
-
-    def _encode_unseen(self, chunks: pa.StringArray) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        places = positions_in(chunks, self._chunks)
-        unseen = chunks.filter(places < 0)
-        places = np.where(places < 0, len(self._chunks) + np.cumsum(places < 0) - 1, places)
-        self._chunks = pa.concat_arrays([self._chunks, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
-        return self._ids.take(places)
-
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        parts = []
-        for start in range(0, len(strings), CHUNKS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                strings[start : start + CHUNKS_PER_CALL], add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
 
 def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode each text with a local `tokenizer.json`, append `end_id`, and store it under `path`, which must be new.
