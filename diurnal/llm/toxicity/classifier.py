@@ -1,6 +1,7 @@
 """Training a linear toxicity classifier on the label model's probabilities, and applying it."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,23 @@ from diurnal.frames import first_per_group
 from diurnal.llm.batches import BATCH_BYTES, Columns, map_texts, split_batch
 from diurnal.llm.documents import text_or_empty
 from diurnal.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
-from diurnal.llm.toxicity.terms import TermCounts, gather_counts, telling_terms
-from diurnal.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, learn_lexicons
+from diurnal.llm.toxicity.terms import TermCounts, culprits, gather_counts, telling_terms
+from diurnal.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, as_lexicons
 from diurnal.scratch import materialize, materialize_measured
 
 TOXIC_FROM = 0.5
 
-# The elastic-net penalty on the classifier's weights, against the loss summed over the examples.
-L1_PENALTY, L2_PENALTY = 0.05, 0.01
+# The penalty on the classifier's squared weights, against the loss summed over the examples.
+L2_PENALTY = 0.01
 GRADIENT_STEPS = 600
+# A single term is scaled down against a lexicon, so it takes more examples to earn the same effect.
+TERM_SCALE = 0.25
+
+
+class SparseMatrix(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -34,42 +43,81 @@ class ToxicityOptions:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A logistic model of the counts of `terms` and the text's length, and the voters and label model that taught it."""
+class Features:
+    """What the classifier sees of a text: how often it has each term and each lexicon, its length, and a constant.
+
+    `membership[i, j]` says whether term `i` is in lexicon `j`. Through that a rare insult profits from the common ones.
+    """
 
     terms: pa.Array
+    membership: np.ndarray
+
+    @classmethod
+    def of(cls, terms: list[str], voters: Voters) -> "Features":
+        lexicons = [set(lexicon.split()) for lexicon in voters.lexicons.values()]
+        everything = sorted(set(terms).union(*lexicons))
+        membership = np.array([[term in lexicon for term in everything] for lexicon in lexicons]).T
+        return cls(pa.array(everything, pa.string()), membership)
+
+    @property
+    def width(self) -> int:
+        return sum(self.membership.shape) + 2
+
+    def matrix(self, counts: TermCounts) -> SparseMatrix:
+        n_texts = len(counts.n_words)
+        hits = [np.bincount(counts.rows, counts.counts * listed[counts.terms], n_texts) for listed in self.membership.T]
+        dense = np.column_stack([*np.log2(1 + np.array(hits)), np.log10(1 + counts.n_words) / 4, np.ones(n_texts)])
+        rows, columns = dense.nonzero()
+        return SparseMatrix(
+            np.append(counts.rows, rows),
+            np.append(counts.terms, len(self.terms) + columns),
+            np.append(TERM_SCALE * np.log2(1 + counts.counts), dense[rows, columns]),
+        )
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A logistic model, and the voters and the label model that taught it."""
+
+    features: Features
     weights: np.ndarray
     voters: Voters
     label_model: LabelModel
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        rows, columns, values = _features(TermCounts.of(texts, self.terms), len(self.terms))
+        rows, columns, values = self.features.matrix(TermCounts.of(texts, self.features.terms))
         return sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()
+) -> ToxicityModel:
     """Learn from the texts of `docs` and from `labels` (`doc_id, toxic`), which may cover few of them, or none.
 
     Null labels and labels of other documents are ignored. A document with several labels is toxic if any says so.
     """
     judged = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     judged = judged.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
-    known = F.broadcast(materialize(judged.orderBy(F.xxhash64("doc_id")).limit(options.max_examples)))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(known, "doc_id", "left")
+    draw = F.xxhash64("doc_id").alias("draw")
+    known = F.broadcast(materialize(judged.orderBy(draw).limit(options.max_examples)))
+    texts = docs.select("doc_id", draw, text_or_empty().alias("text")).join(known, "doc_id", "left")
 
-    terms, counts, truth = _study(_sample(texts.where("label IS NOT NULL"), options.max_examples), options.max_terms)
-    learned = learn_lexicons(terms.to_pylist(), counts, truth)
-    voters = Voters({**options.voters.lexicons, **learned}, options.voters.patterns)
+    _, learned = _study(_one_per_id(texts.where("label IS NOT NULL")), options.max_terms)
+    voters = Voters({**options.voters.lexicons, **as_lexicons(learned)}, options.voters.patterns)
     label_model = _fit_to_votes(texts, voters)
 
     def label(batch: pa.RecordBatch) -> Columns:
-        posterior = label_model.posterior(voters.vote(batch["text"]))
-        return {"draw": batch["draw"], "text": batch["text"], "label": pc.coalesce(batch["label"], pa.array(posterior))}
+        posterior = pa.array(label_model.posterior(voters.vote(batch["text"])))
+        return {"draw": batch["draw"], "text": batch["text"], "label": pc.coalesce(batch["label"], posterior)}
 
-    sample = _sample(texts, options.max_examples)
-    examples = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
-    terms, counts, posteriors = _study(examples, options.max_terms)
-    return ToxicityModel(terms, _fit_logistic(counts, posteriors, len(terms)), voters, label_model)
+    [last_draw] = docs.select(draw).orderBy("draw").limit(options.max_examples).agg(F.max("draw")).first()
+    sample = _one_per_id(texts.where(F.col("draw") <= last_draw))
+    labelled = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
+    examples, terms = _study(labelled, options.max_terms)
+    features = Features.of(terms, voters)
+    counts, posteriors = gather_counts(examples, features.terms)
+    weights = _fit_logistic(features.matrix(counts), posteriors, features.width)
+    return ToxicityModel(features, weights, voters, label_model)
 
 
 def toxicity(model: ToxicityModel) -> Column:
@@ -96,18 +144,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(toxicity(model) < TOXIC_FROM)
 
 
-def _sample(texts: DataFrame, limit: int) -> DataFrame:
-    """`draw, text, label` of the `limit` ids that draw the lowest numbers, with one row for each."""
-    drawn = texts.select(F.xxhash64("doc_id").alias("draw"), "text", "label")
-    last_draw = drawn.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    return first_per_group(drawn.where(F.col("draw") <= last_draw), ["draw"], ["text"], 1, "number").drop("number")
+def _one_per_id(texts: DataFrame) -> DataFrame:
+    """A repeated id must not swell a sample."""
+    return first_per_group(texts.select("draw", "text", "label"), ["draw"], ["text"], 1, "number").drop("number")
 
 
-def _study(examples: DataFrame, max_terms: int) -> tuple[pa.Array, TermCounts, np.ndarray]:
-    """The terms that go with the examples' labels, their counts in each example, and the labels."""
+def _study(examples: DataFrame, max_terms: int) -> tuple[DataFrame, list[str]]:
+    """The examples, computed once, and the terms that are to blame for the toxic ones."""
     examples, totals = materialize_measured(examples, n=F.count("*"), toxic=F.sum("label"))
-    terms = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), max_terms)
-    return terms, *gather_counts(examples, terms)
+    suspects = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), max_terms)
+    return examples, culprits(suspects, *gather_counts(examples, suspects))
 
 
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
@@ -117,28 +163,21 @@ def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
         "ballot bigint, label double",
         using=["label"],
     )
-    tally = votes.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
+    tally = votes.groupBy("ballot", "label").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     return fit_label_model(*(tally[name].to_numpy() for name in ("ballot", "count", "label")), len(voters.names))
 
 
-def _features(counts: TermCounts, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a sparse matrix: damped term counts, then the damped length and a constant."""
-    texts = np.arange(len(counts.n_words))
-    rows = np.concatenate([counts.rows, texts, texts])
-    columns = np.concatenate([counts.terms, np.full_like(texts, n_terms), np.full_like(texts, n_terms + 1)])
-    return rows, columns, np.concatenate([np.log2(1 + counts.counts), np.log10(1 + counts.n_words) / 4, np.ones(len(texts))])
-
-
-def _fit_logistic(counts: TermCounts, labels: np.ndarray, n_terms: int) -> np.ndarray:
-    """Minimise the penalised cross-entropy by proximal AdaGrad. Terms can only count against a text."""
-    rows, columns, values = _features(counts, n_terms)
-    is_term = np.arange(n_terms + 2) < n_terms
-    weights, squares = np.zeros(n_terms + 2), np.ones(n_terms + 2)
+def _fit_logistic(matrix: SparseMatrix, labels: np.ndarray, width: int) -> np.ndarray:
+    """Minimise the penalised cross-entropy by projected AdaGrad. Terms and lexicons can only count against a text."""
+    rows, columns, values = matrix
+    is_term = np.arange(width) < width - 2
+    weights, squares = np.zeros(width), np.ones(width)
     weights[-1] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
     for _ in range(GRADIENT_STEPS):
         errors = sigmoid(np.bincount(rows, values * weights[columns], len(labels))) - labels
         gradient = np.bincount(columns, values * errors[rows], len(weights)) + L2_PENALTY * weights * is_term
         squares += gradient**2
-        weights -= (gradient + L1_PENALTY * is_term) / np.sqrt(squares)
+        weights -= gradient / np.sqrt(squares)
         weights[is_term & (weights < 0)] = 0
     return weights

@@ -1,6 +1,6 @@
 """A generative model of votes, in which the true label is hidden.
 
-Given the label, each voter depends on at most one other. The tree of the strongest dependencies (Chow and Liu, 1968)
+Given the label, each voter depends on at most one other. A forest of the strongest dependencies (Chow and Liu, 1968)
 and the rate at which each voter flags are fitted by expectation-maximisation. So voters that echo each other are not
 counted twice.
 """
@@ -9,7 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-EM_STEPS = 100
+EM_STEPS = 200
+# The share of a voter's entropy that another must explain. Weaker ties would compete with the label for what the
+# voters have in common, which without known labels leaves the model undetermined.
+MIN_DEPENDENCE = 0.2
 # Texts that are imagined in each class to flag at the corpus's rate, so that no rate is 0 or 1.
 PRIOR_TEXTS = 1.0
 
@@ -18,7 +21,7 @@ PRIOR_TEXTS = 1.0
 class LabelModel:
     """`pairs[label, i, j, a, b]` is the probability, given the label, that voter `i` votes `a` and voter `j` votes `b`.
 
-    Voter `i` depends on `parents[i]`; the root of the tree is its own parent.
+    Voter `i` depends on `parents[i]`; an independent one is its own parent.
     """
 
     toxic_share: float
@@ -60,10 +63,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_label_model(ballots: np.ndarray, n_texts: np.ndarray, labels: np.ndarray, n_voters: int) -> LabelModel:
     """Fit to distinct ballots, of which `n_texts` were cast. `labels` is NaN where it is unknown.
 
-    Known labels stay fixed. The others start as toxic in so far as the voters agree on it.
+    Known labels stay fixed. The others start as toxic if two voters agree on it, and undecided on one vote.
     """
     votes = _votes(ballots, n_voters)
-    guesses = 1 - 0.5 ** votes.sum(axis=1)
+    guesses = np.minimum(votes.sum(axis=1) / 2, 1)
     for _ in range(EM_STEPS):
         model = _estimate(votes, n_texts, np.where(np.isnan(labels), guesses, labels))
         earlier, guesses = guesses, model.posterior(ballots)
@@ -87,14 +90,20 @@ def _estimate(votes: np.ndarray, n_texts: np.ndarray, toxic: np.ndarray) -> Labe
 
     independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True)
     information = np.tensordot(sizes, (pairs * np.log(pairs / independent)).sum(axis=(3, 4)), axes=1)
-    return LabelModel(sizes[1] / sizes.sum(), pairs, _heaviest_tree(information))
+    # What a voter tells of itself is its entropy. One is added for the voters that never flag.
+    entropies = information.diagonal() + 1
+    dependence = information / np.minimum.outer(entropies, entropies)
+    return LabelModel(sizes[1] / sizes.sum(), pairs, _strongest_forest(dependence))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """The parent of each node in a maximum spanning tree that is rooted at node 0."""
-    parents, attached = np.zeros(len(weights), dtype=int), np.arange(len(weights)) == 0
+def _strongest_forest(dependence: np.ndarray) -> np.ndarray:
+    """The parent of each node in a maximum spanning tree without its edges under `MIN_DEPENDENCE`."""
+    parents = np.arange(len(dependence))
+    attached = parents == 0
     while not attached.all():
-        crossing = np.where(np.outer(attached, ~attached), weights, -np.inf)
+        crossing = np.where(np.outer(attached, ~attached), dependence, -np.inf)
         parent, node = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[node], attached[node] = parent, True
+        attached[node] = True
+        if dependence[parent, node] >= MIN_DEPENDENCE:
+            parents[node] = parent
     return parents

@@ -19,10 +19,16 @@ from diurnal.llm.words import Words, positions_in
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 STEM_MARK = "*"
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 7)
 # Anything longer is known by its stems alone, which bounds the size of a model.
 LONGEST_WORD = 64
 
+# A term is to blame if it is in so many toxic examples, in few others, and bears the blame for a part of one.
+MIN_EXAMPLES = 2.5
+MIN_PRECISION = 0.9
+MIN_BLAME = 0.15
+BLAME_STEPS = 3
+
 
 @dataclass(frozen=True)
 class TermCounts:
@@ -61,7 +67,7 @@ def stem_length(term: str) -> int | None:
 
 
 def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: int) -> pa.Array:
-    """The `limit` terms that are most surely commoner in toxic texts, by the G-test, from the rows `text, label`.
+    """Of the terms that nearly only toxic texts have, the `limit` surest by the G-test, from the rows `text, label`.
 
     A label is the probability of being toxic, and `n_toxic` their sum.
     """
@@ -78,10 +84,25 @@ def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: i
     totals = partial.groupBy("term").agg(F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic"))
     n, toxic, share = F.col("n"), F.col("toxic"), n_toxic / max(n_examples, 1)
     evidence = surprise(toxic, n * share) + surprise(n - toxic, n * (1 - share))
-    best = totals.where((toxic > n * share) & (toxic > 1)).orderBy(evidence.desc(), "term").limit(limit)
+    precise = totals.where((toxic >= MIN_EXAMPLES) & (toxic >= MIN_PRECISION * n))
+    best = precise.orderBy(evidence.desc(), "term").limit(limit)
     return pa.array([row.term for row in best.select("term").collect()], pa.string())
 
 
+def culprits(terms: pa.Array, counts: TermCounts, labels: np.ndarray) -> list[str]:
+    """The terms that explain why examples are toxic, rather than merely occur in them.
+
+    Each toxic example shares its blame among its `terms`, in proportion to the blame that they have from all
+    examples. So the harmless words of a toxic text with many copies get next to none.
+    """
+    blame = np.ones(len(terms))
+    for _ in range(BLAME_STEPS):
+        claims = counts.counts * blame[counts.terms]
+        shares = claims / np.maximum(np.bincount(counts.rows, claims)[counts.rows], 1e-9)
+        blame = np.bincount(counts.terms, shares * labels[counts.rows], len(terms))
+    return terms.filter(blame >= MIN_BLAME).to_pylist()
+
+
 def gather_counts(examples: DataFrame, terms: pa.Array) -> tuple[TermCounts, np.ndarray]:
     """The counts of `terms` in a bounded table of `draw, text, label`, and its labels, in the order of `draw`."""
 
@@ -99,10 +120,8 @@ def gather_counts(examples: DataFrame, terms: pa.Array) -> tuple[TermCounts, np.
     schema = "draw bigint, label double, n_words bigint, terms array<int>, counts array<int>"
     table = map_texts(examples, count, schema, using=["draw", "label"]).toArrow().sort_by("draw")
     found, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-    matrix = TermCounts(
-        row_numbers(list_offsets(found)), found.flatten().to_numpy(), counts.flatten().to_numpy(), table["n_words"].to_numpy()
-    )
-    return matrix, table["label"].to_numpy()
+    entries = row_numbers(list_offsets(found)), found.flatten().to_numpy(), counts.flatten().to_numpy()
+    return TermCounts(*entries, table["n_words"].to_numpy()), table["label"].to_numpy()
 
 
 def _terms_of(vocabulary: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from diurnal.llm.toxicity.terms import STEM_LENGTHS, TermCounts, stem_length
 
-# Everyday English abuse by kind. Other languages and jargons come from `learn_lexicons`.
+# Everyday English abuse by kind. Other languages and jargons are learned from labels.
 LEXICONS = {
     "insults": "buffoon clown cretin dimwit dumb dumbass fool idiot idiots imbecile jerk loser losers moron morons stupid",
     "contempt": "despicable disgrace disgusting pathetic repulsive revolting sickening useless vile worthless",
@@ -27,10 +27,6 @@ PATTERNS = {
 # The label model counts each combination of votes, of which there are at most 2**MAX_VOTERS.
 MAX_VOTERS = 20
 
-# A learned term must explain so many toxic examples that no better term explains, and be this precise.
-MIN_NEW_EXAMPLES = 2
-MIN_PRECISION = 0.75
-
 
 @dataclass(frozen=True)
 class Voters:
@@ -61,26 +57,7 @@ class Voters:
         return ballots
 
 
-def learn_lexicons(terms: Sequence[str], counts: TermCounts, labels: np.ndarray) -> dict[str, str]:
-    """A lexicon of whole words and one for each stem length, each a small set of terms that covers the toxic examples.
-
-    Covering greedily keeps out the harmless words of a toxic text that happens to have many copies.
-    """
-    n_toxic = np.bincount(counts.terms, labels[counts.rows], len(terms))
-    is_precise = n_toxic >= MIN_PRECISION * (np.bincount(counts.terms, minlength=len(terms)) + 1)
-    lexicons = {}
-    for length in (None, *STEM_LENGTHS):
-        is_eligible = is_precise & np.array([stem_length(term) == length for term in terms], dtype=bool)
-        entries = is_eligible[counts.terms] & (labels[counts.rows] > 0.5)
-        chosen = _cover(counts.rows[entries], counts.terms[entries])
-        lexicons[f"learned_stems_{length}" if length else "learned_words"] = " ".join(terms[term] for term in chosen)
-    return lexicons
-
-
-def _cover(rows: np.ndarray, terms: np.ndarray) -> list[int]:
-    chosen = []
-    while len(terms) and (gains := np.bincount(terms)).max() >= MIN_NEW_EXAMPLES:
-        chosen.append(gains.argmax())
-        uncovered = ~np.isin(rows, rows[terms == chosen[-1]])
-        rows, terms = rows[uncovered], terms[uncovered]
-    return chosen
+def as_lexicons(terms: Sequence[str]) -> dict[str, str]:
+    """Learned terms as one lexicon of whole words and one for each stem length."""
+    names = {None: "learned_words"} | {length: f"learned_stems_{length}" for length in STEM_LENGTHS}
+    return {name: " ".join(term for term in terms if stem_length(term) == length) for length, name in names.items()}
