@@ -4,6 +4,15 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
 
+# From `texts(doc_id, words)`: the up to five words from each position.
+_WINDOWS = """windows AS (
+    SELECT doc_id, start, lead(word, 4) OVER next IS NOT NULL AS is_whole,
+           concat_ws(' ', word, lead(word, 1) OVER next, lead(word, 2) OVER next, lead(word, 3) OVER next,
+                     lead(word, 4) OVER next) AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    WINDOW next AS (PARTITION BY doc_id ORDER BY start)
+)"""
+
 EXACT_COPIES = r"""
 WITH texts AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -17,12 +26,11 @@ FROM texts
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-sets AS (
-    SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE list_distinct(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) END AS shingles
-    FROM texts
+{_WINDOWS},
+postings AS (
+    SELECT doc_id, count(*) OVER (PARTITION BY doc_id) AS size, shingle
+    FROM (SELECT DISTINCT doc_id, phrase AS shingle FROM windows WHERE is_whole OR start = 1)
 ),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
     SELECT a.doc_id, b.doc_id AS other_id
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -30,12 +38,13 @@ links AS (
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ),
 reached(doc_id, other_id) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM documents
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+FROM (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 """
 
 UNIGRAM_SCORES = f"""
@@ -54,12 +63,8 @@ WITH texts AS (
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-    FROM texts
-),
-repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+{_WINDOWS},
+repeated AS (SELECT doc_id, start FROM windows WHERE is_whole QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY doc_id
