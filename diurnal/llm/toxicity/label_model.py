@@ -1,6 +1,6 @@
 """A generative model of votes, in which the true label is hidden.
 
-Given the label, each voter depends on at most one other. A forest of the strongest dependencies (Chow and Liu, 1968)
+Given the label, each voter follows at most one other. A forest of the strongest such ties (Chow and Liu, 1968)
 and the rate at which each voter flags are fitted by expectation-maximisation. So voters that echo each other are not
 counted twice.
 """
@@ -92,7 +92,8 @@ def _estimate(votes: np.ndarray, n_texts: np.ndarray, toxic: np.ndarray) -> Labe
     information = np.tensordot(sizes, (pairs * np.log(pairs / independent)).sum(axis=(3, 4)), axes=1)
     # What a voter tells of itself is its entropy. One is added for the voters that never flag.
     entropies = information.diagonal() + 1
-    dependence = information / np.minimum.outer(entropies, entropies)
+    agree = np.tensordot(sizes, (pairs - independent)[..., 1, 1], axes=1) > 0
+    dependence = agree * information / np.minimum.outer(entropies, entropies)
     return LabelModel(sizes[1] / sizes.sum(), pairs, _strongest_forest(dependence))
 
 
