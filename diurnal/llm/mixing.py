@@ -22,7 +22,7 @@ from diurnal.lookup import Lookup
 from diurnal.scratch import materialize
 
 # Ranks are counted in so many cells per source. Only the one cell in which the sample ends is sorted.
-RANK_CELLS = 2**16
+RANK_CELLS = 2**12
 
 IS_SPACE = np.array([chr(byte) in WHITESPACE for byte in range(256)])
 
@@ -68,8 +68,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     placed = Lookup.of(_last_cells(ranked), ["stratum"]).attach(ranked, "left")
 
     # A document belongs to the sample if its middle lies within the words that are left.
-    in_rank_order = Window.partitionBy("stratum").orderBy("rank", "fingerprint").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.sum("size").over(in_rank_order) - F.col("size") / 2 < F.col("words_left")
+    so_far = Window.partitionBy("stratum").orderBy("rank", "fingerprint").rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.sum("size").over(so_far) - F.col("size") / 2 < F.col("words_left")
     undecided = F.coalesce(F.col("cell") == F.col("last_cell"), F.lit(False))
     decided = placed.where(~undecided).withColumn("sampled", F.col("cell") < F.col("last_cell"))
     rows = decided.unionByName(placed.where(undecided).withColumn("sampled", fits))
