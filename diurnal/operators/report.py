@@ -1,53 +1,39 @@
-"""Reports that list each cluster with its size, centroid and member stations."""
+"""Reports that list each cluster with its size, centroid and member stations.
+
+A cluster is always one row, so its members meet in one task, and Spark limits a row to 2 GB: about a hundred million
+short ids. For larger clusters use the assignments, which have a row per station.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.functions.vectors import from_vector
-from diurnal.lookup import Lookup
 from diurnal.operators.kmeans import Clustering
 from diurnal.weather import BY_MONTH
 
-# A list of members is built in one task. A cluster beyond this size is listed in several rows instead.
-MEMBERS_PER_ROW = 2_000_000
-
 
 def cluster_sizes(assignments: DataFrame, groups: Sequence[str] = BY_MONTH) -> DataFrame:
     """The `n_stations` of each cluster with members."""
     return assignments.groupBy(*groups, "cluster_id").agg(F.count("*").alias("n_stations"))
 
 
-def cluster_members(
-    assignments: DataFrame, groups: Sequence[str] = BY_MONTH, members_per_row: int = MEMBERS_PER_ROW
-) -> DataFrame:
-    """The `stations` of each cluster, in code point order."""
-    sizes = Lookup.of(cluster_sizes(assignments, groups), (*groups, "cluster_id"), demand="n_stations")
-    return _member_lists(sizes.attach(assignments), groups, F.col("n_stations"), members_per_row)
+def cluster_members(assignments: DataFrame, groups: Sequence[str] = BY_MONTH) -> DataFrame:
+    """The `stations` of each cluster with members, in code point order."""
+    return assignments.groupBy(*groups, "cluster_id").agg(_stations())
 
 
-def cluster_report(clustering: Clustering, members_per_row: int = MEMBERS_PER_ROW) -> DataFrame:
+def cluster_report(clustering: Clustering) -> DataFrame:
     """`n_stations`, `centroid` and `stations` of each cluster with members, in the order of groups and ids.
 
-    A cluster of more than `members_per_row` stations gets several rows that share its members between
-    them; each repeats the centroid and the size of the whole cluster.
+    The narrow member rows are ordered and the centroids travel with them, so each list is built once and stays put.
     """
-    centroids = clustering.centroids
-    groups = centroids.groups
-    sized = centroids.with_cluster(clustering.assignments.select(*groups, "cluster_id", "station_id"))
-    lists = _member_lists(sized, groups, F.col("cluster.n_members"), members_per_row)
-    report = centroids.with_cluster(lists).select(
-        *groups,
-        "cluster_id",
-        F.col("cluster.n_members").alias("n_stations"),
-        from_vector("cluster.vector").alias("centroid"),
-        "stations",
-    )
-    return report.orderBy(*groups, "cluster_id")
-
-
-def _member_lists(members: DataFrame, groups: Sequence[str], size: Column, members_per_row: int) -> DataFrame:
-    row = F.pmod(F.xxhash64("station_id"), F.ceil(size / members_per_row))
-    rows = members.groupBy(*groups, "cluster_id", row.alias("_row"))
-    return rows.agg(F.sort_array(F.collect_list("station_id")).alias("stations")).drop("_row")
+    key = (*clustering.centroids.groups, "cluster_id")
+    members = clustering.assignments.select(*key, "station_id")
+    rows = members.unionByName(clustering.centroids.occupied(), allowMissingColumns=True)
+    of_cluster = (F.any_value(name, True).alias(name) for name in ("n_stations", "centroid"))
+    return rows.repartitionByRange(*key).groupBy(*key).agg(*of_cluster, _stations()).sortWithinPartitions(*key)
+
+
+def _stations() -> Column:
+    return F.sort_array(F.collect_list("station_id")).alias("stations")

@@ -6,11 +6,9 @@ from diurnal.operators.climate import monthly_climate
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from diurnal.operators.observations import select_period
 from diurnal.operators.pleasant import Comfort, pleasant_clusters, pleasant_stations
-from diurnal.operators.report import cluster_report
-from diurnal.plans.stages import centroids_path
+from diurnal.plans.stages import centroids_path, write_clusters
 from diurnal.sources.centroids import save_centroids
 from diurnal.sources.lines import line_observations, scan_lines
-from diurnal.sources.stage_tables import CLUSTERS, write_stage_table
 from diurnal.weather import PROFILE_KEY
 
 
@@ -30,11 +28,11 @@ def run_pleasant_clusters(
     comfort: Comfort,
     options: KMeansOptions = DEFAULT_OPTIONS,
 ) -> str:
-    """Cluster the pleasant stations and replace the report and centroids under a prefix. Returns the report's path.
+    """Cluster the pleasant stations and replace the outputs of stage 3 under a prefix. Returns the report's path.
 
     The report is Parquet, so that stations of any id can take part.
     """
     clustering = pleasant_clusters(line_observations(scan_lines(spark, lines_path)), comfort, first_year, options)
-    report_path = write_stage_table(cluster_report(clustering), prefix, CLUSTERS, "parquet")
+    report_path = write_clusters(clustering, prefix, "parquet")
     save_centroids(clustering.centroids.table(), centroids_path(prefix), options.passes)
     return report_path

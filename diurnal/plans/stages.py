@@ -5,13 +5,14 @@
     PREFIX_Stage3            the last pass's clusters, with size, centroid and members
     PREFIX_StageN_SetAside   the input records that stage 2 or 3 could not use
     PREFIX_Centroids         the latest centroid of each month and cluster
-    PREFIX_Assignments       each profile's cluster and distance, written by a resumed run
+    PREFIX_Assignments       each profile's cluster and distance in the last pass, as Parquet
 
 Every run replaces the outputs of the one before.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,15 @@ from diurnal.scratch import cached, materialize
 from diurnal.sources.centroids import PASS_MARK, centroid_store, last_finished_pass, load_centroids, save_centroids
 from diurnal.sources.lines import line_observations, scan_lines
 from diurnal.sources.records import storable_stations
-from diurnal.sources.stage_tables import CLUSTERS, PROFILES, SECTION_MEANS, Stage, scan_records, write_stage_table
+from diurnal.sources.stage_tables import (
+    CLUSTERS,
+    PROFILES,
+    SECTION_MEANS,
+    FileFormat,
+    Stage,
+    scan_records,
+    write_stage_table,
+)
 from diurnal.weather import PROFILE_KEY
 
 # A run saves its centroids at the start and then this often, so that it can be resumed if it is stopped.
@@ -56,7 +65,7 @@ def centroids_path(prefix: str) -> str:
 
 
 def assignments_path(prefix: str) -> str:
-    """Where a resumed run writes `month, station_id, cluster_id, distance` as Parquet."""
+    """Where stage 3 writes `month, station_id, cluster_id, distance` as Parquet."""
     return f"{prefix}_Assignments"
 
 
@@ -116,7 +125,7 @@ def run_clustering_pass(spark: SparkSession, profiles_path: str, prefix: str) ->
     path = centroids_path(prefix)
     stored = Centroids.from_table(load_centroids(spark, path))
     clustering = kmeans_step(load_points(spark, profiles_path, prefix), stored)
-    write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
+    write_clusters(clustering, prefix)
 
     store, key = centroid_store(spark, path), ["month", "cluster_id"]
     store.upsert(clustering.centroids.occupied(), key, {PASS_MARK: last_finished_pass(spark, path) + 1})
@@ -141,9 +150,7 @@ def resume_clustering(
     points, stored = load_points(spark, profiles_path, prefix), Centroids.from_table(load_centroids(spark, path))
     for number, clustering in enumerate(kmeans_steps(points, stored, steps), start=finished + 1):
         if number == passes:
-            assignments = clustering.assignments.select(*PROFILE_KEY, "cluster_id", "distance")
-            assignments.write.mode("overwrite").parquet(assignments_path(prefix))
-            write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
+            write_clusters(clustering, prefix)
         save_centroids(clustering.centroids.table(), path, number)
     return finished + steps == passes
 
@@ -154,8 +161,16 @@ def load_points(spark: SparkSession, profiles_path: str, prefix: str) -> Points:
         return Points.of_profiles(profiles)
 
 
+def write_clusters(clustering: Clustering, prefix: str, file_format: FileFormat = "text") -> str:
+    """Replace the assignments under a prefix, and then the report, which is made from them. Returns its path."""
+    assignments, path = clustering.assignments.select(*PROFILE_KEY, "cluster_id", "distance"), assignments_path(prefix)
+    assignments.write.mode("overwrite").parquet(path)
+    stored = assignments.sparkSession.read.schema(assignments.schema).parquet(path)
+    return write_stage_table(cluster_report(replace(clustering, assignments=stored)), prefix, CLUSTERS, file_format)
+
+
 def _publish(clustering: Clustering, prefix: str, finished_pass: int) -> str:
-    report_path = write_stage_table(cluster_report(clustering), prefix, CLUSTERS)
+    report_path = write_clusters(clustering, prefix)
     save_centroids(clustering.centroids.table(), centroids_path(prefix), finished_pass)
     return report_path
 

@@ -56,6 +56,7 @@ def test_the_whole_run_writes_every_stage_and_a_rerun_replaces_them(spark, tmp_p
     assert rows.read_text(f"{prefix}_Stage2") == [f"3_{s}\t{profile_text(7.0)}" for s in "AB"]
     assert rows.read_text(f"{prefix}_Stage3") == [f"3_1_2\t{profile_text(7.0)}_A,B"]
     assert rows.tuples(load_centroids(spark, stages.centroids_path(prefix))) == [(3, 1, rows.flat(7))]
+    assert rows.tuples(spark.read.parquet(stages.assignments_path(prefix))) == [(3, "A", 1, 0), (3, "B", 1, 0)]
 
 
 def test_the_whole_run_stops_at_the_first_failed_stage(spark, tmp_path, prefix, capsys):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from hashlib import md5
 
 import pytest
 
@@ -13,6 +14,7 @@ from diurnal.operators.tuning import adjusted_rand, cluster_until_stable
 from diurnal.queries.tables import Tables
 from diurnal.sources.centroids import CENTROID_SCHEMA
 from tests import rows
+from tests.odd_tables import ASTRAL_ID, HIGH_ID
 
 PROFILES = {1: [0, 2, 5, 9, 10], 2: [-1, -1, -2, 10, 21], 3: [0, 2, 3, 10, 100]}
 CENTROIDS = {1: [0, 10, 100], 2: [-1, 10, 21], 3: [0, 2, 100], 4: [7]}
@@ -95,15 +97,38 @@ def test_neither_row_order_nor_other_months_change_a_month(spark, odd_dir):
     assert rows.tuples(whole, "sum(n_stations)") == [(profiles.count(),)]
 
 
-def test_a_huge_cluster_is_listed_in_several_rows_that_miss_nobody(spark):
-    stations = [f"s{i}" for i in range(100)]
-    profiles = rows.profiles(spark, {(1, station): rows.flat(1) for station in stations})
-    clustering = grouped_kmeans(profiles, KMeansOptions(passes=2))
-    report = cluster_report(clustering, members_per_row=25)
-    for listed in (report, cluster_members(clustering.assignments, members_per_row=25)):
-        parts = [part for (part,) in rows.tuples(listed, "stations")]
-        assert len(parts) == 4
-        assert sorted(station for part in parts for station in part) == sorted(stations)
+def test_a_cluster_of_millions_is_one_row_with_all_its_members_in_order(spark):
+    n_stations = 2_100_000
+    members = spark.range(n_stations).selectExpr("1 AS month", "string(id) AS station_id", "array(0L) AS vector")
+    clustering = grouped_kmeans(members, KMeansOptions(passes=2))
+    in_order = "stations = sort_array(stations)"
+    report = rows.tuples(cluster_report(clustering), "cluster_id", "n_stations", "size(stations)", in_order)
+    assert report == [(1, n_stations, n_stations, True)]
+    assert rows.tuples(cluster_members(clustering.assignments), "size(stations)") == [(n_stations,)]
+
+
+def test_a_report_is_in_the_order_of_its_key_and_lists_members_by_code_point(spark):
+    stations = ["A", "a", "é", HIGH_ID, ASTRAL_ID]
+    features = {(month, station): rows.flat(0) for month in (10, 2, 1) for station in reversed(stations)}
+    report = cluster_report(grouped_kmeans(rows.profiles(spark, features), KMeansOptions(passes=2))).collect()
+    assert [(row.month, row.stations) for row in report] == [(1, stations), (2, stations), (10, stations)]
+
+
+def test_an_empty_bucket_never_becomes_a_cluster(spark):
+    def bucket(station):
+        return int(drawn(station)[:8], 16) % 3 + 1
+
+    def drawn(station):
+        return md5(f"42:1:{station}".encode()).hexdigest()
+
+    by_draw = sorted(map(str, range(40)), key=drawn)
+    (a, b, *_), (c, d, e, *_) = ([station for station in by_draw if bucket(station) == i] for i in (1, 3))
+    values = {a: 0, c: 2, d: 3, b: 10, e: 11}
+    profiles = rows.profiles(spark, {(1, station): rows.flat(value) for station, value in values.items()})
+    # The clusters start at 0 and 2, move to 0 and 6.5, and then part between 3 and 10.
+    report = cluster_report(grouped_kmeans(profiles, KMeansOptions(passes=4, init="bucket")))
+    found = rows.tuples(report, "cluster_id", "double(centroid[0])", "stations")
+    assert found == [(1, 1.6666, sorted([a, c, d])), (3, 10.5, sorted([b, e]))]
 
 
 def test_a_month_that_runs_out_of_passes_has_not_converged(spark):
