@@ -1,4 +1,4 @@
-"""Joining a large table to a keyed table of unknown size. This is the only place that broadcasts."""
+"""Joining a large table to a keyed table of unknown size."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -53,11 +53,14 @@ class Lookup:
         return self._attach_salted(rows, how)
 
     def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        busy = F.broadcast(materialize(self._busy_keys(rows)))
+        # A hash depends on its input's type, so both sides hash their keys in the types that they are compared in.
+        compared = rows.select(*self.keys).union(self.frame.select(*self.keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared))
+        busy = F.broadcast(materialize(self._busy_keys(rows, key_hash)))
         salts = F.coalesce("_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(busy, "_key", "left")
+            marked = side.withColumn("_key", key_hash).join(busy, "_key", "left")
             return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
         # The salt comes from the row's own values, so a retried task sends each row to the same place.
@@ -65,10 +68,10 @@ class Lookup:
         copied = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _busy_keys(self, rows: DataFrame) -> DataFrame:
+    def _busy_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         source, asked = (self.frame, F.max(self.demand)) if self.demand else (rows, F.count("*"))
         salts = F.ceil(asked / self._setting(ROWS_PER_SALT_SETTING)).alias("_salts")
-        counted = source.groupBy(F.xxhash64(*self.keys).alias("_key")).agg(salts)
+        counted = source.groupBy(key_hash.alias("_key")).agg(salts)
         return counted.where("_salts > 1").orderBy(F.desc("_salts"), "_key").limit(MAX_SALTED_KEYS)
 
     def _setting(self, name: str) -> int:
