@@ -94,10 +94,11 @@ def save_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The starting centroids, as loaded from a folder with one text file for each."""
-    folder = scratch_path(spark, "centroids")
+    """The starting centroids, as loaded from a store that was filled from one text file for each."""
+    folder, store = scratch_path(spark, "centroid-files"), scratch_path(spark, "centroids")
     centroids.write_centroid_folder(seed_centroids(spark, data_dir), folder)
-    return centroids.valid_centroids(centroids.scan_centroid_folder(spark, folder))
+    centroids.save_centroids(centroids.valid_centroids(centroids.scan_centroid_folder(spark, folder)), store)
+    return centroids.load_centroids(spark, store)
 
 
 def random_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from diurnal.weather import MONTHS, PROFILE_WIDTH
 
 CENTROID_SCHEMA = "month int, cluster_id int, centroid array<decimal(12,4)>"
 PASS_MARK = "pass"
-MAX_CENTROID_FILES = 10_000
 
 
 def centroid_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -50,14 +49,11 @@ def scan_centroid_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_centroid_folder(centroids: DataFrame, path: str) -> None:
-    """Write one file per centroid, over any file of the same name. Only meant for models of modest size."""
+    """Write one file per centroid, over any file of the same name. The files are written one by one."""
     files = centroids.select(F.concat_ws("_", "month", "cluster_id"), print_numbers(F.col("centroid")))
-    contents = files.take(MAX_CENTROID_FILES + 1)
-    if len(contents) > MAX_CENTROID_FILES:
-        raise ValueError(f"over {MAX_CENTROID_FILES} centroids: use save_centroids instead")
     folder = Folder(centroids.sparkSession, path)
     folder.create()
-    for name, text in contents:
+    for name, text in files.toLocalIterator():
         folder.write_text(name, text)
 
 
