@@ -10,7 +10,7 @@ from diurnal.lookup import Lookup
 from diurnal.operators.observations import dated
 from diurnal.operators.profiles import section_totals
 from diurnal.operators.totals import added_totals, counted_totals, measure_totals, with_means
-from diurnal.weather import MEAN_NAMES, MEASURE_NAMES, MEASURES, SECTION_KEY, VALUE_TYPE
+from diurnal.weather import DEPARTURE_TYPE, MEAN_NAMES, MEASURE_NAMES, MEASURES, SECTION_KEY
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB.
 SKETCH_BITS = 14
@@ -40,8 +40,8 @@ def yearly_departures(observations: DataFrame) -> DataFrame:
 
 
 def departure(value: Column, usual: Column) -> Column:
-    """`value - usual`. It is null in the absurd case that the gap reaches 10^8, which no value column can hold."""
-    return (value - usual).try_cast(VALUE_TYPE)
+    """`value - usual`, exactly."""
+    return (value - usual).cast(DEPARTURE_TYPE)
 
 
 def network_rollup(observations: DataFrame) -> DataFrame:

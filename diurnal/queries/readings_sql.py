@@ -131,7 +131,7 @@ SECTION_MEDIANS = t.statement(
                FROM observations GROUP BY ALL""",
 )
 
-_DEPARTURE = "try_cast(yearly.avg_{short} - usual.avg_{short} AS DECIMAL(12,4)) AS {short}_departure"
+_DEPARTURE = "(yearly.avg_{short} - usual.avg_{short})::DECIMAL(13,4) AS {short}_departure"
 
 YEARLY_DEPARTURES = t.statement(
     t.OBSERVATIONS,

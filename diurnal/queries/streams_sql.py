@@ -70,6 +70,6 @@ DEPARTURE_ALERTS = t.statement(
     f"""usual AS (
         SELECT station_id, month, section, {t.mean('temperature')} AS usual_temp FROM observations GROUP BY ALL)""",
     select="""SELECT message_id, station_id, observed_at, temperature, usual_temp,
-                     try_cast(temperature - usual_temp AS DECIMAL(12,4)) AS departure
+                     (temperature - usual_temp)::DECIMAL(13,4) AS departure
               FROM messages JOIN usual USING (station_id, month, section) WHERE abs(temperature - usual_temp) > 20""",
 )

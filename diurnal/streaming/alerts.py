@@ -9,9 +9,10 @@ from diurnal.lookup import Lookup
 from diurnal.operators.climate import departure
 from diurnal.sources.feed import drop_redelivered, label_messages
 from diurnal.streaming.job import StreamJob, append_once
+from diurnal.weather import DEPARTURE_TYPE
 
-ALERT_SCHEMA = """message_id bigint, station_id string, observed_at timestamp_ntz,
-    temperature decimal(12,4), usual_temp decimal(12,4), departure decimal(12,4)"""
+ALERT_SCHEMA = f"""message_id bigint, station_id string, observed_at timestamp_ntz,
+    temperature decimal(12,4), usual_temp decimal(12,4), departure {DEPARTURE_TYPE}"""
 
 
 class DepartureAlerts(StreamJob):

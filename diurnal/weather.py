@@ -5,6 +5,8 @@ from decimal import Decimal
 
 VALUE_TYPE = "decimal(12,4)"
 LARGEST_VALUE = 99_999_999.9999
+# The difference of two values needs one more digit.
+DEPARTURE_TYPE = "decimal(13,4)"
 PROFILE_TYPE = f"array<{VALUE_TYPE}>"
 
 
