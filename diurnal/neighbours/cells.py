@@ -76,11 +76,14 @@ class Cells:
         """The residents, with the number of their `block`."""
         return self.sizes.attach(self.residents).select(*self.residents.columns, _one_of(self._n_blocks(), "block"))
 
-    def meet(self, visitors: DataFrame, compare: TileFunction, schema: str, probe: float = 1.0) -> DataFrame:
+    def meet(
+        self, visitors: DataFrame, compare: TileFunction, schema: str, probe: float = 1.0, only: str = "true"
+    ) -> DataFrame:
         """Show each visitor, once, to every resident that may lie within its `reach` (in whole units).
 
         `compare(visitors, residents)` is called on each tile and returns the columns of `schema`. A `probe`
-        below 1 visits only the cells within that share of the reach, and may miss residents.
+        below 1 visits only the cells within that share of the reach, and may miss residents. `only` is a condition on
+        a visitor's columns and the `cell` and `block` that it is about to visit.
         """
         layout = self._layout(visitors, probe)
         n_blocks, n_parties = F.col("n_blocks"), F.col("n_parties")
@@ -97,7 +100,7 @@ class Cells:
             return pa.table(compare(party, block), schema=arrow_schema)
 
         # Renaming gives fresh column ids; a cogroup cannot tell apart two sides that share an ancestor.
-        parties, blocks = (side.toDF(*side.columns).groupBy(*TILE_KEY) for side in (guests, hosts))
+        parties, blocks = (side.toDF(*side.columns).groupBy(*TILE_KEY) for side in (guests.where(only), hosts))
         return parties.cogroup(blocks).applyInArrow(run, schema)
 
     def _layout(self, visitors: DataFrame, probe: float) -> Lookup:

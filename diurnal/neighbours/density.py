@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from diurnal.lookup import Lookup
 from diurnal.neighbours import tiles
 from diurnal.neighbours.cells import CELL_CAPACITY, Cells
-from diurnal.neighbours.components import connected_components
-from diurnal.neighbours.search import SITE_KEY, with_radius
+from diurnal.neighbours.components import FINISHING_EDGES, connected_components
+from diurnal.neighbours.search import SITE_KEY, distinct_sites, with_radius
 from diurnal.operators.points import Points
 from diurnal.scratch import materialize
 from diurnal.weather import PROFILE_KEY
@@ -24,7 +24,11 @@ _KEY = list(PROFILE_KEY)
 
 
 def density_groups(
-    profiles: DataFrame, radius: Decimal | int, min_neighbours: int, capacity: int = CELL_CAPACITY
+    profiles: DataFrame,
+    radius: Decimal | int,
+    min_neighbours: int,
+    capacity: int = CELL_CAPACITY,
+    finishing_edges: int = FINISHING_EDGES,
 ) -> DataFrame:
     """For each complete profile: its `n_neighbours` within `radius` in its month, its `role` and its `group_id`.
 
@@ -33,8 +37,7 @@ def density_groups(
     """
     points = Points.of_profiles(profiles).frame
     # Equal profiles share their fate, so the lowest station of each stands in for all of them.
-    sites = points.groupBy(*SITE_KEY).agg(F.min("station_id").alias("station_id"), F.count("*").alias("copies"))
-    cells = Cells.of(materialize(sites), capacity)
+    cells = Cells.of(distinct_sites(points), capacity)
 
     seen = cells.meet(with_radius(cells.residents, radius), _count_in_tile, "month int, station_id string, n bigint")
     counts = seen.groupBy(*PROFILE_KEY).agg((F.sum("n") - 1).alias("n_neighbours"))
@@ -43,7 +46,7 @@ def density_groups(
 
     link_schema = "month int, station_id string, other_id string, squared_distance decimal(38,0)"
     links = materialize(cells.meet(with_radius(cells.residents.where("is_core"), radius), _link_in_tile, link_schema))
-    outcomes = cells.residents.join(_groups(cells.residents, links), _KEY, "left").selectExpr(
+    outcomes = cells.residents.join(_groups(cells.residents, links, finishing_edges), _KEY, "left").selectExpr(
         *SITE_KEY,
         "copies",
         "n_neighbours",
@@ -54,9 +57,9 @@ def density_groups(
     return judged.select(*PROFILE_KEY, "n_neighbours", "role", "group_id")
 
 
-def _groups(sites: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(sites: DataFrame, links: DataFrame, finishing_edges: int) -> DataFrame:
     """The `group_id` of every core and border site."""
-    components = connected_components(links.where("squared_distance IS NULL").drop("squared_distance"))
+    components = connected_components(links.where("squared_distance IS NULL").drop("squared_distance"), finishing_edges)
     cores = sites.where("is_core").join(components, _KEY, "left")
     cores = materialize(cores.select(*PROFILE_KEY, F.coalesce("component", "station_id").alias("component")))
     names = cores.groupBy("month", "component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("size"))

@@ -32,7 +32,7 @@ SITE_KEY = ("month", "vector")
 def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity: int = CELL_CAPACITY) -> DataFrame:
     """The `k` nearest other stations of each profile, as `neighbour_rank, neighbour_id, distance`.
 
-    A profile's own cell tells how far its `k`-th neighbour can be at most, and it then visits the cells within
+    A profile's own block tells how far its `k`-th neighbour can be at most, and it then visits the others within
     that reach. This is exact, with ties going to the lowest id. With a `probe` below 1, such as
     `APPROXIMATE_PROBE`, it visits fewer cells and still gets `k` stations at their true distances, of which a few
     are not among the nearest.
@@ -41,7 +41,7 @@ def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity
     # Of many equal profiles only the first k + 1 can be anyone's neighbour, and the rest need no search.
     leading = materialize(first_per_group(points, SITE_KEY, ["station_id"], k + 1, "copy"))
     cells = Cells.of(leading.drop("copy"), capacity)
-    visitors = _shorten_far_reaches(cells, _reaches_at_home(cells, k), k)
+    visitors = _shorten_far_reaches(cells, _search_at_home(cells, k), k)
     found = _search(cells, visitors, k, probe).select(
         *PROFILE_KEY, "neighbour_rank", "neighbour_id", root_distance("squared_distance").alias("distance")
     )
@@ -49,21 +49,36 @@ def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity
 
 
 def close_pairs(profiles: DataFrame, radius: Decimal | int, capacity: int = CELL_CAPACITY) -> DataFrame:
-    """Every pair of stations at most `radius` apart in some month, with its `close_months` and `min_distance`."""
+    """Every pair of stations at most `radius` apart in some month, with its `close_months` and `min_distance`.
+
+    The search is over different profiles, and of two cells only the earlier one visits the other.
+    """
 
     def close_in_tile(visitors: pa.Table, residents: pa.Table) -> dict:
         pairs = tiles.pairs_within(visitors, residents)
         in_order = pc.less(visitors["station_id"].take(pairs.visitor), residents["station_id"].take(pairs.resident))
-        return _pair_columns(pairs.take(np.asarray(in_order, dtype=bool)), visitors, residents)
+        is_guest = pc.not_equal(visitors["home"], visitors["cell"]).take(pairs.visitor)
+        return _pair_columns(pairs.take(np.asarray(pc.or_(is_guest, in_order), dtype=bool)), visitors, residents)
 
-    cells = Cells.of(Points.of_profiles(profiles).frame, capacity)
-    monthly = cells.meet(with_radius(cells.residents, radius), close_in_tile, PAIR_SCHEMA)
-    return monthly.groupBy(F.col("station_id").alias("station_a"), F.col("neighbour_id").alias("station_b")).agg(
+    points = Points.of_profiles(profiles).frame
+    sites = distinct_sites(points)
+    cells = Cells.of(sites, capacity)
+    visitors = with_radius(cells.residents, radius).withColumn("home", F.col("cell"))
+    site_pairs = cells.meet(visitors, close_in_tile, PAIR_SCHEMA, only="cell >= home")
+    ends = "station_id", "neighbour_id"
+    pairs = _pairs_of_stations(site_pairs, sites, points)
+    return pairs.groupBy(F.least(*ends).alias("station_a"), F.greatest(*ends).alias("station_b")).agg(
         F.sort_array(F.collect_list("month")).alias("close_months"),
         root_distance(F.min("squared_distance")).alias("min_distance"),
     )
 
 
+def distinct_sites(points: DataFrame) -> DataFrame:
+    """Each different profile of a month once, under its lowest `station_id` and with its number of `copies`."""
+    sites = points.groupBy(*SITE_KEY).agg(F.min("station_id").alias("station_id"), F.count("*").alias("copies"))
+    return materialize(sites)
+
+
 def with_radius(points: DataFrame, radius: Decimal | int) -> DataFrame:
     """Give all points the same `reach`."""
     units = Decimal(str(radius)) * UNITS
@@ -72,17 +87,49 @@ def with_radius(points: DataFrame, radius: Decimal | int) -> DataFrame:
     return points.withColumn("reach", F.lit(int(units)).cast("bigint"))
 
 
-def _reaches_at_home(cells: Cells, k: int) -> DataFrame:
-    """Each resident with the `reach` that takes in `k` others of its own block, and whether it `is_outlier`."""
+def _pairs_of_stations(site_pairs: DataFrame, sites: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of `PAIR_SCHEMA` for all the stations of each pair of sites, and for the stations that share a site."""
+    crowded = Lookup.of(sites.where("copies > 1").withColumnRenamed("station_id", "site"), SITE_KEY, demand="copies")
+    if crowded.is_empty:
+        return site_pairs
+    members = Lookup.of(crowded.attach(points).selectExpr("month", "site", "station_id AS member"), ("month", "site"))
 
-    def measure(block: pa.Table) -> pa.Table:
-        too_few = block.num_rows <= k
-        reach = np.full(block.num_rows, UNLIMITED_REACH) if too_few else tiles.reach_for(tiles.vectors(block), k)
-        columns = {name: block[name] for name in (*PROFILE_KEY, "vector")}
-        return pa.table({**columns, "reach": reach, "is_outlier": reach > OUTLIER_FACTOR * np.median(reach)})
+    def expand(pairs: DataFrame, end: str) -> DataFrame:
+        found = members.attach(pairs.withColumnRenamed(end, "site"), "left")
+        return found.withColumn(end, F.coalesce("member", "site")).drop("member", "site")
 
-    schema = "month int, station_id string, vector array<bigint>, reach bigint, is_outlier boolean"
-    return materialize(cells.blocks().groupBy("cell", "block").applyInArrow(measure, schema))
+    within = crowded.frame.selectExpr("month", "site AS station_id", "site AS neighbour_id", "0 AS squared_distance")
+    pairs = site_pairs.unionByName(within).withColumn("is_within", F.expr("station_id = neighbour_id"))
+    # The second end multiplies the rows of a crowded site again, so they are spread over the tasks first.
+    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = expand(pairs, "station_id").repartition(n_tasks, "station_id")
+    return expand(halves, "neighbour_id").where("NOT is_within OR station_id < neighbour_id").drop("is_within")
+
+
+def _search_at_home(cells: Cells, k: int) -> DataFrame:
+    """Each resident with its `k` `nearest` in its own block, the `reach` to them, and whether it `is_outlier` there."""
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("station_id")
+        pairs, reach = tiles.nearest_among(tiles.vectors(block), k)
+        if block.num_rows <= k:
+            reach[:] = UNLIMITED_REACH
+        found = pa.table(_pair_columns(pairs, block, block)).drop_columns(list(PROFILE_KEY)).to_struct_array()
+        offsets = np.searchsorted(pairs.visitor, np.arange(block.num_rows + 1))
+        return pa.table(
+            {
+                **{name: block[name] for name in (*PROFILE_KEY, "vector")},
+                "home": block["cell"],
+                "home_block": block["block"],
+                "nearest": pa.ListArray.from_arrays(offsets, found.combine_chunks()),
+                "reach": reach,
+                "is_outlier": reach > OUTLIER_FACTOR * np.median(reach),
+            }
+        )
+
+    schema = """month int, station_id string, vector array<bigint>, home string, home_block bigint,
+        nearest array<struct<neighbour_id string, squared_distance decimal(38,0)>>, reach bigint, is_outlier boolean"""
+    return materialize(cells.blocks().groupBy("cell", "block").applyInArrow(search, schema))
 
 
 def _shorten_far_reaches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame:
@@ -102,14 +149,15 @@ def _shorten_far_reaches(cells: Cells, visitors: DataFrame, k: int) -> DataFrame
 
 
 def _search(cells: Cells, visitors: DataFrame, k: int, probe: float) -> DataFrame:
-    """Rows of `PAIR_SCHEMA` with a `neighbour_rank`, for each visitor's `k` nearest in the cells it visits."""
+    """Rows of `PAIR_SCHEMA` with a `neighbour_rank`, for each visitor's `k` nearest at home or where it visits."""
 
     def nearest_in_tile(party: pa.Table, block: pa.Table) -> dict:
         block = block.sort_by("station_id")
-        # One more than k, as one of them may be the visitor itself.
-        return _pair_columns(tiles.nearest_pairs(tiles.pairs_within(party, block), k + 1), party, block)
+        return _pair_columns(tiles.nearest_pairs(tiles.pairs_within(party, block), k), party, block)
 
-    candidates = cells.meet(visitors, nearest_in_tile, PAIR_SCHEMA, probe).where("station_id != neighbour_id")
+    elsewhere = "cell != home OR block != home_block"
+    abroad = cells.meet(visitors.drop("nearest"), nearest_in_tile, PAIR_SCHEMA, probe, only=elsewhere)
+    candidates = abroad.unionByName(visitors.select(*PROFILE_KEY, F.inline("nearest")))
     return first_per_group(candidates, PROFILE_KEY, ["squared_distance", "neighbour_id"], k, "neighbour_rank")
 
 

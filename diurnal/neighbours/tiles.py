@@ -43,17 +43,18 @@ def pairs_within(visitors: pa.Table, residents: pa.Table) -> Pairs:
     unit short, so rounding it up is exact. Pairs with a wild value are worked out again in Python's integers.
     """
     a, b = _centred(vectors(visitors), vectors(residents))
-    reach = visitors["reach"].to_numpy()
-    lower = _squared_bounds(a, b, -ROUNDING_MARGIN)
-    rows, columns = np.nonzero(lower <= (reach.astype(float) ** 2)[:, None])
-    wild = (np.linalg.norm(a, axis=1) > ORDINARY_SPREAD)[rows] | (np.linalg.norm(b, axis=1) > ORDINARY_SPREAD)[columns]
-    squared = np.ceil(np.where(wild, 0, lower[rows, columns])).astype(np.int64)
-    if not wild.any():
-        return Pairs(rows, columns, squared)
-    squared = squared.astype(object)
-    gaps = (a[rows[wild], i] - b[columns[wild], i] for i in range(a.shape[1]))
-    squared[wild] = sum(gap.astype(np.int64).astype(object) ** 2 for gap in gaps)
-    return Pairs(rows, columns, squared).take(squared <= reach.astype(object)[rows] ** 2)
+    return _exact_pairs(a, b, _lower_bounds(a, b), visitors["reach"].to_numpy())
+
+
+def nearest_among(points: np.ndarray, k: int) -> tuple[Pairs, np.ndarray]:
+    """Each point's pairs with its up to `k` nearest others, and for each point a whole distance that takes them in."""
+    a, _ = _centred(points, points)
+    lower, last = _lower_bounds(a, a), min(k, len(a) - 1)
+    # A bound is short by at most twice the margin on both squared lengths, and a near point has about the same length.
+    kth = np.partition(lower, last, axis=1)[:, last] + 6 * ROUNDING_MARGIN * (a * a).sum(axis=1)
+    reach = np.ceil(np.sqrt(np.maximum(kth, 0)) * (1 + 4 * ROUNDING_MARGIN)).astype(np.int64)
+    pairs = _exact_pairs(a, a, lower, reach)
+    return nearest_pairs(pairs.take(pairs.visitor != pairs.resident), k), reach
 
 
 def nearest_pairs(pairs: Pairs, k: int) -> Pairs:
@@ -64,12 +65,6 @@ def nearest_pairs(pairs: Pairs, k: int) -> Pairs:
     return ordered.take(place < k)
 
 
-def reach_for(points: np.ndarray, k: int) -> np.ndarray:
-    """For each of more than `k` points, a whole distance within which at least `k` of the others lie."""
-    kth = np.partition(_squared_bounds(*_centred(points, points), ROUNDING_MARGIN), k, axis=1)[:, k]
-    return np.ceil(np.sqrt(np.maximum(kth, 0)) * (1 + ROUNDING_MARGIN)).astype(np.int64)
-
-
 def cutting_planes(sample: np.ndarray, depth: int) -> np.ndarray:
     """A tree of planes that halves a sample `depth` times, each time across its direction of greatest spread.
 
@@ -114,14 +109,26 @@ def spanning_links(
     return encoded.dictionary.take(linked), encoded.dictionary.take(labels[linked])
 
 
+def _exact_pairs(a: np.ndarray, b: np.ndarray, lower: np.ndarray, reach: np.ndarray) -> Pairs:
+    rows, columns = np.nonzero(lower <= (reach.astype(float) ** 2)[:, None])
+    wild = (np.linalg.norm(a, axis=1) > ORDINARY_SPREAD)[rows] | (np.linalg.norm(b, axis=1) > ORDINARY_SPREAD)[columns]
+    squared = np.ceil(np.where(wild, 0, lower[rows, columns])).astype(np.int64)
+    if not wild.any():
+        return Pairs(rows, columns, squared)
+    squared = squared.astype(object)
+    gaps = (a[rows[wild], i] - b[columns[wild], i] for i in range(a.shape[1]))
+    squared[wild] = sum(gap.astype(np.int64).astype(object) ** 2 for gap in gaps)
+    return Pairs(rows, columns, squared).take(squared <= reach.astype(object)[rows] ** 2)
+
+
 def _centred(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices as whole-valued floats around the middle of the second, which keeps their products small."""
     origin = np.median(b, axis=0).round()
     return a - origin, b - origin
 
 
-def _squared_bounds(a: np.ndarray, b: np.ndarray, margin: float) -> np.ndarray:
-    """All squared distances, too high for a positive `margin` and too low for a negative one."""
-    left = np.column_stack([a, (a * a).sum(axis=1) * (1 + margin), np.ones(len(a))])
-    right = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1) * (1 + margin)])
+def _lower_bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All squared distances, lowered by more than rounding can have raised them."""
+    left = np.column_stack([a, (a * a).sum(axis=1) * (1 - ROUNDING_MARGIN), np.ones(len(a))])
+    right = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1) * (1 - ROUNDING_MARGIN)])
     return left @ right.T

@@ -76,6 +76,14 @@ def test_chains_and_stars_form_one_component_each(spark, finishing_edges):
     assert sorted(map(len, components.values())) == [2, 101, 300]
 
 
+def test_dense_groups_survive_the_contraction_of_their_links(spark):
+    places = {f"a{i:02d}": 2 * i for i in range(20)} | {f"b{i}": 100 + 2 * i for i in range(6)} | {"lone": 70}
+    profiles = rows.profiles(spark, {(1, station): [x, *[0] * 11] for station, x in places.items()})
+    found = density_groups(profiles, radius=2, min_neighbours=2, finishing_edges=5).groupBy("group_id", "role").count()
+    chains = [("a01", "border", 2), ("a01", "core", 18), ("b1", "border", 2), ("b1", "core", 4)]
+    assert rows.tuples(found) == [(None, "noise", 1), *chains]
+
+
 def test_a_radius_must_be_a_four_decimal_distance(spark):
     with pytest.raises(ValueError, match="radius"):
         with_radius(spark.range(1), -1)
