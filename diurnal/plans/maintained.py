@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diurnal.functions.times import year_month
+from diurnal.lookup import Lookup
 from diurnal.operators.assignment import Centroids, assign_with_runner_up
-from diurnal.operators.hourly import HOURLY_SCHEMA, archive_hours, current_hours, feed_hours
+from diurnal.operators.hourly import HOUR_KEY, HOURLY_SCHEMA, archive_hours, current_hours, feed_hours
 from diurnal.operators.observations import PERIOD_YEARS, select_period
 from diurnal.operators.profiles import profiles_from_totals, resolve_incomplete, section_totals
 from diurnal.operators.totals import TOTALS_SCHEMA, add_totals
@@ -41,15 +42,21 @@ class HourlyReadings:
     """The current reading of each station and hour. An update rewrites only the months that its readings are from."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, HOURLY_SCHEMA, year_month(F.col("obs_date")))
+        self.table = VersionedTable(spark, path, HOURLY_SCHEMA, year_month(F.col("obs_date")), gather=False)
 
     def load(self, observations: DataFrame) -> None:
         """Start afresh from archive observations that have a `line_id`."""
-        self.table.overwrite(archive_hours(observations))
+        self.table.overwrite(self.table.gathered(archive_hours(observations)))
 
     def upsert(self, feed: DataFrame) -> None:
         """Merge in feed rows. Stored readings keep their version, so an old batch never undoes a newer one."""
-        self.table.merge(feed_hours(label_messages(feed)), lambda stored, new: current_hours(stored.union(new)))
+        self.table.merge(feed_hours(label_messages(feed)), self.combine)
+
+    def combine(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """Only the stored hours that are offered again compete. The others go from their files straight to new ones."""
+        hours = Lookup.of(offered.select(*HOUR_KEY), HOUR_KEY)
+        winners = current_hours(hours.attach(stored, "left_semi").unionByName(offered))
+        return hours.attach(stored, "left_anti").unionByName(self.table.gathered(winners))
 
 
 class PeriodObservations:

@@ -27,6 +27,9 @@ Marks = Mapping[str, int]
 
 _PARTITION = "part"
 
+# When appends have left a partition this many folders of one generation, they become one folder of the next.
+FOLDERS_PER_MERGE = 10
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -68,16 +71,22 @@ class VersionedTable:
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Later changes do not affect the returned frame."""
         wanted = self.partitions if partitions is None else set(partitions)
-        paths = [f"{self._folder.path}/{name}" for name in self._manifest().folders if _partition_of(name) in wanted]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read(folder for folder in self._manifest().folders if _partition_of(folder) in wanted)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Start the table afresh with these rows and marks."""
         self._publish(self._write(rows), dict(marks or {}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows and keep the ones that are there."""
+        """Add rows and keep the ones that are there.
+
+        Small folders are merged on the way, so their number, and how often a row is rewritten, both grow only with
+        the logarithm of the number of appends.
+        """
         self.replace((), rows, marks)
+        while crowded := _crowded(self._manifest().folders):
+            kept = [folder for folder in self._manifest().folders if folder not in crowded]
+            self._publish(kept + self._write(self._read(crowded), _generation_of(crowded[0]) + 1), dict(self.marks))
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, marks: Marks | None = None) -> None:
         """In one step, drop what `partitions` hold and add `rows`."""
@@ -113,12 +122,19 @@ class VersionedTable:
         folders = {f"{batch}/{name}" for batch in written for name in self._folder.names(batch)}
         return sorted(f"{self._folder.path}/{name}" for name in folders - set(self._manifest().folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        batch = f"data/{uuid.uuid4().hex}"
-        arranged = conform(rows, self.schema).withColumn(_PARTITION, self._partition_by)
-        # Only adaptive execution spreads a large partition over as many tasks as it needs.
-        if self._gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            arranged = arranged.hint("rebalance", _PARTITION)
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by partition. Only adaptive execution spreads a large one over as many tasks as needed."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            return rows
+        return rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self._folder.path}/{name}" for name in folders))
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+        batch = f"data/{uuid.uuid4().hex}-{generation}"
+        rows = conform(rows, self.schema)
+        arranged = (self.gathered(rows) if self._gather else rows).withColumn(_PARTITION, self._partition_by)
         arranged.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{batch}")
         return [f"{batch}/{name}" for name in self._folder.names(batch)]
 
@@ -143,3 +159,16 @@ def _manifest_name(version: int) -> str:
 
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _generation_of(folder: str) -> int:
+    """How many merges the folder's rows have been through."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
+def _crowded(folders: list[str]) -> list[str]:
+    """The folders of the youngest generation that is due to be merged."""
+    peers = Counter((_generation_of(folder), _partition_of(folder)) for folder in folders)
+    due = [folder for folder in folders if peers[_generation_of(folder), _partition_of(folder)] >= FOLDERS_PER_MERGE]
+    youngest = min(map(_generation_of, due), default=0)
+    return [folder for folder in due if _generation_of(folder) == youngest]

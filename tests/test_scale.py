@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from diurnal.lookup import ROWS_PER_SALT_SETTING, Lookup
 from diurnal.operators.observations import select_period
 from diurnal.operators.points import MIN_ROWS_PER_TASK, Points
+from diurnal.plans.maintained import HourlyReadings
 from diurnal.queries import pleasant, readings, steps, stored_model
 from diurnal.queries.tables import Tables
 from diurnal.scratch import materialize, scratch_path, shared_folder
 from tests import rows
+from tests.odd_tables import line
 
 # The JVM leaves longer methods uncompiled, which makes them many times slower.
 JIT_LIMIT_BYTES = 8000
@@ -76,6 +78,21 @@ def test_a_period_is_pushed_down_to_a_typed_table(spark, odd_dir, tmp_path, plan
     assert "GreaterThanOrEqual(obs_date,2015-01-01), LessThan(obs_date,2020-01-01)" in plan
 
 
+def test_stored_hours_that_a_batch_does_not_touch_are_neither_grouped_nor_shuffled(spark, tmp_path, plan_of):
+    hourly = HourlyReadings(spark, str(tmp_path))
+    hourly.load(rows.observations(spark, [line("a"), line("b")]))
+    stored = hourly.table.read()
+    plan = plan_of(hourly.combine(stored, materialize(stored.where("station_id = 'a'"))))
+    above_first_scan = plan.partition("FileScan")[0]
+    assert "Union" in above_first_scan and "LeftAnti" in above_first_scan
+    assert not re.search("Aggregate|Exchange|Sort", above_first_scan)
+
+
+def test_member_lists_are_built_after_the_last_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(steps.cluster_report(spark, odd_dir))
+    assert plan.count("partitioning(") == 1 and "collect_list" not in plan.partition("rangepartitioning")[2]
+
+
 def test_a_large_lookup_spreads_a_busy_key_over_all_tasks(spark, without_broadcasts, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure(ROWS_PER_SALT_SETTING, 100)
@@ -87,6 +104,16 @@ def test_a_large_lookup_spreads_a_busy_key_over_all_tasks(spark, without_broadca
     assert rows.tuples(joined) == rows.tuples(facts.join(lookup.frame, "key", "left"))
 
 
+@pytest.mark.parametrize("demand", [None, "n_asking"])
+@pytest.mark.parametrize(("row_type", "table_type"), [("bigint", "int"), ("int", "bigint")])
+def test_a_large_lookup_matches_keys_of_different_types(spark, without_broadcasts, row_type, table_type, demand):
+    facts = spark.range(600).selectExpr("id", f"cast(id % 6 AS {row_type}) AS month")
+    table = spark.range(2, 8).selectExpr(f"cast(id AS {table_type}) AS month", "100 AS n_asking")
+    lookup = Lookup.of(table, ["month"], demand)
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        assert set(lookup.attach(facts, how).collect()) == set(facts.join(table, "month", how).collect())
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())

@@ -7,7 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from diurnal.sources import centroids
+from diurnal.sources import centroids, versioned
+from diurnal.sources.files import Folder
 from diurnal.sources.stage_tables import CLUSTERS, PROFILES, SECTION_MEANS, read_stage_table, write_stage_table
 from diurnal.sources.versioned import VersionedTable
 from tests import rows
@@ -58,6 +59,14 @@ def test_centroids_survive_a_store_and_a_folder_of_files(spark, tmp_path):
     assert [statuses[name] for name in ("1_2", "1_1.bak", "2_1", "2_2")] == ["ok", "bad_name", "bad_value", "absent"]
 
 
+def test_no_model_is_too_large_for_a_folder_of_files(spark, tmp_path, monkeypatch):
+    written = set()
+    monkeypatch.setattr(Folder, "write_text", lambda folder, name, text: written.add(name))
+    model = spark.range(12_000).selectExpr("id % 12 + 1 AS month", "id + 1 AS cluster_id", "array(0.5) AS centroid")
+    centroids.write_centroid_folder(model, str(tmp_path))
+    assert len(written) == 12_000
+
+
 def test_loading_from_a_missing_store_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         centroids.load_centroids(spark, str(tmp_path / "nothing"))
@@ -88,6 +97,17 @@ def test_a_failed_write_changes_neither_rows_nor_marks(spark, tmp_path, table):
     assert (rows.tuples(reopened.read()), reopened.marks) == (before, {"batch": 0})
 
 
+def test_appends_merge_their_folders_generation_by_generation(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 2)
+    untouched, n_folders = set(table.read().inputFiles()), []
+    for batch in range(1, 6):
+        table.append(rows.table(spark, [(3, "c", batch)], table.schema), {"batch": batch})
+        n_folders.append(len({Path(file).parent for file in table.read([3]).inputFiles()}))
+    assert n_folders == [1, 1, 2, 1, 2]
+    assert (rows.tuples(table.read([3]), "n"), table.marks) == ([(n,) for n in range(1, 6)], {"batch": 5})
+    assert untouched < set(table.read().inputFiles())
+
+
 def test_compacting_joins_appended_folders_and_other_handles_notice(spark, tmp_path, table):
     reader = VersionedTable(spark, str(tmp_path), table.schema)
     table.append(reader.read([1]))
