@@ -11,7 +11,7 @@ from diurnal.learning.sampling import cluster_on_sample
 from diurnal.learning.sections import complete_by_estimate, estimate_sections
 from diurnal.operators.kmeans import KMeansOptions, grouped_kmeans
 from diurnal.queries.tables import Tables
-from diurnal.scratch import scratch_path
+from diurnal.scratch import scratch_path, spill
 from diurnal.weather import PROFILE_KEY
 
 
@@ -41,7 +41,8 @@ def learn_cluster_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated dew points for the lines that lack one, and for all lines from 2020 on as a test."""
-    estimates = estimate_dew_points(Tables(spark, data_dir).observations(), test_from_year=2020)
+    observations = spill(Tables(spark, data_dir).observations().drop("source_file", "hour", "wind_speed"))
+    estimates = estimate_dew_points(observations, test_from_year=2020)
     return estimates.select("line_id", "station_id", "dew_point", "predicted_dew_point")
 
 

@@ -7,8 +7,9 @@ from diurnal.operators import climate, quality
 from diurnal.operators.hourly import archive_hours, feed_hours
 from diurnal.operators.profiles import build_profiles
 from diurnal.queries.tables import Tables
+from diurnal.scratch import spill
 from diurnal.sources.feed import feed_observations, label_messages
-from diurnal.sources.lines import OBSERVATION_SCHEMA, malformed, parse_observations
+from diurnal.sources.lines import OBSERVATION_SCHEMA, line_observations, malformed, parse_observations
 from diurnal.sources.stage_tables import PROFILES
 from diurnal.weather import MEASURE_NAMES, SECTION_KEY
 
@@ -34,7 +35,9 @@ def label_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_feed_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far feed and archive agree, station by station, in the half year that both cover."""
     tables = Tables(spark, data_dir)
-    archive = archive_hours(tables.observations().where(IN_ARCHIVE_AND_FEED))
+    # A date follows a space, so the lines of other years need not be parsed.
+    lines = tables.read("obs_lines").where("contains(raw_line, ' 2020')")
+    archive = archive_hours(line_observations(lines).where(IN_ARCHIVE_AND_FEED))
     return quality.reconcile(archive, feed_hours(label_messages(tables.read("obs_feed")).where(IN_ARCHIVE_AND_FEED)))
 
 
@@ -70,7 +73,7 @@ def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines, with missing measures replaced by the station's mean for the month and section."""
-    observations = Tables(spark, data_dir).observations().select("line_id", *SECTION_KEY, *MEASURE_NAMES)
+    observations = spill(Tables(spark, data_dir).observations().select("line_id", *SECTION_KEY, *MEASURE_NAMES))
     return climate.fill_missing(observations, climate.usual_values(observations))
 
 
