@@ -6,6 +6,7 @@ The rows themselves never move, so it does not matter how they are spread over t
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Literal
 
@@ -18,6 +19,7 @@ from diurnal.functions.exact import WIDE_INTEGER, floor_div
 from diurnal.functions.vectors import vector_sum
 from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.points import Points, with_vector
+from diurnal.scratch import cached
 from diurnal.weather import BY_MONTH, PROFILE_KEY, PROFILE_WIDTH
 
 Init = Literal["sample", "bucket"]
@@ -109,14 +111,16 @@ def update_centroids(
     width: int = PROFILE_WIDTH,
     sum_type: str = WIDE_INTEGER,
     weight: str | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """For each cluster with members: `n_members`, and their floored mean as `vector`."""
+    """For each cluster with members: `n_members`, their floored mean as `vector`, and any further `aggregates`."""
     sums = assignments.groupBy(*groups, "cluster_id").agg(
         (F.sum(weight) if weight else F.count("*")).alias("n_members"),
         vector_sum("vector", width, sum_type, weight).alias("sums"),
+        *(column.alias(name) for name, column in aggregates.items()),
     )
     mean = F.transform("sums", lambda total: floor_div(total, F.col("n_members")))
-    return sums.select(*groups, "cluster_id", "n_members", mean.alias("vector"))
+    return sums.select(*groups, "cluster_id", "n_members", mean.alias("vector"), *aggregates)
 
 
 def carry_centroids(old: Centroids, moved: DataFrame) -> Centroids:
@@ -147,11 +151,15 @@ def kmeans_step(points: Points, centroids: Centroids) -> Clustering:
 
 
 def kmeans_steps(points: Points, centroids: Centroids, steps: int) -> Iterator[Clustering]:
-    """Yield the outcome of each of `steps` steps as soon as it is finished."""
-    for _ in range(steps):
-        clustering = kmeans_step(points, centroids)
-        centroids = clustering.centroids
-        yield clustering
+    """Yield the outcome of each of `steps` steps as soon as it is finished.
+
+    Meanwhile the points stay on the executors. Their checkpoint is read again only for the blocks that get lost.
+    """
+    with cached(points.frame) if steps > 1 else nullcontext():
+        for _ in range(steps):
+            clustering = kmeans_step(points, centroids)
+            centroids = clustering.centroids
+            yield clustering
 
 
 def refine(points: Points, first: Clustering, steps: int) -> Clustering:

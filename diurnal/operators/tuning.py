@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from diurnal.functions.draws import draw
 from diurnal.functions.exact import WIDE_INTEGER
 from diurnal.functions.vectors import squared_cost, squared_distance
-from diurnal.operators.assignment import Centroids, assign_nearest, has_moved, occupied_clusters
+from diurnal.operators.assignment import all_clusters, assign_nearest, has_moved, occupied_clusters
 from diurnal.operators.kmeans import (
     DEFAULT_OPTIONS,
     Clustering,
@@ -54,32 +54,28 @@ def cluster_until_stable(profiles: DataFrame, options: KMeansOptions) -> DataFra
 def pass_history(profiles: DataFrame, options: KMeansOptions) -> DataFrame:
     """Per month and `step`: the `cost` of its assignment, `n_moved` profiles, `n_empty` clusters and `max_shift`.
 
-    Earlier assignments are worked out again from their centroids, which is cheaper than storing them and
-    joining each to the next.
+    One more pass gives each profile its label in every step, side by side. That is cheaper than storing the
+    assignments and joining each to the next.
     """
     _require_steps(options)
-    points = Points.of_profiles(profiles)
+    points, steps = Points.of_profiles(profiles), range(1, options.steps + 1)
     first = start(points, options).centroids
     models = [first, *(outcome.centroids for outcome in kmeans_steps(points, first, options.steps))]
-    numbered = (model.packed.withColumn("after_step", F.lit(step)) for step, model in enumerate(models))
-    trail = Centroids.from_packed(reduce(DataFrame.union, numbered), ("month", "after_step"))
 
-    def assign(rows: DataFrame, steps_back: int) -> DataFrame:
-        return assign_nearest(rows.withColumn("after_step", F.greatest(F.col("step") - steps_back, F.lit(0))), trail)
+    labelled = points.frame.select("month", "vector")
+    for step in steps:
+        found = f"cluster_id AS label_{step}", f"squared_distance AS squared_{step}"
+        labelled = assign_nearest(labelled, models[step - 1]).selectExpr(*labelled.columns, *found)
 
-    rows = points.repeated("step", range(1, options.steps + 1)).frame
-    before = assign(rows, steps_back=2).select("month", "step", "vector", F.col("cluster_id").alias("before"))
-    traffic = (
-        assign(before, steps_back=1)
-        .groupBy("month", "step")
-        .agg(
-            squared_cost(F.sum("squared_distance")).alias("cost"),
-            F.expr("if(step = 1, NULL, count_if(cluster_id != before)) AS n_moved"),
-        )
-    )
+    def summary(step: int) -> Column:
+        n_moved = f"count_if(label_{step} != label_{step - 1})" if step > 1 else "bigint(NULL)"
+        cost = squared_cost(F.sum(f"squared_{step}"))
+        return F.struct(F.lit(step).alias("step"), cost.alias("cost"), F.expr(n_moved).alias("n_moved"))
+
+    traffic = labelled.groupBy("month").agg(F.inline(F.array(*map(summary, steps))))
     moves = (
-        trail.table()
-        .groupBy("month", F.col("after_step").alias("step"))
+        all_clusters(reduce(DataFrame.union, (models[step].packed.withColumn("step", F.lit(step)) for step in steps)))
+        .groupBy("month", "step")
         .agg(F.expr("cast(count_if(n_members = 0) AS int) AS n_empty"), F.max("shift").alias("max_shift"))
     )
     return traffic.join(moves, ["month", "step"])
