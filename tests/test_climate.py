@@ -1,15 +1,18 @@
 """Climate summaries, quality checks and the search for pleasant weather, on cases worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from diurnal.operators import climate, pleasant, quality
 from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.cluster_analysis import silhouettes
+from diurnal.queries.readings import reconcile_feed_with_archive
 from diurnal.queries.tables import MILD
+from diurnal.sources.feed import FEED_SCHEMA
+from diurnal.sources.lines import parse_observations
 from tests import rows
-from tests.odd_tables import line
+from tests.odd_tables import LARGEST, line
 
 
 def test_a_median_resists_spikes_and_floors_between_two_values(spark):
@@ -54,3 +57,48 @@ def test_silhouettes_of_lone_members_and_lone_clusters(spark):
     found = silhouettes(assign_nearest(rows.flat_profiles(spark, {1: [0, 2, 10], 2: [1, 2]}), model))
     scores = [score for *_, score in rows.tuples(found)]
     assert scores == [pytest.approx((1 - 4 / 100 + 1 - 4 / 64) / 2), 0, None]
+
+
+def test_a_departure_is_the_exact_gap_between_two_floored_means(spark):
+    temps = [("a", 2015, 1), ("a", 2016, 0), ("a", 2016, 0), ("none", 2015, 9999.9)]
+    temps += [("wild", 2015, LARGEST), *[("wild", 2016, f"-{LARGEST}")] * 2]
+    observations = rows.observations(spark, [line(station, f"{year}0115_7", x) for station, year, x in temps])
+    found = rows.tuples(climate.yearly_departures(observations), "station_id", "year", "temp_departure")
+    assert [gap for *_, gap in found] == rows.decimals(0.6667, -0.3333, None, "133333333.3332", "-66666666.6666")
+
+
+def test_subtotals_are_means_over_lines_and_count_a_station_once(spark):
+    texts = [line("a", "20150115_7", 0), line("b", "20150115_7", 0), line("a", "20160115_12", 10), line(time="x")]
+    found = rows.tuples(climate.network_rollup(rows.observations(spark, texts)).drop("avg_dew_point", "avg_wind_speed"))
+    totals = {tuple(row[:3]): list(row[3:]) for row in found}
+    assert len(totals) == 14
+    assert totals[0, 0, "all"] == totals[0, 1, "all"] == rows.decimals(3, 2, 3.3333)
+    assert totals[2015, 0, "S1"] == [2, 2, 0] and totals[0, 1, "S2"] == [1, 1, 10]
+
+
+def test_coverage_counts_undated_lines_but_not_their_days(spark):
+    texts = [line(time=time) for time in ("20150131_7", "20150131_7", "20160131_8", "20160132_7")]
+    found = quality.month_coverage(rows.observations(spark, [*texts, line(time="20160101_12", dew=9999.9, wind=999.9)]))
+    january, *others = rows.tuples(found.drop("station_id"))
+    assert january == (1, 5, 2, 3, ["S3", "S4"], 2)
+    assert others == [(month, 0, 0, 0, ["S1", "S2", "S3", "S4"], 0) for month in range(2, 13)]
+
+
+def test_a_file_is_described_by_its_valid_lines_only(spark):
+    texts = [line("a", "20150115_7", 9999.9), line("b", "20170230_7", wind=999.9), line("c", "20190101_x", 9999.9), ""]
+    lines = rows.table(spark, [*(("mixed", x) for x in texts), ("junk", "x")], "source_file string, raw_line string")
+    assert rows.tuples(quality.file_quality(parse_observations(lines))) == [
+        ("junk", 1, 0, 0, 0, 0, 0, 0, None, None),
+        ("mixed", 4, 2, 1, 2, 1, 0, 1, date(2015, 1, 15), date(2015, 1, 15)),
+    ]
+
+
+def test_archive_and_feed_are_compared_by_their_last_word_on_each_hour(spark, tmp_path):
+    archive = [("20200701_1", 9), ("20200701_1", 1), ("20200701_2", 2), ("20200701_3", 3), ("20200630_4", 4)]
+    rows.lines(spark, [line("a", time, x, 9999.9, 0) for time, x in archive]).write.parquet(f"{tmp_path}/obs_lines.parquet")
+    feed = [
+        (message_id, "a", datetime(2020, 7, 1, hour, 30), datetime(2020, 7, day), *rows.decimals(x, None, 0))
+        for message_id, (hour, day, x) in enumerate([(1, 2, 1), (2, 3, 9), (2, 2, 2), (4, 2, 4), (5, 2, 5)])
+    ]
+    rows.table(spark, feed, FEED_SCHEMA).write.parquet(f"{tmp_path}/obs_feed.parquet")
+    assert rows.tuples(reconcile_feed_with_archive(spark, str(tmp_path))) == [("a", 1, 1, 1, 2)]
