@@ -35,6 +35,11 @@ def year_month(time: Column) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def year_month_day(time: Column) -> Column:
+    """The date as one sortable number, such as 20200731."""
+    return year_month(time) * 100 + F.day(time)
+
+
 def hour_number(day: Column, hour: Column) -> Column:
     """Hours since the start of 1970."""
     return F.unix_date(day).cast("bigint") * 24 + hour

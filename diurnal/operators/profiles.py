@@ -10,9 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.functions.exact import floored_mean, or_zero
+from diurnal.functions.exact import or_zero
 from diurnal.operators.totals import Empty, added_totals, measure_totals, with_means
-from diurnal.weather import MEAN_NAMES, MEASURE_NAMES, MONTHS, PROFILE_KEY, SECTION_KEY, SECTIONS
+from diurnal.weather import MEAN_NAMES, MONTHS, PROFILE_KEY, SECTION_KEY, SECTIONS
 
 Incomplete = Literal["drop", "zero", "error"]
 
@@ -45,19 +45,6 @@ def build_profiles(observations: DataFrame, keys: Sequence[str] = PROFILE_KEY, e
     return profiles_from_totals(measure_totals(observations, (*keys, "section")), keys, empty)
 
 
-def running_profiles(observations: DataFrame, keys: Sequence[str] = PROFILE_KEY) -> DataFrame:
-    """The complete profiles with their `n_observations`, in the single aggregation that an updating stream allows."""
-    values = _by_section(MEASURE_NAMES)
-    totals = observations.groupBy(*keys).agg(
-        F.count("*").alias("n_observations"),
-        _is_complete(),
-        F.array(*(F.expr(f"sum({value})") for value in values)).alias("sums"),
-        F.array(*(F.expr(f"count({value})") for value in values)).alias("counts"),
-    )
-    features = F.zip_with("sums", "counts", lambda total, count: or_zero(floored_mean(total, count)))
-    return totals.where("is_complete").select(*keys, "n_observations", features.alias("features"))
-
-
 def resolve_incomplete(profiles: DataFrame, incomplete: Incomplete = "drop") -> DataFrame:
     """Make profiles fit for clustering: `drop` incomplete ones, fill their gaps with `zero`, or raise an `error`."""
     if incomplete == "drop":

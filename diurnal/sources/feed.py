@@ -3,10 +3,6 @@
 The functions work alike on a stored feed and on a stream.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,33 +14,30 @@ FEED_SCHEMA = f"""message_id bigint, station_id string, observed_at timestamp_nt
 
 # Of several messages about one moment, the greatest in this order is the current one.
 VERSION_ORDER = ("received_at", "message_id")
+USABLE = "station_id IS NOT NULL AND observed_at IS NOT NULL"
 
 
 def label_messages(feed: DataFrame) -> DataFrame:
     """Messages that name a station and a time, as observations. Redelivered copies are still there."""
-    usable = feed.where("station_id IS NOT NULL AND observed_at IS NOT NULL")
+    usable = feed.where(USABLE)
     timed = usable.withColumns({"obs_date": F.col("observed_at").cast("date"), "hour": F.hour("observed_at")})
     return with_day_section(with_month(mask_missing(timed)))
 
 
 def drop_redelivered(messages: DataFrame) -> DataFrame:
-    """Keep one row per `message_id`. A correction has an id of its own and stays.
+    """Keep one row per message. A correction has an id of its own and stays. A stream must run in update mode.
 
-    Copies are equal in every column, so a batch can aggregate them away before it shuffles. A stream remembers
-    the ids it has seen, and has no such first step of its own; without one, a message that is sent over and
-    over would swamp a single task.
+    Copies are equal in every column, so each task aggregates them away before the shuffle, and a message that is sent
+    over and over swamps nobody. A stream's `dropDuplicates` has no such first step. So a stream also aggregates: it
+    remembers when the first and the last batch with each message began, and a message is new while those are the same.
     """
     if not messages.isStreaming:
         return messages.distinct()
-    return messages.mapInArrow(_drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
+    stamped = messages.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*messages.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def feed_observations(feed: DataFrame) -> DataFrame:
     """One observation per usable message."""
     return label_messages(drop_redelivered(feed))
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
-        yield batch.take(first_rows)

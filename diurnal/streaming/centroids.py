@@ -1,65 +1,89 @@
 """Centroids that follow the live feed: mini-batch k-means with forgetting, for each month by itself."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from diurnal.functions.times import year_month
 from diurnal.functions.vectors import from_vector, to_vector
 from diurnal.operators.assignment import Centroids, assign_nearest
-from diurnal.operators.kmeans import update_centroids
 from diurnal.operators.observations import dated
-from diurnal.operators.profiles import running_profiles
-from diurnal.scratch import materialize
+from diurnal.operators.points import with_vector
+from diurnal.operators.profiles import profiles_from_totals
+from diurnal.operators.totals import measure_totals
 from diurnal.sources.centroids import CENTROID_SCHEMA
 from diurnal.sources.feed import feed_observations
 from diurnal.streaming.job import StreamJob, is_due, taken
+from diurnal.streaming.running import SECTION_TOTALS_SCHEMA, add_once
+from diurnal.weather import PROFILE_WIDTH
 
-# The centroids that the job starts from count as much as this many profiles.
+# The centroids that the job starts from count as much as this many stations.
 STARTING_WEIGHT = 10.0
 
+STATION_MONTH = ["year", "month", "station_id"]
+
 
 class OnlineCentroids(StreamJob):
-    """After each batch, moves the stored centroids toward the profiles that the batch completed or changed.
+    """After each batch, moves the stored centroids toward that batch's readings.
 
-    Profiles are kept per station, year and month. Each pulls on its nearest centroid, which becomes the mean of its
-    old position, counted by its `weight`, and those profiles. Whenever a month gets news, its weights first shrink
-    by `decay`, so old readings fade, while a month out of season keeps what it has learnt.
+    A station's running profile of the year and month chooses its cluster, by the features that it has so far. What
+    pulls on the centroid are only the station's means within the batch, so a reading enters once. Each feature of a
+    centroid becomes the mean of those pulls and of its old value, counted by its entry in `weights`. Whenever a month
+    gets news, its weights first shrink by `decay`. So old readings fade, while a month out of season keeps what it
+    has learnt.
 
     `centroids` only fills a new store. `load_centroids` can read the store's folder at any time.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, centroids: DataFrame, decay: float = 0.8) -> None:
         if not 0 <= decay <= 1:
             raise ValueError(f"decay must be between 0 and 1, not {decay}")
         super().__init__(spark, path)
         self.decay = decay
-        self.store = self._table("centroids", f"{CENTROID_SCHEMA}, weight double, n_profiles bigint")
+        period = year_month(F.make_date("year", "month", F.lit(1)))
+        self.totals = self._table("totals", f"year int, {SECTION_TOTALS_SCHEMA}", period)
+        self.store = self._table("centroids", f"{CENTROID_SCHEMA}, weights array<double>, n_profiles bigint")
         if not self.store.exists:
-            self.store.overwrite(centroids.withColumns({"weight": F.lit(STARTING_WEIGHT), "n_profiles": F.lit(0)}))
+            unmoved = {"weights": F.lit([STARTING_WEIGHT] * PROFILE_WIDTH), "n_profiles": F.lit(0)}
+            self.store.overwrite(centroids.withColumns(unmoved))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return running_profiles(dated(feed_observations(arrivals)), ("year", "month", "station_id"))
+        return dated(feed_observations(arrivals))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        profiles = materialize(rows)
+        keys = (*STATION_MONTH, "section")
+        added, current = add_once(self.totals, measure_totals(rows, keys), keys, batch)
         if not is_due(self.store, batch):
             return
         stored = self.store.read()
-        pulls = update_centroids(assign_nearest(profiles, Centroids.from_table(stored)))
-        clusters = stored.join(pulls, ["month", "cluster_id"], "left").fillna(0, ["n_members"])
-
-        n_new = F.col("n_members")
-        has_news = F.sum(n_new).over(Window.partitionBy("month")) > 0
-        weighed = clusters.withColumn("weight", F.col("weight") * F.when(has_news, self.decay).otherwise(1) + n_new)
-        share = n_new / F.col("weight")
-        pulled = F.zip_with(to_vector("centroid"), "vector", lambda old, new: old + F.floor((new - old) * share))
-        moved = {
-            "centroid": F.when(n_new > 0, from_vector(pulled)).otherwise(F.col("centroid")),
-            "n_profiles": F.col("n_profiles") + n_new,
-        }
-        self.store.overwrite(weighed.withColumns(moved), taken(batch))
+        running = profiles_from_totals(current.join(added, STATION_MONTH, "left_semi"), STATION_MONTH, "null")
+        chosen = assign_nearest(running, Centroids.from_table(stored)).select(*STATION_MONTH, "cluster_id")
+        news = with_vector(profiles_from_totals(added, STATION_MONTH, "null")).where("array_max(vector) IS NOT NULL")
+        self.store.overwrite(self._pulled(stored, news.join(chosen, STATION_MONTH)), taken(batch))
 
     def result(self) -> DataFrame:
-        """Each centroid with its current `weight` and the `n_profiles` that have pulled on it in all."""
+        """Each centroid with the current `weights` of its features, and the `n_profiles` that have pulled on it."""
         return self.store.read()
+
+    def _pulled(self, stored: DataFrame, news: DataFrame) -> DataFrame:
+        features = [F.col("vector")[i].cast("double") for i in range(PROFILE_WIDTH)]
+        pulls = news.groupBy("month", "cluster_id").agg(
+            F.count("*").alias("n_new"),
+            F.array(*map(F.avg, features)).alias("means"),
+            F.array(*map(F.count, features)).alias("counts"),
+        )
+        has_news = F.count("n_new").over(Window.partitionBy("month")) > 0
+        clusters = stored.join(pulls, ["month", "cluster_id"], "left")
+        clusters = clusters.withColumn("kept", F.when(has_news, self.decay).otherwise(1))
+
+        def weigh(old: Column, i: Column) -> Column:
+            return old * F.col("kept") + F.coalesce(F.get("counts", i), F.lit(0))
+
+        def move(old: Column, i: Column) -> Column:
+            share = F.try_divide(F.get("counts", i), F.get("weights", i))
+            return old + F.coalesce(F.round((F.get("means", i) - old) * share).cast("bigint"), F.lit(0))
+
+        moved = {
+            "centroid": from_vector(F.transform(to_vector("centroid"), move)),
+            "n_profiles": F.col("n_profiles") + F.coalesce("n_new", F.lit(0)),
+        }
+        return clusters.withColumn("weights", F.transform("weights", weigh)).withColumns(moved)

@@ -1,7 +1,8 @@
 """One final summary per station and day.
 
-A message is late if it is received more than a fixed time after it was observed. So once the feed's clock, its
-latest `received_at`, is that far past the end of a day, nothing can change the day any more.
+A message is late if it is received more than a fixed time after it was observed. So once the feed's clock is that far
+past the end of a day, nothing can change the day any more. The clock is the latest `received_at` up to which all
+messages have been read.
 
 A watermark would not do here. It follows `observed_at`, which one message from a station with a wrong clock can
 push ahead, it judges lateness by how messages happen to be batched, and it drops rows without a trace.
@@ -9,68 +10,104 @@ push ahead, it judges lateness by how messages happen to be batched, and it drop
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from diurnal.frames import conform
 from diurnal.functions.times import hour_number, second_number
 from diurnal.operators.totals import counted_totals, with_means
-from diurnal.scratch import materialize_measured
-from diurnal.sources.feed import FEED_SCHEMA, label_messages
+from diurnal.scratch import materialize, materialize_measured
+from diurnal.sources.feed import FEED_SCHEMA, USABLE, drop_redelivered, label_messages
+from diurnal.sources.files import Folder
 from diurnal.streaming.job import StreamJob, append_once, is_due, taken
 from diurnal.weather import MEANS_SCHEMA
 
 CLOCK_MARK = "clock"
 BEFORE_ALL_TIME, AFTER_ALL_TIME = -(2**62), 2**62
 
+# Spark and Hadoop keep this folder in their target until all files of a write are in place.
+UNFINISHED_DELIVERY = "_temporary"
+
 SUMMARY_SCHEMA = f"""station_id string, obs_date date, n_observations bigint,
     min_temp decimal(12,4), max_temp decimal(12,4), {MEANS_SCHEMA}"""
 
 
 class DailySummaries(StreamJob):
-    """Appends each station-day to `days` once, when it is final. Files must arrive in order of `received_at`.
+    """Appends each station-day to `days` once, when it is final.
+
+    Deliveries must arrive in order of `received_at`. The files of one delivery may overlap and be read in any batches:
+    `files` notes when each unread one begins, and the clock waits there.
 
-    Only the messages of the few days still open are kept, in `waiting`. Messages that do not count go to
-    `set_aside`, with the `reason` that they are `late`, or that they reached the job with their `day_closed`,
-    as a copy delivered long after the original does.
+    The messages of the few days still open are kept in `waiting`. Those that do not count go to `set_aside`, once and
+    unchanged, with the `reason` that they are `late`, or that they came out of order and found their `day_closed`.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, path)
         self.days = self._table("days", SUMMARY_SCHEMA)
-        self.waiting = self._table("waiting", f"{FEED_SCHEMA}, obs_date date")
+        self.waiting = self._table("waiting", FEED_SCHEMA)
         self.set_aside = self._table("set_aside", f"{FEED_SCHEMA}, reason string")
+        self.files = self._table("files", "file_name string, unread_from bigint")
         self.late_after_hours = late_after_hours
+        self._inbox: str | None = None
+
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        self._inbox = inbox
+        return super().read(reader, inbox)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return conform(label_messages(arrivals), self.waiting.schema)
+        """The new usable messages, and for each file that they came in a row with nothing but its name."""
+        names = arrivals.select("_metadata.file_name")
+        return drop_redelivered(arrivals.where(USABLE).unionByName(names, allowMissingColumns=True))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        rows, seen = materialize_measured(
+            rows.unionByName(self.waiting.read(), allowMissingColumns=True), latest=second_number(F.max("received_at"))
+        )
         # `waiting` changes last, so a batch that is offered again starts from the same messages and clock.
         if not is_due(self.waiting, batch):
             return
-        clock = self.waiting.marks.get(CLOCK_MARK, BEFORE_ALL_TIME)
+        if is_due(self.files, batch):
+            self._advance_clock(rows.select("file_name").dropna(), seen["latest"], batch)
+        earlier, clock = self.waiting.marks.get(CLOCK_MARK, BEFORE_ALL_TIME), self.files.marks[CLOCK_MARK]
+
         is_late = F.expr(f"received_at > observed_at + INTERVAL {self.late_after_hours:d} HOURS")
-        reason = F.when(is_late, "late").when(self._is_final(clock), "day_closed")
-        messages, seen = materialize_measured(
-            rows.union(self.waiting.read()).distinct().withColumn("reason", reason),
-            clock=F.greatest(second_number(F.max("received_at")), F.lit(clock)),
-        )
-        counted, is_final = messages.where("reason IS NULL"), self._is_final(seen["clock"])
+        reason = F.when(is_late, "late").when(self._is_final(earlier), "day_closed")
+        messages = rows.where("file_name IS NULL").withColumn("reason", reason)
+        counted = messages.where("reason IS NULL")
         append_once(self.set_aside, messages.where("reason IS NOT NULL"), batch)
-        append_once(self.days, summarize_days(counted.where(is_final)), batch)
-        self.waiting.overwrite(counted.where(~is_final), {**taken(batch), CLOCK_MARK: seen["clock"]})
+        append_once(self.days, summarize_days(label_messages(counted.where(self._is_final(clock)))), batch)
+        self.waiting.overwrite(counted.where(~self._is_final(clock)), {**taken(batch), CLOCK_MARK: clock})
 
     def close(self) -> None:
         """Declare the feed ended and publish the days that are still open. Call it while the stream is stopped."""
         ended = {CLOCK_MARK: AFTER_ALL_TIME}
         if self.days.marks.get(CLOCK_MARK) != AFTER_ALL_TIME:
-            self.days.append(summarize_days(self.waiting.read()), ended)
+            self.days.append(summarize_days(label_messages(self.waiting.read())), ended)
         self.waiting.replace(self.waiting.partitions, self.waiting.read(partitions=()), ended)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
+    def _advance_clock(self, just_read: DataFrame, latest: int | None, batch: int) -> None:
+        """Note which files are unread, together with the clock that follows, so that a retry finds the same clock."""
+        is_arriving = Folder(self.spark, self._inbox).exists(UNFINISHED_DELIVERY)
+        listed = self.spark.read.format("binaryFile").load(self._inbox).select("_metadata.file_name", "path")
+        known = self.files.read().join(just_read, "file_name", "left_anti")
+        known = materialize(known.unionByName(just_read, allowMissingColumns=True))
+        unknown = [file.path for file in listed.join(known, "file_name", "left_anti").toLocalIterator()]
+        arrivals = self.spark.read.schema(FEED_SCHEMA).parquet(*unknown).select("_metadata.file_name", "received_at")
+        backlog = arrivals.groupBy("file_name").agg(second_number(F.min("received_at")).alias("unread_from"))
+        files, unread = materialize_measured(
+            known.join(listed, "file_name", "left_semi").unionByName(backlog), start=F.min("unread_from")
+        )
+
+        clock = self.waiting.marks.get(CLOCK_MARK, BEFORE_ALL_TIME)
+        if latest is not None and not is_arriving:
+            clock = max(clock, latest if unread["start"] is None else min(latest, unread["start"]))
+        self.files.overwrite(files, {**taken(batch), CLOCK_MARK: clock})
+
     def _is_final(self, clock: int) -> Column:
-        return hour_number(F.col("obs_date"), F.lit(24 + self.late_after_hours)) * 3600 <= clock
+        return hour_number(F.col("observed_at").cast("date"), F.lit(24 + self.late_after_hours)) * 3600 <= clock
 
 
 def summarize_days(observations: DataFrame) -> DataFrame:

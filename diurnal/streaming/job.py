@@ -30,9 +30,10 @@ class StreamJob(ABC):
     After a failure Spark offers the unfinished batch again under the same number. Tables record that number
     together with the batch's rows, so each of them takes it once. The checkpoint and the tables therefore belong
     together: to start over, use a new `path`.
-    """
 
-    output_mode = "append"
+    State is kept in as many stores as `spark.sql.shuffle.partitions` says at the first start. The checkpoint fixes that
+    number, so choose it for the size that the feed will reach.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -61,13 +62,12 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.transform(self.read(reader, inbox))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.path}/checkpoint")
         )
-        # A query copies the session's settings when it starts, and keeps one store of state per shuffle partition.
-        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, STATE_DEFAULTS | one_per_core):
+        # A query copies the session's settings when it starts.
+        with _unless_set(self.spark, STATE_DEFAULTS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:

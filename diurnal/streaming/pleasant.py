@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diurnal.frames import conform, latest_per_key
-from diurnal.functions.times import hour_number, year_month
+from diurnal.functions.times import hour_number, year_month, year_month_day
 from diurnal.operators.pleasant import Comfort, pleasant_stations
 from diurnal.operators.totals import TOTAL_NAMES, TOTALS_SCHEMA, add_totals, measure_totals, with_means
 from diurnal.scratch import materialize, materialize_measured
@@ -20,13 +20,14 @@ class LivePleasantStations(StreamJob):
     """Keeps the `listed` pleasant months of each station and year, where a correction replaces the earlier reading.
 
     A batch looks up the versions that it replaces in `readings`, takes them out of the `totals` and puts the new
-    ones in. `readings` is only appended to, so a batch writes its own rows and the station totals of its months.
+    ones in. `readings` is stored by day and only appended to. So a batch reads the days that it is about, and writes
+    its own rows and the station totals of its months.
     """
 
     def __init__(self, spark: SparkSession, path: str, comfort: Comfort) -> None:
         super().__init__(spark, path)
         key, period = "station_id string, year int, month int", year_month(F.make_date("year", "month", F.lit(1)))
-        self.readings = self._table("readings", FEED_SCHEMA, year_month(F.col("observed_at")), gather=False)
+        self.readings = self._table("readings", FEED_SCHEMA, year_month_day(F.col("observed_at")))
         self.totals = self._table("totals", f"{key}, {TOTALS_SCHEMA}", period)
         self.listed = self._table("listed", f"{key}, n_observations bigint, {MEANS_SCHEMA}", period)
         self.comfort = comfort
@@ -38,8 +39,9 @@ class LivePleasantStations(StreamJob):
         # `readings` changes last, so a batch that is offered again finds the same versions to replace.
         if not is_due(self.readings, batch):
             return
-        offered, months = self.readings.stage(latest_per_key(rows, READING_KEY, VERSION_ORDER))
-        changes = materialize(_replacements(offered, self.readings.read(months)))
+        offered, days = self.readings.stage(latest_per_key(rows, READING_KEY, VERSION_ORDER))
+        changes = materialize(_replacements(offered, self.readings.read(days)))
+        months = {day // 100 for day in days}
         if is_due(self.totals, batch):
             totals = add_totals(self.totals.read(months).unionByName(_signed_totals(changes)), MONTH_KEY)
             self.totals.replace(months, totals, taken(batch))

@@ -1,57 +1,68 @@
-"""Tables of running values. Spark keeps the aggregate as state, and each batch upserts only the rows that changed.
+"""Tables of running values, of which each batch rewrites only the parts that it changes.
 
 None of these has a watermark: days and years are pooled, so no group ever closes and no message is too late.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diurnal.frames import latest_per_key
 from diurnal.operators.assignment import Centroids, assign_nearest
 from diurnal.operators.pleasant import Comfort
-from diurnal.operators.profiles import running_profiles, section_totals
-from diurnal.operators.totals import with_means
+from diurnal.operators.profiles import profiles_from_totals, resolve_incomplete, section_totals
+from diurnal.operators.totals import TOTALS_SCHEMA, add_totals, with_means
 from diurnal.sources.feed import VERSION_ORDER, feed_observations, label_messages
-from diurnal.streaming.job import StreamJob, upsert_once
-from diurnal.weather import MEANS_SCHEMA, MEASURE_NAMES, MEASURES_SCHEMA, PROFILE_KEY, SECTION_KEY
+from diurnal.sources.versioned import VersionedTable
+from diurnal.streaming.job import StreamJob, is_due, taken, upsert_once
+from diurnal.weather import MEAN_NAMES, MEANS_SCHEMA, MEASURE_NAMES, MEASURES_SCHEMA, PROFILE_KEY, SECTION_KEY
 
+SECTION_TOTALS_SCHEMA = f"station_id string, month int, section string, {TOTALS_SCHEMA}, {MEANS_SCHEMA}"
+
+
+def add_once(table: VersionedTable, totals: DataFrame, keys: Sequence[str], batch: int) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's totals to a table of totals and means, unless it has them.
+
+    Returns the batch's totals, computed once, and the current rows of the partitions that they fall in.
+    """
+    added, partitions = table.stage(totals)
+    if is_due(table, batch):
+        both = table.read(partitions).drop(*MEAN_NAMES).unionByName(added)
+        table.replace(partitions, with_means(add_totals(both, keys), "zero"), taken(batch))
+    return added, table.read(partitions)
 
-class LiveSectionMeans(StreamJob):
-    """Keeps the three means of each station, month and section current."""
 
-    output_mode = "update"
+class LiveSectionMeans(StreamJob):
+    """Keeps the totals and the three means of each station, month and section current."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = f"station_id string, month int, section string, n_observations bigint, {MEANS_SCHEMA}"
-        self.means = self._table("means", schema, F.col("month"))
+        self.means = self._table("means", SECTION_TOTALS_SCHEMA, F.col("month"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return with_means(section_totals(feed_observations(arrivals)), "zero")
+        return feed_observations(arrivals)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_once(self.means, rows, SECTION_KEY, batch)
+        add_once(self.means, section_totals(rows), SECTION_KEY, batch)
 
     def result(self) -> DataFrame:
-        return self.means.read()
+        return self.means.read().select(*SECTION_KEY, "n_observations", *MEAN_NAMES)
 
 
-class LiveAssignments(StreamJob):
+class LiveAssignments(LiveSectionMeans):
     """Keeps each station-month's cluster current under fixed centroids, from the moment its profile is complete."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, centroids: Centroids) -> None:
         super().__init__(spark, path)
         schema = "month int, station_id string, n_observations bigint, cluster_id int, distance double"
         self.assignments = self._table("assignments", schema, F.col("month"))
         self.centroids = centroids
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return running_profiles(feed_observations(arrivals))
-
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_once(self.assignments, assign_nearest(rows, self.centroids), PROFILE_KEY, batch)
+        added, current = add_once(self.means, section_totals(rows), SECTION_KEY, batch)
+        profiles = resolve_incomplete(profiles_from_totals(current.join(added, list(PROFILE_KEY), "left_semi")))
+        upsert_once(self.assignments, assign_nearest(profiles, self.centroids), PROFILE_KEY, batch)
 
     def result(self) -> DataFrame:
         return self.assignments.read()
@@ -60,8 +71,6 @@ class LiveAssignments(StreamJob):
 class LatestConditions(StreamJob):
     """Keeps each station's latest reading that has all three measures, and whether it is pleasant."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, comfort: Comfort) -> None:
         super().__init__(spark, path)
         reading = f"message_id bigint, observed_at timestamp_ntz, {MEASURES_SCHEMA}"

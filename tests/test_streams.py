@@ -1,12 +1,15 @@
 """What the streaming jobs show between batches, and that crashes, copies and arrival order do no harm."""
 
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from diurnal.cli import main
+from diurnal.operators.climate import usual_values
 from diurnal.plans.stages import centroids_path
 from diurnal.queries import streams_sql
 from diurnal.queries.tables import MILD, Tables
@@ -14,12 +17,13 @@ from diurnal.sources.centroids import load_centroids, save_centroids
 from diurnal.sources.feed import FEED_SCHEMA
 from diurnal.sources.files import Folder
 from diurnal.sources.versioned import VersionedTable
+from diurnal.streaming.alerts import DepartureAlerts
 from diurnal.streaming.centroids import STARTING_WEIGHT, OnlineCentroids
-from diurnal.streaming.daily import DailySummaries
+from diurnal.streaming.daily import UNFINISHED_DELIVERY, DailySummaries
 from diurnal.streaming.ingest import LineIngest
 from diurnal.streaming.pleasant import LivePleasantStations, PleasantSpells
 from diurnal.streaming.replay import replay, split_by_arrival, split_in_order
-from diurnal.streaming.running import LiveSectionMeans
+from diurnal.streaming.running import LatestConditions, LiveAssignments, LiveSectionMeans
 from tests import rows
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import line
@@ -75,25 +79,63 @@ def restart_until_done(make_job, inbox) -> int:
     raise AssertionError("the job keeps failing")
 
 
-@pytest.mark.parametrize(
-    ("job_class", "settings", "statement"),
-    [
-        (LiveSectionMeans, (), streams_sql.FEED_SECTION_MEANS),
-        (LivePleasantStations, (MILD,), streams_sql.CORRECTED_PLEASANT_MONTHS),
-        (PleasantSpells, (MILD,), streams_sql.PLEASANT_SPELLS),
-    ],
-    ids=["means", "pleasant stations", "spells"],
-)
-def test_shuffled_overlapping_deliveries_and_crashes_change_nothing(
-    spark, odd_dir, path, inbox, monkeypatch, job_class, settings, statement
-):
-    feed = Tables(spark, odd_dir).read("obs_feed")
-    replay(job_class(spark, path, *settings), [feed.where("message_id % 3 != 0")], inbox)
+JOBS = {
+    "means": (lambda tables, path: LiveSectionMeans(tables.spark, path), streams_sql.FEED_SECTION_MEANS),
+    "assignments": (
+        lambda tables, path: LiveAssignments(tables.spark, path, tables.model()),
+        streams_sql.FEED_ASSIGNMENTS,
+    ),
+    "pleasant stations": (
+        lambda tables, path: LivePleasantStations(tables.spark, path, MILD),
+        streams_sql.CORRECTED_PLEASANT_MONTHS,
+    ),
+    "spells": (lambda tables, path: PleasantSpells(tables.spark, path, MILD), streams_sql.PLEASANT_SPELLS),
+    "conditions": (lambda tables, path: LatestConditions(tables.spark, path, MILD), streams_sql.LATEST_CONDITIONS),
+    "alerts": (
+        lambda tables, path: DepartureAlerts(tables.spark, path, usual_values(tables.observations())),
+        streams_sql.DEPARTURE_ALERTS,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_overlapping_deliveries_and_crashes_change_nothing(spark, odd_dir, path, inbox, monkeypatch, name):
+    tables, (make, statement) = Tables(spark, odd_dir), JOBS[name]
+    feed = tables.read("obs_feed")
+    replay(make(tables, path), [feed.where("message_id % 3 != 0")], inbox)
     feed.where("message_id % 3 != 1").write.mode("append").parquet(inbox)
     crash_after_every_commit(monkeypatch)
-    assert restart_until_done(lambda: job_class(spark, path, *settings), inbox) > 0
-    deliver(job_class(spark, path, *settings), inbox, *feed.take(200))
-    assert_same_table(job_class(spark, path, *settings).result(), run_sql(odd_dir, statement))
+    assert restart_until_done(lambda: make(tables, path), inbox) > 0
+    job = make(tables, path)
+    deliver(job, inbox, *feed.take(200))
+    assert_same_table(job.result(), run_sql(odd_dir, statement))
+
+
+def test_crashes_neither_repeat_nor_lose_a_line(spark, odd_dir, path, inbox, monkeypatch):
+    first, second = split_in_order(Tables(spark, odd_dir).read("obs_lines"), "line_id", 2)
+    replay(LineIngest(spark, path), [first], inbox)
+    second.write.mode("append").parquet(inbox)
+    crash_after_every_commit(monkeypatch)
+    assert restart_until_done(lambda: LineIngest(spark, path), inbox) == 2
+    assert_same_table(LineIngest(spark, path).result(), run_sql(odd_dir, streams_sql.INGESTED_LINES))
+
+
+def test_a_flooded_message_is_reduced_before_the_shuffle_and_without_python(spark, path, inbox, capsys):
+    rows.table(spark, [message(1, 0)] * 5000 + [message(2, 0)], FEED_SCHEMA).write.parquet(inbox)
+    job = LiveSectionMeans(spark, path)
+    query = job.start(inbox)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.rpartition("Exchange")[2] and not re.search("Arrow|Python|Pandas", plan)
+    assert rows.tuples(job.result(), "n_observations") == [(2,)]
+
+
+def test_the_number_of_state_stores_does_not_follow_the_cores(spark, path, inbox, monkeypatch):
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(DataStreamWriter, "start", lambda _: spark.conf.get("spark.sql.shuffle.partitions"))
+    Path(inbox).mkdir()
+    assert LiveSectionMeans(spark, path).start(inbox) == "200"
 
 
 def test_crashes_neither_repeat_nor_lose_a_day_or_a_late_message(spark, odd_dir, path, inbox, monkeypatch):
@@ -103,7 +145,7 @@ def test_crashes_neither_repeat_nor_lose_a_day_or_a_late_message(spark, odd_dir,
     replay(job, [first], inbox)
     second.write.mode("append").parquet(inbox)
     crash_after_every_commit(monkeypatch)
-    assert restart_until_done(lambda: DailySummaries(spark, path), inbox) == 3
+    assert restart_until_done(lambda: DailySummaries(spark, path), inbox) == 4
     job.close()
     job.close()
     assert_same_table(job.result(), run_sql(odd_dir, streams_sql.DAILY_SUMMARIES))
@@ -117,10 +159,37 @@ def test_a_day_is_published_as_soon_as_nothing_can_change_it(spark, path, inbox)
     assert job.result().isEmpty()
     deliver(job, inbox, message(1, 5), message(4, 23, received=71), message(5, 23, received=72))
     assert rows.tuples(job.result(), "obs_date", "n_observations") == [(date(2021, 3, 12), 2)]
-    deliver(job, inbox, message(1, 5))
+    deliver(job, inbox, message(1, 5), message(6, 5))
     job.close()
     assert [n for _, n in rows.tuples(job.result(), "obs_date", "n_observations")] == [2, 1, 1]
-    assert rows.tuples(job.set_aside.read(), "message_id", "reason") == [(1, "day_closed"), (5, "late")]
+    assert rows.tuples(job.set_aside.read(), "message_id", "reason") == [(5, "late"), (6, "day_closed")]
+
+
+def test_overlapping_files_that_are_read_one_by_one_close_no_day_early(spark, path, inbox):
+    for first_hour in (0, 1):
+        overlapping = [message(hour, hour) for hour in range(first_hour, 120, 2)]
+        rows.table(spark, overlapping, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    job = DailySummaries(spark, path)
+    job.catch_up(inbox, files_per_batch=1)
+    assert job.waiting.marks["batch"] == 1 and job.set_aside.read().isEmpty()
+    assert rows.tuples(job.result(), "day(obs_date)", "n_observations") == [(12, 24), (13, 24)]
+
+
+def test_no_day_closes_while_a_delivery_is_still_being_written(spark, path, inbox):
+    rows.table(spark, [message(1, 0), message(2, 100)], FEED_SCHEMA).write.parquet(inbox)
+    Path(inbox, UNFINISHED_DELIVERY).mkdir()
+    job = DailySummaries(spark, path)
+    job.catch_up(inbox)
+    assert job.result().isEmpty()
+    deliver(job, inbox, message(3, 1))
+    assert rows.tuples(job.result(), "n_observations") == [(2,)]
+
+
+def test_a_late_message_is_set_aside_once_and_unchanged(spark, path, inbox):
+    job, late = DailySummaries(spark, path), message(1, 0, received=49, values=(9999.9, None, 999.9))
+    deliver(job, inbox, late, late)
+    deliver(job, inbox, late)
+    assert rows.tuples(job.set_aside.read()) == [(*late, "late")]
 
 
 def test_corrections_put_stations_on_the_list_and_take_them_off(spark, path, inbox):
@@ -131,6 +200,20 @@ def test_corrections_put_stations_on_the_list_and_take_them_off(spark, path, inb
     assert rows.tuples(job.result(), "station_id", "n_observations", "avg_temp") == [("b", 1, 70), ("c", 1, 61)]
 
 
+def test_a_batch_reads_only_the_stored_readings_of_its_own_days(spark, path, inbox, monkeypatch):
+    job, hours_read = LivePleasantStations(spark, path, MILD), []
+    deliver(job, inbox, *(message(hour, hour) for hour in (1, 26, 51)))
+    read = job.readings.read
+
+    def watched(days):
+        hours_read.extend(rows.tuples(read(days), "message_id"))
+        return read(days)
+
+    monkeypatch.setattr(job.readings, "read", watched)
+    deliver(job, inbox, message(27, 27))
+    assert hours_read == [(26,)] and rows.tuples(job.result(), "n_observations") == [(4,)]
+
+
 def test_a_late_message_joins_two_spells_across_the_turn_of_a_month(spark, path, inbox):
     job, midnight = PleasantSpells(spark, path, MILD), 20 * 24
     deliver(job, inbox, message(1, midnight - 2), message(2, midnight + 4))
@@ -147,10 +230,23 @@ def test_centroids_follow_new_profiles_while_old_weight_fades(spark, path, inbox
         deliver(job, inbox, *day)
     # The first profile pulls against a weight of 5, to 1. The second pulls against 3, to 4.
     expected = [(3, 1, 4, 4, 2), (3, 2, 100, STARTING_WEIGHT / 4, 0), (4, 1, 0, STARTING_WEIGHT, 0)]
-    assert rows.tuples(job.result(), "month", "cluster_id", "centroid[0]", "weight", "n_profiles") == expected
+    assert rows.tuples(job.result(), "month", "cluster_id", "centroid[0]", "weights[0]", "n_profiles") == expected
     assert load_centroids(spark, f"{path}/centroids").count() == 3
 
 
+@pytest.mark.parametrize(("decay", "older", "newer"), [(0.5, 12.5, 25), (0, 0, 100)])
+def test_the_older_readings_of_one_station_fade_and_a_crash_changes_nothing(
+    spark, path, inbox, monkeypatch, decay, older, newer
+):
+    # Temperature has a signal in the first batch only, and dew point in the second. Wind is never measured.
+    job = OnlineCentroids(spark, path, rows.flat_centroids(spark, {3: [0]}), decay)
+    deliver(job, inbox, message(1, 6, values=(100, 0, None)))
+    rows.table(spark, [message(2, 30, values=(0, 100, None))], FEED_SCHEMA).write.mode("append").parquet(inbox)
+    crash_after_every_commit(monkeypatch)
+    assert restart_until_done(lambda: job, inbox) == 2
+    assert rows.tuples(job.result(), "centroid", "n_profiles") == [([older, newer, *[0] * 10], 2)]
+
+
 @pytest.mark.parametrize(("ids", "expected"), [([], []), ([7, 7], [[7, 7]]), ([-4, -1, 0, 5], [[-4], [-1, 0], [5]])])
 def test_deliveries_hold_every_row_once_and_in_order(spark, ids, expected):
     deliveries = split_in_order(rows.table(spark, [(i,) for i in ids], "id bigint"), "id", 3)
