@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.llm.batches import Columns, map_batches
@@ -25,7 +25,7 @@ CONTEXT_BYTES = 16
 
 
 def cluster_symbols(bigrams: DataFrame, n_symbols: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the counts `first, second, n` of distinct bigrams: each symbol's class, and the bigram counts of the classes.
+    """From the counts `first, second, n` of distinct bigrams: each symbol's class, and the classes' bigram counts.
 
     Symbols start dealt out over the classes in turn. Only proposed moves and class counts leave the executors.
     """
@@ -78,7 +78,7 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 def _contexts(bigrams: DataFrame, n_symbols: int) -> DataFrame:
     """One row per symbol with all its neighbours: at most `2 * n_symbols`, however frequent the symbol is."""
 
-    def side(symbol: str, neighbour: str, precedes: int):
+    def side(symbol: str, neighbour: str, precedes: int) -> Column:
         context = F.struct(F.col(neighbour).alias("neighbour"), F.lit(precedes).alias("precedes"), "n")
         return F.struct(F.col(symbol).alias("symbol"), context.alias("context"))
 

@@ -24,7 +24,9 @@ def leader_pairs(sets: DataFrame) -> DataFrame:
     merit = F.shiftleft((F.col("commonness") * 2**24).cast("bigint"), 32) + F.shiftrightunsigned(draw, 32)
     entries = sets.select("doc_id", merit.alias("merit"), draw.alias("draw"), F.explode("prefix").alias("token"))
     leaders = entries.groupBy("token").agg(
-        F.max_by("doc_id", "merit").alias("typical"), F.max("merit").alias("merit"), F.min_by("doc_id", "draw").alias("drawn")
+        F.max_by("doc_id", "merit").alias("typical"),
+        F.max("merit").alias("merit"),
+        F.min_by("doc_id", "draw").alias("drawn"),
     )
     best = F.array(F.max_by("typical", "merit"), F.min_by("drawn", F.xxhash64("drawn")))
     chosen = entries.select("doc_id", "token").join(leaders, "token").groupBy("doc_id").agg(best.alias("leaders"))
@@ -43,14 +45,14 @@ def open_pairs(sets: DataFrame, percent: int) -> DataFrame:
         entries.groupBy("token", "component")
         .count()
         .groupBy("token")
-        .agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("n_sets"), F.max("count").alias("most"))
+        .agg(*map(F.expr, ("max_by(component, count) AS largest", "sum(count) AS n_sets", "max(count) AS most")))
         .where("most < n_sets")
         .select("token", "largest", F.ceil(F.col("n_sets") / SETS_PER_BLOCK).alias("n_blocks"))
     )
     described = entries.join(buckets, "token").join(sets.select("doc_id", "size", "n_shared", "signature"), "doc_id")
     entries = materialize(described)
 
-    searching = entries.where("component != largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    searching = entries.where("component != largest").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
     searched = entries.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     once = F.expr("b.component = b.largest OR a.component < b.component")
     met = searching.alias("a").join(searched.alias("b"), ["token", "block"]).where(once & _may_link(percent))

@@ -27,4 +27,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every document with an edge to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "end"))
-    return ends.groupBy("end").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree")).where("is_high = 1 AND degree > 1").count() == 0
+    documents = ends.groupBy("end").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_unsettled"))
+    return documents.where("is_unsettled").count() == 0

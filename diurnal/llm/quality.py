@@ -39,7 +39,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 2**16, p
     are 0 if either table has no words.
     """
     grams = _ngram_buckets(trusted, n_buckets, True).unionByName(_ngram_buckets(raw, n_buckets, False))
-    counts = grams.groupBy("bucket").agg(F.count_if("trusted").alias("seen"), F.count_if(~F.col("trusted")).alias("raw"))
+    counts = grams.groupBy("bucket").agg(F.expr("count_if(trusted) AS seen"), F.expr("count_if(NOT trusted) AS raw"))
     all_buckets = Window.partitionBy()
     expected = F.col("raw") * F.try_divide(F.sum("seen").over(all_buckets), F.sum("raw").over(all_buckets))
     log_ratio = F.coalesce(F.log((F.col("seen") + prior) / (expected + prior)), F.lit(0.0))
@@ -60,12 +60,14 @@ def judge_quality(docs: DataFrame, log_ratios: list[float], rules: QualityRules
     | `kept`, `score` | the verdict, and the mean log ratio of its n-grams |
 
     A null or empty text measures and scores 0 and fails, a long one is read whole, and a score equal to the threshold
-    passes. Null ids and repeated rows pass through, an empty table gives an empty result, and other columns are ignored.
+    passes. Null ids and repeated rows pass through, an empty table gives an empty result, and other columns are
+    ignored.
     """
     # Spark folds this into one array constant; a literal per bucket would take minutes to plan.
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in log_ratios)), ",").cast("array<double>")
-    rows = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = rows.select("doc_id", F.inline(F.transform(F.array(_words()), lambda words: _measures(words, table, len(log_ratios)))))
+    measures = _bind(_words(), lambda words: _measures(words, table, len(log_ratios)))
+    rows = with_columns_once(docs.select("doc_id", text_or_empty().alias("text")), measures=measures)
+    rows = rows.select("doc_id", "measures.*")
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     verdict = {"base_failed": failed, "kept": ~failed & (F.col("score") >= rules.min_score)}

@@ -1,4 +1,4 @@
-"""Scoring toxicity by weak supervision (Ratner et al., "Data Programming: Creating Large Training Sets, Quickly", 2016).
+"""Toxicity by weak supervision (Ratner et al., "Data Programming: Creating Large Training Sets, Quickly", 2016).
 
 `voters` are lexicons and patterns that each give a noisy opinion of a text. `label_model` learns how accurate they are
 and how they depend on each other, and so gives each text a probability of being toxic. `classifier` trains a linear

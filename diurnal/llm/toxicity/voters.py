@@ -11,13 +11,15 @@ from diurnal.llm.toxicity.terms import STEM_LENGTHS, TermCounts, stem_length
 
 # Everyday English abuse by kind. Other languages and jargons are learned from labels.
 LEXICONS = {
-    "insults": "buffoon clown cretin dimwit dumb dumbass fool idiot idiots imbecile jerk loser losers moron morons stupid",
+    "insults": (
+        "buffoon clown cretin dimwit dumb dumbass fool idiot idiots imbecile jerk loser losers moron morons stupid"
+    ),
     "contempt": "despicable disgrace disgusting pathetic repulsive revolting sickening useless vile worthless",
     "dehumanising": "cockroaches degenerate filth garbage parasite parasites scum scumbag subhuman trash vermin",
     "profanity": "arsehole asshole bastard bitch bullshit crap damn dickhead fuck* shit shitty wanker",
 }
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)? (?:such |so |an? )*(?:dumb|fool|idiot|loser|moron|pathetic|stupid|ugly)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so |an? )*(?:dumb|fool|idiot|loser|moron|pathetic|stupid|ugly)",
     "threat": r"(?i)\b(?:(?:i'll|i will|gonna|going to) (?:beat|hurt|kill|shoot) you|kill yourself|drop dead)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|screw you|nobody (?:likes|wants) you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
@@ -30,7 +32,7 @@ MAX_VOTERS = 20
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon flags the texts with any of its terms, which spaces separate. A pattern (RE2) flags those it matches."""
+    """A lexicon flags the texts with any of its terms, which spaces separate. A pattern (RE2) flags its matches."""
 
     lexicons: Mapping[str, str]
     patterns: Mapping[str, str]
