@@ -13,12 +13,14 @@ from diurnal.operators.assignment import Centroids
 from diurnal.operators.climate import usual_values
 from diurnal.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from diurnal.operators.pleasant import Comfort
-from diurnal.plans import imports, pleasant, stages
+from diurnal.plans import imports, pleasant, reports, stages
 from diurnal.queries import clustering, models, neighbours, readings, stored_model
 from diurnal.queries import pleasant as pleasant_queries
+from diurnal.queries import reports as report_queries
 from diurnal.session import get_spark
 from diurnal.sources.centroids import load_centroids, scan_centroid_folder, write_centroid_folder
 from diurnal.sources.lines import line_observations, scan_lines
+from diurnal.sources.reports import scan_report
 from diurnal.streaming.alerts import DepartureAlerts
 from diurnal.streaming.centroids import OnlineCentroids
 from diurnal.streaming.daily import DailySummaries
@@ -41,6 +43,9 @@ POSITIONALS = {
     "lines": (str, "text file or folder of hourly observations"),
     "means": (str, "text folder of section means, as stage 1 writes it"),
     "profiles": (str, "text folder of profiles, as stage 2 writes it"),
+    "report": (str, "text folder of clusters, as stage 3 writes it"),
+    "report_id": (int, "number under which the report is filed"),
+    "tables": (str, "folder in which the job replaces its Parquet tables"),
     "prefix": (str, "start of the names of the output folders"),
     "table": (str, "Parquet folder to replace"),
     "quarantine": (str, "Parquet folder to replace with the unreadable input"),
@@ -54,7 +59,7 @@ POSITIONALS = {
 
 ANALYSES = {
     name: function
-    for topic in (readings, pleasant_queries, stored_model, clustering, neighbours, models)
+    for topic in (readings, pleasant_queries, stored_model, clustering, neighbours, models, report_queries)
     for name, function in inspect.getmembers(topic, inspect.isfunction)
     if function.__module__ == topic.__name__
 }
@@ -93,6 +98,7 @@ def build_parser() -> ArgumentParser:
     add(pleasant_clusters, "lines prefix first_year passes", _start_options, _comfort_options)
     add(ingest, "lines table quarantine")
     add(import_profiles, "profiles table quarantine")
+    add(import_report, "report report_id tables")
     add(import_centroids, "folder prefix")
     add(export_centroids, "prefix folder")
     add(analyse, "data_dir table", _analysis_choice)
@@ -162,6 +168,11 @@ def import_profiles(spark: SparkSession, args: Namespace) -> dict[str, int]:
     return _tally(imports.import_profiles(spark, args.profiles, args.table, args.quarantine))
 
 
+def import_report(spark: SparkSession, args: Namespace) -> dict[str, int]:
+    """Load a stage 3 report into typed tables of assignments and centroids."""
+    return _tally(reports.import_reports(scan_report(spark, args.report, args.report_id), args.tables))
+
+
 def import_centroids(spark: SparkSession, args: Namespace) -> dict[str, int]:
     """Make a folder of centroid files the stored centroids of a prefix."""
     files = scan_centroid_folder(spark, args.folder)

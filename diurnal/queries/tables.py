@@ -23,6 +23,7 @@ SCHEMAS = {
     "obs_feed": FEED_SCHEMA,
     "section_records": "section_key string, section_text string",
     "profile_records": "profile_key string, profile_text string",
+    "report_records": "record_id bigint, report_id bigint, report_key string, report_text string",
     "centroid_files": "file_name string, centroid_text string",
     "comfort_criteria": "criteria_id bigint, criteria_name string, "
     + ", ".join(f"{side}_{name} {VALUE_TYPE}" for name in MEASURE_NAMES for side in ("min", "max")),
@@ -52,6 +53,10 @@ class Tables:
         """A table of stage records as `key, text`."""
         return self.read(name).toDF("key", "text")
 
+    def report_records(self) -> DataFrame:
+        """The lines of earlier reports as `record_id, report_id, key, text`."""
+        return self.read("report_records").toDF("record_id", "report_id", "key", "text")
+
     def profiles(self) -> DataFrame:
         """The valid profile records, complete or not."""
         return readable_rows(decode_profiles(self.records("profile_records")), PROFILES).drop("line")

@@ -7,6 +7,8 @@
 Decoders keep every record and add a `status`, so that a job can set the bad ones aside.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def decode_clusters(records: DataFrame) -> DataFrame:
     halves = records.withColumn("_halves", F.split("text", "_", 2))
     decoded = with_columns_once(
         halves,
-        _key=_key_parts(MONTH_PATTERN, POSITIVE_PATTERN, POSITIVE_PATTERN),
+        _key=cluster_key_parts(),
         _values=F.when(F.array_size("_halves") == 2, parse_numbers(F.get("_halves", 0), PROFILE_WIDTH)),
     )
     return decoded.select(
@@ -120,11 +122,16 @@ def decode_clusters(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_clusters(report: DataFrame) -> DataFrame:
-    """A cluster report as records."""
+def encode_clusters(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A cluster report as records, with the columns named in `keep` beside them."""
     members = F.array_join(F.transform("stations", _checked_station), ",")
     text = F.concat_ws("_", print_numbers(F.col("centroid")), members)
-    return _records(report, ("month", "cluster_id", "n_stations"), text)
+    return _records(report, ("month", "cluster_id", "n_stations"), text, keep)
+
+
+def cluster_key_parts() -> Column:
+    """The month, cluster id and size in a report's `key`, as text; null if the key is anything else."""
+    return _key_parts(MONTH_PATTERN, POSITIVE_PATTERN, POSITIVE_PATTERN)
 
 
 def _key_parts(*patterns: str) -> Column:
@@ -142,5 +149,5 @@ def _checked_station(station_id: Column) -> Column:
     return F.when(matches(station_id, STATION_PATTERN), station_id).otherwise(F.raise_error(complaint))
 
 
-def _records(rows: DataFrame, key: tuple[Column | str, ...], text: Column) -> DataFrame:
-    return rows.select(F.concat_ws("_", *key).alias("key"), text.alias("text"))
+def _records(rows: DataFrame, key: tuple[Column | str, ...], text: Column, keep: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*keep, F.concat_ws("_", *key).alias("key"), text.alias("text"))

@@ -32,6 +32,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
     rows["obs_feed"] += _messages()
     rows["section_records"] += _section_records()
     rows["profile_records"] = _profile_records(rows["profile_records"])
+    rows["report_records"] += _report_records()
     rows["centroid_files"] = _centroid_files(rows["centroid_files"])
     rows["comfort_criteria"].append((-1, "wild", Decimal(500), Decimal(LARGEST), None, None, None, None))
     rows["comfort_criteria"].append((-2, "one point", *[Decimal(x) for x in (70, 70, 50, 50, 5, 5)]))
@@ -117,6 +118,22 @@ def _profile_records(records: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return records + [(f"6_odd{i}", text) for i, text in enumerate(texts)]
 
 
+def _report_records() -> list[tuple]:
+    centroid = profile_text(50, 40, 8)
+    keys = ["3_2147483648_1", "3_1_2147483648", "03_1_1", "3_1_0", "3_1", ""]
+    texts = [centroid, f"{centroid}_a_b", f"{centroid}_a\tb", f"{centroid}|1_a", "_a", "", f"{centroid}_a,b"]
+    lines = [(key, f"{centroid}_a") for key in keys] + [("3_1_1", text) for text in texts]
+    lines += [
+        ("3_1_6", f"{centroid}_copy1,copy2,copy1,{ASTRAL_ID},,A"),
+        ("3_1_1", f"{centroid}_copy3"),
+        ("3_2147483647_3", f"{centroid}_A,a,copy3"),
+        ("4_1_1", f"{centroid}_"),
+        ("5_1_2", f"{profile_text(LARGEST)}_wild1,wild2"),
+        ("5_2_2", f"{profile_text('99999999.9997')}_wild0,wild3"),
+    ]
+    return [(10**9 + i, -1, *entry) for i, entry in enumerate(lines)]
+
+
 def _centroid_files(files: list[tuple[str, str | None]]) -> list[tuple[str, str | None]]:
     """July keeps one centroid, and May gets five."""
     names = ["5_2147483648", "05_1", "5_0", "5_+4", "5_04", "5"]

@@ -14,6 +14,8 @@ from diurnal.queries import (
     pleasant_sql,
     readings,
     readings_sql,
+    reports,
+    reports_sql,
     steps,
     steps_sql,
     stored_model,
@@ -41,6 +43,9 @@ STATEMENTS = {
     jobs.upsert_hourly_readings: jobs_sql.CURRENT_HOURLY_READINGS,
     jobs.roll_period_table: jobs_sql.ROLLED_PERIOD_SUMMARIES,
     jobs.refresh_assignments: jobs_sql.REFRESHED_ASSIGNMENTS,
+    reports.import_cluster_report: reports_sql.IMPORTED_MEMBERS,
+    reports.audit_cluster_report: reports_sql.AUDITED_CLUSTERS,
+    reports.rerun_stored_reports_job: reports_sql.MOVES_BETWEEN_RUNS,
     readings.rejected_lines: readings_sql.REJECTED_LINES,
     readings.file_quality_report: readings_sql.FILE_QUALITY,
     readings.label_feed_readings: readings_sql.LABELLED_MESSAGES,
@@ -141,6 +146,8 @@ def test_result_equals_sql(run_query, odd_dir, query):
     readings.fill_missing_readings,
     pleasant.pleasant_by_criteria,
     stored_model.year_round_companions,
+    neighbours.close_station_pairs,
+    jobs.upsert_hourly_readings,
     streams.stream_departure_alerts,
     streams.stream_cluster_assignments,
 )
@@ -157,6 +164,7 @@ def test_result_is_the_same_without_ansi_mode(run_query, odd_dir, configure, que
 @each(
     jobs.station_clusters_job,
     jobs.merge_section_totals,
+    reports.rerun_stored_reports_job,
     pleasant.pleasant_sliding_periods,
     clustering.kmeans_until_stable,
     neighbours.density_clusters,
