@@ -99,7 +99,7 @@ def fit_toxicity_model(
     judged = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     judged = judged.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     draw = F.xxhash64("doc_id").alias("draw")
-    known = F.broadcast(materialize(judged.orderBy(draw).limit(options.max_examples)))
+    known = F.broadcast(materialize(_lowest_draws(judged.select("*", draw), options.max_examples).drop("draw")))
     texts = docs.select("doc_id", draw, text_or_empty().alias("text")).join(known, "doc_id", "left")
 
     _, learned = _study(_one_per_id(texts.where("label IS NOT NULL")), options.max_terms)
@@ -110,7 +110,7 @@ def fit_toxicity_model(
         posterior = pa.array(label_model.posterior(voters.vote(batch["text"])))
         return {"draw": batch["draw"], "text": batch["text"], "label": pc.coalesce(batch["label"], posterior)}
 
-    [last_draw] = docs.select(draw).orderBy("draw").limit(options.max_examples).agg(F.max("draw")).first()
+    [last_draw] = _lowest_draws(docs.select(draw), options.max_examples).agg(F.max("draw")).first()
     sample = _one_per_id(texts.where(F.col("draw") <= last_draw))
     labelled = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
     examples, terms = _study(labelled, options.max_terms)
@@ -144,6 +144,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(toxicity(model) < TOXIC_FROM)
 
 
+def _lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
+    """Draws are uniform, so a threshold lets only about twice the `limit` leave their tasks, however many there are."""
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(limit)
+
+
 def _one_per_id(texts: DataFrame) -> DataFrame:
     """A repeated id must not swell a sample."""
     return first_per_group(texts.select("draw", "text", "label"), ["draw"], ["text"], 1, "number").drop("number")
