@@ -45,7 +45,7 @@ POSITIONALS = {
     "profiles": (str, "text folder of profiles, as stage 2 writes it"),
     "report": (str, "text folder of clusters, as stage 3 writes it"),
     "report_id": (int, "number under which the report is filed"),
-    "tables": (str, "folder in which the job replaces its Parquet tables"),
+    "tables": (str, "folder for the job's tables"),
     "prefix": (str, "start of the names of the output folders"),
     "table": (str, "Parquet folder to replace"),
     "quarantine": (str, "Parquet folder to replace with the unreadable input"),
@@ -170,7 +170,7 @@ def import_profiles(spark: SparkSession, args: Namespace) -> dict[str, int]:
 
 def import_report(spark: SparkSession, args: Namespace) -> dict[str, int]:
     """Load a stage 3 report into typed tables of assignments and centroids."""
-    return _tally(reports.import_reports(scan_report(spark, args.report, args.report_id), args.tables))
+    return _tally(reports.ReportImport(spark, args.tables).run(scan_report(spark, args.report, args.report_id)))
 
 
 def import_centroids(spark: SparkSession, args: Namespace) -> dict[str, int]:

@@ -1,47 +1,55 @@
-"""Jobs on the stored reports of earlier runs. Each replaces its own Parquet tables below a folder."""
+"""Jobs on the stored reports of earlier runs. Each run replaces the content of the job's tables below a folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from diurnal.operators.kmeans import KMeansOptions
 from diurnal.operators.report import cluster_report
 from diurnal.operators.revision import compare_runs, recluster
 from diurnal.scratch import cached
+from diurnal.sources.centroids import CENTROID_SCHEMA
 from diurnal.sources.records import encode_clusters
-from diurnal.sources.reports import REPORT_CLUSTER, StoredReports
+from diurnal.sources.reports import StoredReports
 from diurnal.sources.stage_tables import record_line
+from diurnal.sources.versioned import VersionedTable
 
-OUTCOME_COLUMNS = ("record_id", "member_position", "report_id", "status", "month", "cluster_id", "station_id")
+MEMBER_SCHEMA = """record_id bigint, member_position int, report_id bigint, status string,
+    month int, cluster_id int, station_id string"""
+REPORT_CENTROID_SCHEMA = f"report_id bigint, {CENTROID_SCHEMA}"
 
 
-def import_reports(records: DataFrame, folder: str) -> DataFrame:
-    """Turn report records into the tables `assignments`, `centroids` and `quarantine`.
+class ReportImport:
+    """Turns report records into typed `assignments` and `centroids`.
 
-    The quarantine takes the invalid records with their text, and the stations that two clusters claim. Returns
-    `OUTCOME_COLUMNS` as read back: a row per member of a valid record, and one at position 0 per invalid record.
+    The `quarantine` takes the invalid records with their text, and the stations that two clusters claim.
     """
-    reports = StoredReports.of(records)
-    _replace(reports.clusters(), f"{folder}/centroids")
-    invalid = reports.invalid().selectExpr("*", "0 AS member_position")
-    with cached(reports.members()) as members:
-        assignments = _replace(members.where("status = 'ok'").drop("status"), f"{folder}/assignments")
-        refused = members.where("status != 'ok'").unionByName(invalid, allowMissingColumns=True)
-        quarantine = _replace(refused, f"{folder}/quarantine")
-    accepted = assignments.selectExpr("*", "'ok' AS status")
-    return accepted.unionByName(quarantine, allowMissingColumns=True).select(*OUTCOME_COLUMNS)
 
-
-def rerun_reports(records: DataFrame, profiles: DataFrame, folder: str, passes: int = 5) -> DataFrame:
-    """Cluster each report's stations again from the bucket start, on their complete `profiles`, and `compare_runs`.
-
-    The table `centroids` gets the new centroids, and `stage3` the new report lines, each with its `report_id`.
-    """
-    clustering = recluster(StoredReports.of(records), profiles, KMeansOptions(passes=passes, init="bucket"))
-    _replace(clustering.centroids.table().select(*REPORT_CLUSTER, "centroid"), f"{folder}/centroids")
-    lines = encode_clusters(cluster_report(clustering), keep=["report_id"])
-    _replace(lines.select("report_id", record_line().alias("line")), f"{folder}/stage3")
-    return compare_runs(clustering)
-
-
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.assignments = VersionedTable(spark, f"{folder}/assignments", MEMBER_SCHEMA)
+        self.centroids = VersionedTable(spark, f"{folder}/centroids", REPORT_CENTROID_SCHEMA)
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{MEMBER_SCHEMA}, key string, text string")
+
+    def run(self, records: DataFrame) -> DataFrame:
+        """Returns, as read back, a row per member of each valid record and one at position 0 per invalid record."""
+        reports = StoredReports.of(records)
+        self.centroids.overwrite(reports.clusters())
+        invalid = reports.invalid().selectExpr("*", "0 AS member_position")
+        with cached(reports.members()) as members:
+            self.assignments.overwrite(members.where("status = 'ok'"))
+            self.quarantine.overwrite(members.where("status != 'ok'").unionByName(invalid, allowMissingColumns=True))
+        return self.assignments.read().unionByName(self.quarantine.read().drop("key", "text"))
+
+
+class ReportRerun:
+    """Clusters each report's stations again from the bucket start, keeping the new `centroids` and report `lines`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.centroids = VersionedTable(spark, f"{folder}/new_centroids", REPORT_CENTROID_SCHEMA)
+        self.lines = VersionedTable(spark, f"{folder}/new_lines", "report_id bigint, line string")
+
+    def run(self, records: DataFrame, profiles: DataFrame, passes: int = 5) -> DataFrame:
+        """Returns `compare_runs` for the stations that are among the complete `profiles`."""
+        clustering = recluster(StoredReports.of(records), profiles, KMeansOptions(passes=passes, init="bucket"))
+        self.centroids.overwrite(clustering.centroids.table())
+        report = encode_clusters(cluster_report(clustering), keep=["report_id"])
+        self.lines.overwrite(report.withColumn("line", record_line()))
+        return compare_runs(clustering)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from diurnal.operators.revision import audit_reports
-from diurnal.plans.reports import import_reports, rerun_reports
+from diurnal.plans.reports import ReportImport, ReportRerun
 from diurnal.queries.tables import Tables
 from diurnal.scratch import scratch_path
 from diurnal.sources.reports import StoredReports
@@ -11,7 +11,7 @@ from diurnal.sources.reports import StoredReports
 
 def import_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports as one assignment per report, month and station, and what is wrong with the rest."""
-    return import_reports(Tables(spark, data_dir).report_records(), scratch_path(spark, "reports"))
+    return ReportImport(spark, scratch_path(spark, "reports")).run(Tables(spark, data_dir).report_records())
 
 
 def audit_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def audit_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_stored_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who really changes cluster when each report's stations are clustered again on the current profiles."""
     tables = Tables(spark, data_dir)
-    return rerun_reports(tables.report_records(), tables.complete_profiles(), scratch_path(spark, "rerun"))
+    return ReportRerun(spark, scratch_path(spark, "rerun")).run(tables.report_records(), tables.complete_profiles())

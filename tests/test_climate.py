@@ -95,7 +95,8 @@ def test_a_file_is_described_by_its_valid_lines_only(spark):
 
 def test_archive_and_feed_are_compared_by_their_last_word_on_each_hour(spark, tmp_path):
     archive = [("20200701_1", 9), ("20200701_1", 1), ("20200701_2", 2), ("20200701_3", 3), ("20200630_4", 4)]
-    rows.lines(spark, [line("a", time, x, 9999.9, 0) for time, x in archive]).write.parquet(f"{tmp_path}/obs_lines.parquet")
+    lines = rows.lines(spark, [line("a", time, x, 9999.9, 0) for time, x in archive])
+    lines.write.parquet(f"{tmp_path}/obs_lines.parquet")
     feed = [
         (message_id, "a", datetime(2020, 7, 1, hour, 30), datetime(2020, 7, day), *rows.decimals(x, None, 0))
         for message_id, (hour, day, x) in enumerate([(1, 2, 1), (2, 3, 9), (2, 2, 2), (4, 2, 4), (5, 2, 5)])

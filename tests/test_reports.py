@@ -8,7 +8,7 @@ from diurnal.cli import main
 from diurnal.operators.assignment import Centroids
 from diurnal.operators.kmeans import Clustering
 from diurnal.operators.revision import audit_reports, compare_runs
-from diurnal.plans.reports import import_reports, rerun_reports
+from diurnal.plans.reports import ReportImport, ReportRerun
 from diurnal.sources.reports import StoredReports
 from tests import rows
 from tests.odd_tables import profile_text
@@ -33,8 +33,9 @@ def test_an_import_names_the_first_defect_and_quarantines_contested_stations(spa
         ("2_1_1", "NaN", "x_y"),
         ("2_1_2", 0, "x_y"),
     )
-    for _ in range(2):
-        found = import_reports(report, str(tmp_path))
+    job = ReportImport(spark, str(tmp_path))
+    job.centroids.overwrite(rows.flat_centroids(spark, {2: [0]}).selectExpr("*", "6 AS report_id"))
+    found = job.run(report)
     assert rows.tuples(found, "record_id", "member_position", "status", "cluster_id", "station_id") == [
         (1, 0, "bad_size", None, None),
         (2, 1, "ok", 1, "A"),
@@ -47,9 +48,8 @@ def test_an_import_names_the_first_defect_and_quarantines_contested_stations(spa
         (6, 0, "bad_centroid", None, None),
         (7, 0, "bad_members", None, None),
     ]
-    centroids = spark.read.parquet(f"{tmp_path}/centroids")
-    assert rows.tuples(centroids) == [(7, 1, 1, rows.flat(0)), (7, 1, 9, rows.flat(5))]
-    assert rows.tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "count(text)", "count(*)") == [(5, 7)]
+    assert rows.tuples(job.centroids.read()) == [(7, 1, 1, rows.flat(0)), (7, 1, 9, rows.flat(5))]
+    assert rows.tuples(job.quarantine.read(), "count(text)", "count(*)") == [(5, 7)]
 
 
 def test_a_text_folder_is_imported_as_one_report_in_the_order_of_its_lines(spark, tmp_path):
@@ -58,7 +58,7 @@ def test_a_text_folder_is_imported_as_one_report_in_the_order_of_its_lines(spark
     (folder / "part-0").write_text(f"1_1_1\t{profile_text(0)}_A\nno tab\n")
     (folder / "part-1").write_text(f"1_1_1\t{profile_text(0)}_left-over\n1_2_2\t{profile_text(9)}_B,C\n")
     assert main(["import-report", str(folder), "3", f"{tmp_path}/tables"], spark) == 0
-    assignments = spark.read.parquet(f"{tmp_path}/tables/assignments")
+    assignments = ReportImport(spark, f"{tmp_path}/tables").assignments.read()
     assert rows.tuples(assignments, "report_id", "record_id", "station_id") == [(3, 1, "A"), (3, 4, "B"), (3, 4, "C")]
 
 
@@ -87,10 +87,10 @@ def test_clusters_are_paired_greedily_and_one_to_one(spark):
 
 
 def test_a_rerun_replaces_its_centroids_and_report_lines(spark, tmp_path):
-    report = records(spark, ("1_4_2", 0, "B,A"))
+    job, report = ReportRerun(spark, str(tmp_path)), records(spark, ("1_4_2", 0, "B,A"))
     for value, passes in ((1, 1), (2, 2)):
-        found = rerun_reports(report, rows.flat_profiles(spark, {1: [value] * 3}), str(tmp_path), passes)
-    [(report_id, line)] = rows.tuples(spark.read.parquet(f"{tmp_path}/stage3"))
+        found = job.run(report, rows.flat_profiles(spark, {1: [value] * 3}), passes)
+    [(report_id, line)] = rows.tuples(job.lines.read())
     assert report_id == 7 and line.endswith(f"_2\t{profile_text(2.0)}_A,B")
-    assert set(rows.tuples(spark.read.parquet(f"{tmp_path}/centroids"), "report_id", "centroid[0]")) == {(7, 2)}
+    assert set(rows.tuples(job.centroids.read(), "report_id", "centroid[0]")) == {(7, 2)}
     assert rows.tuples(found, "station_id", "matched_cluster_id", "moved") == [("A", 4, False), ("B", 4, False)]

@@ -88,8 +88,8 @@ def test_kinds_of_day_pool_the_years_and_skip_days_with_a_gap(spark):
     ]
     texts += [line("no-wind", f"20160301_{hour}", 0, 0, 999.9) for hour in (0, 6, 12, 18)]
     texts += [line("no-night", f"20160301_{hour}", 0, 0, 0) for hour in (6, 12, 18)]
-    found = variants.cluster_days(rows.observations(spark, texts))
-    assert rows.tuples(found) == [(3, 1, 2, 1, rows.flat(1.5)), (3, 2, 1, 1, rows.flat(10)), (3, 3, 1, 1, rows.flat(20))]
+    found = rows.tuples(variants.cluster_days(rows.observations(spark, texts)))
+    assert found == [(3, 1, 2, 1, rows.flat(1.5)), (3, 2, 1, 1, rows.flat(10)), (3, 3, 1, 1, rows.flat(20))]
 
 
 def test_flows_turn_the_year_but_bridge_no_gap(spark):
