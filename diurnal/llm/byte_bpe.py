@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.llm.batches import Columns, describe_texts, map_batches
-from diurnal.llm.chunks import SPLIT_PATTERN, encode_by_chunks
+from diurnal.llm.chunks import SPLIT_PATTERN, encode_by_chunks, pack_ids
 from diurnal.llm.ragged import flat_bytes, join_lists, list_offsets, offsets_of, ranges, to_binaries, to_lists
 from diurnal.llm.words import positions_in
 
@@ -172,7 +172,7 @@ def encode_documents(docs: DataFrame, encoding: BytePairEncoding) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:
-    """`doc_id, decoded` for each row of `doc_id, ids`. It is binary, since a part of a text's ids may cut a character."""
+    """`doc_id, decoded` for each row of `doc_id, ids`. It is binary, since ids may end inside a character."""
     return map_batches(
         encoded.select(F.col("doc_id").cast("bigint"), "ids"),
         lambda batch: {"doc_id": batch["doc_id"], "decoded": encoding.decode(batch["ids"])},
@@ -181,11 +181,14 @@ def decode_documents(encoded: DataFrame, encoding: BytePairEncoding) -> DataFram
     )
 
 
-def encode_and_decode(docs: DataFrame, encoding: BytePairEncoding) -> DataFrame:
-    """`doc_id, ids, decoded` in one pass, to prove that no text was altered. Odd rows are as in `encode_documents`."""
+def encode_and_decode(docs: DataFrame, encoding: BytePairEncoding, packed: bool = False) -> DataFrame:
+    """`doc_id, ids, decoded` in one pass, to prove that no text was altered. Odd rows are as in `encode_documents`.
+
+    `ids` is an array, or if `packed` a binary of little-endian unsigned 32-bit integers.
+    """
 
     def round_trip(texts: pa.Array) -> Columns:
         ids = encoding.encode(texts)
-        return {"ids": ids, "decoded": encoding.decode(ids)}
+        return {"ids": pack_ids(ids) if packed else ids, "decoded": encoding.decode(ids)}
 
-    return describe_texts(docs, round_trip, "ids array<int>, decoded binary")
+    return describe_texts(docs, round_trip, f"ids {'binary' if packed else 'array<int>'}, decoded binary")

@@ -4,8 +4,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from diurnal.llm.ragged import flat_bytes, join_lists, list_offsets, to_binaries
 
@@ -45,8 +43,3 @@ def pack_ids(ids: pa.ListArray, width: int = 4) -> pa.BinaryArray:
     """Each list of ids as little-endian unsigned integers of `width` bytes. A null list is empty."""
     values = ids.flatten().to_numpy().astype(f"<u{width}")
     return to_binaries(values.view(np.uint8), list_offsets(ids) * width)
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """A column of id arrays as little-endian unsigned 32-bit integers, ready for Spark's checksum functions."""
-    return F.arrow_udf(lambda lists: pack_ids(lists), "binary")(ids)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diurnal.llm.byte_bpe import BytePairEncoding, encode_and_decode
-from diurnal.llm.chunks import packed_ids
 from diurnal.llm.class_model import fit_class_model, score_texts
 from diurnal.llm.documents import in_fold, read_documents, read_labels
 from diurnal.llm.exact_dedup import find_copies
@@ -27,6 +26,7 @@ from diurnal.scratch import scratch_path
 
 SOURCE_MIX = Mix(weights=(5, 2, 1), total_share=1.0, max_copies=3)
 END_OF_DOCUMENT = 0
+N_PACKED_TOKENS = "octet_length(ids) div 4 AS n_tokens"
 
 # The fold, and the number of folds, that each model is not trained on.
 LANGUAGE_MODEL_TEST_FOLD = (2, 7)
@@ -47,16 +47,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity_model(docs.where(is_training), labels.where(is_training))
 
 
-def multilingual_tokens(docs: DataFrame) -> DataFrame:
-    """Each text's `ids` under the multilingual vocabulary, with digests of them and of the bytes that they decode to."""
-    encoding = BytePairEncoding.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return encode_and_decode(docs, encoding).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+def multilingual_encoding() -> BytePairEncoding:
+    return BytePairEncoding.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +63,13 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each text has, with digests of its ids and of the bytes that they decode to."""
-    return multilingual_tokens(read_documents(spark, data_dir)).drop("ids")
+    return encode_and_decode(read_documents(spark, data_dir), multilingual_encoding(), packed=True).selectExpr(
+        "doc_id", N_PACKED_TOKENS, "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    """How many words a mix as large as the corpus takes from each document; sources weigh 5, 2 and 1 in turn."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
     plan = plan_mix(read_documents(spark, data_dir), SOURCE_MIX)
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "expected_copies", "copies")
@@ -85,9 +79,8 @@ def token_record_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token records and read it back: where each document starts, its length and its checksum."""
     path = scratch_path(spark, "token-records")
     write_token_records(read_documents(spark, data_dir), path, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    return read_token_records(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(packed_ids("ids")).alias("ids_crc32")
-    )
+    records = read_token_records(spark, path, packed=True)
+    return records.selectExpr("doc_id", "start", N_PACKED_TOKENS, "crc32(ids) AS ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

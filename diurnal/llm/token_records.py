@@ -63,11 +63,14 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
 
 
-def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, path: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """`doc_id, start, ids` of every record, where `start` counts the ids of all records that are stored before it.
 
     Records come in stored order, or in a random order that depends on `shuffle_seed` alone. Only the index is
-    shuffled for that. A damaged record fails the job with `DamagedRecordError`.
+    shuffled for that. A damaged record fails the job with `DamagedRecordError`. `ids` is an array, or if `packed` a
+    binary of little-endian unsigned 32-bit integers.
     """
     shards = Lookup.of(spark.read.parquet(f"{path}/shards").select("shard", "first_token"), ["shard"], n=F.count("*"))
     start = F.col("first_token") + F.col("tokens_before")
@@ -75,8 +78,8 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
     return map_batches(
         entries.repartitionByRange(max(1, shards.stats["n"]), order).sortWithinPartitions(order),
-        lambda batch: {"start": batch["start"], **_parse(unframe(_fetch(batch, path)))},
-        "doc_id bigint, start bigint, ids array<int>",
+        lambda batch: {"start": batch["start"], **_parse(unframe(_fetch(batch, path)), packed)},
+        f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}",
         row_bytes=lambda batch: batch["n_bytes"].to_numpy(),
     )
 
@@ -130,13 +133,14 @@ def _serialize(doc_ids: pa.Array, ids: pa.ListArray, bytes_per_token: int) -> pa
     return concatenate(fixed_width(headers), pack_ids(ids, bytes_per_token))
 
 
-def _parse(payloads: pa.BinaryArray) -> Columns:
+def _parse(payloads: pa.BinaryArray, packed: bool) -> Columns:
     headers = flat_bytes(pc.binary_slice(payloads, 0, PAYLOAD_HEADER.itemsize))[0].view(PAYLOAD_HEADER)
     data, offsets = flat_bytes(pc.binary_replace_slice(payloads, 0, PAYLOAD_HEADER.itemsize, b""))
     width = int(headers["bytes_per_token"][0])
+    ids = to_lists(data.view(f"<u{width}").astype(np.int32), offsets // width)
     return {
         "doc_id": pa.array(headers["doc_id"].copy(), mask=headers["id_is_null"].copy()),
-        "ids": to_lists(data.view(f"<u{width}").astype(np.int32), offsets // width),
+        "ids": pack_ids(ids) if packed else ids,
     }
 
 
