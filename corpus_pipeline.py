@@ -6,11 +6,12 @@ kept. All but the last return the columns of `documents`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diurnal.llm.byte_bpe import encode_and_decode
 from diurnal.llm.documents import read_documents, read_labels
 from diurnal.llm.exact_dedup import drop_copies
 from diurnal.llm.jaccard.join import drop_near_duplicates
 from diurnal.llm.mixing import mix_documents
-from diurnal.llm.queries import SOURCE_MIX, multilingual_tokens, toxicity_model
+from diurnal.llm.queries import SOURCE_MIX, multilingual_encoding, toxicity_model
 from diurnal.llm.toxicity.classifier import drop_toxic
 from diurnal.scratch import spill
 
@@ -36,8 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, repeats included, with digests of them and of their decoding. A null text has none."""
-    return multilingual_tokens(docs)
+    """The token `ids` of each row, repeats included, and a digest of what they decode to. A null text has none."""
+    return encode_and_decode(docs, multilingual_encoding()).selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
