@@ -17,10 +17,24 @@ from diurnal.llm.ragged import offsets_of, run_starts
 
 # The arrays that are derived from a text are some tens of times its size.
 BATCH_BYTES = 4 * 2**20
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
+def map_partitions(
+    frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """`mapInArrow`, after limiting the session's Arrow batches to `BATCH_BYTES` unless it has a limit of its own.
+
+    Spark's default lets a batch of texts grow to tens of megabytes, of which each task holds several copies outside
+    the heap. The limit is read when a plan runs, so it has to stay set.
+    """
+    if frame.sparkSession.conf.get(ARROW_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(ARROW_BYTES_SETTING, BATCH_BYTES)
+    return frame.mapInArrow(run, schema)
+
+
 def split_batch(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that each part exceeds `limit` by less than its last row."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit)
@@ -44,7 +58,7 @@ def map_batches(
             for part in split_batch(batch, row_bytes(batch), batch_bytes) if row_bytes else [batch]:
                 yield pa.RecordBatch.from_pydict(compute(part), layout)
 
-    return frame.mapInArrow(run, schema)
+    return map_partitions(frame, run, schema)
 
 
 def map_texts(

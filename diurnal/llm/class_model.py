@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.llm.batches import BATCH_BYTES, Columns, describe_texts, map_batches, map_texts
+from diurnal.llm.batches import Columns, describe_texts, map_batches, map_texts
 from diurnal.llm.exchange import BOUNDARY, cluster_symbols
-from diurnal.llm.ragged import flat_bytes, offsets_of, row_sums, to_lists
+from diurnal.llm.ragged import flat_bytes, offsets_of, ranges, row_sums, to_lists
 from diurnal.llm.words import Words, positions_in
 from diurnal.scratch import materialize, materialize_measured
 
@@ -30,8 +30,6 @@ ENDING_BYTES = 3
 N_ENDINGS = 2039
 # Only words up to this length are sent to all tasks, which bounds that list in bytes too.
 MAX_SHARED_WORD_BYTES = 32
-# Larger batches repeat more of their words, and so leave fewer partial counts.
-COUNTING_BYTES = 3 * BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,7 @@ class FrequentWords:
 
     def symbols(self, words: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(pc.binary_slice(words.cast(pa.binary()), -ENDING_BYTES))
-        endings = row_sums(data.astype(np.int64) << 8 * (np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))), offsets)
+        endings = row_sums(data.astype(np.int64) << 8 * ranges(0, np.diff(offsets)), offsets)
         own = positions_in(words, self.words[: self.n_own])
         return 1 + np.where(own >= 0, own, self.n_own + endings % N_ENDINGS)
 
@@ -78,13 +76,13 @@ class ClassModel:
     """`vocabulary` is the table `word, n` of all training tokens; it stays on the cluster."""
 
     vocabulary: DataFrame
-    n_tokens: int
-    n_types: int
-    n_texts: int
     frequent: FrequentWords
     symbol_classes: np.ndarray
     class_bigrams: np.ndarray
     class_types: np.ndarray
+    n_tokens: int
+    n_types: int
+    n_texts: int
 
     def classes(self, words: pa.Array) -> np.ndarray:
         return self.symbol_classes[self.frequent.symbols(words)]
@@ -101,7 +99,7 @@ class ClassModel:
 
 def fit_class_model(docs: DataFrame, options: ClassModelOptions = ClassModelOptions()) -> ClassModel:
     """Count all words and bigrams of `docs`, and cluster the words. A null text is empty; every row counts."""
-    counts = map_texts(docs, _count_words, "word string, n bigint", batch_bytes=COUNTING_BYTES)
+    counts = map_texts(docs, _count_words, "word string, n bigint")
     vocabulary, totals = materialize_measured(
         counts.groupBy("word").agg(F.sum("n").alias("n")),
         n_tokens=F.sum("n"),
@@ -111,11 +109,10 @@ def fit_class_model(docs: DataFrame, options: ClassModelOptions = ClassModelOpti
     totals = {name: value or 0 for name, value in totals.items()}
     words = vocabulary.where(F.col("word") != END)
     frequent = _frequent_words(words, totals["n_tokens"], options)
-    classes, class_bigrams = cluster_symbols(_bigrams(docs, frequent), frequent.n_symbols, options.n_classes, options.steps)
+    bigrams = _bigrams(docs, frequent)
+    classes, class_bigrams = cluster_symbols(bigrams, frequent.n_symbols, options.n_classes, options.steps)
     class_types = _types_per_class(words, frequent, classes, options.n_classes)
-    return ClassModel(
-        vocabulary, **totals, frequent=frequent, symbol_classes=classes, class_bigrams=class_bigrams, class_types=class_types
-    )
+    return ClassModel(vocabulary, frequent, classes, class_bigrams, class_types, **totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -144,7 +141,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         }
 
     schema = "n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare_words array<string>"
-    rows = materialize(describe_texts(docs, score_frequent_words, schema).withColumn("row", F.monotonically_increasing_id()))
+    partial = describe_texts(docs, score_frequent_words, schema)
+    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     # Busy words were looked up in place. One that is busy only in the scored texts is left to Spark's skew join.
     rare = (
         rows.select("row", F.explode("rare_words").alias("word"))
@@ -193,11 +191,11 @@ def _bigrams(docs: DataFrame, frequent: FrequentWords) -> DataFrame:
         pairs, counts = np.unique(symbols[:-1] * frequent.n_symbols + symbols[1:], return_counts=True)
         return {"first": pairs // frequent.n_symbols, "second": pairs % frequent.n_symbols, "n": counts}
 
-    counts = map_texts(docs, count, "first int, second int, n bigint", batch_bytes=COUNTING_BYTES)
+    counts = map_texts(docs, count, "first int, second int, n bigint")
     return counts.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def _types_per_class(words: DataFrame, frequent: FrequentWords, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    classified = map_batches(words.select("word"), lambda batch: {"class": classes[frequent.symbols(batch["word"])]}, "class int")
+    classified = map_batches(words, lambda batch: {"class": classes[frequent.symbols(batch["word"])]}, "class int")
     found = dict(classified.groupBy("class").count().collect())
     return np.array([found.get(number, 0) for number in range(n_classes)])

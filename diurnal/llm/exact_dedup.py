@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from diurnal.llm.batches import map_partitions
 from diurnal.llm.documents import WHITESPACE, text_or_empty
 from diurnal.lookup import Lookup
 from diurnal.scratch import materialize
@@ -66,7 +67,7 @@ def _group_copies(docs: DataFrame, payload: Column) -> DataFrame:
     """`doc_id, payload, text_sha256`, the `run` that all copies of a text share, and whether the row leads it."""
     ordered = _sort_by_content(docs, payload)
     schema = StructType([*ordered.drop("content").schema, *StructType.fromDDL(RUN_COLUMNS)])
-    rows = materialize(ordered.mapInArrow(_mark_runs, schema))
+    rows = materialize(map_partitions(ordered, _mark_runs, schema))
 
     # A large group lies across several partitions. Their first and last texts tell which runs belong together.
     edges = rows.where("edge_content IS NOT NULL").groupBy("edge_content").agg(F.collect_set("run").alias("runs"))
@@ -86,15 +87,18 @@ def _sort_by_content(docs: DataFrame, payload: Column) -> DataFrame:
     splitter can fall inside a common opening or a large group of copies, and neither ends up in one task. The content
     is derived again behind the shuffle, which therefore moves each text only once.
     """
-    content = normalised_bytes(text_or_empty())
-    opening, digest, length = F.substring(content, 1, SPLITTER_BYTES), F.sha2(content, 256), F.length(text_or_empty())
-    dealt = docs.repartitionByRange(opening, digest, length.desc(), F.asc_nulls_last("doc_id"))
+    content, length = normalised_bytes(text_or_empty()), F.length(text_or_empty())
+    dealt = docs.repartitionByRange(*_leading_keys(content).values(), length.desc(), F.asc_nulls_last("doc_id"))
     keyed = dealt.select("doc_id", payload.alias("payload"), content.alias("content"), length.alias("length"))
-    keyed = keyed.withColumns({"opening": F.substring("content", 1, SPLITTER_BYTES), "text_sha256": F.sha2("content", 256)})
+    keyed = keyed.withColumns(_leading_keys(F.col("content")))
     order = "opening", "text_sha256", "content", F.desc("length"), F.asc_nulls_last("doc_id")
     return keyed.sortWithinPartitions(*order).drop("opening", "length")
 
 
+def _leading_keys(content: Column) -> dict[str, Column]:
+    return {"opening": F.substring(content, 1, SPLITTER_BYTES), "text_sha256": F.sha2(content, 256)}
+
+
 def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text of a sorted partition with the one before. A run is named by the place of its first row."""
     first_place = next_place = run = TaskContext.get().partitionId() << POSITION_BITS

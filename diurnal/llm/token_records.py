@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diurnal.llm.batches import BATCH_BYTES, Columns, map_batches, split_batch
+from diurnal.llm.batches import BATCH_BYTES, Columns, map_batches, map_partitions, split_batch
 from diurnal.llm.chunks import pack_ids
 from diurnal.llm.documents import text_or_empty
 from diurnal.llm.framing import concatenate, fixed_width, frame, unframe
@@ -50,7 +50,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # The text's opening spreads the rows of a busy id without making the sampled range bounds large.
     ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, 16)).sortWithinPartitions("doc_id", "text")
-    index = ordered.mapInArrow(lambda batches: _write_shard(batches, path, definition, end_id), INDEX_SCHEMA)
+    index = map_partitions(ordered, lambda batches: _write_shard(batches, path, definition, end_id), INDEX_SCHEMA)
     index.write.parquet(f"{path}/index")
 
     totals = F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens")
