@@ -7,13 +7,14 @@ Clustering for Large Scale Class-Based Language Modeling", 2008), and a step tha
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diurnal.llm.batches import Columns, map_batches
+from diurnal.llm.batches import Columns, map_batches, map_partitions
 from diurnal.llm.ragged import list_offsets, row_numbers
 from diurnal.scratch import materialize
 
@@ -21,7 +22,6 @@ from diurnal.scratch import materialize
 BOUNDARY = 0
 
 SYMBOLS_PER_TASK = 500
-CONTEXT_BYTES = 16
 
 
 def cluster_symbols(bigrams: DataFrame, n_symbols: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +87,6 @@ def _contexts(bigrams: DataFrame, n_symbols: int) -> DataFrame:
     return materialize(dealt.groupBy("symbol").agg(F.collect_list("context").alias("contexts")))
 
 
-def _context_bytes(batch: pa.RecordBatch) -> np.ndarray:
-    return CONTEXT_BYTES * np.diff(list_offsets(batch["contexts"]))
-
-
 def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each symbol of the batch, the `after`, `before` and `doubled` of `exchange_gains`."""
     rows, contexts = row_numbers(list_offsets(batch["contexts"])), batch["contexts"].flatten()
@@ -103,15 +99,17 @@ def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tup
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> Columns:
-        after, _, doubled = _by_class(batch, classes, n_classes)
-        own, counts = classes[batch["symbol"].to_numpy()], np.zeros((n_classes, n_classes))
-        np.add.at(counts, own, after)
-        np.add.at(counts, (own, own), doubled)
-        return {"counts": [counts.ravel()]}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((n_classes, n_classes))
+        for batch in batches:
+            after, _, doubled = _by_class(batch, classes, n_classes)
+            own = classes[batch["symbol"].to_numpy()]
+            np.add.at(counts, own, after)
+            np.add.at(counts, (own, own), doubled)
+        yield pa.record_batch({"n": counts.ravel()})
 
-    parts = map_batches(contexts, count, "counts array<double>", _context_bytes).toArrow()["counts"]
-    return parts.combine_chunks().flatten().to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
+    of_each_task = map_partitions(contexts, count, "n double").toArrow()["n"].to_numpy()
+    return of_each_task.reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
 def _propose(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray) -> np.ndarray:
@@ -121,7 +119,7 @@ def _propose(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray, may_m
         surroundings = zip(classes[movers["symbol"].to_numpy()], *_by_class(movers, classes, len(counts)), strict=True)
         return {"symbol": movers["symbol"], "best": [exchange_gains(counts, *each).argmax() for each in surroundings]}
 
-    moves = map_batches(contexts, choose, "symbol int, best int", _context_bytes).toArrow()
+    moves = map_batches(contexts, choose, "symbol int, best int").toArrow()
     proposed = classes.copy()
     proposed[moves["symbol"].to_numpy()] = moves["best"].to_numpy()
     return proposed
