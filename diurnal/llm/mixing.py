@@ -84,10 +84,13 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Rows that are equal in id, source and text are represented by one of them.
     """
-    key = F.struct("doc_id", "fingerprint").alias("key")
-    taken = plan_mix(docs, mix).where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"))
-    own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _fingerprint().alias("fingerprint"))
-    rows = docs.select(own_key.alias("key"), F.struct("*").alias("row"))
+
+    def key(fingerprint: Column) -> Column:
+        return F.struct("doc_id", fingerprint).cast("struct<doc_id bigint, fingerprint bigint>").alias("key")
+
+    plan = plan_mix(docs, mix).where("copies > 0")
+    taken = plan.groupBy(key(F.col("fingerprint"))).agg(F.sum("copies").alias("copies"))
+    rows = docs.select(key(_fingerprint()), F.struct("*").alias("row"))
     # Spark drops repeats in each task before the shuffle, and the join reuses that shuffle.
     first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     distinct = rows.withColumn("number", first).where("number = 1")
