@@ -2,6 +2,8 @@
 
 A shingle's place in the order is a *token*: one integer whose high bits tell how many documents hold the shingle and
 whose low 56 bits are its hash. A shingle of a single document adds to no overlap, so it is counted but not kept.
+
+Shingles are counted, and sets put together again, in *slices*: parts of the corpus that are small enough for a task.
 """
 
 import math
@@ -10,13 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from diurnal.llm.batches import Columns, map_batches, map_texts
+from diurnal.llm.batches import Columns, map_texts
 from diurnal.llm.jaccard.shingles import scramble, shingle_sets
-from diurnal.llm.ragged import list_offsets, offsets_of, ranges, row_numbers, row_sums, run_starts, to_lists
+from diurnal.llm.ragged import offsets_of, ranges, row_numbers, row_sums, run_starts, to_lists
 from diurnal.llm.words import positions_in
 from diurnal.scratch import materialize, materialize_measured, spill
 
@@ -33,7 +36,7 @@ SAMPLE_EVERY = 512
 MIN_COMMON_SAMPLES = 8
 MAX_COMMON = 1_000_000
 
-POSTING_SCHEMA = "slice int, doc_ids array<bigint>, counts array<int>, shingles array<bigint>"
+POSTING_SCHEMA = "slice int, doc_ids array<bigint>, counts array<int>, values array<bigint>"
 SET_SCHEMA = (
     "doc_id bigint, size bigint, n_shared bigint, commonness double, prefix array<bigint>, signature array<bigint>, "
     "segments array<array<bigint>>"
@@ -84,25 +87,29 @@ def index_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> Sh
     )
     named = catalog.where("doc_id IS NOT NULL AND n_shingles > 0")
     # Different texts under one id make a set that no digest describes, so the id takes its place.
-    digest = F.when(F.min("digest") == F.max("digest"), F.min("digest")).otherwise(F.col("doc_id").cast("string").cast("binary"))
-    ids = named.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_postings"), digest.alias("digest"))
-    ids = materialize(ids)
-    firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by("n_postings", "doc_id").alias("n_postings"))
+    digest = F.expr("if(min(digest) = max(digest), min(digest), binary(string(doc_id))) AS digest")
+    ids = materialize(named.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_postings"), digest))
+    firsts = ids.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("n_postings", "doc_id").alias("n_postings"), F.count("*").alias("n")
+    )
+
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = n_partitions * math.ceil((totals["n_shingles"] or 1) / similarity.shingles_per_slice / n_partitions)
+
+    def by_slice(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_partitions, "slice").groupBy("slice")
 
     common = _common_shingles(named, totals["n_sampled"] or 0)
-    tokens = _shared_tokens(docs, similarity, totals["n_shingles"] or 0, common)
-    gathered = tokens.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    promising = gathered.join(firsts, "doc_id").where(100 * F.size("tokens").cast("bigint") >= similarity.percent * F.col("n_postings"))
-    sets = map_batches(
-        promising.select("doc_id", "n_postings", "tokens"),
-        lambda batch: _cut_sets(batch, similarity.percent),
-        SET_SCHEMA,
-        row_bytes=lambda batch: 8 * np.diff(list_offsets(batch["tokens"])),
+    by_shingle = by_slice(_postings(docs, similarity.width, n_slices, common))
+    by_document = by_slice(by_shingle.applyInArrow(lambda rows: _shared_tokens(rows, n_slices, common), POSTING_SCHEMA))
+    owners = firsts.select(_home_slice(F.col("doc_id"), n_slices).cast("int").alias("slice"), "doc_id", "n_postings")
+    sets = by_document.cogroup(by_slice(owners)).applyInArrow(
+        lambda tokens, sizes: _gather_sets(tokens, sizes, similarity.percent), SET_SCHEMA
     )
 
     set_ids = ids.join(firsts.select("digest", F.col("doc_id").alias("set_id")), "digest").select("doc_id", "set_id")
-    members = catalog.join(set_ids, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id"))
-    return ShingleIndex(members, spill(sets), similarity.percent)
+    members = catalog.join(set_ids, "doc_id", "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
+    return ShingleIndex(members.select("doc_id", "n_shingles", "set_id"), spill(sets), similarity.percent)
 
 
 def _catalog(docs: DataFrame, width: int) -> DataFrame:
@@ -127,50 +134,58 @@ def _common_shingles(catalog: DataFrame, n_sampled: int) -> pa.RecordBatch:
     """`shingle, n_docs` with estimated counts."""
     counted = catalog.select(F.explode("sample").alias("shingle")).groupBy("shingle").count()
     common = counted.where(F.col("count") >= max(MIN_COMMON_SAMPLES, n_sampled / MAX_COMMON)).toArrow()
-    return pa.record_batch({"shingle": common["shingle"].combine_chunks(), "n_docs": common["count"].to_numpy() * SAMPLE_EVERY})
+    estimates = common["count"].to_numpy() * SAMPLE_EVERY
+    return pa.record_batch({"shingle": common["shingle"].combine_chunks(), "n_docs": estimates})
 
 
-def _shared_tokens(docs: DataFrame, similarity: Similarity, n_shingles: int, common: pa.RecordBatch) -> DataFrame:
-    """`doc_id, tokens`, in as many rows per document as there are slices in which it shares a shingle.
+def _home_slice(doc_ids: np.ndarray | Column, n_slices: int) -> np.ndarray | Column:
+    """A hash of the id in arithmetic on which Spark and NumPy agree: one step of the Lehmer generator."""
+    prime = 2**31 - 1
+    return (doc_ids % prime + prime) * 48271 % prime % n_slices
 
-    All occurrences of a shingle meet in one slice, packed into one row per batch and slice. Those of a common shingle
-    need no counting, and are spread over the slices by their document.
-    """
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = n_partitions * max(1, math.ceil(n_shingles / similarity.shingles_per_slice / n_partitions))
 
-    def deal(batch: pa.RecordBatch) -> Columns:
-        shingles, offsets = shingle_sets(batch["text"], similarity.width)
-        doc_ids, rows = batch["doc_id"].to_numpy(), row_numbers(offsets)
-        is_common = positions_in(pa.array(shingles.view(np.int64)), common["shingle"]) >= 0
-        slices = (np.where(is_common, scramble(doc_ids)[rows], shingles) % n_slices).astype(np.min_scalar_type(n_slices))
-        order = np.argsort(slices, kind="stable")
-        slices, rows, shingles = slices[order], rows[order], shingles[order]
-        slice_starts, doc_starts = run_starts(slices), run_starts(slices, rows)
-        doc_offsets = np.append(np.searchsorted(doc_starts, slice_starts), len(doc_starts))
-        return {
-            "slice": slices[slice_starts],
-            "doc_ids": to_lists(doc_ids[rows[doc_starts]], doc_offsets),
-            "counts": to_lists(np.diff(doc_starts, append=len(rows)).astype(np.int32), doc_offsets),
-            "shingles": to_lists(shingles.view(np.int64), np.append(slice_starts, len(rows))),
-        }
+def _pack(slices: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> Columns:
+    """Postings as one row of `POSTING_SCHEMA` per slice, so that Spark shuffles few rows and little but the values."""
+    order = np.argsort(slices.astype(np.min_scalar_type(slices.max(initial=0))), kind="stable")
+    slices, doc_ids = slices[order], doc_ids[order]
+    slice_starts, doc_starts = run_starts(slices), run_starts(slices, doc_ids)
+    doc_offsets = np.append(np.searchsorted(doc_starts, slice_starts), len(doc_starts))
+    return {
+        "slice": slices[slice_starts].astype(np.int32),
+        "doc_ids": to_lists(doc_ids[doc_starts], doc_offsets),
+        "counts": to_lists(np.diff(doc_starts, append=len(order)).astype(np.int32), doc_offsets),
+        "values": to_lists(values[order], np.append(slice_starts, len(order))),
+    }
 
-    def count(postings: pa.Table) -> pa.Table:
-        doc_ids, counts, shingles = (postings[name].combine_chunks().flatten() for name in ("doc_ids", "counts", "shingles"))
-        places = positions_in(shingles, common["shingle"])
-        shingles = shingles.to_numpy()
-        n_docs = _multiplicities(shingles)
-        n_docs[places >= 0] = common["n_docs"].to_numpy()[places[places >= 0]]
-        shared = np.flatnonzero(n_docs > 1)
-        levels = np.minimum(LEVELS_PER_DOUBLING * np.log2(n_docs[shared]), MAX_LEVEL).astype(np.int64)
-        tokens = levels << HASH_BITS | shingles[shared] & (1 << HASH_BITS) - 1
-        owners = doc_ids.to_numpy().repeat(counts.to_numpy())[shared]
-        starts = run_starts(owners)
-        return pa.table({"doc_id": owners[starts], "tokens": to_lists(tokens, np.append(starts, len(tokens)))})
+
+def _unpack(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    doc_ids, counts, values = (pc.list_flatten(postings[name]).to_numpy() for name in ("doc_ids", "counts", "values"))
+    return doc_ids.repeat(counts), values
+
+
+def _postings(docs: DataFrame, width: int, n_slices: int, common: pa.RecordBatch) -> DataFrame:
+    """All occurrences of a shingle go to one slice. Those of a common one need no counting, and are spread out."""
+
+    def deal(batch: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingle_sets(batch["text"], width)
+        shingles, doc_ids = shingles.view(np.int64), batch["doc_id"].to_numpy().repeat(np.diff(offsets))
+        slices, is_common = shingles % n_slices, positions_in(pa.array(shingles), common["shingle"]) >= 0
+        slices[is_common] = _home_slice(doc_ids[is_common], n_slices)
+        return _pack(slices, doc_ids, shingles)
 
     named = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    postings = map_texts(named, deal, POSTING_SCHEMA, using=["doc_id"]).repartitionById(n_partitions, "slice")
-    return postings.groupBy("slice").applyInArrow(count, "doc_id bigint, tokens array<bigint>")
+    return map_texts(named, deal, POSTING_SCHEMA, using=["doc_id"])
+
+
+def _shared_tokens(postings: pa.Table, n_slices: int, common: pa.RecordBatch) -> pa.Table:
+    """Count the shingles of a slice, and send those of several documents back to each of them as tokens."""
+    doc_ids, shingles = _unpack(postings)
+    places, n_docs = positions_in(pa.array(shingles), common["shingle"]), _multiplicities(shingles)
+    n_docs[places >= 0] = common["n_docs"].to_numpy()[places[places >= 0]]
+    shared = np.flatnonzero(n_docs > 1)
+    levels = np.minimum(LEVELS_PER_DOUBLING * np.log2(n_docs[shared]), MAX_LEVEL).astype(np.int64)
+    tokens = levels << HASH_BITS | shingles[shared] & (1 << HASH_BITS) - 1
+    return pa.table(_pack(_home_slice(doc_ids[shared], n_slices), doc_ids[shared], tokens))
 
 
 def _multiplicities(values: np.ndarray) -> np.ndarray:
@@ -182,24 +197,32 @@ def _multiplicities(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def _cut_sets(batch: pa.RecordBatch, percent: int) -> Columns:
-    offsets, tokens = list_offsets(batch["tokens"]), batch["tokens"].flatten().to_numpy().copy()
-    n_unshared = batch["n_postings"].to_numpy() - np.diff(offsets)
-    for start, end in pairwise(offsets):
-        tokens[start:end].sort()
-    distinct = run_starts(tokens, row_numbers(offsets))
-    tokens, offsets = tokens[distinct], np.searchsorted(distinct, offsets)
+def _gather_sets(postings: pa.Table, owners: pa.Table, percent: int) -> pa.Table:
+    """Put the tokens of a slice's distinct sets in order. A set that shares under `percent` of itself has no link."""
+    doc_ids, tokens = _unpack(postings)
+    rows = positions_in(pa.array(doc_ids), owners["doc_id"])
+    n_tokens, n_postings = np.bincount(rows + 1, minlength=owners.num_rows + 1)[1:], owners["n_postings"].to_numpy()
+    promising = 100 * n_tokens >= percent * n_postings
+
+    wanted = np.flatnonzero(np.append(promising, False)[rows])
+    ordered = wanted[np.lexsort((tokens[wanted], rows[wanted]))]
+    distinct = ordered[run_starts(tokens[ordered], rows[ordered])]
+    offsets = np.append(run_starts(rows[distinct]), len(distinct))
+    sets = _cut_sets(tokens[distinct], offsets, (n_postings - n_tokens)[promising], percent)
+    return pa.table({"doc_id": owners["doc_id"].filter(promising), **sets})
+
+
+def _cut_sets(tokens: np.ndarray, offsets: np.ndarray, n_unshared: np.ndarray, percent: int) -> Columns:
     rows, n_shared, levels = row_numbers(offsets), np.diff(offsets), tokens >> HASH_BITS
     size = n_unshared + n_shared
 
     # A link needs `percent` of the set, so one of its tokens must come before all but that many.
-    prefix_lengths = np.maximum(n_shared - -(-percent * size // 100) + 1, 0)
-    signatures = np.zeros((batch.num_rows, SIGNATURE_WORDS), dtype=np.int64)
+    prefix_lengths = np.maximum(n_shared - (percent * size + 99) // 100 + 1, 0)
+    signatures = np.zeros((len(size), SIGNATURE_WORDS), dtype=np.int64)
     np.bitwise_xor.at(signatures, (rows, (tokens >> 6) % SIGNATURE_WORDS), 1 << (tokens & 63))
-    segment_lengths = np.bincount(rows * N_FRAGMENTS + levels // LEVELS_PER_DOUBLING, minlength=batch.num_rows * N_FRAGMENTS)
-    row_starts = np.arange(batch.num_rows + 1)
+    segment_lengths = np.bincount(rows * N_FRAGMENTS + levels // LEVELS_PER_DOUBLING, minlength=len(size) * N_FRAGMENTS)
+    row_starts = np.arange(len(size) + 1)
     return {
-        "doc_id": batch["doc_id"],
         "size": size,
         "n_shared": n_shared,
         "commonness": row_sums(levels, offsets) / size,
