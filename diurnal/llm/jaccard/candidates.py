@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.llm.jaccard.order import SIGNATURE_WORDS
+from diurnal.lookup import Lookup
 from diurnal.scratch import materialize
 
 # A larger bucket is cut into blocks of this many sets, which different tasks search.
@@ -27,9 +28,11 @@ def leader_pairs(sets: DataFrame) -> DataFrame:
         F.max_by("doc_id", "merit").alias("typical"),
         F.max("merit").alias("merit"),
         F.min_by("doc_id", "draw").alias("drawn"),
+        F.count("*").alias("n_sets"),
     )
+    met = Lookup.of(leaders.where("n_sets > 1"), ["token"], demand="n_sets").attach(entries.select("doc_id", "token"))
     best = F.array(F.max_by("typical", "merit"), F.min_by("drawn", F.xxhash64("drawn")))
-    chosen = entries.select("doc_id", "token").join(leaders, "token").groupBy("doc_id").agg(best.alias("leaders"))
+    chosen = met.groupBy("doc_id").agg(best.alias("leaders"))
     return chosen.select("doc_id", F.explode(F.array_distinct("leaders")).alias("other_id")).where("doc_id != other_id")
 
 
@@ -47,10 +50,10 @@ def open_pairs(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("token")
         .agg(*map(F.expr, ("max_by(component, count) AS largest", "sum(count) AS n_sets", "max(count) AS most")))
         .where("most < n_sets")
-        .select("token", "largest", F.ceil(F.col("n_sets") / SETS_PER_BLOCK).alias("n_blocks"))
+        .select("token", "largest", "n_sets", F.ceil(F.col("n_sets") / SETS_PER_BLOCK).alias("n_blocks"))
     )
-    described = entries.join(buckets, "token").join(sets.select("doc_id", "size", "n_shared", "signature"), "doc_id")
-    entries = materialize(described)
+    in_mixed_buckets = Lookup.of(buckets, ["token"], demand="n_sets").attach(entries)
+    entries = materialize(in_mixed_buckets.join(sets.select("doc_id", "size", "n_shared", "signature"), "doc_id"))
 
     searching = entries.where("component != largest").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
     searched = entries.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))

@@ -1,9 +1,10 @@
 """Connected components by hooking and pointer jumping (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
-Connected Components", 2019). Neither a component nor the links of one document are ever gathered in one place."""
+Connected Components", 2019). No step groups the members of a component, or the links of one document."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diurnal.lookup import Lookup
 from diurnal.scratch import spill
 
 
@@ -14,18 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low")
     edges = spill(links.select(*ends).where("high != low").distinct())
-    while not _are_stars(edges):
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+    while (parents := _parents(edges)).stats["n_unsettled"]:
         # A document keeps the edge to its smallest neighbour, and hands its other edges over to that neighbour.
-        owner = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-        hooked = edges.join(parents, "high").select(owner.alias("high"), F.col("parent").alias("low"))
-        jumped = hooked.join(parents.toDF("low", "parent"), "low", "left")
-        edges = spill(jumped.select("high", F.coalesce("parent", "low").alias("low")).distinct())
+        hooked = parents.attach(edges.withColumnRenamed("high", "end"))
+        hooked = hooked.selectExpr("if(low = parent, end, low) AS high", "parent AS end")
+        jumped = parents.attach(hooked, "left").selectExpr("high", "coalesce(parent, end) AS low")
+        edges = spill(jumped.distinct())
     return edges.toDF("doc_id", "other_id")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every document with an edge to a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "end"))
-    documents = ends.groupBy("end").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_unsettled"))
-    return documents.where("is_unsettled").count() == 0
+def _parents(edges: DataFrame) -> Lookup:
+    """The smallest neighbour of each `end` that has a smaller one. Once that is their only edge, all is stars."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (end, smaller)")
+    documents = ends.groupBy("end").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
+    return Lookup.of(documents.where("parent IS NOT NULL"), ["end"], n_unsettled=F.expr("count_if(degree > 1)"))

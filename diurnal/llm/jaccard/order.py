@@ -21,6 +21,7 @@ from diurnal.llm.batches import Columns, map_texts
 from diurnal.llm.jaccard.shingles import scramble, shingle_sets
 from diurnal.llm.ragged import offsets_of, ranges, row_numbers, row_sums, run_starts, to_lists
 from diurnal.llm.words import positions_in
+from diurnal.lookup import Lookup
 from diurnal.scratch import materialize, materialize_measured, spill
 
 HASH_BITS = 56
@@ -107,7 +108,8 @@ def index_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> Sh
         lambda tokens, sizes: _gather_sets(tokens, sizes, similarity.percent), SET_SCHEMA
     )
 
-    set_ids = ids.join(firsts.select("digest", F.col("doc_id").alias("set_id")), "digest").select("doc_id", "set_id")
+    copied = Lookup.of(firsts.where("n > 1").selectExpr("digest", "doc_id AS set_id", "n"), ["digest"], demand="n")
+    set_ids = copied.attach(ids).select("doc_id", "set_id")
     members = catalog.join(set_ids, "doc_id", "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
     return ShingleIndex(members.select("doc_id", "n_shingles", "set_id"), spill(sets), similarity.percent)
 
