@@ -18,10 +18,19 @@ from diurnal.llm.ragged import offsets_of, run_starts
 # The arrays that are derived from a text are some tens of times its size.
 BATCH_BYTES = 4 * 2**20
 ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ROWS_PER_TASK = 1_000_000
 
 Columns = Mapping[str, Any]
 
 
+def in_few_tasks(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Run the last stage of a frame of at most about `n_rows` in a task per core, or in as many as its size calls for.
+
+    A session's shuffle partitions are chosen for the texts. A narrow table would be as many tiny tasks and files.
+    """
+    return frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK))
+
+
 def map_partitions(
     frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:

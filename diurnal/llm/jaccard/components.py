@@ -4,28 +4,30 @@ Connected Components", 2019). No step groups the members of a component, or the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diurnal.llm.batches import in_few_tasks
 from diurnal.lookup import Lookup
 from diurnal.scratch import spill
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_documents: int) -> DataFrame:
     """From `doc_id, other_id`: the same columns, linking each document to the smallest id that it can reach.
 
-    That smallest document has no row of its own.
+    That smallest document has no row of its own. `n_documents` only sizes the tasks.
     """
     ends = F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low")
-    edges = spill(links.select(*ends).where("high != low").distinct())
-    while (parents := _parents(edges)).stats["n_unsettled"]:
+    edges = spill(in_few_tasks(links.select(*ends).where("high != low").distinct(), n_documents))
+    while (parents := _parents(edges, n_documents)).stats["n_unsettled"]:
         # A document keeps the edge to its smallest neighbour, and hands its other edges over to that neighbour.
         hooked = parents.attach(edges.withColumnRenamed("high", "end"))
         hooked = hooked.selectExpr("if(low = parent, end, low) AS high", "parent AS end")
         jumped = parents.attach(hooked, "left").selectExpr("high", "coalesce(parent, end) AS low")
-        edges = spill(jumped.distinct())
+        edges = spill(in_few_tasks(jumped.distinct(), n_documents))
     return edges.toDF("doc_id", "other_id")
 
 
-def _parents(edges: DataFrame) -> Lookup:
-    """The smallest neighbour of each `end` that has a smaller one. Once that is their only edge, all is stars."""
+def _parents(edges: DataFrame, n_documents: int) -> Lookup:
+    """The smallest neighbour of each `end` that has a smaller one. It is settled once it has no other edge."""
     ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (end, smaller)")
     documents = ends.groupBy("end").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
-    return Lookup.of(documents.where("parent IS NOT NULL"), ["end"], n_unsettled=F.expr("count_if(degree > 1)"))
+    children = in_few_tasks(documents.where("parent IS NOT NULL"), n_documents)
+    return Lookup.of(children, ["end"], n_unsettled=F.expr("count_if(degree > 1)"))

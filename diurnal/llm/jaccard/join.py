@@ -21,10 +21,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     compared too, so the groups are exact, although most links inside them are never looked at.
     """
     index = index_shingles(docs, similarity)
-    connected = connected_components(verify_pairs(leader_pairs(index.sets), index))
+    connected = connected_components(verify_pairs(leader_pairs(index.sets), index), index.n_documents)
     sets = index.sets.join(connected, "doc_id", "left").withColumn("component", F.coalesce("other_id", "doc_id"))
     bridges = verify_pairs(open_pairs(sets, index.percent), index).select("doc_id", "other_id")
-    components = connected_components(connected.union(bridges)).toDF("set_id", "smallest_id")
+    components = connected_components(connected.union(bridges), index.n_documents).toDF("set_id", "smallest_id")
     labelled = index.members.join(components, "set_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("smallest_id", "set_id").alias("component_id"))
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from diurnal.llm.batches import Columns, map_texts
+from diurnal.llm.batches import Columns, in_few_tasks, map_texts
 from diurnal.llm.jaccard.shingles import scramble, shingle_sets
 from diurnal.llm.ragged import offsets_of, ranges, row_numbers, row_sums, run_starts, to_lists
 from diurnal.llm.words import positions_in
@@ -79,20 +79,26 @@ class ShingleIndex:
     members: DataFrame
     sets: DataFrame
     percent: int
+    n_documents: int
 
 
 def index_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> ShingleIndex:
     """Read the texts twice, once to measure them and once to count their shingles. No text is shuffled."""
     catalog, totals = materialize_measured(
-        _catalog(docs, similarity.width), n_shingles=F.sum("n_shingles"), n_sampled=F.sum(F.size("sample"))
+        _catalog(docs, similarity.width),
+        n_documents=F.count("*"),
+        n_shingles=F.sum("n_shingles"),
+        n_sampled=F.sum(F.size("sample")),
     )
     named = catalog.where("doc_id IS NOT NULL AND n_shingles > 0")
     # Different texts under one id make a set that no digest describes, so the id takes its place.
     digest = F.expr("if(min(digest) = max(digest), min(digest), binary(string(doc_id))) AS digest")
-    ids = materialize(named.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_postings"), digest))
+    ids = named.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_postings"), digest)
+    ids = materialize(in_few_tasks(ids, totals["n_documents"]))
     firsts = ids.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("n_postings", "doc_id").alias("n_postings"), F.count("*").alias("n")
     )
+    firsts = in_few_tasks(firsts, totals["n_documents"])
 
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = n_partitions * math.ceil((totals["n_shingles"] or 1) / similarity.shingles_per_slice / n_partitions)
@@ -110,8 +116,9 @@ def index_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> Sh
 
     copied = Lookup.of(firsts.where("n > 1").selectExpr("digest", "doc_id AS set_id", "n"), ["digest"], demand="n")
     set_ids = copied.attach(ids).select("doc_id", "set_id")
-    members = catalog.join(set_ids, "doc_id", "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
-    return ShingleIndex(members.select("doc_id", "n_shingles", "set_id"), spill(sets), similarity.percent)
+    members = catalog.select("doc_id", "n_shingles").join(set_ids, "doc_id", "left")
+    members = members.withColumn("set_id", F.coalesce("set_id", "doc_id"))
+    return ShingleIndex(members, spill(sets), similarity.percent, totals["n_documents"])
 
 
 def _catalog(docs: DataFrame, width: int) -> DataFrame:

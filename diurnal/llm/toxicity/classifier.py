@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diurnal.frames import first_per_group
-from diurnal.llm.batches import BATCH_BYTES, Columns, map_texts, split_batch
+from diurnal.llm.batches import BATCH_BYTES, Columns, in_few_tasks, map_texts, split_batch
 from diurnal.llm.documents import text_or_empty
 from diurnal.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from diurnal.llm.toxicity.terms import TermCounts, culprits, gather_counts, telling_terms
@@ -34,8 +34,11 @@ class SparseMatrix(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """Lexicons are learned from at most `max_examples` labelled texts, and the classifier from at most as many texts
-    that the label model labels. Both choose among `max_terms` terms. The label model counts the votes on all texts."""
+    """The voters to start from, and the bounds on what is fitted in one place.
+
+    Further lexicons are learned from at most `max_examples` labelled texts, and the classifier from at most as many
+    that the label model labels. Both choose among `max_terms` terms. The label model counts the votes on all texts.
+    """
 
     voters: Voters = Voters(LEXICONS, PATTERNS)
     max_examples: int = 20_000
@@ -102,7 +105,7 @@ def fit_toxicity_model(
     known = F.broadcast(materialize(_lowest_draws(judged.select("*", draw), options.max_examples).drop("draw")))
     texts = docs.select("doc_id", draw, text_or_empty().alias("text")).join(known, "doc_id", "left")
 
-    _, learned = _study(_one_per_id(texts.where("label IS NOT NULL")), options.max_terms)
+    _, learned = _study(_one_per_id(texts.where("label IS NOT NULL")), options)
     voters = Voters({**options.voters.lexicons, **as_lexicons(learned)}, options.voters.patterns)
     label_model = _fit_to_votes(texts, voters)
 
@@ -113,7 +116,7 @@ def fit_toxicity_model(
     [last_draw] = _lowest_draws(docs.select(draw), options.max_examples).agg(F.max("draw")).first()
     sample = _one_per_id(texts.where(F.col("draw") <= last_draw))
     labelled = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
-    examples, terms = _study(labelled, options.max_terms)
+    examples, terms = _study(labelled, options)
     features = Features.of(terms, voters)
     counts, posteriors = gather_counts(examples, features.terms)
     weights = _fit_logistic(features.matrix(counts), posteriors, features.width)
@@ -155,10 +158,11 @@ def _one_per_id(texts: DataFrame) -> DataFrame:
     return first_per_group(texts.select("draw", "text", "label"), ["draw"], ["text"], 1, "number").drop("number")
 
 
-def _study(examples: DataFrame, max_terms: int) -> tuple[DataFrame, list[str]]:
+def _study(examples: DataFrame, options: ToxicityOptions) -> tuple[DataFrame, list[str]]:
     """The examples, computed once, and the terms that are to blame for the toxic ones."""
+    examples = in_few_tasks(examples, options.max_examples)
     examples, totals = materialize_measured(examples, n=F.count("*"), toxic=F.sum("label"))
-    suspects = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), max_terms)
+    suspects = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), options.max_terms)
     return examples, culprits(suspects, *gather_counts(examples, suspects))
 
 
