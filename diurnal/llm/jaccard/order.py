@@ -37,6 +37,8 @@ SAMPLE_EVERY = 512
 MIN_COMMON_SAMPLES = 8
 MAX_COMMON = 1_000_000
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 POSTING_SCHEMA = "slice int, doc_ids array<bigint>, counts array<int>, values array<bigint>"
 SET_SCHEMA = (
     "doc_id bigint, size bigint, n_shared bigint, commonness double, prefix array<bigint>, signature array<bigint>, "
@@ -118,7 +120,18 @@ def index_shingles(docs: DataFrame, similarity: Similarity = Similarity()) -> Sh
     set_ids = copied.attach(ids).select("doc_id", "set_id")
     members = catalog.select("doc_id", "n_shingles").join(set_ids, "doc_id", "left")
     members = members.withColumn("set_id", F.coalesce("set_id", "doc_id"))
-    return ShingleIndex(members, spill(sets), similarity.percent, totals["n_documents"])
+    return ShingleIndex(members, _spill_and_release(sets), similarity.percent, totals["n_documents"])
+
+
+def _spill_and_release(sets: DataFrame) -> DataFrame:
+    """Store the sets, and have Spark free the large shuffles behind them now instead of at some garbage collection."""
+    settings = sets.sparkSession.conf
+    earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return spill(sets)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, earlier)
 
 
 def _catalog(docs: DataFrame, width: int) -> DataFrame:
