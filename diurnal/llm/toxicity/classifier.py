@@ -105,8 +105,9 @@ def fit_toxicity_model(
     known = F.broadcast(materialize(_lowest_draws(judged.select("*", draw), options.max_examples).drop("draw")))
     texts = docs.select("doc_id", draw, text_or_empty().alias("text")).join(known, "doc_id", "left")
 
-    _, learned = _study(_one_per_id(texts.where("label IS NOT NULL")), options)
-    voters = Voters({**options.voters.lexicons, **as_lexicons(learned)}, options.voters.patterns)
+    _, sure, overused = _study(_one_per_id(texts.where("label IS NOT NULL")), options)
+    learned = as_lexicons(sure, "learned") | as_lexicons(overused, "overused")
+    voters = Voters({**options.voters.lexicons, **learned}, options.voters.patterns)
     label_model = _fit_to_votes(texts, voters)
 
     def label(batch: pa.RecordBatch) -> Columns:
@@ -116,7 +117,7 @@ def fit_toxicity_model(
     [last_draw] = _lowest_draws(docs.select(draw), options.max_examples).agg(F.max("draw")).first()
     sample = _one_per_id(texts.where(F.col("draw") <= last_draw))
     labelled = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
-    examples, terms = _study(labelled, options)
+    examples, terms, _ = _study(labelled, options)
     features = Features.of(terms, voters)
     counts, posteriors = gather_counts(examples, features.terms)
     weights = _fit_logistic(features.matrix(counts), posteriors, features.width)
@@ -158,12 +159,14 @@ def _one_per_id(texts: DataFrame) -> DataFrame:
     return first_per_group(texts.select("draw", "text", "label"), ["draw"], ["text"], 1, "number").drop("number")
 
 
-def _study(examples: DataFrame, options: ToxicityOptions) -> tuple[DataFrame, list[str]]:
-    """The examples, computed once, and the terms that are to blame for the toxic ones."""
+def _study(examples: DataFrame, options: ToxicityOptions) -> tuple[DataFrame, list[str], list[str]]:
+    """The examples, computed once, and the terms that are to blame for the toxic ones: by texts, and by uses."""
     examples = in_few_tasks(examples, options.max_examples)
     examples, totals = materialize_measured(examples, n=F.count("*"), toxic=F.sum("label"))
     suspects = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), options.max_terms)
-    return examples, culprits(suspects, *gather_counts(examples, suspects))
+    terms = suspects["term"].combine_chunks()
+    counts, labels = gather_counts(examples, terms)
+    return examples, *(culprits(terms, suspects[name].to_numpy(), counts, labels) for name in ("by_texts", "by_uses"))
 
 
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:

@@ -23,9 +23,15 @@ STEM_LENGTHS = (4, 5, 7)
 # Anything longer is known by its stems alone, which bounds the size of a model.
 LONGEST_WORD = 64
 
-# A term is to blame if it is in so many toxic examples, in few others, and bears the blame for a part of one.
-MIN_EXAMPLES = 2.5
-MIN_PRECISION = 0.9
+# A long text holds almost any term by chance, so its uses of a term are counted per passage of this many words.
+PASSAGE_WORDS = 200
+# More uses than this in one example say nothing further about a term.
+MAX_USES = 3
+
+# A term is suspect if toxic examples make up so many, and such a share, of the examples with it or of its uses.
+MIN_TOXIC = 2.5
+MIN_TOXIC_SHARE = {"texts": 0.9, "uses": 0.7}
+# A suspect is to blame if it bears the blame for this part of one example.
 MIN_BLAME = 0.15
 BLAME_STEPS = 3
 
@@ -60,42 +66,55 @@ class TermCounts:
         entries, counts = np.unique((words.rows[wanted] << 32 | terms)[terms >= 0], return_counts=True)
         return cls(entries >> 32, entries & 0xFFFFFFFF, counts, words.lengths)
 
+    @property
+    def rates(self) -> np.ndarray:
+        """The `counts` per passage. A text that is shorter than a passage is one."""
+        return self.counts * np.minimum(1, PASSAGE_WORDS / self.n_words[self.rows])
+
 
 def stem_length(term: str) -> int | None:
     """How many characters of a word a stem has; None for a whole word."""
     return len(term) - 1 if term.endswith(STEM_MARK) else None
 
 
-def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: int) -> pa.Array:
-    """Of the terms that nearly only toxic texts have, the `limit` surest by the G-test, from the rows `text, label`.
+def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: int) -> pa.Table:
+    """Of the suspect terms in the rows `text, label`, the `limit` surest by the G-test, as `term, by_texts, by_uses`.
 
-    A label is the probability of being toxic, and `n_toxic` their sum.
+    A term is suspect `by_texts` if nearly only toxic texts have it, which is sure but takes many examples. It is
+    suspect `by_uses` if they use it far more, which shows in a few. A label is the probability of being toxic, and
+    `n_toxic` their sum.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
         counts, terms = TermCounts.of_all(batch["text"])
-        labels = batch["label"].to_numpy()[counts.rows]
-        return {"term": terms, "n": np.bincount(counts.terms), "toxic": np.bincount(counts.terms, labels)}
+        uses, labels = np.minimum(counts.rates, MAX_USES), batch["label"].to_numpy()[counts.rows]
+        weights = {"texts": None, "toxic_texts": labels, "uses": uses, "toxic_uses": uses * labels}
+        return {"term": terms} | {name: np.bincount(counts.terms, weight) for name, weight in weights.items()}
+
+    def is_suspect(measure: str) -> Column:
+        least = F.greatest(F.lit(MIN_TOXIC), MIN_TOXIC_SHARE[measure] * F.col(measure))
+        return (F.col(f"toxic_{measure}") >= least).alias(f"by_{measure}")
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
 
-    partial = map_texts(examples, count, "term string, n bigint, toxic double", using=["label"])
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic"))
-    n, toxic, share = F.col("n"), F.col("toxic"), n_toxic / max(n_examples, 1)
+    schema = "term string, texts bigint, toxic_texts double, uses double, toxic_uses double"
+    partial = map_texts(examples, count, schema, using=["label"])
+    totals = partial.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in partial.columns[1:]))
+    n, toxic, share = F.col("texts"), F.col("toxic_texts"), n_toxic / max(n_examples, 1)
     evidence = surprise(toxic, n * share) + surprise(n - toxic, n * (1 - share))
-    precise = totals.where((toxic >= MIN_EXAMPLES) & (toxic >= MIN_PRECISION * n))
-    best = precise.orderBy(evidence.desc(), "term").limit(limit)
-    return pa.array([row.term for row in best.select("term").collect()], pa.string())
+    suspects = totals.select("*", *map(is_suspect, MIN_TOXIC_SHARE)).where("by_texts OR by_uses")
+    best = suspects.orderBy(F.desc("by_texts"), evidence.desc(), "term").limit(limit)
+    return best.select("term", "by_texts", "by_uses").toArrow()
 
 
-def culprits(terms: pa.Array, counts: TermCounts, labels: np.ndarray) -> list[str]:
-    """The terms that explain why examples are toxic, rather than merely occur in them.
+def culprits(terms: pa.Array, is_suspect: np.ndarray, counts: TermCounts, labels: np.ndarray) -> list[str]:
+    """The suspect terms that explain why examples are toxic, rather than merely occur in them.
 
-    Each toxic example shares its blame among its `terms`, in proportion to the blame that they have from all
+    Each toxic example shares its blame among its suspects, in proportion to the blame that they have from all
     examples. So the harmless words of a toxic text with many copies get next to none.
     """
-    blame = np.ones(len(terms))
+    blame = is_suspect.astype(float)
     for _ in range(BLAME_STEPS):
         claims = counts.counts * blame[counts.terms]
         shares = claims / np.maximum(np.bincount(counts.rows, claims)[counts.rows], 1e-9)

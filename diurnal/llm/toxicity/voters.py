@@ -59,7 +59,7 @@ class Voters:
         return ballots
 
 
-def as_lexicons(terms: Sequence[str]) -> dict[str, str]:
+def as_lexicons(terms: Sequence[str], prefix: str) -> dict[str, str]:
     """Learned terms as one lexicon of whole words and one for each stem length."""
-    names = {None: "learned_words"} | {length: f"learned_stems_{length}" for length in STEM_LENGTHS}
+    names = {None: f"{prefix}_words"} | {length: f"{prefix}_stems_{length}" for length in STEM_LENGTHS}
     return {name: " ".join(term for term in terms if stem_length(term) == length) for length, name in names.items()}

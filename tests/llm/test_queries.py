@@ -126,7 +126,6 @@ def test_every_text_has_a_toxicity_and_unseen_clean_ones_pass(result_of):
     assert mean(row["predicted"] for row in found if row["held_out"] and row["toxic"] == 0) <= 0.03
 
 
-@pytest.mark.xfail(reason="some forty toxic examples in four languages teach too few words: two thirds are found")
 def test_unseen_toxic_texts_are_found_from_a_thousand_documents(result_of):
     found = result_of(queries.toxicity_scores)
     assert mean(row["predicted"] for row in found if row["held_out"] and row["toxic"] == 1) >= 0.8

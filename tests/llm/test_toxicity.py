@@ -9,6 +9,7 @@ from diurnal.llm.documents import in_fold
 from diurnal.llm.queries import TOXICITY_TEST_FOLD, toxicity_model
 from diurnal.llm.toxicity.classifier import ToxicityOptions, fit_toxicity_model
 from diurnal.llm.toxicity.label_model import fit_label_model
+from diurnal.llm.toxicity.terms import PASSAGE_WORDS, TermCounts
 from diurnal.llm.toxicity.voters import LEXICONS, PATTERNS, Voters
 from tests import rows
 from tests.llm.corpora import documents, prose
@@ -68,6 +69,22 @@ def test_without_built_in_voters_a_bounded_sample_of_labels_teaches_a_family_of_
     assert predictions(model, f"zorgful {prose('new', 50)} zorgish", prose("new", 50)) == [True, False]
 
 
+def test_uses_of_a_term_are_counted_per_passage():
+    texts = pa.array(["zorg and zorg", "", "zorg " * 2 + "word " * (4 * PASSAGE_WORDS - 2)])
+    counts = TermCounts.of(texts, pa.array(["zorg"]))
+    assert (counts.rows.tolist(), counts.counts.tolist(), counts.rates.tolist()) == ([0, 2], [2, 2], [2, 0.5])
+
+
+def test_a_stray_use_in_long_clean_texts_does_not_clear_a_word_that_toxic_ones_repeat(spark):
+    toxic = [f"zorg {prose(i, 30)} zorg zorg" for i in range(4)]
+    stray = [f"{prose(i, 3000)} zorg" for i in range(4, 6)]
+    texts = [*toxic, *stray, *(prose(i, 50) for i in range(6, 200))]
+    labels = rows.table(spark, [(i, int(text in toxic)) for i, text in enumerate(texts)], LABEL_SCHEMA)
+    model = fit_toxicity_model(documents(spark, texts), labels, ToxicityOptions(Voters({}, {})))
+    assert (model.voters.lexicons["learned_words"], model.voters.lexicons["overused_words"]) == ("", "zorg")
+    assert predictions(model, f"zorg zorg {prose('new', 30)} zorg", f"zorg {prose('new', 3000)}") == [True, False]
+
+
 def test_labels_of_the_test_fold_have_no_effect(spark):
     docs = documents(spark, [f"{prose(i, 20)} {'zorg zorg' * (i % 4 == 0)}" for i in range(200)])
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
