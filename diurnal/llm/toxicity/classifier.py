@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from diurnal.frames import first_per_group
 from diurnal.llm.batches import BATCH_BYTES, Columns, in_few_tasks, map_texts, split_batch
 from diurnal.llm.documents import text_or_empty
+from diurnal.llm.exact_dedup import normalised_bytes
 from diurnal.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from diurnal.llm.toxicity.terms import TermCounts, culprits, gather_counts, telling_terms
 from diurnal.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, as_lexicons
@@ -34,15 +35,14 @@ class SparseMatrix(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """The voters to start from, and the bounds on what is fitted in one place.
+    """The voters to start from, and the bound on what is fitted in one place.
 
     Further lexicons are learned from at most `max_examples` labelled texts, and the classifier from at most as many
-    that the label model labels. Both choose among `max_terms` terms. The label model counts the votes on all texts.
+    that the label model labels. Both weigh all their terms. The label model counts the votes on all texts.
     """
 
     voters: Voters = Voters(LEXICONS, PATTERNS)
     max_examples: int = 20_000
-    max_terms: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -98,14 +98,22 @@ def fit_toxicity_model(
     """Learn from the texts of `docs` and from `labels` (`doc_id, toxic`), which may cover few of them, or none.
 
     Null labels and labels of other documents are ignored. A document with several labels is toxic if any says so.
+
+    Texts that are equal but for white space share a draw and count as one in every step, since a copy is no further
+    evidence. Their label is the share of toxic ones among those that have a label.
     """
-    judged = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
+    judged = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     judged = judged.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
-    draw = F.xxhash64("doc_id").alias("draw")
-    known = F.broadcast(materialize(_lowest_draws(judged.select("*", draw), options.max_examples).drop("draw")))
-    texts = docs.select("doc_id", draw, text_or_empty().alias("text")).join(known, "doc_id", "left")
+    draw = F.xxhash64(normalised_bytes(text_or_empty())).alias("draw")
+    draws, totals = materialize_measured(
+        docs.select("doc_id", draw).join(judged, "doc_id", "left").groupBy("draw").agg(F.avg("label").alias("label")),
+        n=F.count("*"),
+        n_judged=F.count("label"),
+    )
+    known = materialize(_lowest_draws(draws.where("label IS NOT NULL"), totals["n_judged"], options.max_examples))
+    texts = docs.select(draw, text_or_empty().alias("text")).join(F.broadcast(known), "draw", "left")
 
-    _, sure, overused = _study(_one_per_id(texts.where("label IS NOT NULL")), options)
+    _, sure, overused = _study(_one_per_draw(texts.where("label IS NOT NULL")), options)
     learned = as_lexicons(sure, "learned") | as_lexicons(overused, "overused")
     voters = Voters({**options.voters.lexicons, **learned}, options.voters.patterns)
     label_model = _fit_to_votes(texts, voters)
@@ -114,8 +122,8 @@ def fit_toxicity_model(
         posterior = pa.array(label_model.posterior(voters.vote(batch["text"])))
         return {"draw": batch["draw"], "text": batch["text"], "label": pc.coalesce(batch["label"], posterior)}
 
-    [last_draw] = _lowest_draws(docs.select(draw), options.max_examples).agg(F.max("draw")).first()
-    sample = _one_per_id(texts.where(F.col("draw") <= last_draw))
+    [last_draw] = _lowest_draws(draws, totals["n"], options.max_examples).agg(F.max("draw")).first()
+    sample = _one_per_draw(texts.where(F.col("draw") <= last_draw))
     labelled = map_texts(sample, label, "draw bigint, text string, label double", using=["draw", "label"])
     examples, terms, _ = _study(labelled, options)
     features = Features.of(terms, voters)
@@ -148,22 +156,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(toxicity(model) < TOXIC_FROM)
 
 
-def _lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
+def _lowest_draws(rows: DataFrame, n_rows: int, limit: int) -> DataFrame:
     """Draws are uniform, so a threshold lets only about twice the `limit` leave their tasks, however many there are."""
-    share = (2 * limit + 100) / max(rows.count(), 1)
+    share = (2 * limit + 100) / max(n_rows, 1)
     return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(limit)
 
 
-def _one_per_id(texts: DataFrame) -> DataFrame:
-    """A repeated id must not swell a sample."""
+def _one_per_draw(texts: DataFrame) -> DataFrame:
+    """Copies of a toxic text would make all its words suspect."""
     return first_per_group(texts.select("draw", "text", "label"), ["draw"], ["text"], 1, "number").drop("number")
 
 
 def _study(examples: DataFrame, options: ToxicityOptions) -> tuple[DataFrame, list[str], list[str]]:
     """The examples, computed once, and the terms that are to blame for the toxic ones: by texts, and by uses."""
-    examples = in_few_tasks(examples, options.max_examples)
-    examples, totals = materialize_measured(examples, n=F.count("*"), toxic=F.sum("label"))
-    suspects = telling_terms(examples, totals["n"], round(totals["toxic"] or 0.0, 6), options.max_terms)
+    examples = materialize(in_few_tasks(examples, options.max_examples))
+    suspects = telling_terms(examples)
     terms = suspects["term"].combine_chunks()
     counts, labels = gather_counts(examples, terms)
     return examples, *(culprits(terms, suspects[name].to_numpy(), counts, labels) for name in ("by_texts", "by_uses"))
@@ -172,11 +179,11 @@ def _study(examples: DataFrame, options: ToxicityOptions) -> tuple[DataFrame, li
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
     votes = map_texts(
         texts,
-        lambda batch: {"ballot": voters.vote(batch["text"]), "label": batch["label"]},
-        "ballot bigint, label double",
-        using=["label"],
+        lambda batch: {"draw": batch["draw"], "ballot": voters.vote(batch["text"]), "label": batch["label"]},
+        "draw bigint, ballot bigint, label double",
+        using=["draw", "label"],
     )
-    tally = votes.groupBy("ballot", "label").count().toArrow()
+    tally = votes.distinct().groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     return fit_label_model(*(tally[name].to_numpy() for name in ("ballot", "count", "label")), len(voters.names))
 

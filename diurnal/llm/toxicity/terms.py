@@ -77,12 +77,11 @@ def stem_length(term: str) -> int | None:
     return len(term) - 1 if term.endswith(STEM_MARK) else None
 
 
-def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: int) -> pa.Table:
-    """Of the suspect terms in the rows `text, label`, the `limit` surest by the G-test, as `term, by_texts, by_uses`.
+def telling_terms(examples: DataFrame) -> pa.Table:
+    """All the suspect terms in the rows `text, label`, in ascending order, as `term, by_texts, by_uses`.
 
     A term is suspect `by_texts` if nearly only toxic texts have it, which is sure but takes many examples. It is
-    suspect `by_uses` if they use it far more, which shows in a few. A label is the probability of being toxic, and
-    `n_toxic` their sum.
+    suspect `by_uses` if they use it far more, which shows in a few. A label is the probability of being toxic.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -95,24 +94,19 @@ def telling_terms(examples: DataFrame, n_examples: int, n_toxic: float, limit: i
         least = F.greatest(F.lit(MIN_TOXIC), MIN_TOXIC_SHARE[measure] * F.col(measure))
         return (F.col(f"toxic_{measure}") >= least).alias(f"by_{measure}")
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
-
     schema = "term string, texts bigint, toxic_texts double, uses double, toxic_uses double"
     partial = map_texts(examples, count, schema, using=["label"])
     totals = partial.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in partial.columns[1:]))
-    n, toxic, share = F.col("texts"), F.col("toxic_texts"), n_toxic / max(n_examples, 1)
-    evidence = surprise(toxic, n * share) + surprise(n - toxic, n * (1 - share))
     suspects = totals.select("*", *map(is_suspect, MIN_TOXIC_SHARE)).where("by_texts OR by_uses")
-    best = suspects.orderBy(F.desc("by_texts"), evidence.desc(), "term").limit(limit)
-    return best.select("term", "by_texts", "by_uses").toArrow()
+    return suspects.select("term", "by_texts", "by_uses").toArrow().sort_by("term")
 
 
 def culprits(terms: pa.Array, is_suspect: np.ndarray, counts: TermCounts, labels: np.ndarray) -> list[str]:
     """The suspect terms that explain why examples are toxic, rather than merely occur in them.
 
     Each toxic example shares its blame among its suspects, in proportion to the blame that they have from all
-    examples. So the harmless words of a toxic text with many copies get next to none.
+    examples. So harmless words that stand beside a common insult get next to none. An example has at most one unit of
+    blame to share, so there are at most `1 / MIN_BLAME` culprits per example, however many suspects there are.
     """
     blame = is_suspect.astype(float)
     for _ in range(BLAME_STEPS):

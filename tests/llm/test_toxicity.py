@@ -85,6 +85,42 @@ def test_a_stray_use_in_long_clean_texts_does_not_clear_a_word_that_toxic_ones_r
     assert predictions(model, f"zorg zorg {prose('new', 30)} zorg", f"zorg {prose('new', 3000)}") == [True, False]
 
 
+def fit_with_jargon(spark, added, **options):
+    """A model of the rows `text, toxic` in `added` and of 400 made-up texts, a fifth of them abusive."""
+    judged = [(f"{prose(i, 50)} {'zorg zorg' * (i % 5 == 0)}", int(i % 5 == 0)) for i in range(400)] + added
+    labels = rows.table(spark, [(i, toxic) for i, (_, toxic) in enumerate(judged)], LABEL_SCHEMA)
+    return fit_toxicity_model(documents(spark, [text for text, _ in judged]), labels, ToxicityOptions(**options))
+
+
+@pytest.mark.parametrize("max_examples", [20_000, 200])
+def test_a_long_toxic_text_copied_to_a_third_of_the_rows_counts_once(spark, max_examples):
+    long = f"stupid scum {prose('long', 3000, 'bcdfhlmpu')}"
+    copied = fit_with_jargon(spark, [(long + " " * (i % 50), 1) for i in range(200)], max_examples=max_examples)
+    clean = prose("new", 50)
+    assert predictions(copied, f"{clean} zorg zorg", clean, long[-300:]) == [True, False, False]
+
+    single = fit_with_jargon(spark, [(long, 1)], max_examples=max_examples)
+    assert copied.voters == single.voters and copied.label_model.toxic_share == single.label_model.toxic_share
+    assert np.array_equal(copied.weights, single.weights)
+
+
+def test_one_wrong_label_among_copies_does_not_make_their_text_toxic(spark):
+    text = prose("copied", 50)
+    model = fit_with_jargon(spark, [(text, int(i == 0)) for i in range(200)])
+    assert model.label_model.toxic_share == pytest.approx(81.005 / 403)
+    assert predictions(model, text) == [False]
+
+
+def test_every_term_that_is_to_blame_is_learned_however_many_there_are(spark):
+    insults = [f"{i:03x}" for i in range(2100)]
+    texts = [f"{insult} {filler}" for insult in insults for filler in "xyz"]
+    texts += [f"{prose(i, 3, 'mnopq')} {'x y z ' * 3}" for i in range(1000)]
+    labels = rows.table(spark, [(i, int(i < 3 * len(insults))) for i in range(len(texts))], LABEL_SCHEMA)
+    model = fit_toxicity_model(documents(spark, texts), labels, ToxicityOptions(Voters({}, {})))
+    assert model.voters.lexicons["learned_words"].split() == insults
+    assert all(predictions(model, *insults))
+
+
 def test_labels_of_the_test_fold_have_no_effect(spark):
     docs = documents(spark, [f"{prose(i, 20)} {'zorg zorg' * (i % 4 == 0)}" for i in range(200)])
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
