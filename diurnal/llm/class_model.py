@@ -5,8 +5,8 @@
 Tokens are the words of a text with A-Z in lower case, then one end token. Both factors are smoothed by adding one, and
 each class keeps one share for words that training never saw.
 
-Every word gets its class from `exchange`. A frequent word takes part by itself. A rare one has too few contexts of
-its own, so it takes part together with the words that end like it, and that also places unseen words.
+Every word gets its class from `exchange`, where it takes part by itself. Only one that is seen just a few times has too
+few contexts, so it takes part together with the words that end like it, and that also places unseen words.
 """
 
 import math
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from diurnal.llm.batches import Columns, describe_texts, map_batches, map_texts
 from diurnal.llm.exchange import BOUNDARY, cluster_symbols
-from diurnal.llm.ragged import flat_bytes, offsets_of, ranges, row_sums, to_lists
+from diurnal.llm.ragged import flat_bytes, list_offsets, offsets_of, ranges, row_numbers, row_sums, to_lists
 from diurnal.llm.words import Words, positions_in
+from diurnal.lookup import Lookup
 from diurnal.scratch import materialize, materialize_measured
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -30,50 +31,56 @@ ENDING_BYTES = 3
 N_ENDINGS = 2039
 # Only words up to this length are sent to all tasks, which bounds that list in bytes too.
 MAX_SHARED_WORD_BYTES = 32
+# `monotonically_increasing_id` is a row's partition followed by this many bits of its position in there.
+POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
 class ClassModelOptions:
     """`n_classes` includes that of the end token, and each of the `steps` reconsiders up to half of the words.
 
-    A word is clustered by itself if it makes up `own_symbol_share` of the tokens. Its count is sent to all tasks if it
-    makes up `shared_share`, which at most `1 / shared_share` words can; the counts of the others are joined. Both also
-    take `min_count` occurrences.
+    A word is clustered by itself from `min_count` occurrences, however large the corpus. It is sent to all tasks if it
+    also makes up `shared_share` of the tokens, which at most `1 / shared_share` words can; the others are joined.
     """
 
     n_classes: int = 64
     steps: int = 8
-    own_symbol_share: float = 1e-5
     shared_share: float = 5e-7
     min_count: int = 5
 
     def __post_init__(self) -> None:
-        if self.n_classes < 2 or not 0 < self.shared_share <= self.own_symbol_share:
-            raise ValueError("there must be two classes or more, and 0 < shared_share <= own_symbol_share")
+        if self.n_classes < 2 or not 0 < self.shared_share <= 1:
+            raise ValueError("there must be two classes or more, and 0 < shared_share <= 1")
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The most frequent words in descending order with their counts. The first `n_own` have a symbol of their own."""
+    """The most frequent words in descending order with their counts.
+
+    The symbols are the boundary, these words, the endings, and from `n_symbols` on the words that have to be joined.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    n_own: int
 
     @property
     def n_symbols(self) -> int:
-        return 1 + self.n_own + N_ENDINGS
+        return 1 + len(self.words) + N_ENDINGS
 
     def symbols(self, words: pa.Array) -> np.ndarray:
+        """The symbol of each frequent word, and that of its ending for any other."""
         data, offsets = flat_bytes(pc.binary_slice(words.cast(pa.binary()), -ENDING_BYTES))
         endings = row_sums(data.astype(np.int64) << 8 * ranges(0, np.diff(offsets)), offsets)
-        own = positions_in(words, self.words[: self.n_own])
-        return 1 + np.where(own >= 0, own, self.n_own + endings % N_ENDINGS)
+        own = positions_in(words, self.words)
+        return 1 + np.where(own >= 0, own, len(self.words) + endings % N_ENDINGS)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` is the table `word, n` of all training tokens; it stays on the cluster."""
+    """`vocabulary` is the table `word, n, symbol` of all training tokens; it stays on the cluster.
+
+    `symbol` is null where `frequent` gives the right one.
+    """
 
     vocabulary: DataFrame
     frequent: FrequentWords
@@ -85,7 +92,10 @@ class ClassModel:
     n_texts: int
 
     def classes(self, words: pa.Array) -> np.ndarray:
-        return self.symbol_classes[self.frequent.symbols(words)]
+        """The classes of a few words, for inspection."""
+        found = self.vocabulary.where(F.col("word").isin(words.to_pylist())).toArrow()
+        joined = found["symbol"].combine_chunks().take(pc.index_in(words, found["word"].combine_chunks()))
+        return self.symbol_classes[_symbols(words, joined, self.frequent)]
 
     def step_scores(self) -> np.ndarray:
         """For each pair of classes, the log10 probability of going from the first to an unseen word of the second.
@@ -107,11 +117,16 @@ def fit_class_model(docs: DataFrame, options: ClassModelOptions = ClassModelOpti
         n_texts=F.sum(F.when(F.col("word") == END, F.col("n"))),
     )
     totals = {name: value or 0 for name, value in totals.items()}
-    words = vocabulary.where(F.col("word") != END)
-    frequent = _frequent_words(words, totals["n_tokens"], options)
-    bigrams = _bigrams(docs, frequent)
-    classes, class_bigrams = cluster_symbols(bigrams, frequent.n_symbols, options.n_classes, options.steps)
-    class_types = _types_per_class(words, frequent, classes, options.n_classes)
+    is_word = F.col("word") != END
+    is_own = is_word & (F.col("n") >= options.min_count)
+    is_short = F.octet_length("word") <= MAX_SHARED_WORD_BYTES
+    is_shared = is_short & (F.col("n") >= options.shared_share * totals["n_tokens"])
+    frequent = _frequent_words(vocabulary.where(is_own & is_shared))
+    joined, n_symbols = _number_words(vocabulary.where(is_own & ~is_shared), frequent.n_symbols)
+    vocabulary = joined.unionByName(vocabulary.where(~is_own | is_shared), allowMissingColumns=True)
+    bigrams = _bigrams(docs, frequent, Lookup.of(joined.select("word", "symbol"), ["word"]))
+    classes, class_bigrams = cluster_symbols(bigrams, n_symbols, options.n_classes, options.steps)
+    class_types = _types_per_class(vocabulary.where(is_word), frequent, classes, options.n_classes)
     return ClassModel(vocabulary, frequent, classes, class_bigrams, class_types, **totals)
 
 
@@ -128,34 +143,58 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def score_frequent_words(texts: pa.Array) -> Columns:
         words = Words.of(pc.ascii_lower(texts))
-        classes = _between_boundaries(symbol_classes[frequent.symbols(words.vocabulary)], words)
-        counts = np.append(frequent.counts, 0)[positions_in(words.vocabulary, frequent.words)]
+        symbols = frequent.symbols(words.vocabulary)
+        counts = np.append(frequent.counts, 0)[np.minimum(symbols - 1, len(frequent.words))]
         is_rare = (counts == 0)[words.codes]
         n_rare = row_sums(is_rare, words.offsets)
         return {
             "n_tokens": words.lengths + 1,
             "n_known": words.lengths - n_rare + (n_texts > 0),
             "log_counts": row_sums(np.log10(counts + 1)[words.codes], words.offsets) + math.log10(n_texts + 1),
-            "log_steps": row_sums(steps[classes[:-1], classes[1:]], offsets_of(words.lengths + 1)),
+            "classes": to_lists(symbol_classes[symbols][words.codes], words.offsets),
             "rare_words": to_lists(words.vocabulary.take(words.codes[is_rare]), offsets_of(n_rare)),
+            "rare_places": to_lists(ranges(0, words.lengths)[is_rare].astype(np.int32), offsets_of(n_rare)),
         }
 
-    schema = "n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare_words array<string>"
+    def score_steps(batch: pa.RecordBatch) -> Columns:
+        offsets, joined = list_offsets(batch["classes"]), batch["joined"].flatten().to_numpy()
+        classes = batch["classes"].flatten().to_numpy().copy()
+        places = offsets[row_numbers(list_offsets(batch["joined"]))] + (joined >> 32)
+        classes[places] = symbol_classes[joined & 0xFFFFFFFF]
+        classes = np.insert(classes, offsets, BOUNDARY)
+        log_steps = row_sums(steps[classes[:-1], classes[1:]], offsets_of(np.diff(offsets) + 1))
+        return dict(zip(batch.column_names, batch.columns, strict=True)) | {"log_steps": log_steps}
+
+    totals = "n_tokens bigint, n_known bigint, log_counts double"
+    schema = f"{totals}, classes array<smallint>, rare_words array<string>, rare_places array<int>"
     partial = describe_texts(docs, score_frequent_words, schema)
     rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     # Busy words were looked up in place. One that is busy only in the scored texts is left to Spark's skew join.
     rare = (
-        rows.select("row", F.explode("rare_words").alias("word"))
+        rows.select("row", F.inline(F.arrays_zip("rare_words", "rare_places")).alias("word", "place"))
         .join(model.vocabulary, "word")
+        .repartition("row")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
+        .agg(
+            F.count("*").alias("n_rare_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"),
+            F.collect_list(F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("symbol")).alias("joined"),
+        )
     )
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    score = log_counts + F.col("log_steps")
-    return rows.join(rare, "row", "left").select(
+    completed = rows.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))).alias("log_counts"),
+        "classes",
+        "joined",
+    )
+    log_counts = F.col("log_counts")
+    score = log_counts + F.col("log_steps")
+    return map_batches(completed, score_steps, f"doc_id bigint, {totals}, log_steps double").select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
         (log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_types + 1)).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
@@ -170,32 +209,53 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _frequent_words(words: DataFrame, n_tokens: int, options: ClassModelOptions) -> FrequentWords:
-    is_shared = F.col("n") >= max(options.min_count, options.shared_share * n_tokens)
-    shared = words.where(is_shared & (F.octet_length("word") <= MAX_SHARED_WORD_BYTES)).toArrow()
-    shared = shared.sort_by([("n", "descending"), ("word", "ascending")])
-    counts = shared["n"].to_numpy()
-    n_own = int((counts >= options.own_symbol_share * n_tokens).sum())
-    return FrequentWords(shared["word"].combine_chunks(), counts, n_own)
+def _frequent_words(words: DataFrame) -> FrequentWords:
+    shared = words.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return FrequentWords(shared["word"].combine_chunks(), shared["n"].to_numpy())
 
 
-def _between_boundaries(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value of each word in the order of the texts, with a boundary before, between and after the texts."""
-    return np.insert(values[words.codes], words.offsets, BOUNDARY)
+def _number_words(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words with a `symbol` that rises from `first` as their counts fall, and the next free symbol."""
+    ranked = materialize(words.orderBy(F.desc("n"), "word").withColumn("place", F.monotonically_increasing_id()))
+    partition = F.shiftright("place", POSITION_BITS).cast("int")
+    sizes = dict(ranked.groupBy(partition).count().collect())
+    starts = (first + offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])).tolist()
+    symbol = F.get(F.lit(starts), partition) + F.col("place") % 2**POSITION_BITS
+    return ranked.select("word", "n", symbol.cast("int").alias("symbol")), starts[-1]
 
 
-def _bigrams(docs: DataFrame, frequent: FrequentWords) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(pc.ascii_lower(batch["text"]))
-        symbols = _between_boundaries(frequent.symbols(words.vocabulary), words)
-        pairs, counts = np.unique(symbols[:-1] * frequent.n_symbols + symbols[1:], return_counts=True)
-        return {"first": pairs // frequent.n_symbols, "second": pairs % frequent.n_symbols, "n": counts}
+def _symbols(words: pa.Array, joined: pa.Array, frequent: FrequentWords) -> np.ndarray:
+    return pc.coalesce(joined, pa.array(frequent.symbols(words), pa.int32())).to_numpy()
 
-    counts = map_texts(docs, count, "first int, second int, n bigint")
-    return counts.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+def _bigrams(docs: DataFrame, frequent: FrequentWords, joined: Lookup) -> DataFrame:
+    """Counts `first, second, n` of pairs of symbols. Only the pairs with a word that is not frequent are joined."""
+
+    def pairs_of(batch: pa.RecordBatch, with_rare: bool) -> Columns:
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        symbols = np.append(frequent.symbols(words.vocabulary), BOUNDARY)
+        codes = np.insert(words.codes.astype(np.int64), words.offsets, len(words.vocabulary))
+        is_rare = symbols > len(frequent.words)
+        wanted = (is_rare[codes[:-1]] | is_rare[codes[1:]]) == with_rare
+        pairs, counts = np.unique((codes[:-1] << 32 | codes[1:])[wanted], return_counts=True)
+        columns = {"n": counts}
+        for side, chosen in (("first", pairs >> 32), ("second", pairs & 0xFFFFFFFF)):
+            columns[side] = symbols[chosen]
+            if with_rare:
+                columns[f"{side}_word"] = words.vocabulary.take(pa.array(chosen, mask=~is_rare[chosen]))
+        return columns
+
+    schema = "first int, second int, n bigint"
+    rare = map_texts(docs, lambda batch: pairs_of(batch, True), f"{schema}, first_word string, second_word string")
+    for side in ("first", "second"):
+        rare = joined.attach(rare.withColumnRenamed(f"{side}_word", "word"), "left")
+        rare = rare.withColumn(side, F.coalesce("symbol", side)).drop("word", "symbol")
+    return map_texts(docs, lambda batch: pairs_of(batch, False), schema).unionByName(rare)
 
 
 def _types_per_class(words: DataFrame, frequent: FrequentWords, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    classified = map_batches(words, lambda batch: {"class": classes[frequent.symbols(batch["word"])]}, "class int")
+    classified = map_batches(
+        words, lambda batch: {"class": classes[_symbols(batch["word"], batch["symbol"], frequent)]}, "class int"
+    )
     found = dict(classified.groupBy("class").count().collect())
     return np.array([found.get(number, 0) for number in range(n_classes)])

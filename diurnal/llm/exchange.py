@@ -7,30 +7,37 @@ Clustering for Large Scale Class-Based Language Modeling", 2008), and a step tha
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
-from diurnal.llm.batches import Columns, map_batches, map_partitions
-from diurnal.llm.ragged import list_offsets, row_numbers
+from diurnal.llm.batches import map_partitions
+from diurnal.llm.ragged import run_starts
 from diurnal.scratch import materialize
 
 # The symbol between two texts. It is alone in the class of the same number.
 BOUNDARY = 0
 
-SYMBOLS_PER_TASK = 500
+SYMBOLS_PER_BLOCK = 10_000
+# A task packs its bigrams whenever it has gathered this many.
+BIGRAMS_AT_ONCE = 500_000
+
+# Keys `(2 * symbol + precedes) * n_symbols + neighbour`, and how often each occurs.
+Contexts = tuple[np.ndarray, np.ndarray]
 
 
 def cluster_symbols(bigrams: DataFrame, n_symbols: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the counts `first, second, n` of distinct bigrams: each symbol's class, and the classes' bigram counts.
+    """From the counts `first, second, n` of bigrams, which may repeat: each symbol's class, and the classes' counts.
 
     Symbols start dealt out over the classes in turn. Only proposed moves and class counts leave the executors.
     """
     contexts = _contexts(bigrams, n_symbols)
-    classes = np.append(BOUNDARY, 1 + np.arange(n_symbols - 1) % (n_classes - 1))
+    classes = np.append(BOUNDARY, 1 + np.arange(n_symbols - 1) % (n_classes - 1)).astype(np.int16)
     counts = _class_bigrams(contexts, classes, n_classes)
     turns, n_turns = np.random.default_rng(0).permutation(n_symbols), 2
     for step in range(steps):
@@ -50,60 +57,133 @@ def log_likelihood(class_bigrams: np.ndarray) -> float:
     return _n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(axis=1)).sum()
 
 
-def exchange_gains(counts: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
+def exchange_gains(
+    counts: np.ndarray, own: np.ndarray | int, after: np.ndarray, before: np.ndarray, doubled: np.ndarray | float
+) -> np.ndarray:
     """What `log_likelihood` gains when a symbol, once taken out of class `own`, is put into each class.
 
     `after` and `before` count the classes of the other symbols around it; `doubled` is how often it follows itself.
+    Given a row for each of several symbols, the result has a row for each, as if it alone moved.
     """
-    size = after.sum() + doubled
-    sizes, rest = counts.sum(axis=1), counts.copy()
-    sizes[own] -= size
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-
-    unchanged, diagonal = _n_log_n(rest), rest.diagonal()
-    in_row = (_n_log_n(rest + after) - unchanged).sum(axis=1)
-    in_column = (_n_log_n(rest + before[:, None]) - unchanged).sum(axis=0)
+    shape, n_classes = after.shape, len(counts)
+    own, doubled = np.reshape(own, -1), np.reshape(doubled, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    is_own = own[:, None] == np.arange(n_classes)
+    size = after.sum(axis=1, keepdims=True) + doubled
+    sizes = counts.sum(axis=1) - is_own * size
+    diagonal = counts.diagonal() - is_own * (after + before + doubled)
+    own_row = np.where(is_own, diagonal, counts[own] - after)
+    own_column = np.where(is_own, diagonal, counts.T[own] - before)
+
+    def gain_in_rows(table: np.ndarray, added: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        # Outside its own row and column every symbol sees the same table, so equal additions are worked out once.
+        symbols, neighbours = np.nonzero(added * ~is_own)
+        additions = added[symbols, neighbours].astype(np.int64) * n_classes + neighbours
+        kinds, kind_of = np.unique(additions, return_inverse=True)
+        gains = _growth(column, added[is_own][:, None])
+        for target, of_kinds in enumerate(_growth(table[:, kinds % n_classes], kinds // n_classes)):
+            gains[:, target] += np.bincount(symbols, of_kinds[kind_of], len(own))
+        gains[is_own] = _growth(row, added).sum(axis=1)
+        return gains
+
+    in_row = gain_in_rows(counts, after, own_row, own_column)
+    in_column = gain_in_rows(counts.T, before, own_column, own_row)
     # Row and column meet on the diagonal, whose cell grows by both at once.
     together = _n_log_n(diagonal + after + before + doubled) + _n_log_n(diagonal)
     apart = _n_log_n(diagonal + after) + _n_log_n(diagonal + before)
-    return in_row + in_column + together - apart - 2 * (_n_log_n(sizes + size) - _n_log_n(sizes))
+    return (in_row + in_column + together - apart - 2 * _growth(sizes, size)).reshape(shape)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(bigrams: DataFrame, n_symbols: int) -> DataFrame:
-    """One row per symbol with all its neighbours: at most `2 * n_symbols`, however frequent the symbol is."""
+def _add_up(parts: Iterable[Contexts]) -> Contexts:
+    """Each key once, in ascending order, with the sum of its counts."""
+    keys, n = map(np.concatenate, zip(*parts, strict=True))
+    order = keys.argsort()
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(n[order], starts)
+
 
-    def side(symbol: str, neighbour: str, precedes: int) -> Column:
-        context = F.struct(F.col(neighbour).alias("neighbour"), F.lit(precedes).alias("precedes"), "n")
-        return F.struct(F.col(symbol).alias("symbol"), context.alias("context"))
+def _pack(keys: np.ndarray, n: np.ndarray) -> bytes:
+    table, sink = pa.table({"key": keys, "n": n}), pa.BufferOutputStream()
+    pq.write_table(table, sink, use_dictionary=False, column_encoding="DELTA_BINARY_PACKED", store_schema=False)
+    return sink.getvalue().to_pybytes()
 
-    sides = bigrams.select(F.inline(F.array(side("first", "second", 0), side("second", "first", 1))))
-    dealt = sides.repartition(math.ceil(n_symbols / SYMBOLS_PER_TASK), "symbol")
-    return materialize(dealt.groupBy("symbol").agg(F.collect_list("context").alias("contexts")))
 
+def _unpack(packed: pa.BinaryScalar) -> Contexts:
+    table = pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)
+    return table["key"].to_numpy(), table["n"].to_numpy()
 
-def _by_class(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each symbol of the batch, the `after`, `before` and `doubled` of `exchange_gains`."""
-    rows, contexts = row_numbers(list_offsets(batch["contexts"])), batch["contexts"].flatten()
-    neighbours, precedes, n = (contexts.field(name).to_numpy() for name in ("neighbour", "precedes", "n"))
-    is_itself = neighbours == batch["symbol"].to_numpy()[rows]
-    columns = np.where(is_itself, n_classes, classes[neighbours])
-    shape = batch.num_rows, 2, n_classes + 1
-    counts = np.bincount(np.ravel_multi_index((rows, precedes, columns), shape), n, math.prod(shape)).reshape(shape)
-    return counts[:, 0, :-1], counts[:, 1, :-1], counts[:, 0, -1]
+
+def _contexts(bigrams: DataFrame, n_symbols: int) -> DataFrame:
+    """One row per block of symbols with all their neighbours: at most `2 * n_symbols` each, however frequent they are.
+
+    Most bigrams of rare words occur once, so they travel packed, at a few bytes each, and not as rows.
+    """
+    n_blocks = math.ceil(n_symbols / SYMBOLS_PER_BLOCK)
+
+    def by_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        first, second, n = (column.to_numpy().astype(np.int64) for column in pa.Table.from_batches(batches).columns)
+        keys, n = _add_up([(2 * first * n_symbols + second, n), ((2 * second + 1) * n_symbols + first, n)])
+        blocks = (keys // (2 * n_symbols) % n_blocks).astype(np.min_scalar_type(n_blocks))
+        order = blocks.argsort(kind="stable")
+        starts = run_starts(blocks[order])
+        packed = [_pack(keys[part], n[part]) for part in np.split(order, starts[1:])]
+        return pa.record_batch({"block": blocks[order[starts]].astype(np.int32), "contexts": packed})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= BIGRAMS_AT_ONCE:
+                yield by_block(waiting)
+                waiting = []
+        if waiting:
+            yield by_block(waiting)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["contexts"], strict=True))
+        for _, of_block in groupby(rows, itemgetter(0)):
+            parts, n_waiting = [], 0
+            for _, packed in of_block:
+                parts.append(_unpack(packed))
+                n_waiting += len(parts[-1][0])
+                if n_waiting > max(BIGRAMS_AT_ONCE, len(parts[0][0])):
+                    parts, n_waiting = [_add_up(parts)], 0
+            yield pa.record_batch({"contexts": [_pack(*_add_up(parts))]})
+
+    dealt = map_partitions(bigrams.select("first", "second", "n"), deal, "block int, contexts binary")
+    gathered = dealt.repartition("block").coalesce(n_blocks).sortWithinPartitions("block")
+    return materialize(map_partitions(gathered, merge, "contexts binary"))
+
+
+def _by_class(
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block its symbols, and their `after`, `before` and `doubled` of `exchange_gains`."""
+    for keys, n in (_unpack(packed) for batch in batches for packed in batch["contexts"]):
+        sides = keys // len(classes)
+        owners, neighbours = sides >> 1, keys - sides * len(classes)
+        starts = run_starts(sides)
+        symbols, rows = np.unique(owners[starts], return_inverse=True)
+        cells = np.repeat((2 * rows + sides[starts] % 2) * (n_classes + 1), np.diff(starts, append=len(keys)))
+        cells += np.where(neighbours == owners, n_classes, classes[neighbours])
+        shape = len(symbols), 2, n_classes + 1
+        counts = np.bincount(cells, n, math.prod(shape)).reshape(shape)
+        yield symbols, counts[:, 0, :-1], counts[:, 1, :-1], counts[:, 0, -1]
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_classes, n_classes))
-        for batch in batches:
-            after, _, doubled = _by_class(batch, classes, n_classes)
-            own = classes[batch["symbol"].to_numpy()]
+        for symbols, after, _, doubled in _by_class(batches, classes, n_classes):
+            own = classes[symbols]
             np.add.at(counts, own, after)
             np.add.at(counts, (own, own), doubled)
         yield pa.record_batch({"n": counts.ravel()})
@@ -113,13 +193,14 @@ def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) ->
 
 
 def _propose(contexts: DataFrame, classes: np.ndarray, counts: np.ndarray, may_move: np.ndarray) -> np.ndarray:
-    def choose(batch: pa.RecordBatch) -> Columns:
-        symbols = batch["symbol"].to_numpy()
-        movers = batch.filter(may_move[symbols] & (symbols != BOUNDARY))
-        surroundings = zip(classes[movers["symbol"].to_numpy()], *_by_class(movers, classes, len(counts)), strict=True)
-        return {"symbol": movers["symbol"], "best": [exchange_gains(counts, *each).argmax() for each in surroundings]}
-
-    moves = map_batches(contexts, choose, "symbol int, best int").toArrow()
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, *surroundings in _by_class(batches, classes, len(counts)):
+            movers = may_move[symbols] & (symbols != BOUNDARY)
+            gains = exchange_gains(counts, classes[symbols[movers]], *(each[movers] for each in surroundings))
+            gains[:, BOUNDARY] = -np.inf
+            yield pa.record_batch({"symbol": symbols[movers], "best": gains.argmax(axis=1).astype(np.int16)})
+
+    moves = map_partitions(contexts, choose, "symbol bigint, best smallint").toArrow()
     proposed = classes.copy()
     proposed[moves["symbol"].to_numpy()] = moves["best"].to_numpy()
     return proposed

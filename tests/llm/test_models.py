@@ -53,14 +53,27 @@ def test_exchange_clustering_finds_the_parts_of_speech(spark):
     assert (model.symbol_classes == 0).sum() == 1
 
 
+def test_rare_words_of_a_large_corpus_are_classed_by_their_contexts_and_not_their_ending(spark, without_broadcasts):
+    nouns, verbs = ["duckling", "x" * 40 + "ling"], ["waddling", "y" * 40 + "ling"]
+    rare = [f"the {noun} runs a dog {verb}" for noun, verb in zip(nouns, verbs, strict=True)]
+    docs = documents(spark, [" ".join(sentences(1000))] * 100 + rare * 5)
+    model = fit_class_model(docs, ClassModelOptions(n_classes=6, steps=10))
+    assert model.n_tokens > 600_000 and model.class_bigrams.sum() == model.n_tokens
+    classes = model.classes(pa.array(nouns + verbs))
+    assert set(classes[:2]).isdisjoint(classes[2:])
+
+
 def test_scores_follow_from_the_classes_whether_counts_are_shared_or_joined(spark):
     training, scored = [*sentences(30), *(prose(i, 20) for i in range(30)), None], ["The cat zzz", prose(1, 40), ""]
-    options = ClassModelOptions(n_classes=5, steps=2, own_symbol_share=0.025, shared_share=0.01)
+    scored += training[30:60]
+    options = ClassModelOptions(n_classes=5, steps=2, shared_share=0.01)
     model = fit_class_model(documents(spark, training), options)
 
+    words = sorted({word for text in training + scored for word in lower_words_of(text)})
+    class_of = dict(zip(words, model.classes(pa.array(words)), strict=True))
+
     def tokens(text):
-        words = lower_words_of(text)
-        return [(None, 0), *zip(words, model.classes(pa.array(words, pa.string())), strict=True), (None, 0)]
+        return [(None, 0), *((word, class_of[word]) for word in lower_words_of(text)), (None, 0)]
 
     counts = Counter(token for text in training for token in tokens(text)[1:])
     steps = Counter((a[1], b[1]) for text in training for a, b in pairwise(tokens(text)))
@@ -70,7 +83,8 @@ def test_scores_follow_from_the_classes_whether_counts_are_shared_or_joined(spar
         return (steps[a[1], b[1]] + 1) / (sizes[a[1]] + 5) * (counts[b] + 1) / (sizes[b[1]] + types[b[1]] + 1)
 
     expected = [sum(math.log10(probability(*step)) for step in pairwise(tokens(text))) for text in scored]
-    assert 0 < model.frequent.n_own < len(model.frequent.words) < model.n_types
+    n_shared, n_joined = len(model.frequent.words), model.vocabulary.where("symbol IS NOT NULL").count()
+    assert 0 < n_shared < n_shared + n_joined < model.n_types
     assert [row.score for row in by_id(score_texts(documents(spark, scored), model))] == pytest.approx(expected)
 
 
