@@ -1,11 +1,13 @@
 """Climate summaries of observations: means, medians, departures, subtotals and sketches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diurnal.functions.exact import floored_mean
+from diurnal.functions.exact import floored_mean, from_units, to_units
 from diurnal.lookup import Lookup
 from diurnal.operators.observations import dated
 from diurnal.operators.profiles import section_totals
@@ -14,6 +16,8 @@ from diurnal.weather import DEPARTURE_TYPE, MEAN_NAMES, MEASURE_NAMES, MEASURES,
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB.
 SKETCH_BITS = 14
+# Values are counted in this many Arrow batches at a time, by default of 10,000 rows each.
+BATCHES_PER_COUNT = 20
 
 
 def monthly_climate(observations: DataFrame, keys: Sequence[str] = ("station_id", "month")) -> DataFrame:
@@ -61,21 +65,14 @@ def section_medians(observations: DataFrame) -> DataFrame:
     """The exact median of each measure per station, month and section.
 
     The middle is found in a table of how often each value occurs. Sensors report few different values, so
-    that table stays small even for a station with a third of all readings.
+    that table stays small even for a station with a third of all readings. A task counts a bounded number of
+    observations at a time, and keeps each group's counts packed in arrays.
     """
-    values = _by_measure(observations, SECTION_KEY)
-    counts = values.groupBy(*SECTION_KEY, "measure", "value").agg(F.count("value").alias("n"))
-    series = Window.partitionBy(*SECTION_KEY, "measure")
-    running = series.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = counts.withColumns({"up_to": F.sum("n").over(running), "n_values": F.sum("n").over(series)})
-    # The one or two values whose run of ranks touches the halfway point.
-    middle = placed.where("2 * (up_to - n) <= n_values AND n_values <= 2 * up_to")
-
-    def median(name: str) -> Column:
-        value = F.when(F.col("measure") == name, F.col("value"))
-        return floored_mean(F.min(value) + F.max(value), F.lit(2))
-
-    return middle.groupBy(*SECTION_KEY).agg(*(median(m.name).alias(f"median_{m.short}") for m in MEASURES))
+    units = observations.select(*SECTION_KEY, *(to_units(F.col(name)).alias(name) for name in MEASURE_NAMES))
+    schema = f"{units.select(*SECTION_KEY).schema.toDDL()}, measure string, value array<bigint>, n array<int>"
+    parts = (F.expr(f"collect_list(if(measure = '{name}', struct(value, n), NULL)) {name}") for name in MEASURE_NAMES)
+    counts = units.mapInArrow(_count_values, schema).groupBy(*SECTION_KEY).agg(*parts)
+    return counts.select(*SECTION_KEY, *(from_units(_middle(m.name)).alias(f"median_{m.short}") for m in MEASURES))
 
 
 def usual_values(observations: DataFrame) -> Lookup:
@@ -131,6 +128,34 @@ def approx_coverage(observations: DataFrame) -> DataFrame:
     return pooled.fillna(0, ["year", "month"])
 
 
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group and `measure` of a few batches: every different `value`, and in `n` how often it occurs."""
+    keys = list(SECTION_KEY)
+    for rows in map(pa.Table.from_batches, batched(batches, BATCHES_PER_COUNT)):
+        for name in MEASURE_NAMES:
+            counts = rows.group_by([*keys, name], use_threads=False).aggregate([(name, "count")])
+            packed = counts.group_by(keys, use_threads=False).aggregate([(name, "list"), (f"{name}_count", "list")])
+            columns = {
+                **{key: packed[key] for key in keys},
+                "measure": pa.repeat(name, packed.num_rows),
+                "value": packed[f"{name}_list"],
+                "n": packed[f"{name}_count_list"].cast(pa.list_(pa.int32())),
+            }
+            yield from pa.table(columns).to_batches()
+
+
+def _middle(parts: str) -> Column:
+    """The floored median of a list of packed counts. Nulls sort first and have a count of 0."""
+    in_order = f"sort_array(arrays_zip(flatten({parts}.value), flatten({parts}.n)))"
+    n_values = f"aggregate(flatten({parts}.n), 0L, (total, n) -> total + n)"
+    # `ahead` is the number of values still to come, less the number already passed.
+    start = f"struct({n_values} AS ahead, bigint(NULL) AS low, bigint(NULL) AS high)"
+    step = """struct(seen.ahead - 2L * next['1'] AS ahead, if(seen.ahead > 0, next['0'], seen.low) AS low,
+        if(seen.ahead >= 0, next['0'], seen.high) AS high)"""
+    halfway = "shiftright(seen.low + seen.high, 1)"
+    return F.expr(f"aggregate({in_order}, {start}, (seen, next) -> {step}, seen -> {halfway})")
+
+
 def _estimate(sketch: Column) -> Column:
     """A sketch that was never merged uses an estimator that depends on row order. Merging it with itself ends that."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -1,5 +1,6 @@
 """Climate summaries, quality checks and the search for pleasant weather, on cases worked out by hand."""
 
+import statistics
 from datetime import date, datetime
 
 import pytest
@@ -22,6 +23,22 @@ def test_a_median_resists_spikes_and_floors_between_two_values(spark):
     assert [median for _, median in found] == rows.decimals(-0.0002, None, 1, 2)
 
 
+def test_a_median_is_exact_for_the_largest_values(spark):
+    top, below = "99999999.9999", "99999999.9998"
+    series = {"high": [below, top], "low": [f"-{below}", f"-{top}"], "wide": [f"-{top}", below]}
+    observations = rows.observations(spark, [line(name, temp=x) for name, values in series.items() for x in values])
+    found = rows.tuples(climate.section_medians(observations), "station_id", "median_temp")
+    assert [median for _, median in found] == rows.decimals(below, f"-{top}", -0.0001)
+
+
+def test_a_median_takes_in_the_counts_of_all_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    series = {"even": [i * i % 97 for i in range(200)], "odd": [i * i % 89 - 50 for i in range(201)]}
+    texts = [line(name, temp=x) for name, values in series.items() for x in [*values, *[9999.9] * 90]]
+    found = rows.tuples(climate.section_medians(rows.observations(spark, texts)), "station_id", "median_temp")
+    assert found == [(name, statistics.median(values)) for name, values in series.items()]
+
+
 def test_a_missing_measure_is_filled_only_if_the_station_has_a_usual_value(spark):
     observations = rows.observations(spark, [line(temp=temp, wind=999.9) for temp in (1, 2, 9999.9)])
     filled = climate.fill_missing(observations, climate.usual_values(observations))

@@ -61,6 +61,13 @@ def test_analyses_of_several_stages_scan_the_archive_once(spark, odd_dir, plan_o
     assert plan_of(query(spark, odd_dir)).count("FileScan") == 1
 
 
+def test_medians_group_packed_counts_and_shuffle_one_row_per_group(spark, odd_dir, plan_of):
+    plan = plan_of(readings.section_medians(spark, odd_dir))
+    assert not re.search("Expand|Window", plan) and "MapInArrow" in plan.partition("partial_")[2]
+    assert plan.count("Exchange") == 1
+    assert re.search(r"keys=\[station_id#\d+, month#\d+, section#\d+\], functions=\[partial_", plan)
+
+
 def test_points_from_one_partition_are_spread_over_the_cores(spark):
     narrow = spark.range(4 * MIN_ROWS_PER_TASK, numPartitions=1).selectExpr("1 AS month", "array(id) AS vector")
     spread = Points.of(narrow).frame
