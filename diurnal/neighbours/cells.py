@@ -5,15 +5,19 @@ again until all are small. Cells thus follow the data's density, and the number
 of its size. The planes only steer the work: a profile *visits* every cell that a point within its reach could lie
 in, so results are the same wherever they fall.
 
+Every visit is a shuffled row, and the narrower the cells are, the more of them a profile visits. So cells are as
+wide as a task can comfortably hold, and `tiles` makes the finer cuts in memory.
+
 Copies of one profile cannot be cut apart, and a cell may draw a crowd. So a cell's residents are divided into
 *blocks* and its visitors into *parties*, and each *tile* of one block and one party is a unit of work by itself.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +28,8 @@ from diurnal.neighbours.tiles import cutting_planes, vectors
 from diurnal.scratch import materialize
 from diurnal.weather import PROFILE_WIDTH
 
-CELL_CAPACITY = 2048
+# The vectors of a full block and a full party take 38 MB.
+CELL_CAPACITY = 2**17
 # Cuts aim below the capacity, so that sampling noise seldom calls for another level.
 TARGET_FILL = 0.7
 SAMPLE_SIZE = 4096
@@ -37,7 +42,7 @@ PARTY_FACTOR = 2
 VISIT_SAMPLE_SHARE = 0.05
 
 TILE_KEY = ("cell", "block", "party")
-TileFunction = Callable[[pa.Table, pa.Table], dict]
+TileFunction = Callable[[pa.Table, pa.Table], dict | Iterator[dict]]
 
 
 @dataclass(frozen=True)
@@ -81,9 +86,9 @@ class Cells:
     ) -> DataFrame:
         """Show each visitor, once, to every resident that may lie within its `reach` (in whole units).
 
-        `compare(visitors, residents)` is called on each tile and returns the columns of `schema`. A `probe`
-        below 1 visits only the cells within that share of the reach, and may miss residents. `only` is a condition on
-        a visitor's columns and the `cell` and `block` that it is about to visit.
+        `compare(visitors, residents)` is called on each tile and returns the columns of `schema`, or yields them in
+        parts. A `probe` below 1 visits only the cells within that share of the reach, and may miss residents. `only`
+        is a condition on a visitor's columns and the `cell` and `block` that it is about to visit.
         """
         layout = self._layout(visitors, probe)
         n_blocks, n_parties = F.col("n_blocks"), F.col("n_parties")
@@ -93,15 +98,22 @@ class Cells:
             *self.residents.columns, _one_of(n_blocks, "block"), _each_of(n_parties, "party")
         )
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def run(party: pa.Table, block: pa.Table) -> pa.Table:
-            if not party.num_rows or not block.num_rows:
-                return arrow_schema.empty_table()
-            return pa.table(compare(party, block), schema=arrow_schema)
-
-        # Renaming gives fresh column ids; a cogroup cannot tell apart two sides that share an ancestor.
-        parties, blocks = (side.toDF(*side.columns).groupBy(*TILE_KEY) for side in (guests.where(only), hosts))
-        return parties.cogroup(blocks).applyInArrow(run, schema)
+        guest_columns, host_columns = guests.columns, hosts.columns
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            party = tile.select(guest_columns).filter(pc.invert(tile["is_host"]))
+            block = tile.select(host_columns).filter(tile["is_host"])
+            if party.num_rows and block.num_rows:
+                found = compare(party.combine_chunks(), block.combine_chunks())
+                for columns in [found] if isinstance(found, dict) else found:
+                    yield from pa.table(columns, schema=arrow_schema).to_batches()
+
+        # Unlike a cogroup, one group of both sides can hand its result back in parts.
+        both = hosts.withColumn("is_host", F.lit(True)).unionByName(
+            guests.where(only).withColumn("is_host", F.lit(False)), allowMissingColumns=True
+        )
+        return both.groupBy(*TILE_KEY).applyInArrow(run, schema)
 
     def _layout(self, visitors: DataFrame, probe: float) -> Lookup:
         """The `n_blocks` and `n_parties` of each cell."""

@@ -1,13 +1,14 @@
 """Density-based groups of alike stations (DBSCAN; Ester, Kriegel, Sander and Xu, 1996).
 
-Neighbouring pairs never leave a tile. One pass returns counts, and a second returns just enough links to keep
-each group connected.
+Neighbouring pairs never leave a tile. One pass returns counts, and a second joins the cores of each tile under
+*roots*. Only the roots that share a core are left to be connected across tiles.
 """
 
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from diurnal.scratch import materialize
 from diurnal.weather import PROFILE_KEY
 
 _KEY = list(PROFILE_KEY)
+_LINK_SCHEMA = "month int, station_id string, root_id string, core_id string, squared_distance decimal(38,0)"
 
 
 def density_groups(
@@ -44,51 +46,77 @@ def density_groups(
     counted = cells.residents.join(counts, _KEY).withColumn("is_core", F.col("n_neighbours") >= min_neighbours)
     cells = cells.with_residents(counted)
 
-    link_schema = "month int, station_id string, other_id string, squared_distance decimal(38,0)"
-    links = materialize(cells.meet(with_radius(cells.residents.where("is_core"), radius), _link_in_tile, link_schema))
-    outcomes = cells.residents.join(_groups(cells.residents, links, finishing_edges), _KEY, "left").selectExpr(
+    links = cells.meet(with_radius(cells.residents.where("is_core"), radius), _link_in_tile, _LINK_SCHEMA)
+    # Only a site with copies needs its vector again, to find its other stations.
+    sites = cells.residents.withColumn("vector", F.expr("if(copies > 1, vector, NULL)"))
+    outcomes = sites.join(_groups(links, finishing_edges), _KEY, "left").selectExpr(
         *SITE_KEY,
+        "station_id",
         "copies",
         "n_neighbours",
         "group_id",
         "CASE WHEN is_core THEN 'core' WHEN group_id IS NULL THEN 'noise' ELSE 'border' END AS role",
     )
-    judged = Lookup.of(outcomes, SITE_KEY, demand="copies").attach(points)
-    return judged.select(*PROFILE_KEY, "n_neighbours", "role", "group_id")
+    return _for_all_stations(materialize(outcomes), points).select(*PROFILE_KEY, "n_neighbours", "role", "group_id")
 
 
-def _groups(sites: DataFrame, links: DataFrame, finishing_edges: int) -> DataFrame:
+def _for_all_stations(sites: DataFrame, points: DataFrame) -> DataFrame:
+    """The row of each site, once for each of its stations."""
+    shared = Lookup.of(sites.where("copies > 1").drop("station_id"), SITE_KEY, demand="copies")
+    return sites.where("copies = 1").unionByName(shared.attach(points))
+
+
+def _groups(links: DataFrame, finishing_edges: int) -> DataFrame:
     """The `group_id` of every core and border site."""
-    components = connected_components(links.where("squared_distance IS NULL").drop("squared_distance"), finishing_edges)
-    cores = sites.where("is_core").join(components, _KEY, "left")
-    cores = materialize(cores.select(*PROFILE_KEY, F.coalesce("component", "station_id").alias("component")))
-    names = cores.groupBy("month", "component").agg(F.min("station_id").alias("group_id"), F.count("*").alias("size"))
-    named = Lookup.of(names, ("month", "component"), demand="size").attach(cores).select(*PROFILE_KEY, "group_id")
+    # A core takes the lowest of its roots, and a border site the root of its nearest core.
+    rooted = materialize(
+        links.groupBy(*PROFILE_KEY).agg(
+            F.min(F.struct("squared_distance", "core_id", "root_id"))["root_id"].alias("root_id"),
+            F.collect_set(F.expr("if(core_id IS NULL, root_id, NULL)")).alias("roots"),
+        )
+    )
+    edges = rooted.selectExpr("month", "root_id AS station_id", "explode(roots) AS other_id")
+    components = connected_components(edges.where("station_id != other_id").distinct(), finishing_edges)
 
-    nearest_core = F.min(F.struct("squared_distance", "other_id"))["other_id"]
-    borders = links.where("squared_distance IS NOT NULL").groupBy(*PROFILE_KEY).agg(nearest_core.alias("core_id"))
-    adopted = borders.join(named.withColumnRenamed("station_id", "core_id"), ["month", "core_id"])
-    return named.unionByName(adopted.drop("core_id"))
+    roots = rooted.groupBy("month", "root_id").agg(F.count("*").alias("n_sites"))
+    roots = roots.join(components.withColumnRenamed("station_id", "root_id"), ["month", "root_id"], "left")
+    roots = materialize(roots.withColumn("component", F.coalesce("component", "root_id")))
+    # The lowest core of a group is a root in every tile that it is in.
+    names = roots.groupBy("month", "component").agg(F.min("root_id").alias("group_id"), F.count("*").alias("size"))
+    renamed = Lookup.of(names, ("month", "component"), demand="size").attach(roots).where("root_id != group_id")
+    named = Lookup.of(renamed.drop("component", "size"), ("month", "root_id"), demand="n_sites")
+    return named.attach(rooted.drop("roots"), "left").selectExpr(*_KEY, "coalesce(group_id, root_id) AS group_id")
 
 
 def _count_in_tile(visitors: pa.Table, residents: pa.Table) -> dict:
     """How many stations the visitors bring within reach of each resident."""
-    pairs = tiles.pairs_within(visitors, residents)
-    copies = visitors["copies"].to_numpy()[pairs.visitor]
-    counts = np.bincount(pairs.resident, copies, residents.num_rows).astype(np.int64)
+    copies, counts = visitors["copies"].to_numpy(), np.zeros(residents.num_rows, np.int64)
+    for pairs in tiles.pairs_within(visitors, residents):
+        np.add.at(counts, pairs.resident, copies[pairs.visitor])
     return {"month": residents["month"], "station_id": residents["station_id"], "n": counts}
 
 
 def _link_in_tile(cores: pa.Table, residents: pa.Table) -> dict:
-    """A forest over the neighbouring cores, and with their distances the few core neighbours of other residents."""
-    pairs = tiles.pairs_within(cores, residents)
-    is_core = residents["is_core"].to_numpy()[pairs.resident]
-    inner, outer = pairs.take(is_core), pairs.take(~is_core)
-    resident_ids, core_ids = residents["station_id"], cores["station_id"]
-    members, roots = tiles.spanning_links(resident_ids, core_ids, inner.resident, inner.visitor)
+    """The `root_id` of each core with a neighbour here: the lowest core that this tile connects it to.
+
+    Any other resident comes with its nearest core neighbour, if it has one, and with the root of that core.
+    """
+    ids = pa.chunked_array([*cores["station_id"].chunks, *residents["station_id"].chunks]).unique().sort()
+    core_nodes, resident_nodes = (pc.index_in(side["station_id"], ids).to_numpy() for side in (cores, residents))
+    is_core = residents["is_core"].to_numpy()
+    roots, is_linked, outer = np.arange(len(ids)), np.zeros(len(ids), bool), []
+    for pairs in tiles.pairs_within(cores, residents):
+        core, resident, is_inner = core_nodes[pairs.visitor], resident_nodes[pairs.resident], is_core[pairs.resident]
+        is_linked[core] = True
+        apart = is_inner & (roots[core] != roots[resident])
+        roots = tiles.component_labels(roots[core[apart]], roots[resident[apart]], len(ids))[roots]
+        outer.append(tiles.nearest_pairs([tiles.Pairs(resident, core, pairs.squared).take(~is_inner)], 1))
+    linked, nearest = np.flatnonzero(is_linked), tiles.nearest_pairs(outer, 1)
+    borders, their_cores, _ = nearest
     return {
-        "month": pa.repeat(residents["month"][0], len(members) + len(outer.resident)),
-        "station_id": pa.concat_arrays([members, resident_ids.take(outer.resident).combine_chunks()]),
-        "other_id": pa.concat_arrays([roots, core_ids.take(outer.visitor).combine_chunks()]),
-        "squared_distance": pa.concat_arrays([pa.nulls(len(members), tiles.EXACT_TYPE), outer.squared_array()]),
+        "month": pa.repeat(residents["month"][0], len(linked) + len(borders)),
+        "station_id": ids.take(np.concatenate([linked, borders])),
+        "root_id": ids.take(roots[np.concatenate([linked, their_cores])]),
+        "core_id": pa.concat_arrays([pa.nulls(len(linked), ids.type), ids.take(their_cores)]),
+        "squared_distance": pa.concat_arrays([pa.nulls(len(linked), tiles.EXACT_TYPE), nearest.squared_array()]),
     }

@@ -1,5 +1,6 @@
 """Nearest stations and close pairs among the complete profiles of each month."""
 
+from collections.abc import Iterator
 from decimal import Decimal
 
 import numpy as np
@@ -22,6 +23,8 @@ from diurnal.weather import PROFILE_KEY
 UNLIMITED_REACH = 10**14
 # In twelve dimensions little of a distance lies along any one direction, so few neighbours are that far past a plane.
 APPROXIMATE_PROBE = 0.5
+# A probe saves work only between cells, so an approximate search takes narrow ones.
+APPROXIMATE_CAPACITY = 2048
 # A profile whose reach is this many times the usual one of its cell is an outlier there.
 OUTLIER_FACTOR = 8
 
@@ -29,7 +32,7 @@ PAIR_SCHEMA = "month int, station_id string, neighbour_id string, squared_distan
 SITE_KEY = ("month", "vector")
 
 
-def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity: int = CELL_CAPACITY) -> DataFrame:
+def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity: int | None = None) -> DataFrame:
     """The `k` nearest other stations of each profile, as `neighbour_rank, neighbour_id, distance`.
 
     A profile's own block tells how far its `k`-th neighbour can be at most, and it then visits the others within
@@ -40,7 +43,7 @@ def nearest_neighbours(profiles: DataFrame, k: int, probe: float = 1.0, capacity
     points = Points.of_profiles(profiles).frame
     # Of many equal profiles only the first k + 1 can be anyone's neighbour, and the rest need no search.
     leading = materialize(first_per_group(points, SITE_KEY, ["station_id"], k + 1, "copy"))
-    cells = Cells.of(leading.drop("copy"), capacity)
+    cells = Cells.of(leading.drop("copy"), capacity or (APPROXIMATE_CAPACITY if probe < 1 else CELL_CAPACITY))
     visitors = _shorten_far_reaches(cells, _search_at_home(cells, k), k)
     found = _search(cells, visitors, k, probe).select(
         *PROFILE_KEY, "neighbour_rank", "neighbour_id", root_distance("squared_distance").alias("distance")
@@ -54,11 +57,12 @@ def close_pairs(profiles: DataFrame, radius: Decimal | int, capacity: int = CELL
     The search is over different profiles, and of two cells only the earlier one visits the other.
     """
 
-    def close_in_tile(visitors: pa.Table, residents: pa.Table) -> dict:
-        pairs = tiles.pairs_within(visitors, residents)
-        in_order = pc.less(visitors["station_id"].take(pairs.visitor), residents["station_id"].take(pairs.resident))
-        is_guest = pc.not_equal(visitors["home"], visitors["cell"]).take(pairs.visitor)
-        return _pair_columns(pairs.take(np.asarray(pc.or_(is_guest, in_order), dtype=bool)), visitors, residents)
+    def close_in_tile(visitors: pa.Table, residents: pa.Table) -> Iterator[dict]:
+        is_guest = pc.not_equal(visitors["home"], visitors["cell"])
+        for pairs in tiles.pairs_within(visitors, residents):
+            in_order = pc.less(visitors["station_id"].take(pairs.visitor), residents["station_id"].take(pairs.resident))
+            is_wanted = np.asarray(pc.or_(is_guest.take(pairs.visitor), in_order), dtype=bool)
+            yield _pair_columns(pairs.take(is_wanted), visitors, residents)
 
     points = Points.of_profiles(profiles).frame
     sites = distinct_sites(points)

@@ -1,8 +1,9 @@
 """NumPy work on one tile: some residents of a cell and some of its visitors, both of bounded number.
 
-These functions run on the executors.
+These functions run on the executors. A tile is worked through in *slices* of rows that lie near each other.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,10 @@ ROUNDING_MARGIN = 2e-14
 # Within this many units of a tile's middle, twice the margin on two squared lengths stays below one.
 ORDINARY_SPREAD = 3_000_000
 EXACT_TYPE = pa.decimal128(38, 0)
+SLICE_RESIDENTS = 512
+SLICE_VISITORS = 2048
+# A point's first reach is taken from up to this many points around it.
+FIRST_LOOK = 2048
 
 
 class Pairs(NamedTuple):
@@ -22,6 +27,11 @@ class Pairs(NamedTuple):
     resident: np.ndarray
     squared: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Pairs"]) -> "Pairs":
+        nothing = [np.empty(0, np.int64)] * len(cls._fields)
+        return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
     def take(self, selection: np.ndarray) -> "Pairs":
         return Pairs(*(values[selection] for values in self))
 
@@ -36,33 +46,36 @@ def vectors(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def pairs_within(visitors: pa.Table, residents: pa.Table) -> Pairs:
-    """The pairs whose distance is at most the visitor's `reach`.
+def pairs_within(visitors: pa.Table, residents: pa.Table) -> Iterator[Pairs]:
+    """The pairs whose distance is at most the visitor's `reach`, slice by slice and each once.
 
     One matrix product gives a lower bound on every squared distance. For ordinary profiles that is less than one
     unit short, so rounding it up is exact. Pairs with a wild value are worked out again in Python's integers.
     """
-    a, b = _centred(vectors(visitors), vectors(residents))
-    return _exact_pairs(a, b, _lower_bounds(a, b), visitors["reach"].to_numpy())
+    return _sliced_pairs(vectors(visitors), vectors(residents), visitors["reach"].to_numpy())
 
 
 def nearest_among(points: np.ndarray, k: int) -> tuple[Pairs, np.ndarray]:
     """Each point's pairs with its up to `k` nearest others, and for each point a whole distance that takes them in."""
-    a, _ = _centred(points, points)
-    lower, last = _lower_bounds(a, a), min(k, len(a) - 1)
-    # A bound is short by at most twice the margin on both squared lengths, and a near point has about the same length.
-    kth = np.partition(lower, last, axis=1)[:, last] + 6 * ROUNDING_MARGIN * (a * a).sum(axis=1)
-    reach = np.ceil(np.sqrt(np.maximum(kth, 0)) * (1 + 4 * ROUNDING_MARGIN)).astype(np.int64)
-    pairs = _exact_pairs(a, a, lower, reach)
-    return nearest_pairs(pairs.take(pairs.visitor != pairs.resident), k), reach
-
-
-def nearest_pairs(pairs: Pairs, k: int) -> Pairs:
-    """Each visitor's `k` nearest pairs. Among equal distances the earlier resident wins."""
-    by_distance = pairs.take(np.argsort(pairs.squared, kind="stable"))
-    ordered = by_distance.take(np.argsort(by_distance.visitor, kind="stable"))
-    place = np.arange(len(ordered.visitor)) - np.searchsorted(ordered.visitor, ordered.visitor)
-    return ordered.take(place < k)
+    reach = np.zeros(len(points), np.int64)
+    for _, around in _regions(points, points, np.zeros(len(points)), max(FIRST_LOOK, 2 * k + 2)):
+        reach[around] = _reach_to_nearest(points[around], k)
+    others = (pairs.take(pairs.visitor != pairs.resident) for pairs in _sliced_pairs(points, points, reach))
+    nearest = nearest_pairs(others, k)
+    farthest = np.zeros(len(points))
+    np.maximum.at(farthest, nearest.visitor, nearest.squared.astype(float))
+    return nearest, np.minimum(reach, np.ceil(np.sqrt(farthest)).astype(np.int64) + 1)
+
+
+def nearest_pairs(slices: Iterable[Pairs], k: int) -> Pairs:
+    """Each visitor's `k` nearest pairs, in order of visitor. Among equal distances the earlier resident wins."""
+    kept, waiting, n_waiting = Pairs.joined([]), [], 0
+    for pairs in slices:
+        waiting.append(_first_by_distance(pairs, k))
+        n_waiting += len(waiting[-1].visitor)
+        if n_waiting > max(len(kept.visitor), SLICE_RESIDENTS * SLICE_VISITORS):
+            kept, waiting, n_waiting = _first_by_distance(Pairs.joined([kept, *waiting]), k), [], 0
+    return _first_by_distance(Pairs.joined([kept, *waiting]), k)
 
 
 def cutting_planes(sample: np.ndarray, depth: int) -> np.ndarray:
@@ -76,8 +89,7 @@ def cutting_planes(sample: np.ndarray, depth: int) -> np.ndarray:
     for node in range(1, 2**depth):
         part = parts.pop(node)
         if len(part) > 1:
-            centred = part - part.mean(axis=0)
-            normal = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+            normal = _widest_direction(part)
             heights = np.unique(part @ normal)
             middle = len(heights) // 2
             planes[node - 1] = [*normal, (heights[middle - 1] + heights[middle]) / 2]
@@ -109,6 +121,57 @@ def spanning_links(
     return encoded.dictionary.take(linked), encoded.dictionary.take(labels[linked])
 
 
+def _sliced_pairs(visitors: np.ndarray, residents: np.ndarray, reach: np.ndarray) -> Iterator[Pairs]:
+    for near, columns in _regions(visitors, residents, reach, SLICE_RESIDENTS):
+        for start in range(0, len(near), SLICE_VISITORS):
+            rows = near[start : start + SLICE_VISITORS]
+            a, b = _centred(visitors[rows], residents[columns])
+            pairs = _exact_pairs(a, b, _lower_bounds(a, b), reach[rows])
+            yield Pairs(rows[pairs.visitor], columns[pairs.resident], pairs.squared)
+
+
+def _regions(
+    visitors: np.ndarray, residents: np.ndarray, reach: np.ndarray, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the residents into regions of at most `size`. Gives the rows of each one's visitors, and its own."""
+    pending = [(np.arange(len(visitors)), np.arange(len(residents)))]
+    while pending:
+        near, region = pending.pop()
+        if len(region) <= size:
+            yield near, region
+            continue
+        part = residents[region].astype(float)
+        normal = _widest_direction(part)
+        heights, near_heights = part @ normal, visitors[near] @ normal
+        # One unit more than covers the rounding of a height.
+        margin = reach[near] + 1
+        for half in np.array_split(np.argsort(heights), 2):
+            reaches = (near_heights + margin >= heights[half[0]]) & (near_heights - margin <= heights[half[-1]])
+            if reaches.any():
+                pending.append((near[reaches], region[half]))
+
+
+def _widest_direction(points: np.ndarray) -> np.ndarray:
+    centred = points - points.mean(axis=0)
+    return np.linalg.eigh(centred.T @ centred)[1][:, -1]
+
+
+def _reach_to_nearest(points: np.ndarray, k: int) -> np.ndarray:
+    a, _ = _centred(points, points)
+    lower, last = _lower_bounds(a, a), min(k, len(a) - 1)
+    # A bound is short by at most twice the margin on both squared lengths, and a near point has about the same length.
+    kth = np.partition(lower, last, axis=1)[:, last] + 6 * ROUNDING_MARGIN * (a * a).sum(axis=1)
+    return np.ceil(np.sqrt(np.maximum(kth, 0)) * (1 + 4 * ROUNDING_MARGIN)).astype(np.int64)
+
+
+def _first_by_distance(pairs: Pairs, k: int) -> Pairs:
+    order = np.argsort(pairs.resident, kind="stable")
+    for key in (pairs.squared, pairs.visitor):
+        order = order[np.argsort(key[order], kind="stable")]
+    visitors = pairs.visitor[order]
+    return pairs.take(order[np.arange(len(order)) - np.searchsorted(visitors, visitors) < k])
+
+
 def _exact_pairs(a: np.ndarray, b: np.ndarray, lower: np.ndarray, reach: np.ndarray) -> Pairs:
     rows, columns = np.nonzero(lower <= (reach.astype(float) ** 2)[:, None])
     wild = (np.linalg.norm(a, axis=1) > ORDINARY_SPREAD)[rows] | (np.linalg.norm(b, axis=1) > ORDINARY_SPREAD)[columns]

@@ -4,12 +4,14 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from diurnal.neighbours.cells import Cells
+from diurnal.neighbours.cells import CELL_CAPACITY, Cells
 from diurnal.neighbours.components import connected_components
 from diurnal.neighbours.density import density_groups
 from diurnal.neighbours.search import APPROXIMATE_PROBE, close_pairs, nearest_neighbours, with_radius
+from diurnal.neighbours.tiles import SLICE_RESIDENTS, SLICE_VISITORS, component_labels, pairs_within
 from diurnal.operators.points import with_vector
 from diurnal.queries import neighbours_sql
 from diurnal.queries.tables import Tables
@@ -84,6 +86,51 @@ def test_dense_groups_survive_the_contraction_of_their_links(spark):
     assert rows.tuples(found) == [(None, "noise", 1), *chains]
 
 
+def test_a_month_that_fits_a_task_is_shipped_once(spark):
+    values = ", ".join(f"pmod(xxhash64(id, {i}), 100000)" for i in range(12))
+    cells = Cells.of(spark.range(20_000).selectExpr("1 AS month", "string(id) station_id", f"array({values}) vector"))
+    shipped = cells.meet(
+        with_radius(cells.residents, 3),
+        lambda visitors, residents: {"visitors": [visitors.num_rows], "residents": [residents.num_rows]},
+        "visitors bigint, residents bigint",
+    )
+    assert rows.tuples(shipped, "sum(visitors)", "sum(residents)") == [(20_000, 20_000)]
+
+
+def test_the_pairs_of_a_crowded_tile_come_in_bounded_slices():
+    tile = pa.table({"vector": scattered(3000).tolist(), "reach": [1000] * 3000})
+    sizes = [len(pairs.visitor) for pairs in pairs_within(tile, tile)]
+    assert sum(sizes) == 3000**2 and max(sizes) <= SLICE_RESIDENTS * SLICE_VISITORS
+
+
+@pytest.mark.parametrize("capacity", [1500, CELL_CAPACITY])
+def test_searches_in_many_slices_agree_with_comparing_all_pairs(spark, capacity):
+    # A coarse grid gives copies, tied distances and pairs exactly at the radius; the last rows are wild.
+    values = np.pad(np.random.default_rng(5).integers(0, 40, (2500, 3)), ((0, 0), (0, 9)))
+    values[-8:, 5] = 99_999_999
+    ids = [f"{i:04d}" for i in range(len(values))]
+    profiles = rows.profiles(spark, {(1, station): x for station, x in zip(ids, values, strict=True)})
+    squared = sum((column[:, None] - column) ** 2 for column in values.T)
+    np.fill_diagonal(squared, squared.max() + 1)
+    is_near = squared <= 9
+
+    close = rows.tuples(close_pairs(profiles, 3, capacity), "int(station_a)", "int(station_b)")
+    assert close == list(zip(*np.nonzero(np.triu(is_near)), strict=True))
+
+    nearest = nearest_neighbours(profiles, 5, capacity=capacity)
+    ranked = [other for *_, other in rows.tuples(nearest, "station_id", "neighbour_rank", "int(neighbour_id)")]
+    assert ranked == np.argsort(squared, kind="stable")[:, :5].ravel().tolist()
+
+    counts = is_near.sum(axis=1)
+    is_core = counts >= 3
+    groups = component_labels(*np.nonzero(is_near & is_core & is_core[:, None]), len(ids))
+    expected = []
+    for i, core in enumerate(np.where(is_core, squared, squared.max()).argmin(axis=1)):
+        outer = ("border", ids[groups[core]]) if is_near[i, core] else ("noise", None)
+        expected.append((1, ids[i], counts[i], *(("core", ids[groups[i]]) if is_core[i] else outer)))
+    assert rows.tuples(density_groups(profiles, 3, 3, capacity)) == expected
+
+
 def test_a_radius_must_be_a_four_decimal_distance(spark):
     with pytest.raises(ValueError, match="radius"):
         with_radius(spark.range(1), -1)
